@@ -1,0 +1,207 @@
+"""The command line: one subcommand per job, for whichever scheduler a team uses to call."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbline.feeds import FEEDS, LAST_CSV_YEAR, feed_named
+from curbline.models.forest import NotEnoughData
+from curbline.months import Month, month_due, monthly_runs
+from curbline.operators.trips import as_deliveries
+from curbline.plans import aggregation, landing, training
+from curbline.plans.chain import feed_to_model
+from curbline.plans.late_trips import merge_delivery
+from curbline.plans.reissues import land_editions, summarize_editions
+from curbline.queries import demand, models, quality, routes, summaries, tables, trips
+from curbline.session import build_session
+from curbline.sources.layout import Lake
+from curbline.sources.model_store import ModelExists
+from curbline.sources.tables import MonthlyTable, MonthMissing, open_table
+from curbline.streaming.arrival import aggregate_arrivals
+from curbline.streaming.files import Pace
+
+# Outcomes that a scheduler should see as a failed run, but that need no stack trace.
+_EXPECTED_FAILURES = (landing.NotOnOffer, MonthMissing, ModelExists, NotEnoughData)
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of :mod:`curbline.queries` that make a DataFrame from a folder, by name."""
+    return {
+        name: function
+        for module in (trips, summaries, quality, demand, routes, tables, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and function.__annotations__.get("return") == "DataFrame"
+        and not name.startswith("_")
+    }
+
+
+def _tables(args: argparse.Namespace) -> tuple[str, str]:
+    """The roots of the raw and the analytical table."""
+    return args.lake.raw(args.dataset), args.lake.analytical(args.dataset)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Land the month that is due on a run date, or catch up on all runs since an earlier one."""
+    place = (args.source, args.lake.root)
+    if args.since is None:
+        return [landing.land_due_month(spark, args.dataset, args.run_date, *place)]
+    runs = monthly_runs(args.since, args.run_date)
+    return landing.land_runs(spark, args.dataset, runs, *place, replace=args.replace)
+
+
+def _land_history(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Land yellow months of every era, CSV and Parquet, with one schema."""
+    months = args.first.through(args.last)
+    return landing.land_history(
+        spark, months, args.source, args.lake.root, args.last_csv_year, replace=args.replace
+    )
+
+
+def _aggregate(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Summarize one raw month: the one given, or the one that is due on the run date."""
+    month = args.month or month_due(args.run_date)
+    return aggregation.aggregate_month(
+        spark,
+        *_tables(args),
+        month.year,
+        month.month,
+        dataset=args.dataset,
+        keep_strays=args.keep_strays,
+    )
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Summarize the landed months of a range that have no output yet."""
+    return aggregation.backfill(spark, args.first, args.last, *_tables(args), dataset=args.dataset)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Summarize anew the months that got new raw files."""
+    state_root = args.lake.state(f"watch_{args.dataset}")
+    pace = Pace(interval=args.interval)
+    return aggregate_arrivals(spark, *_tables(args), state_root, dataset=args.dataset, pace=pace)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Merge one raw month into a table in which late trips count under their own hour."""
+    raw, name = open_table(spark, args.lake.raw(args.dataset)), f"{args.dataset}_merged"
+    raw.require(args.month)
+    roots = (args.lake.analytical(name), args.lake.state(name))
+    deliveries = as_deliveries(raw.read([args.month]))
+    return [merge_delivery(deliveries, args.month, *roots, feed_named(args.dataset))]
+
+
+def _reissue(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Apply republished months to the raw and the analytical table."""
+    editions, feed = spark.read.parquet(args.editions), feed_named(args.dataset)
+    raw_root, analytical_root = _tables(args)
+    land_editions(editions, raw_root, feed)
+    return summarize_editions(editions, analytical_root, feed)
+
+
+def _model_job(job: Callable) -> Callable[[SparkSession, argparse.Namespace], list]:
+    def run(spark: SparkSession, args: argparse.Namespace) -> list:
+        roots = (args.lake.analytical(args.dataset), args.artifacts or args.lake.artifacts)
+        outcome = job(spark, *roots, args.run_date, name=args.dataset, overwrite=args.overwrite)
+        return outcome if isinstance(outcome, list) else [outcome]
+
+    run.__doc__ = job.__doc__
+    return run
+
+
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Land, summarize and train in one run, and account for each month's rows."""
+    months = args.first.through(args.last)
+    account = feed_to_model(
+        spark, months, args.source, args.lake.root, args.run_date, dataset=args.dataset
+    )
+    return sorted(account.collect())
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Accept the months that another tool wrote to the raw and the analytical table."""
+    return [f"{root}: {m}" for root in _tables(args) for m in MonthlyTable(spark, root).adopt()]
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Make a report from an archive or a lake, and write it as Parquet or show its first rows."""
+    result = reports()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+    return []
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="curbline", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    month = {"type": Month.parse, "metavar": "YYYY-MM"}
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    template = "where a month's file is, over {dataset}, {year}, {month:02} and {file_format}"
+    options = {
+        "--lake": {"type": Lake, "required": True, "help": "the root of the tables"},
+        "--dataset": {"choices": [feed.name for feed in FEEDS], "default": "yellow"},
+        "--source": {"required": True, "help": template},
+        "--run-date": {**day, "default": date.today(), "help": "default: today"},
+        "--since": {**day, "help": "the date of the first run to catch up on"},
+        "--month": month,
+        "--first": {**month, "required": True},
+        "--last": {**month, "required": True},
+        "--last-csv-year": {"type": int, "default": LAST_CSV_YEAR},
+        "--replace": {"action": "store_true", "help": "land months that are there already too"},
+        "--keep-strays": {"action": "store_true", "help": "let strays replace other months"},
+        "--interval": {"help": 'keep running, and look every so often, such as "5 minutes"'},
+        "--editions": {"required": True, "help": "Parquet deliveries with a revision column"},
+        "--artifacts": {"help": "where models are saved; default: below the lake"},
+        "--overwrite": {"action": "store_true", "help": "replace a model of the same date"},
+    }
+
+    def command(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(run).splitlines()[0]
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(run=run, command=name)
+        for flag in flags:
+            subparser.add_argument(flag, **options[flag])
+        return subparser
+
+    feed, span = ("--lake", "--dataset"), ("--first", "--last")
+    command("land", _land, *feed, "--source", "--run-date", "--since", "--replace")
+    command("land-history", _land_history, "--lake", "--source", *span, "--last-csv-year", "--replace")
+    command("aggregate", _aggregate, *feed, "--month", "--run-date", "--keep-strays")
+    command("backfill", _backfill, *feed, *span)
+    command("watch", _watch, *feed, "--interval")
+    command("merge", _merge, *feed).add_argument("--month", **month, required=True)
+    command("reissue", _reissue, *feed, "--editions")
+    for job in (training.train, training.tune, training.retrain):
+        command(job.__name__, _model_job(job), *feed, "--run-date", "--artifacts", "--overwrite")
+    command("run-all", _run_all, *feed, "--source", *span, "--run-date")
+    command("adopt", _adopt, *feed)
+    report = command("report", _report)
+    report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="%(choices)s")
+    report.add_argument("data_dir", help="an archive folder, or the root of a lake")
+    report.add_argument("--output", help="a folder that does not exist yet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, print what it reports, and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("curbline").setLevel(logging.INFO)
+    try:
+        outcomes = args.run(build_session(f"curbline {args.command}"), args)
+    except _EXPECTED_FAILURES as failure:
+        print(f"curbline {args.command}: {failure}", file=sys.stderr)
+        return 1
+    for outcome in outcomes:
+        print(outcome)
+    return 0

@@ -36,6 +36,16 @@ class Feed:
     destination: str = "dolocationid"
     base: str | None = None
 
+    @property
+    def delivery_columns(self) -> str:
+        """The layout in an archive or an inbox, where rows name their delivery month."""
+        return f"{self.columns}, file_year int, file_month int"
+
+    @property
+    def raw_columns(self) -> str:
+        """The layout of the raw table, whose folders name the delivery month."""
+        return f"{self.columns}, year int, month int"
+
 
 YELLOW = Feed(
     name="yellow",

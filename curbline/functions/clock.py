@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from curbline.months import Month
 
 
-def calendar_parts(day: Column, hour: Column) -> dict[str, Column]:
+def epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def calendar_parts(moment: Column) -> dict[str, Column]:
     """``year``, ``month``, ``day``, ``hour`` and ``dow``, which runs from 1 (Sunday) to 7."""
     return {
-        "year": F.year(day),
-        "month": F.month(day),
-        "day": F.dayofmonth(day),
-        "hour": hour,
-        "dow": F.dayofweek(day),
+        **month_parts(moment),
+        "day": F.dayofmonth(moment),
+        "hour": F.hour(moment),
+        "dow": F.dayofweek(moment),
     }
 
 
@@ -38,9 +41,14 @@ def plus_hours(moment: Column, hours: Column) -> Column:
     return moment.cast("timestamp_ntz") + hours * F.expr("INTERVAL 1 HOUR")
 
 
-def hour_start(moment: Column) -> Column:
-    """The start of the clock hour that holds ``moment``."""
-    return plus_hours(moment.cast("date"), F.hour(moment))
+def period_start(moment: Column | str, length: str = "1 hour") -> Column:
+    """The start of the clock hour, or other period of up to a day, that holds ``moment``.
+
+    A tumbling window is plain integer arithmetic, and so the cheapest way to group trips by
+    time. Spark allows one per ``select`` or ``groupBy``, and would drop rows whose time is null.
+    """
+    start = F.window(F.coalesce(moment, epoch()), length).start
+    return F.when(F.isnotnull(moment), start)
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
@@ -56,7 +64,8 @@ def month_number(year: Column | str, month: Column | str) -> Column:
 
 def month_start(number: Column) -> Column:
     """The first day of the month with that :func:`month_number`."""
-    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, 12).cast("int") + 1, F.lit(1))
+    year, month = F.floor(number / 12).cast("int"), F.pmod(number, 12).cast("int") + 1
+    return F.make_date(year, month, F.lit(1))
 
 
 def among(months: Iterable[Month], year: str = "year", month: str = "month") -> Column:
@@ -76,3 +85,13 @@ def each_month(months: Iterable[Month]) -> Column:
 def each_day(first_day: Column) -> Column:
     """A generator that repeats a row once per day of the month that begins on ``first_day``."""
     return F.explode(F.sequence(first_day, F.last_day(first_day)))
+
+
+def each_hour() -> Column:
+    """A generator that repeats a row once per hour of the day."""
+    return F.explode(F.sequence(F.lit(0), F.lit(23)))
+
+
+def each_weekday() -> Column:
+    """A generator that repeats a row once per ``dow``."""
+    return F.explode(F.sequence(F.lit(1), F.lit(7)))

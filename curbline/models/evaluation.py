@@ -7,7 +7,7 @@ tally. However many models it then fits or scores, it works on that.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from curbline.concurrency import side_by_side
 from curbline.frames import empty_frame, small_frame
-from curbline.functions.clock import among, month_number
+from curbline.functions.clock import among, each_hour, each_weekday, month_number
 from curbline.models.features import FEATURES, LABEL, tally, with_fold
 from curbline.models.forest import (
     Fitted,
     ForestSettings,
     NotEnoughData,
     cells,
+    fit_forest,
     importances,
     mae,
     rmse,
@@ -114,7 +115,7 @@ def backtest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Da
     history = History.of(rows)
 
     def test_on(month: Month) -> tuple:
-        fitted = Fitted.on(history.before(month), settings)
+        fitted = fit_forest(history.before(month), settings)
         errors = fitted.errors(history.during(month)).first()
         return (month.year, month.month, fitted.train_rows, *errors)
 
@@ -133,7 +134,7 @@ class Tuning:
     cv_mae: dict[ForestSettings, float]
     baseline_mae: float
     best: ForestSettings
-    refitted: Fitted
+    refitted: Fitted = field(repr=False)
 
 
 def cross_validate(
@@ -146,7 +147,7 @@ def cross_validate(
 
     def trial(attempt: tuple[ForestSettings, int]):
         settings, fold = attempt
-        fitted = Fitted.on(tallied.where(F.col("fold") != fold), settings)
+        fitted = fit_forest(tallied.where(F.col("fold") != fold), settings)
         return fitted.errors(tallied.where(F.col("fold") == fold)).first()
 
     attempts = list(product(grid, range(folds)))
@@ -154,7 +155,7 @@ def cross_validate(
     cv_mae = {s: fmean(errors[s, fold].test_mae for fold in range(folds)) for s in grid}
     baseline_mae = fmean(errors[grid[0], fold].baseline_mae for fold in range(folds))
     best = min(grid, key=lambda s: (cv_mae[s], s.max_depth, s.num_trees))
-    return Tuning(cv_mae, baseline_mae, best, Fitted.on(tallied, best))
+    return Tuning(cv_mae, baseline_mae, best, fit_forest(tallied, best))
 
 
 def explain(model: PipelineModel, tallied: DataFrame) -> DataFrame:
@@ -176,9 +177,7 @@ def explain(model: PipelineModel, tallied: DataFrame) -> DataFrame:
 
 def every_slot(zones: DataFrame) -> DataFrame:
     """Each row of ``zones`` with every ``dow`` and ``hour`` of a week."""
-    return zones.withColumn("dow", F.explode(F.sequence(F.lit(1), F.lit(7)))).withColumn(
-        "hour", F.explode(F.sequence(F.lit(0), F.lit(23)))
-    )
+    return zones.withColumn("dow", each_weekday()).withColumn("hour", each_hour())
 
 
 def feature_grid(zones: DataFrame, tallied: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ from curbline.models.features import FEATURES, LABEL, SEED, assembler
 _CELLS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
+# The bootstrap draws from at least so many parts that no tree comes up empty, and from enough of
+# them that no part is more than one 20,000th of a large training set.
+_MIN_PARTS, _MAX_PARTS = 64, 20_000
+
 
 class NotEnoughData(ValueError):
     """There are no rows to train or to test on."""
@@ -74,33 +78,6 @@ def cells(tallied: DataFrame) -> DataFrame:
     )
 
 
-def fit_cells(
-    rows: DataFrame, features: VectorAssembler, regressor: RandomForestRegressor
-) -> PipelineModel:
-    """Fit on weighted rows, laid out so that the same rows and seed give the same forest."""
-    rows = rows.persist()
-    try:
-        count = rows.count()
-        if count == 0:
-            raise NotEnoughData("the training set is empty")
-        inputs = features.getInputCols()
-        tasks = max(_MIN_TASKS, count // _CELLS_PER_TASK)
-        ordered = rows.repartition(tasks, *inputs).sortWithinPartitions(*inputs, LABEL, "weight")
-        return Pipeline(stages=[features, regressor]).fit(ordered)
-    finally:
-        rows.unpersist()
-
-
-def fit_forest(tallied: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    """Fit the demand model.
-
-    No split can part rows with equal features, and a split's gain depends only on their number
-    and mean label. The forest is therefore grown on :func:`cells`, of which there are at most
-    168 per zone however long the history is. Its bootstrap draws cells rather than rows.
-    """
-    return fit_cells(cells(tallied), assembler(), settings.regressor())
-
-
 @dataclass(frozen=True)
 class Fitted:
     """A model with what is needed to judge it: its training set's size and mean label."""
@@ -109,11 +86,6 @@ class Fitted:
     train_rows: int
     train_mean: float
 
-    @classmethod
-    def on(cls, tallied: DataFrame, settings: ForestSettings = ForestSettings()) -> Fitted:
-        model = fit_forest(tallied, settings)
-        return cls(model, *tallied.agg(row_count(), weighted_mean(LABEL)).first())
-
     def errors(self, tallied: DataFrame, *by: str) -> DataFrame:
         """The model's errors on some rows, beside that of always guessing the training mean."""
         return (
@@ -128,6 +100,39 @@ class Fitted:
         )
 
 
+def _in_parts(rows: DataFrame, total_weight: int) -> DataFrame:
+    """Split heavy rows into equal parts, so that a bootstrap can't miss one altogether."""
+    parts_in_all = min(max(total_weight, _MIN_PARTS), _MAX_PARTS)
+    parts = F.ceil(F.col("weight") * (parts_in_all / total_weight)).cast("int")
+    return rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / parts, parts)))
+
+
+def fit_cells(rows: DataFrame, features: VectorAssembler, regressor: RandomForestRegressor) -> Fitted:
+    """Fit on weighted rows, laid out so that the same rows and seed give the same forest."""
+    rows = rows.persist()
+    try:
+        count, weight, mean = rows.agg(F.count("*"), row_count(), weighted_mean(LABEL)).first()
+        if count == 0:
+            raise NotEnoughData("the training set is empty")
+        inputs = features.getInputCols()
+        tasks = max(_MIN_TASKS, count // _CELLS_PER_TASK)
+        ordered = rows.repartition(tasks, *inputs).sortWithinPartitions(*inputs, LABEL, "weight")
+        model = Pipeline(stages=[features, regressor]).fit(_in_parts(ordered, weight))
+    finally:
+        rows.unpersist()
+    return Fitted(model, weight, mean)
+
+
+def fit_forest(tallied: DataFrame, settings: ForestSettings = ForestSettings()) -> Fitted:
+    """Fit the demand model.
+
+    No split can part rows with equal features, and a split's gain depends only on their number
+    and mean label. The forest is therefore grown on :func:`cells`, of which there are at most
+    168 per zone however long the history is.
+    """
+    return fit_cells(cells(tallied), assembler(), settings.regressor())
+
+
 def importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the forest's variance reduction; all 0 if it has no split."""
     features, forest = model.stages

@@ -52,7 +52,7 @@ class ZoneDemandModel:
         levels = week.groupBy(ZONE).agg((total / F.sum("weight")).alias("zone_level"))
         features = VectorAssembler(inputCols=["zone_level", "hour", "dow"], outputCol="features")
         regressor = settings.regressor().setFeatureSubsetStrategy("all").setMaxBins(128)
-        return cls(levels, fit_cells(week.join(levels, ZONE), features, regressor))
+        return cls(levels, fit_cells(week.join(levels, ZONE), features, regressor).model)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with a zone, hour and weekday. A new zone counts as idle."""

@@ -13,9 +13,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import each_day, each_month, month_number, month_parts, plus_hours
+from curbline.functions.clock import (
+    each_day,
+    each_hour,
+    each_month,
+    month_number,
+    month_parts,
+    period_start,
+    plus_hours,
+)
 from curbline.months import Month
-from curbline.operators.trips import pickup_date, served, without_strays
+from curbline.operators.trips import delivery_start, pickup_hour, served, without_strays
 from curbline.sources.scratch import materialize
 
 ZONE = "pulocationid"
@@ -51,19 +59,21 @@ def hourly_demand(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The complete hourly series of every zone, with the number of destinations served."""
     counts = materialize(
         served(trips)
-        .groupBy(ZONE, pickup_date().alias("pickup_date"), F.hour("pickup_time").alias("hour"))
+        .groupBy(ZONE, pickup_hour())
         .agg(F.count("*").alias("qty"), F.count_distinct("dolocationid").alias("destinations"))
     )
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
-    series = _with_zeros(_zone_days(counts, months).withColumn("hour", hours), counts)
-    start = plus_hours(F.col("pickup_date"), F.col("hour"))
-    return series.select(ZONE, start.alias("hour_start"), "qty", "destinations")
+    hours = _zone_days(counts, months).select("*", each_hour().alias("hour"))
+    start = plus_hours(F.col("pickup_date"), F.col("hour")).alias("hour_start")
+    return _with_zeros(hours.select(ZONE, start), counts)
 
 
 def daily_demand(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The complete daily series of every zone."""
     counts = materialize(
-        served(trips).groupBy(ZONE, pickup_date().alias("pickup_date")).agg(F.count("*").alias("qty"))
+        served(trips)
+        .groupBy(ZONE, period_start("pickup_time", "1 day").alias("midnight"))
+        .agg(F.count("*").alias("qty"))
+        .select(ZONE, F.col("midnight").cast("date").alias("pickup_date"), "qty")
     )
     return _with_zeros(_zone_days(counts, months), counts)
 
@@ -93,7 +103,7 @@ def monthly_growth(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
 
     After a missing month there is nothing to compare with; an older month never stands in.
     """
-    first_day = F.trunc(pickup_date(), "month").alias("first_day")
+    first_day = delivery_start().alias("first_day")
     counts = materialize(served(trips).groupBy(ZONE, first_day).agg(F.count("*").alias("qty")))
     month_before = (
         Window.partitionBy(ZONE).orderBy(month_number("year", "month")).rangeBetween(-1, -1)

@@ -7,10 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import hour_start, plus_hours, whole_seconds
+from curbline.functions.clock import period_start
 from curbline.operators.trips import LONGEST_TRIP_SECONDS, timed, without_strays
 
 
+def _with_hours(trips: DataFrame) -> DataFrame:
+    """Add ``first_hour`` and ``last_hour``: the clock hours of the pickup and of the drop-off."""
+    started = trips.withColumn("first_hour", period_start("pickup_time"))
+    return started.withColumn("last_hour", period_start("dropoff_time"))
+
+
 def _changes_in_traffic(trips: DataFrame) -> DataFrame:
     """Per instant: the trips that ``enter`` the hour then, and the ``change`` in those under way.
 
@@ -18,48 +24,44 @@ def _changes_in_traffic(trips: DataFrame) -> DataFrame:
     the price of at most seven pieces per trip.
     """
     pickup, dropoff = F.col("pickup_time"), F.col("dropoff_time")
+    first, last, hour = F.col("first_hour"), F.col("last_hour"), F.col("hour")
     longest = F.lit(timedelta(seconds=LONGEST_TRIP_SECONDS))
-    further_hours = F.floor(whole_seconds(F.col("first_hour"), dropoff) / 3600).cast("int")
-    pieces = (
-        without_strays(trips)
-        .where((dropoff > pickup) & (dropoff - pickup <= longest))
-        .select(pickup, dropoff, hour_start(pickup).alias("first_hour"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), further_hours)))
-        .withColumn("hour", plus_hours(F.col("first_hour"), F.col("step")))
-        .where(F.col("hour") < dropoff)
+    hours = F.when(first == last, F.array(first)).otherwise(
+        F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
     )
-    ends_here = dropoff < plus_hours(F.col("hour"), F.lit(1))
     events = F.array(
-        F.struct(F.greatest(pickup, "hour").alias("instant"), F.lit(1).alias("change")),
-        F.struct(F.when(ends_here, dropoff).alias("instant"), F.lit(-1).alias("change")),
+        F.struct(F.greatest(pickup, hour).alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.when(hour == last, dropoff).alias("instant"), F.lit(-1).alias("change")),
     )
     return (
-        pieces.select(F.inline(events))
+        _with_hours(without_strays(trips).where((dropoff > pickup) & (dropoff - pickup <= longest)))
+        .withColumn("hour", F.explode(hours))
+        .where(hour < dropoff)
+        .select(F.inline(events))
         .where(F.col("instant").isNotNull())
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("enter"))
     )
 
 
-def _sweep(steps: DataFrame, period: Column) -> DataFrame:
+def _sweep(steps: DataFrame, period: str) -> DataFrame:
     """Merge consecutive steps into one step per ``period``.
 
     A step changes the traffic by ``change`` in all, and lifts it at most ``rise`` above its
     level before the step, first at ``instant``. The result has the same form, so sweeps chain.
     """
-    periods = Window.partitionBy("period")
-    earlier = periods.orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
-    level = F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("rise")
+    so_far = Window.partitionBy("period").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.sum("change").over(so_far) - F.col("change") + F.col("rise")
+    highest = F.min(F.struct((-F.col("level")).alias("depth"), "instant"))
     return (
-        steps.withColumn("period", period)
+        steps.withColumn("period", period_start("instant", period))
         .withColumn("level", level)
-        .withColumn("top", F.max("level").over(periods))
         .groupBy("period")
         .agg(
-            F.min(F.when(F.col("level") == F.col("top"), F.col("instant"))).alias("instant"),
+            highest["instant"].alias("instant"),
             F.sum("change").alias("change"),
             F.sum("enter").alias("enter"),
-            F.max("level").alias("rise"),
+            (-highest["depth"]).alias("rise"),
         )
     )
 
@@ -70,46 +72,32 @@ def peak_traffic(trips: DataFrame) -> DataFrame:
     The running count is taken within each second and then over an hour's 3,600 seconds, so no
     task has to order all the events of a busy hour.
     """
-    instant = F.col("instant")
-    second = F.struct(hour_start(instant), F.minute(instant), F.second(instant))
     instants = _changes_in_traffic(trips).withColumn("rise", F.col("change"))
-    return _sweep(_sweep(instants, second), hour_start(instant)).select(
+    return _sweep(_sweep(instants, "1 second"), "1 hour").select(
         F.col("period").alias("hour_start"),
         F.col("enter").alias("active_trips"),
         F.col("rise").alias("peak_trips"),
-        instant.alias("peak_time"),
+        F.col("instant").alias("peak_time"),
     )
 
 
 def net_flow(trips: DataFrame) -> DataFrame:
     """Arrivals minus departures per zone and hour, and their running sum through each day."""
 
-    def end(zone: str, moment: str, arrives: bool) -> Column:
-        return F.struct(
-            F.col(zone).alias("locationid"),
-            F.col(moment).cast("date").alias("date"),
-            F.hour(moment).alias("hour"),
-            F.lit(arrives).alias("arrives"),
-        )
+    def end(zone: str, hour: str, arrives: bool) -> Column:
+        place = (F.col(zone).alias("locationid"), F.col(hour).alias("hour_start"))
+        return F.struct(*place, F.lit(arrives).alias("arrives"))
 
-    ends = F.array(
-        end("pulocationid", "pickup_time", False), end("dolocationid", "dropoff_time", True)
-    )
-    net = F.col("arrivals") - F.col("departures")
+    ends = F.array(end("pulocationid", "first_hour", False), end("dolocationid", "last_hour", True))
+    day = Window.partitionBy("locationid", F.col("hour_start").cast("date")).orderBy("hour_start")
     return (
-        timed(trips)
+        _with_hours(timed(trips))
         .select(F.inline(ends))
-        .groupBy("locationid", "date", "hour")
+        .groupBy("locationid", "hour_start")
         .agg(
             F.count_if(~F.col("arrives")).alias("departures"),
             F.count_if("arrives").alias("arrivals"),
         )
-        .select(
-            "locationid",
-            plus_hours(F.col("date"), F.col("hour")).alias("hour_start"),
-            "departures",
-            "arrivals",
-            net.alias("net"),
-            F.sum(net).over(Window.partitionBy("locationid", "date").orderBy("hour")).alias("day_net"),
-        )
+        .withColumn("net", F.col("arrivals") - F.col("departures"))
+        .withColumn("day_net", F.sum("net").over(day))
     )

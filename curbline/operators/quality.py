@@ -16,7 +16,7 @@ from curbline.operators.trips import (
     ROUTE,
     conform,
     in_delivery_month,
-    pickup_date,
+    pickup_hour,
     without_strays,
 )
 from curbline.operators.zones import look_up
@@ -111,27 +111,26 @@ def with_rejection_reason(
 def repeats(trips: DataFrame, *identity: str) -> DataFrame:
     """Trips that have several rows, whether re-sent or refunded, within or across deliveries.
 
-    Rows are one trip if their times, their zones and the ``identity`` columns agree. The set of
-    deliveries kept per trip holds months, not rows, however many copies there are.
+    Rows are one trip if their times, their zones and the ``identity`` columns agree. The
+    deliveries that hold a trip are noted as bits, 64 months to a word. Unlike a set or a distinct
+    count, that fits one plain hash aggregation.
     """
     delivery = month_number(*DELIVERY)
-    keys = [*identity, "pickup_time", "dropoff_time", *ROUTE]
-    per_file = (
+    word = F.shiftright(delivery, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(delivery, 64).cast("int"))
+    words = [found for (found,) in trips.select(word).distinct().collect()]
+    files = sum((F.bit_count(F.bit_or(F.when(word == w, bit).otherwise(0))) for w in words), F.lit(0))
+    return (
         trips.where(F.col("pickup_time").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*identity, "pickup_time", "dropoff_time", *ROUTE)
         .agg(
             F.count("*").alias("copies"),
             F.count_if(F.col("fare_amount") < 0).alias("refund_rows"),
-            F.collect_set(delivery).alias("deliveries"),
+            files.cast("bigint").alias("files"),
+            month_start(F.min(delivery)).alias("first_file"),
+            month_start(F.max(delivery)).alias("last_file"),
         )
-    )
-    return per_file.where(F.col("copies") > 1).select(
-        *keys,
-        "copies",
-        "refund_rows",
-        F.size("deliveries").cast("bigint").alias("files"),
-        month_start(F.array_min("deliveries")).alias("first_file"),
-        month_start(F.array_max("deliveries")).alias("last_file"),
+        .where(F.col("copies") > 1)
     )
 
 
@@ -150,7 +149,7 @@ def outages(trips: DataFrame, longer_than: timedelta = timedelta(hours=2)) -> Da
 
     hours = (
         without_strays(trips)
-        .groupBy(month_number(*DELIVERY).alias("month"), pickup_date(), F.hour("pickup_time"))
+        .groupBy(month_number(*DELIVERY).alias("month"), pickup_hour())
         .agg(F.min("pickup_time").alias("first"), F.max("pickup_time").alias("last"))
     )
     hours = after_previous(hours, Window.partitionBy("month").orderBy("first"))

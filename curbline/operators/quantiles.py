@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import broadcast_if_few, materialize
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -73,7 +73,7 @@ def sliced_median(slices: DataFrame, keys: Sequence[str], value: str, name: str)
     copies = F.col("copies")
     ranked = (
         slices.withColumn("place", F.struct(*keys, "slice"))
-        .join(middle_slices, "place")
+        .join(broadcast_if_few(middle_slices), "place")
         .withColumn("before", before + F.sum(copies).over(within) - copies)
     )
     lower, upper = (

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.clock import period_start
 from curbline.functions.values import is_finite, tip_ratio
 from curbline.operators.trips import (
     ROUTE,
-    pickup_date,
+    pickup_hour,
     stored_by_delivery,
     with_route,
     without_strays,
@@ -58,17 +59,19 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
     Trips are sketched once, per day. Longer periods merge the days' route sketches, and add up
     their route-hours, since no hour belongs to two days.
     """
-    route_hour = F.xxhash64(*ROUTE, F.hour("pickup_time"))
+    route_hour = F.xxhash64(*ROUTE, "hour_start")
     days = (
         with_route(without_strays(trips))
-        .groupBy("dataset", pickup_date().alias("date"))
+        .select("*", pickup_hour())
+        .groupBy("dataset", period_start("pickup_time", "1 day").alias("midnight"))
         .agg(
             F.count("*").alias("trips"),
             F.hll_sketch_agg(F.xxhash64(*ROUTE), _HLL_BITS).alias("routes"),
             F.hll_sketch_estimate(F.hll_sketch_agg(route_hour, _HLL_BITS)).alias("route_hours"),
         )
     )
-    starts = {"day": F.col("date"), "month": F.trunc("date", "month"), "all": F.lit(None)}
+    date = F.col("midnight").cast("date")
+    starts = {"day": date, "month": F.trunc(date, "month"), "all": F.lit(None)}
     periods = F.array(
         *(
             F.struct(F.lit(grain).alias("grain"), start.cast("date").alias("period_start"))

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import calendar_parts, month_parts
+from curbline.functions.clock import calendar_parts, period_start
 from curbline.functions.values import tip_ratio
-from curbline.operators.trips import ROUTE, pickup_date, without_strays
+from curbline.operators.trips import ROUTE, pickup_hour, without_strays
 
 HOUR_ROUTE = ("year", "month", "day", "hour", *ROUTE)
 SUMMARY_KEYS = ("year", "month", "day", "hour", "dow", *ROUTE)
@@ -61,13 +61,12 @@ def means_of_sums(measures: Sequence[str] = AVERAGED) -> list[Column]:
 def per_hour_and_route(trips: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate trips per pickup hour, origin and destination. Null keys form groups.
 
-    Trips are grouped by date and hour alone. The calendar columns are derived afterwards, once
-    per group, which keeps them out of the shuffle.
+    Trips are grouped by the start of their hour. The five calendar columns are derived from it
+    afterwards, once per group rather than once per trip, and stay out of the shuffle.
     """
-    hour = F.hour("pickup_time").alias("hour")
-    grouped = trips.groupBy(*by, pickup_date().alias("date"), hour, *ROUTE).agg(*aggregates)
+    grouped = trips.groupBy(*by, pickup_hour(), *ROUTE).agg(*aggregates)
     names = grouped.columns[-len(aggregates) :]
-    dated = grouped.withColumns(calendar_parts(F.col("date"), F.col("hour")))
+    dated = grouped.withColumns(calendar_parts(F.col("hour_start")))
     return dated.select(*by, *SUMMARY_KEYS, *names)
 
 
@@ -93,9 +92,9 @@ def zone_rollup(trips: DataFrame) -> DataFrame:
     """
     daily = (
         without_strays(trips)
-        .groupBy("pulocationid", pickup_date().alias("date"))
+        .groupBy("pulocationid", period_start("pickup_time", "1 day").alias("midnight"))
         .agg(*sums())
-        .withColumns({**month_parts(F.col("date")), "day": F.dayofmonth("date")})
+        .withColumns(calendar_parts(F.col("midnight")))
     )
     keys = ["pulocationid", "year", "month", "day"]
     levels = [keys[:depth] for depth in range(1, len(keys) + 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampNTZType
 
 from curbline.feeds import MEASURES, YELLOW, Feed
-from curbline.functions.clock import calendar_parts, whole_seconds
+from curbline.functions.clock import calendar_parts, period_start, whole_seconds
 from curbline.functions.parsing import convert
 from curbline.functions.values import base_number, tip_ratio
 from curbline.months import Month
@@ -67,17 +67,25 @@ def unify(deliveries: DataFrame, feed: Feed) -> DataFrame:
 
 def enrich(trips: DataFrame) -> DataFrame:
     """Add the pickup's calendar fields and ``tip_perc``, the tip as a fraction of the fare."""
-    pickup = F.col("pickup_time")
-    return trips.withColumns({**calendar_parts(pickup, F.hour(pickup)), "tip_perc": tip_ratio()})
+    return trips.withColumns({**calendar_parts(F.col("pickup_time")), "tip_perc": tip_ratio()})
 
 
 def pickup_date() -> Column:
     return F.col("pickup_time").cast("date")
 
 
+def pickup_hour() -> Column:
+    return period_start("pickup_time").alias("hour_start")
+
+
+def delivery_start() -> Column:
+    """The first day of the month that a row was delivered for."""
+    return F.make_date(*DELIVERY, F.lit(1))
+
+
 def in_delivery_month(pickup: str = "pickup_time") -> Column:
     """Whether a trip was picked up in the month it was delivered for; null without a pickup."""
-    return (F.year(pickup) == F.col("file_year")) & (F.month(pickup) == F.col("file_month"))
+    return F.trunc(F.col(pickup).cast("date"), "month") == delivery_start()
 
 
 def without_strays(trips: DataFrame) -> DataFrame:
@@ -98,8 +106,9 @@ def with_route(trips: DataFrame) -> DataFrame:
 def timed(trips: DataFrame) -> DataFrame:
     """Trips with a route and a believable duration, which is added as ``seconds``."""
     seconds = whole_seconds(F.col("pickup_time"), F.col("dropoff_time"))
-    measured = with_route(without_strays(trips)).withColumn("seconds", seconds)
-    return measured.where(F.col("seconds").between(1, LONGEST_TRIP_SECONDS))
+    # Says what between() would, but subtracts the times once instead of twice.
+    believable = F.width_bucket(seconds, F.lit(1), F.lit(LONGEST_TRIP_SECONDS + 1), 1) == 1
+    return with_route(without_strays(trips)).where(believable).withColumn("seconds", seconds)
 
 
 def delivered_months(deliveries: DataFrame) -> list[Month]:

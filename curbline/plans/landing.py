@@ -25,7 +25,7 @@ from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, sto
 from curbline.sources import csv_lines
 from curbline.sources.files import Files
 from curbline.sources.layout import Lake
-from curbline.sources.tables import MONTH_KEYS, MonthlyTable
+from curbline.sources.tables import MONTH_KEYS, MonthlyTable, open_table
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ class Lander:
     ):
         self.spark = spark
         self.feed = feed_named(dataset)
-        self.raw = MonthlyTable(spark, Lake(table_root).raw(self.feed.name))
+        self.raw = open_table(spark, Lake(table_root).raw(self.feed.name))
         self.broken_lines = MonthlyTable(spark, Lake(table_root).broken_lines(self.feed.name))
         self._templates = [source_template] if isinstance(source_template, str) else source_template
         self._last_csv_year = last_csv_year
@@ -202,5 +202,5 @@ def restore(deliveries: DataFrame, raw_root: str, months: Iterable[Month] | None
     if months is not None:
         deliveries = deliveries.where(among(months, *DELIVERY))
     found = delivered_months(deliveries)
-    MonthlyTable(deliveries.sparkSession, raw_root).replace(stored_by_delivery(deliveries), found)
+    open_table(deliveries.sparkSession, raw_root).replace(stored_by_delivery(deliveries), found)
     return found

@@ -17,7 +17,7 @@ from curbline.operators.editions import newest_revisions, only_editions
 from curbline.operators.trips import conform, fit_schema, stored_by_delivery
 from curbline.plans.aggregation import Aggregation, summary_report, write_summary
 from curbline.sources.raw import analytical_table
-from curbline.sources.tables import MonthlyTable
+from curbline.sources.tables import MonthlyTable, open_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def land_editions(editions: DataFrame, raw_root: str, feed: Feed = YELLOW) -> di
     types, whatever their own, so the table keeps one schema.
     """
     schema = as_schema(f"{feed.columns}, revision int, year int, month int")
-    raw = MonthlyTable(editions.sparkSession, raw_root, schema)
+    raw = open_table(editions.sparkSession, raw_root, schema)
     revisions = _newer_than_stored(editions, raw)
     rows = fit_schema(stored_by_delivery(only_editions(editions, revisions)), schema)
     raw.replace(rows, list(revisions), _notes(revisions))

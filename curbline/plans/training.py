@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbline.frames import empty_frame
 from curbline.models.evaluation import DEFAULT_GRID, History, Tuning, cross_validate
 from curbline.models.features import FEATURES, LABEL, has_features, model_rows, tally, with_holdout
-from curbline.models.forest import Fitted, ForestSettings, NotEnoughData, weighted_mean
+from curbline.models.forest import Fitted, ForestSettings, NotEnoughData, fit_forest, weighted_mean
 from curbline.models.zone_demand import ZONE_FOREST, ZoneDemandModel, squared_error, typical_week
 from curbline.months import Month
 from curbline.operators.demand import weekly_slots
@@ -70,7 +70,7 @@ def train(
             raise NotEnoughData(f"the {label} set from {analytical_root} is empty")
 
     usable = model_rows(tallied)
-    fitted = Fitted.on(usable.where(~F.col("is_test")), settings)
+    fitted = fit_forest(usable.where(~F.col("is_test")), settings)
     errors = fitted.errors(usable.where("is_test")).first()
     folder = store.save(fitted.model, day, _card(fitted, settings, **errors.asDict()), overwrite=overwrite)
     report = Training(
@@ -146,7 +146,7 @@ def retrain(
         raise NotEnoughData("retraining needs a month to train on and a later one to test on")
     test = history.during(history.months[-1])
 
-    models = {"challenger": (day, Fitted.on(history.before(history.months[-1]), settings))}
+    models = {"challenger": (day, fit_forest(history.before(history.months[-1]), settings))}
     if (current := store.current()) not in (None, day):
         card = store.card(current)
         saved = Fitted(store.load(current), card["train_rows"], card["train_mean"])

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.frames import empty_frame, small_frame
-from curbline.models import evaluation
+from curbline.models import evaluation, forest
 from curbline.models.clustering import cluster_profiles, demand_profiles
 from curbline.models.features import FEATURES, LABEL, assembler, model_rows, tally, with_holdout
 from curbline.models.forecast import forecast_month
-from curbline.models.forest import Fitted, fit_forest as fit
 from curbline.operators.demand import daily_demand
 from curbline.operators.editions import hourly_counts
 from curbline.operators.summary import SUMMARY_KEYS
@@ -58,22 +57,22 @@ def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each tree of the forest that is fitted on the training rows."""
-    forest = fit(_split_tally(spark, data_dir)[0]).stages[-1]
-    trees = [(number, tree.depth, tree.numNodes) for number, tree in enumerate(forest.trees)]
-    return small_frame(spark, trees, "tree int, depth int, nodes int")
+    trees = forest.fit_forest(_split_tally(spark, data_dir)[0]).model.stages[-1].trees
+    shapes = [(number, tree.depth, tree.numNodes) for number, tree in enumerate(trees)]
+    return small_frame(spark, shapes, "tree int, depth int, nodes int")
 
 
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out summary rows, each with the prediction of a forest fitted on the others."""
     rows = materialize(with_holdout(_model_rows(spark, data_dir)))
-    model = fit(tally(rows.where(~F.col("is_test"))))
+    model = forest.fit_forest(tally(rows.where(~F.col("is_test")))).model
     return model.transform(rows.where("is_test")).select(*SUMMARY_KEYS, LABEL, "prediction")
 
 
 def evaluate_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's errors on the held-out rows, beside that of guessing the training mean."""
     train, test = _split_tally(spark, data_dir)
-    return Fitted.on(train).errors(test)
+    return forest.fit_forest(train).errors(test)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
@@ -129,7 +128,7 @@ def tune_demand_forest(spark: SparkSession, data_dir: str, day: date = RUN_DATE)
 def explain_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives the model and where it errs, by pickup zone, hour and weekday."""
     train, test = _split_tally(spark, data_dir)
-    return evaluation.explain(fit(train), train.unionByName(test))
+    return evaluation.explain(forest.fit_forest(train).model, train.unionByName(test))
 
 
 def demand_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

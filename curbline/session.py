@@ -6,8 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Checkpoints are only needed while the DataFrame that made them is alive.
-_DEFAULTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_DEFAULTS = {
+    # Checkpoints are only needed while the DataFrame that made them is alive.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task sees a sketch per zone and month. Beyond 128 of them Spark would sort all its trips.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
 
 
 def build_session(

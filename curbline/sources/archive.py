@@ -1,7 +1,9 @@
-"""An archive: a folder that holds each feed's deliveries as one Parquet table.
+"""The deliveries that reports are made from.
 
-``yellow_trips.parquet`` and its like have the feed's own columns plus ``file_year`` and
-``file_month``, the month that a row was delivered for.
+An archive is a folder that holds each feed as one Parquet table. ``yellow_trips.parquet`` and its
+like have the feed's own columns plus ``file_year`` and ``file_month``, the month that a row was
+delivered for. The root of a :class:`~curbline.sources.layout.Lake` can stand in for an archive:
+a feed without such a table is read from its raw table there.
 """
 
 from __future__ import annotations
@@ -10,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import FEEDS, YELLOW, Feed
-from curbline.frames import union_all
-from curbline.operators.trips import conform
+from curbline.frames import empty_frame, union_all
+from curbline.operators.trips import as_deliveries, conform
+from curbline.sources.files import Files
+from curbline.sources.layout import Lake
+from curbline.sources.tables import Transform, open_table
 
 
 class Archive:
@@ -20,17 +25,18 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._files = Files(spark)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
 
     def deliveries(self, feed: Feed = YELLOW) -> DataFrame:
         """A feed's rows as delivered."""
-        return self.table(f"{feed.name}_trips")
+        return self._read(feed, lambda rows: rows)
 
     def trips(self, feed: Feed = YELLOW, *extra: str) -> DataFrame:
         """A feed's rows in the common trip layout, with any ``extra`` columns of its own."""
-        return conform(self.deliveries(feed), feed, *extra)
+        return self._read(feed, lambda rows: conform(rows, feed, *extra))
 
     def all_trips(self) -> DataFrame:
         """The trips of all four feeds, told apart by ``dataset``."""
@@ -42,3 +48,15 @@ class Archive:
 
     def zones(self) -> DataFrame:
         return self.table("taxi_zones")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _read(self, feed: Feed, prepare: Transform) -> DataFrame:
+        name, lake = f"{feed.name}_trips", Lake(self.folder)
+        if self._files.exists(self._path(name)) or not self._files.exists(lake.raw_tables):
+            return prepare(self.table(name))
+        raw = open_table(self.spark, lake.raw(feed.name))
+        if not raw.months():
+            return prepare(empty_frame(self.spark, feed.delivery_columns))
+        return raw.read(prepare=lambda rows: prepare(as_deliveries(rows)))

@@ -11,9 +11,13 @@ class Lake:
 
     root: str
 
+    @property
+    def raw_tables(self) -> str:
+        return f"{self.root}/dataset"
+
     def raw(self, dataset: str) -> str:
         """Deliveries as they came, by delivery year and month."""
-        return f"{self.root}/dataset/{dataset}"
+        return f"{self.raw_tables}/{dataset}"
 
     def analytical(self, dataset: str) -> str:
         """Hourly origin-destination figures, by pickup year and month."""

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
+# Of narrow rows, a few megabytes.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,3 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store narrow ``rows``, and mark them for broadcast if a count shows at most ``limit``.
+
+    Spark would find out that they are few only after it has shuffled the other side of the join.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast") if stored.count() <= limit else stored

@@ -29,7 +29,7 @@ def aggregate_arrivals(
     its successor brings the month up again.
     """
     feed, table = feed_named(dataset), analytical_table(spark, analytical_root)
-    reader = pace.reader(spark, f"{feed.columns}, year int, month int")
+    reader = pace.reader(spark, feed.raw_columns)
     arrivals = reader.option("ignoreMissingFiles", True).parquet(raw_root).select(*MONTH_KEYS)
 
     def refresh(batch: DataFrame, _: int) -> list[Aggregation]:

@@ -17,13 +17,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
-from curbline.functions.clock import calendar_parts, plus_hours, whole_seconds
+from curbline.functions.clock import calendar_parts, epoch, plus_hours, whole_seconds
 from curbline.operators.summary import SUMMARY_KEYS, figures
-from curbline.operators.trips import ROUTE, conform, stored_by_delivery
+from curbline.operators.trips import ROUTE, conform, delivery_start, stored_by_delivery
 from curbline.sources.files import Files
 from curbline.sources.ledger import Ledger
 from curbline.streaming.files import Pace, arriving, for_each_batch
@@ -46,15 +46,11 @@ class Closing:
     set_aside: dict[str, int]
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def _with_clock(trips: DataFrame, wait: timedelta) -> DataFrame:
     """Add ``clock``: a believable pickup as seconds since 1970 on the wall clock, else null."""
-    month_end = F.add_months(F.make_date("file_year", "file_month", F.lit(1)), 1)
+    month_end = F.add_months(delivery_start(), 1)
     believable = F.col("pickup_time") < month_end.cast("timestamp_ntz") + F.lit(wait)
-    return trips.withColumn("clock", F.when(believable, whole_seconds(_epoch(), F.col("pickup_time"))))
+    return trips.withColumn("clock", F.when(believable, whole_seconds(epoch(), F.col("pickup_time"))))
 
 
 def _closed_hours(trips: DataFrame, wait: timedelta) -> DataFrame:
@@ -66,9 +62,9 @@ def _closed_hours(trips: DataFrame, wait: timedelta) -> DataFrame:
         .groupBy(F.window("instant", "1 hour"), *ROUTE)
         .agg(*figures(), F.count("*").alias("trips"))
     )
-    start = plus_hours(_epoch(), F.floor(F.unix_seconds("window.start") / 3600))
+    start = plus_hours(epoch(), F.floor(F.unix_seconds("window.start") / 3600))
     values = hours.columns[1 + len(ROUTE) :]
-    return hours.withColumns(calendar_parts(start, F.hour(start))).select(*SUMMARY_KEYS, *values)
+    return hours.withColumns(calendar_parts(start)).select(*SUMMARY_KEYS, *values)
 
 
 def publish_closed_hours(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.feeds import feed_named
 from curbline.operators.trips import stored_by_delivery
 from curbline.sources.layout import Lake
-from curbline.sources.tables import MONTH_KEYS
+from curbline.sources.tables import MONTH_KEYS, MonthlyTable
 from curbline.streaming.files import Pace, arriving
 
 _POLL_SECONDS = 1
@@ -22,13 +22,16 @@ def land_arrivals(
     """Append the files in each feed's inbox to its raw table, unchanged and exactly once.
 
     ``inboxes`` maps dataset names to folders. The feeds run side by side; if one fails, all are
-    stopped. A raw table belongs either to this stream or to the monthly jobs, not to both.
+    stopped. A raw table belongs either to this stream or to the monthly jobs: the stream's log
+    would hide their months from every reader.
     """
     lake = Lake(table_root)
     queries: list[StreamingQuery] = []
     try:
         for dataset, inbox in inboxes.items():
             feed = feed_named(dataset)
+            if MonthlyTable(spark, lake.raw(feed.name)).months():
+                raise RuntimeError(f"{lake.raw(feed.name)} is filled by the monthly jobs")
             rows = stored_by_delivery(arriving(spark, inbox, feed.columns, pace))
             writer = pace.writer(rows, lake.state(f"land_{feed.name}")).partitionBy(*MONTH_KEYS)
             queries.append(writer.format("parquet").start(lake.raw(feed.name)))
