@@ -175,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     feed, span = ("--lake", "--dataset"), ("--first", "--last")
     command("land", _land, *feed, "--source", "--run-date", "--since", "--replace")
-    command("land-history", _land_history, "--lake", "--source", *span, "--last-csv-year", "--replace")
+    history = ("--lake", "--source", *span, "--last-csv-year", "--replace")
+    command("land-history", _land_history, *history)
     command("aggregate", _aggregate, *feed, "--month", "--run-date", "--keep-strays")
     command("backfill", _backfill, *feed, *span)
     command("watch", _watch, *feed, "--interval")

@@ -36,6 +36,11 @@ class Feed:
     destination: str = "dolocationid"
     base: str | None = None
 
+    @property
+    def trip_columns(self) -> tuple[str, ...]:
+        """The names of the columns that summaries are made from."""
+        return (self.pickup, self.dropoff, self.origin, self.destination, *self.measures.values())
+
     @property
     def delivery_columns(self) -> str:
         """The layout in an archive or an inbox, where rows name their delivery month."""

@@ -21,14 +21,15 @@ _MAX_ATTEMPTS = 5
 def demand_profiles(trips: DataFrame) -> DataFrame:
     """Per zone: ``qty``, and its shares for the 24 working-day hours, then the 24 weekend hours."""
     weekend = F.dayofweek("pickup_time").isin(1, 7).cast("int")
-    counts = served(trips).groupBy(ZONE, (weekend * 24 + F.hour("pickup_time")).alias("slot")).count()
+    slot = (weekend * 24 + F.hour("pickup_time")).alias("slot")
+    counts = served(trips).groupBy(ZONE, slot).count()
     per_zone = counts.groupBy(ZONE).agg(
         F.sum("count").alias("qty"),
         F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("by_slot"),
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(_SLOTS - 1)),
-        lambda slot: F.coalesce(F.try_element_at("by_slot", slot), F.lit(0)) / F.col("qty"),
+        lambda wanted: F.coalesce(F.try_element_at("by_slot", wanted), F.lit(0)) / F.col("qty"),
     )
     return per_zone.select(ZONE, "qty", shares.alias("profile"))
 

@@ -32,29 +32,38 @@ from curbline.models.forest import (
     weighted_mean,
 )
 from curbline.months import Month
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import materialize, scratch_folder
+from curbline.sources.tables import MONTH_KEYS, MonthlyTable, in_month_files
 
 DEFAULT_GRID = tuple(ForestSettings(depth, trees) for depth in (3, 5, 8) for trees in (20, 40))
 
 
 def months_with_rows(rows: DataFrame) -> list[Month]:
-    return sorted(Month(*month) for month in rows.select("year", "month").distinct().collect())
+    return sorted(Month(*month) for month in rows.select(*MONTH_KEYS).distinct().collect())
 
 
 @dataclass(frozen=True)
 class History:
-    """A stored tally by month, and the months that have rows, in time order."""
+    """A tally by month, and the months that have rows, in time order.
+
+    It is written to a scratch table, so that testing on one month reads no other.
+    """
 
     tallied: DataFrame
     months: list[Month]
 
     @classmethod
     def of(cls, rows: DataFrame) -> History:
-        tallied = materialize(tally(rows, "year", "month"))
-        return cls(tallied, months_with_rows(tallied))
+        spark, tallied = rows.sparkSession, tally(rows, *MONTH_KEYS)
+        table = MonthlyTable(spark, scratch_folder(spark, "history"), tallied.schema)
+        months = table.overwrite(in_month_files(tallied))
+        return cls(table.read(months), months)
+
+    def is_before(self, month: Month) -> Column:
+        return among(earlier for earlier in self.months if earlier < month)
 
     def before(self, month: Month) -> DataFrame:
-        return self.tallied.where(among(earlier for earlier in self.months if earlier < month))
+        return self.tallied.where(self.is_before(month))
 
     def during(self, month: Month) -> DataFrame:
         return self.tallied.where(among([month]))
@@ -113,9 +122,10 @@ def baseline_errors(rows: DataFrame) -> DataFrame:
 def backtest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """For every month but the first: train on all earlier months, and test on that one."""
     history = History.of(rows)
+    monthly_cells = materialize(cells(history.tallied, *MONTH_KEYS))
 
     def test_on(month: Month) -> tuple:
-        fitted = fit_forest(history.before(month), settings)
+        fitted = fit_forest(monthly_cells.where(history.is_before(month)), settings)
         errors = fitted.errors(history.during(month)).first()
         return (month.year, month.month, fitted.train_rows, *errors)
 
@@ -142,12 +152,13 @@ def cross_validate(
 ) -> Tuning:
     """Try every setting on the same folds. Of equally good settings the smaller forest wins."""
     tallied = materialize(tally(with_fold(rows, folds), "fold"))
-    if tallied.select("fold").distinct().count() < folds:
+    fold_cells = materialize(cells(tallied, "fold"))
+    if fold_cells.select("fold").distinct().count() < folds:
         raise NotEnoughData(f"there are too few rows to fill {folds} folds")
 
     def trial(attempt: tuple[ForestSettings, int]):
         settings, fold = attempt
-        fitted = fit_forest(tallied.where(F.col("fold") != fold), settings)
+        fitted = fit_forest(fold_cells.where(F.col("fold") != fold), settings)
         return fitted.errors(tallied.where(F.col("fold") == fold)).first()
 
     attempts = list(product(grid, range(folds)))
@@ -155,7 +166,7 @@ def cross_validate(
     cv_mae = {s: fmean(errors[s, fold].test_mae for fold in range(folds)) for s in grid}
     baseline_mae = fmean(errors[grid[0], fold].baseline_mae for fold in range(folds))
     best = min(grid, key=lambda s: (cv_mae[s], s.max_depth, s.num_trees))
-    return Tuning(cv_mae, baseline_mae, best, fit_forest(tallied, best))
+    return Tuning(cv_mae, baseline_mae, best, fit_forest(fold_cells, best))
 
 
 def explain(model: PipelineModel, tallied: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def tally(rows: DataFrame, *by: str) -> DataFrame:
     """Collapse rows with equal features, label and ``by`` columns into one with a ``weight``.
 
-    A model sees nothing else of a row, so training and evaluation lose nothing by this.
+    ``total`` is the sum of their labels. A model sees nothing else of a row, so training and
+    evaluation lose nothing by this.
     """
-    return rows.groupBy(*by, *FEATURES, LABEL).agg(F.count("*").alias("weight"))
+    counted = rows.groupBy(*by, *FEATURES, LABEL).agg(F.count("*").alias("weight"))
+    return counted.withColumn("total", F.col(LABEL) * F.col("weight"))

@@ -5,50 +5,59 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbline.months import Month
 from curbline.operators.demand import ZONE, days_back
 from curbline.sources.scratch import materialize
 
-SIGNALS = ("last_day", "last_week", "last_days", "same_weekday")
+SIGNALS = ("last_day", "last_week", "level", "same_weekday")
 
 _MEMORY_DAYS = 56
-_WEEKS = _MEMORY_DAYS // 7
+
+# Trips that any zone may add in a day without that being a flood.
+_HEADROOM = 10
 
 
 def with_signals(daily: DataFrame) -> DataFrame:
     """Add to a complete daily series what was known the evening before each day.
 
-    The longer means run over the latest days that are on record, so they bridge a missing
-    month. All signals are null on a zone's first day.
+    The signals are made from ``steady_qty``, in which a day counts for little more than twice
+    the best one before it. So a one-off flood of rows doesn't inflate weeks of forecasts, while a
+    peak that recurs is soon taken in full. The longer means run over the latest days on record,
+    which bridges a missing month. All signals are null on a zone's first day.
     """
-    earlier = Window.partitionBy(ZONE).orderBy("pickup_date")
-    last_days = F.avg("qty").over(earlier.rowsBetween(-_MEMORY_DAYS, -1))
+    remembered = Window.partitionBy(ZONE).orderBy("pickup_date").rowsBetween(-_MEMORY_DAYS, -1)
     weekday = Window.partitionBy(ZONE, F.dayofweek("pickup_date")).orderBy("pickup_date")
-    return daily.withColumns(
+    ceiling = 2 * F.max("qty").over(remembered) + _HEADROOM
+    level = F.avg("steady_qty").over(remembered)
+
+    def mean_or_level(frame: WindowSpec) -> Column:
+        return F.coalesce(F.avg("steady_qty").over(frame), level)
+
+    return daily.withColumn("steady_qty", F.least("qty", ceiling)).withColumns(
         {
             "week_ago_qty": F.max("qty").over(days_back(7, 7)),
-            "last_days": last_days,
-            "last_day": F.coalesce(F.max("qty").over(days_back(1, 1)), last_days),
-            "last_week": F.coalesce(F.avg("qty").over(days_back(7, 1)), last_days),
-            "same_weekday": F.coalesce(F.avg("qty").over(weekday.rowsBetween(-_WEEKS, -1)), last_days),
+            "level": level,
+            "last_day": mean_or_level(days_back(1, 1)),
+            "last_week": mean_or_level(days_back(7, 1)),
+            "same_weekday": mean_or_level(weekday.rowsBetween(-(_MEMORY_DAYS // 7), -1)),
         }
     )
 
 
 def fit_blend(days: DataFrame) -> PipelineModel | None:
-    """Learn the signals' weights; None if no zone has had a trip before one of the days.
+    """Learn the signals' weights; None if no zone has had trips on more than one of the days.
 
     There is no intercept, so one set of weights serves zones of every size. Counts scatter in
     proportion to their level, and each day is weighted against that.
     """
-    active = days.where(F.col("last_days") > 0).withColumn("weight", 1 / (F.col("last_days") + 1))
+    active = days.where(F.col("level") > 0).withColumn("weight", 1 / (F.col("level") + 1))
     if active.where(F.col("qty") > 0).isEmpty():
         return None
     blend = LinearRegression(
-        labelCol="qty", weightCol="weight", fitIntercept=False, regParam=1e-4, solver="normal"
+        labelCol="steady_qty", weightCol="weight", fitIntercept=False, regParam=1e-4
     )
     features = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
     return Pipeline(stages=[features, blend]).fit(active)
@@ -62,8 +71,8 @@ def forecast_month(daily: DataFrame, month: Month) -> DataFrame:
     days = materialize(with_signals(daily))
     day = F.col("pickup_date")
     model = fit_blend(days.where(day < month.first_day))
-    wanted = days.where((day >= month.first_day) & (day < month.shift(1).first_day))
-    wanted = wanted.where(F.col("last_days").isNotNull())
-    scored = model.transform(wanted) if model else wanted.withColumn("prediction", F.col("last_days"))
+    in_month = (day >= month.first_day) & (day < month.shift(1).first_day)
+    wanted = days.where(in_month & F.col("level").isNotNull())
+    scored = model.transform(wanted) if model else wanted.withColumn("prediction", F.col("level"))
     prediction = F.greatest("prediction", F.lit(0.0)).alias("prediction")
     return scored.select(ZONE, "pickup_date", "qty", "week_ago_qty", prediction)

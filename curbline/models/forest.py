@@ -71,11 +71,15 @@ def _error(prediction: Column | None) -> Column:
     return F.col(LABEL) - (F.col("prediction") if prediction is None else prediction)
 
 
-def cells(tallied: DataFrame) -> DataFrame:
-    """One row per combination of features, with its mean label and its total ``weight``."""
-    return tallied.groupBy(*FEATURES).agg(
-        weighted_mean(LABEL).alias(LABEL), F.sum("weight").alias("weight")
+def cells(tallied: DataFrame, *by: str) -> DataFrame:
+    """One row per combination of features and ``by`` columns, with its mean label.
+
+    Cells can be merged into coarser cells in the same way, and without rounding errors.
+    """
+    merged = tallied.groupBy(*by, *FEATURES).agg(
+        F.sum("weight").alias("weight"), F.sum("total").alias("total")
     )
+    return merged.withColumn(LABEL, F.col("total") / F.col("weight"))
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,9 @@ def _in_parts(rows: DataFrame, total_weight: int) -> DataFrame:
     return rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / parts, parts)))
 
 
-def fit_cells(rows: DataFrame, features: VectorAssembler, regressor: RandomForestRegressor) -> Fitted:
+def fit_cells(
+    rows: DataFrame, features: VectorAssembler, regressor: RandomForestRegressor
+) -> Fitted:
     """Fit on weighted rows, laid out so that the same rows and seed give the same forest."""
     rows = rows.persist()
     try:
@@ -124,7 +130,7 @@ def fit_cells(rows: DataFrame, features: VectorAssembler, regressor: RandomFores
 
 
 def fit_forest(tallied: DataFrame, settings: ForestSettings = ForestSettings()) -> Fitted:
-    """Fit the demand model.
+    """Fit the demand model on a tally, or on cells made from one.
 
     No split can part rows with equal features, and a split's gain depends only on their number
     and mean label. The forest is therefore grown on :func:`cells`, of which there are at most

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from curbline.functions.clock import among
 from curbline.models.evaluation import every_slot
 from curbline.models.features import FEATURES, LABEL
-from curbline.models.forest import ForestSettings, fit_cells, weighted_mean
+from curbline.models.forest import ForestSettings, fit_cells
 from curbline.months import Month
-from curbline.operators.demand import ZONE, weekday_counts
+from curbline.operators.demand import ZONE, weekdays_in
 from curbline.operators.trips import DELIVERY
 
 ZONE_FOREST = ForestSettings(max_depth=9, num_trees=20)
@@ -27,11 +27,14 @@ def typical_week(slots: DataFrame, months: Sequence[Month]) -> DataFrame:
     ``slots`` is :func:`~curbline.operators.demand.weekly_slots` by delivery. ``weight`` is the
     number of such clock hours, which the calendar gives, so the empty ones need no rows.
     """
-    totals = slots.where(among(months, *DELIVERY)).groupBy(*FEATURES).agg(F.sum("qty").alias("total"))
-    hours = F.element_at(F.lit(weekday_counts(months)), F.col("dow")).cast("bigint")
-    week = every_slot(slots.select(ZONE).distinct())
-    return week.join(totals, list(FEATURES), "left").select(
-        *week.columns, hours.alias("weight"), (F.coalesce("total", F.lit(0)) / hours).alias(LABEL)
+    counted = slots.where(among(months, *DELIVERY))
+    totals = counted.groupBy(*FEATURES).agg(F.sum("qty").alias("total"))
+    return (
+        every_slot(slots.select(ZONE).distinct())
+        .withColumn("weight", weekdays_in(months))
+        .join(totals, [ZONE, "dow", "hour"], "left")
+        .fillna(0, "total")
+        .withColumn(LABEL, F.col("total") / F.col("weight"))
     )
 
 
@@ -48,8 +51,7 @@ class ZoneDemandModel:
     @classmethod
     def fit(cls, week: DataFrame, settings: ForestSettings = ZONE_FOREST) -> ZoneDemandModel:
         """Fit on a :func:`typical_week`."""
-        total = F.sum(F.round(F.col(LABEL) * F.col("weight")))
-        levels = week.groupBy(ZONE).agg((total / F.sum("weight")).alias("zone_level"))
+        levels = week.groupBy(ZONE).agg((F.sum("total") / F.sum("weight")).alias("zone_level"))
         features = VectorAssembler(inputCols=["zone_level", "hour", "dow"], outputCol="features")
         regressor = settings.regressor().setFeatureSubsetStrategy("all").setMaxBins(128)
         return cls(levels, fit_cells(week.join(levels, ZONE), features, regressor).model)
@@ -58,9 +60,3 @@ class ZoneDemandModel:
         """Add ``prediction`` to rows with a zone, hour and weekday. A new zone counts as idle."""
         encoded = rows.join(self.zone_levels, ZONE, "left").fillna(0.0, "zone_level")
         return self.forest.transform(encoded).select(*rows.columns, "prediction")
-
-
-def squared_error(prediction: float | None = None):
-    """Aggregate over a scored :func:`typical_week`: the mean squared error of its hourly means."""
-    error = F.col(LABEL) - (F.col("prediction") if prediction is None else F.lit(prediction))
-    return weighted_mean(error * error)

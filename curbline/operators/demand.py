@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import (
@@ -29,11 +29,12 @@ from curbline.sources.scratch import materialize
 ZONE = "pulocationid"
 
 
-def weekday_counts(months: Sequence[Month]) -> list[int]:
-    """How often each weekday occurs in ``months``, Sunday first."""
+def weekdays_in(months: Sequence[Month]) -> Column:
+    """How often a row's ``dow`` occurs in ``months``."""
     days = (month.first_day + timedelta(offset) for month in months for offset in range(month.days))
     seen = Counter(day.isoweekday() % 7 for day in days)
-    return [seen[weekday] for weekday in range(7)]
+    sunday_first = F.lit([seen[weekday] for weekday in range(7)])
+    return F.element_at(sunday_first, F.col("dow")).cast("bigint")
 
 
 def _zone_months(counts: DataFrame, months: Sequence[Month]) -> DataFrame:
@@ -88,10 +89,9 @@ def weekly_profile(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
     """Each zone's typical week, with its one busiest hour marked."""
     zone = Window.partitionBy(ZONE)
     busiest_first = zone.orderBy(F.desc("mean_qty"), "dow", "hour")
-    days = F.element_at(F.lit(weekday_counts(months)), F.col("dow")).cast("bigint")
     return (
         weekly_slots(trips)
-        .withColumn("days", days)
+        .withColumn("days", weekdays_in(months))
         .withColumn("mean_qty", F.col("qty") / F.col("days"))
         .withColumn("share", F.col("qty") / F.sum("qty").over(zone))
         .withColumn("is_peak", F.row_number().over(busiest_first) == 1)
@@ -122,7 +122,7 @@ def monthly_growth(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
     )
 
 
-def days_back(first: int, last: int) -> Window:
+def days_back(first: int, last: int) -> WindowSpec:
     """A frame over one zone's daily series, from ``first`` days ago to ``last`` days ago."""
     by_date = Window.partitionBy(ZONE).orderBy(F.unix_date("pickup_date"))
     return by_date.rangeBetween(-first, -last)

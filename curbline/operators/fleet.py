@@ -50,7 +50,8 @@ def _sweep(steps: DataFrame, period: str) -> DataFrame:
     A step changes the traffic by ``change`` in all, and lifts it at most ``rise`` above its
     level before the step, first at ``instant``. The result has the same form, so sweeps chain.
     """
-    so_far = Window.partitionBy("period").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("period").orderBy("instant")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.sum("change").over(so_far) - F.col("change") + F.col("rise")
     highest = F.min(F.struct((-F.col("level")).alias("depth"), "instant"))
     return (

@@ -112,7 +112,9 @@ def page_rank(
     return _page_rank_by_joins(links, by, damping, steps, tolerance)
 
 
-def _page_rank_in_tasks(links: DataFrame, by: Sequence[str], damping: float, steps: int) -> DataFrame:
+def _page_rank_in_tasks(
+    links: DataFrame, by: Sequence[str], damping: float, steps: int
+) -> DataFrame:
     def rank_graph(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().T.ravel(), return_inverse=True)
         src, dst = np.split(ends, 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -119,7 +119,8 @@ def repeats(trips: DataFrame, *identity: str) -> DataFrame:
     word = F.shiftright(delivery, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(delivery, 64).cast("int"))
     words = [found for (found,) in trips.select(word).distinct().collect()]
-    files = sum((F.bit_count(F.bit_or(F.when(word == w, bit).otherwise(0))) for w in words), F.lit(0))
+    masks = (F.bit_or(F.when(word == w, bit).otherwise(0)) for w in words)
+    files = sum(map(F.bit_count, masks), F.lit(0))
     return (
         trips.where(F.col("pickup_time").isNotNull())
         .groupBy(*identity, "pickup_time", "dropoff_time", *ROUTE)
@@ -144,7 +145,7 @@ def outages(trips: DataFrame, longer_than: timedelta = timedelta(hours=2)) -> Da
     if longer_than < timedelta(hours=1):
         raise ValueError("outages shorter than an hour cannot be told from hourly bounds")
 
-    def after_previous(spans: DataFrame, order: Window) -> DataFrame:
+    def after_previous(spans: DataFrame, order: WindowSpec) -> DataFrame:
         return spans.withColumn("gap_start", F.lag("last").over(order))
 
     hours = (
@@ -160,6 +161,7 @@ def outages(trips: DataFrame, longer_than: timedelta = timedelta(hours=2)) -> Da
         F.max("last").alias("last"),
         F.collect_list(F.when(is_gap, gap)).alias("inside"),
     )
+    # The only window without a partition, over twelve rows a year.
     months = after_previous(months, Window.orderBy("month"))
     gaps = F.when(is_gap, F.array_append("inside", gap)).otherwise(F.col("inside"))
     return months.select(F.inline(gaps)).withColumn(

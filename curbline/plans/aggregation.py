@@ -61,7 +61,9 @@ def write_summary(
     table.replace(in_month_files(summary) if len(months) > 1 else summary, months, notes)
 
 
-def summary_report(trips: DataFrame, table: MonthlyTable, months: Sequence[Month]) -> list[Aggregation]:
+def summary_report(
+    trips: DataFrame, table: MonthlyTable, months: Sequence[Month]
+) -> list[Aggregation]:
     """The rows that ``months`` now have, and the strays of their deliveries.
 
     This reads the footers of the one and the pickup times of the other.
@@ -117,11 +119,12 @@ def aggregate_due_month(
     dataset: str | Feed = YELLOW,
 ) -> Aggregation:
     """The monthly run: summarize the month that is due, or report that it has not landed."""
-    due = month_due(run_date)
-    if due not in open_table(spark, raw_root):
+    raw, due = open_table(spark, raw_root), month_due(run_date)
+    if due not in raw:
         log.warning("%s has not landed in %s", due, raw_root)
         return Aggregation(due, NOT_LANDED)
-    return aggregate_month(spark, raw_root, analytical_root, due.year, due.month, dataset=dataset)[0]
+    table = analytical_table(spark, analytical_root)
+    return summarize_months(raw, table, [due], feed_named(dataset))[0]
 
 
 def backfill(

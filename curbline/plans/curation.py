@@ -23,7 +23,9 @@ class Screened:
     quarantined: MonthlyTable
 
 
-def screen_trips(deliveries: DataFrame, zones: DataFrame, root: str, feed: Feed = YELLOW) -> Screened:
+def screen_trips(
+    deliveries: DataFrame, zones: DataFrame, root: str, feed: Feed = YELLOW
+) -> Screened:
     """Split deliveries into ``root/verdict=accepted`` and ``root/verdict=quarantined``.
 
     Rows keep all their columns. One write fills both tables, so the deliveries are read once,

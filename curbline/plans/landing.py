@@ -49,7 +49,7 @@ class Landing:
 
 def _in_month(rows: DataFrame, month: Month) -> DataFrame:
     if taken := [name for name in rows.columns if name.lower() in MONTH_KEYS]:
-        raise ValueError(f"the delivery for {month} has a column named {taken[0]}, as the folders are")
+        raise ValueError(f"the folders would hide the column {taken[0]} of the {month} delivery")
     return rows.withColumns({"year": F.lit(month.year), "month": F.lit(month.month)})
 
 
@@ -90,6 +90,7 @@ class Lander:
         """Land or replace one month. If that fails, the table stays as it was."""
         paths = self.on_offer(month)
         if not paths:
+            _reported(Landing(self.feed.name, month, NOT_ON_OFFER))
             raise NotOnOffer(f"{self.feed.name} {month} is not on offer")
         file_format = file_format_of(month, self._last_csv_year)
         other_lines = {}
@@ -194,7 +195,9 @@ def land_history(
     return lander.catch_up(months, replace=replace)
 
 
-def restore(deliveries: DataFrame, raw_root: str, months: Iterable[Month] | None = None) -> list[Month]:
+def restore(
+    deliveries: DataFrame, raw_root: str, months: Iterable[Month] | None = None
+) -> list[Month]:
     """Fill a raw table from archived deliveries, in one write; all of them, or only ``months``.
 
     Returns the months that were landed. Those that the archive lacks are left alone.

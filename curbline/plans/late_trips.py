@@ -43,12 +43,16 @@ def _combine(partials: DataFrame) -> DataFrame:
 
 
 def merge_delivery(
-    deliveries: DataFrame, delivery: Month, analytical_root: str, state_root: str, feed: Feed = YELLOW
+    deliveries: DataFrame,
+    delivery: Month,
+    analytical_root: str,
+    state_root: str,
+    feed: Feed = YELLOW,
 ) -> Merge:
-    """Merge one month of ``deliveries`` into the table. ``stray_rows`` counts what came late or early.
+    """Merge one month of ``deliveries`` into the table.
 
-    Merging a delivery again replaces what it added before. Merges into one table must not run
-    at the same time.
+    A group's ``stray_rows`` are those that came in another month's file. Merging a delivery again
+    replaces what it added before. Merges into one table must not run at the same time.
     """
     rows = deliveries.where(among([delivery], *DELIVERY))
     trips = conform(rows, feed, F.struct(*rows.columns).alias("as_delivered"))

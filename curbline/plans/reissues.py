@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def _newer_than_stored(editions: DataFrame, table: MonthlyTable) -> dict[Month, int]:
     stored = {month: table.note(month).get("revision", 0) for month in table.months()}
     offered = newest_revisions(editions)
-    return {m: revision for m, revision in offered.items() if m not in stored or revision > stored[m]}
+    return {month: new for month, new in offered.items() if new > stored.get(month, -1)}
 
 
 def _notes(revisions: dict[Month, int]) -> dict[Month, dict]:

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from curbline.frames import empty_frame
 from curbline.models.evaluation import DEFAULT_GRID, History, Tuning, cross_validate
 from curbline.models.features import FEATURES, LABEL, has_features, model_rows, tally, with_holdout
-from curbline.models.forest import Fitted, ForestSettings, NotEnoughData, fit_forest, weighted_mean
-from curbline.models.zone_demand import ZONE_FOREST, ZoneDemandModel, squared_error, typical_week
+from curbline.models.forest import (
+    Fitted,
+    ForestSettings,
+    NotEnoughData,
+    fit_forest,
+    rmse,
+    weighted_mean,
+)
+from curbline.models.zone_demand import ZONE_FOREST, ZoneDemandModel, typical_week
 from curbline.months import Month
 from curbline.operators.demand import weekly_slots
 from curbline.operators.trips import DELIVERY
@@ -61,8 +68,8 @@ def train(
     """
     store = ModelStore(spark, artifacts_root, name)
     store.check_free(day, overwrite)
-    summary = analytical_table(spark, analytical_root).read()
-    tallied = materialize(tally(with_holdout(summary, seed=settings.seed), "year", "month", "is_test"))
+    summary = with_holdout(analytical_table(spark, analytical_root).read(), seed=settings.seed)
+    tallied = materialize(tally(summary, "year", "month", "is_test"))
     part = F.when(~has_features(), "left_out").when(F.col("is_test"), "test").otherwise("train")
     sizes = dict(tallied.groupBy(part).agg(F.sum("weight")).collect())
     for needed, label in (("train", "training"), ("test", "hold-out")):
@@ -72,7 +79,8 @@ def train(
     usable = model_rows(tallied)
     fitted = fit_forest(usable.where(~F.col("is_test")), settings)
     errors = fitted.errors(usable.where("is_test")).first()
-    folder = store.save(fitted.model, day, _card(fitted, settings, **errors.asDict()), overwrite=overwrite)
+    card = _card(fitted, settings, **errors.asDict())
+    folder = store.save(fitted.model, day, card, overwrite=overwrite)
     report = Training(
         folder=folder,
         train_rows=fitted.train_rows,
@@ -195,25 +203,20 @@ def train_zone_model(
     store.check_free(day, overwrite)
     slots = materialize(weekly_slots(trips, *DELIVERY))
     if len(months) < 2 or slots.isEmpty():
-        return empty_frame(
-            spark,
-            "pulocationid bigint, dow int, hour int, hours bigint, mean_qty double, prediction double",
-        )
+        columns = "pulocationid bigint, dow int, hour int, hours bigint, mean_qty double"
+        return empty_frame(spark, f"{columns}, prediction double")
     *earlier, last = sorted(months)
     week = typical_week(slots, earlier)
     model = ZoneDemandModel.fit(week, settings)
     scored = model.transform(typical_week(slots, [last]))
 
-    train_mean = week.agg(weighted_mean(LABEL)).first()[0]
-    errors = scored.agg(
-        F.sqrt(squared_error()).alias("test_rmse"),
-        F.sqrt(squared_error(train_mean)).alias("baseline_rmse"),
-    ).first()
+    train_mean = F.lit(week.agg(weighted_mean(LABEL)).first()[0])
+    errors = scored.agg(rmse().alias("test_rmse"), rmse(train_mean).alias("baseline_rmse")).first()
     card = {**asdict(settings), "test_month": str(last), **errors.asDict()}
     tables = {"zone_levels": model.zone_levels}
     store.save(model.forest, day, card, tables=tables, overwrite=overwrite)
     log.info("zone model: %s", card)
-    return scored.withColumnsRenamed({"weight": "hours", LABEL: "mean_qty"})
+    return scored.drop("total").withColumnsRenamed({"weight": "hours", LABEL: "mean_qty"})
 
 
 def load_zone_model(

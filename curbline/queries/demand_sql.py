@@ -116,8 +116,7 @@ QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY under_way DESC, inst
 
 NET_FLOW = f"""
 SELECT *, arrivals - departures AS net,
-    (sum(arrivals - departures) OVER (PARTITION BY locationid, hour_start::DATE ORDER BY hour_start))
-        ::BIGINT AS day_net
+    (sum(arrivals - departures) OVER day)::BIGINT AS day_net
 FROM (
     SELECT locationid, date_trunc('hour', moment) AS hour_start,
         count(*) FILTER (NOT arrives) AS departures, count(*) FILTER (arrives) AS arrivals
@@ -126,4 +125,5 @@ FROM (
         UNION ALL SELECT dolocationid, dropoff, true FROM {TIMED_TRIPS}
     ) GROUP BY ALL
 )
+WINDOW day AS (PARTITION BY locationid, hour_start::DATE ORDER BY hour_start)
 """

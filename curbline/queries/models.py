@@ -162,10 +162,8 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day-ahead forecasts of every zone's trips for the days of the last month."""
     trips, months = trips_and_months(spark, data_dir)
     if len(months) < 2:
-        return empty_frame(
-            spark,
-            "pulocationid bigint, pickup_date date, qty bigint, week_ago_qty bigint, prediction double",
-        )
+        columns = "pulocationid bigint, pickup_date date, qty bigint, week_ago_qty bigint"
+        return empty_frame(spark, f"{columns}, prediction double")
     return forecast_month(daily_demand(trips, months), months[-1])
 
 

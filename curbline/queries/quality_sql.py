@@ -13,7 +13,8 @@ from curbline.queries.shared_sql import (
 _EXPECTED = """(
     SELECT dataset, year(first_day)::INT AS year, month(first_day)::INT AS month
     FROM (
-        SELECT dataset, unnest(generate_series(since, DATE '2022-03-01', INTERVAL 1 MONTH)) AS first_day
+        SELECT dataset,
+            unnest(generate_series(since, DATE '2022-03-01', INTERVAL 1 MONTH)) AS first_day
         FROM (VALUES ('yellow', DATE '2010-11-01'), ('green', DATE '2013-11-01'),
             ('fhv', DATE '2018-12-01'), ('fhvhv', DATE '2018-12-01')) feeds(dataset, since)
     )

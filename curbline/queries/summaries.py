@@ -13,7 +13,7 @@ from curbline.sources.archive import Archive
 
 
 def hourly_od_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and mean passengers, distance and tip ratio per hour and route, over every yellow row."""
+    """Trips and mean passengers, distance and tip ratio per hour and route, strays included."""
     return summarize(Archive(spark, data_dir).trips())
 
 

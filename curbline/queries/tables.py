@@ -12,7 +12,7 @@ from curbline.frames import as_schema
 from curbline.functions.clock import among
 from curbline.months import Month, month_due
 from curbline.operators.editions import as_first_edition, audit, current_trips
-from curbline.operators.trips import conform, delivered_months
+from curbline.operators.trips import DELIVERY, conform, delivered_months
 from curbline.plans import aggregation
 from curbline.plans.landing import restore
 from curbline.plans.late_trips import merge_delivery
@@ -29,9 +29,13 @@ _SCHEDULED_RUNS = (date(2021, 12, 1), date(2022, 2, 1), date(2022, 3, 1))
 def _restored(
     spark: SparkSession, data_dir: str, months: Iterable[Month] | None = None
 ) -> tuple[str, str]:
-    """The roots of a fresh raw table with the archive's months, and of an empty analytical one."""
+    """The roots of a fresh raw table with the archive's months, and of an empty analytical one.
+
+    Only the columns that the aggregation reads are copied.
+    """
     lake = Lake(scratch_folder(spark, "lake"))
-    restore(Archive(spark, data_dir).deliveries(), lake.raw(YELLOW.name), months)
+    deliveries = Archive(spark, data_dir).deliveries().select(*YELLOW.trip_columns, *DELIVERY)
+    restore(deliveries, lake.raw(YELLOW.name), months)
     return lake.raw(YELLOW.name), lake.analytical(YELLOW.name)
 
 
@@ -45,7 +49,8 @@ def summarized(spark: SparkSession, data_dir: str) -> MonthlyTable:
 
 def scan_month(spark: SparkSession, data_dir: str, month: Month = Month(2021, 12)) -> DataFrame:
     """One month of the raw table, read without listing or opening any other."""
-    raw = MonthlyTable(spark, _restored(spark, data_dir)[0])
+    raw = MonthlyTable(spark, scratch_folder(spark, "raw"))
+    restore(Archive(spark, data_dir).deliveries(), raw.root)
     raw.require(month)
     return raw.read([month])
 
@@ -69,7 +74,9 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytical_table(spark, analytical_root).read()
 
 
-def aggregate_month(spark: SparkSession, data_dir: str, year: int = 2022, month: int = 1) -> DataFrame:
+def aggregate_month(
+    spark: SparkSession, data_dir: str, year: int = 2022, month: int = 1
+) -> DataFrame:
     """One delivery summarized into an empty analytical table, strays included."""
     raw_root, analytical_root = _restored(spark, data_dir, [Month(year, month)])
     aggregation.aggregate_month(spark, raw_root, analytical_root, year, month, keep_strays=True)
@@ -79,7 +86,7 @@ def aggregate_month(spark: SparkSession, data_dir: str, year: int = 2022, month:
 def aggregate_scheduled_months(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = _SCHEDULED_RUNS
 ) -> DataFrame:
-    """The analytical table after some monthly runs. A run whose month hasn't landed does nothing."""
+    """The analytical table after some monthly runs; those without a landed month do nothing."""
     raw_root, analytical_root = _restored(spark, data_dir, map(month_due, run_dates))
     for run_date in run_dates:
         aggregation.aggregate_due_month(spark, run_date, raw_root, analytical_root)

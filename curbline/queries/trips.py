@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.feeds import FEEDS, MEASURES, YELLOW
+from curbline.feeds import FEEDS, YELLOW
 from curbline.frames import union_all
 from curbline.functions.clock import among
 from curbline.months import month_due
-from curbline.operators.trips import DELIVERY, ROUTE, as_deliveries, conform, enrich
+from curbline.operators.trips import DELIVERY, as_deliveries, conform, enrich
 from curbline.plans.curation import publish_unified, screen_trips
 from curbline.queries import RUN_DATE
 from curbline.sources.archive import Archive
@@ -19,7 +19,7 @@ from curbline.sources.scratch import scratch_folder
 
 YELLOW_TIMES = {"pickup_time": YELLOW.pickup, "dropoff_time": YELLOW.dropoff}
 
-_CORE = (YELLOW.pickup, YELLOW.dropoff, *ROUTE, *MEASURES, *DELIVERY)
+_CORE = (*YELLOW.trip_columns, *DELIVERY)
 _CALENDAR = ("year", "month", "day", "hour", "dow")
 
 

@@ -41,7 +41,8 @@ def line_kind(schema: StructType) -> Column:
 
 def parse_trips(lines: DataFrame, schema: StructType) -> DataFrame:
     """The trip lines as rows of ``schema``. A field that is not of its type becomes null."""
-    fields = lines.where(line_kind(schema) == TRIP).select(F.split("line_text", ",").alias("fields"))
+    trips = lines.where(line_kind(schema) == TRIP)
+    fields = trips.select(F.split("line_text", ",").alias("fields"))
     texts = fields.select(
         *(_stripped(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names))
     )

@@ -16,7 +16,7 @@ _CARD = "card.json"
 
 
 class ModelExists(FileExistsError):
-    """There is a model of that date already, and replacing it was not asked for."""
+    """The folder for that date is taken, and replacing it was not asked for."""
 
 
 class ModelStore:
@@ -44,8 +44,8 @@ class ModelStore:
 
     def check_free(self, day: date, overwrite: bool) -> None:
         """Raise :class:`ModelExists` if saving would; cheaper to learn before training."""
-        if day in self and not overwrite:
-            raise ModelExists(f"{self.folder(day)} holds a model; ask to overwrite to replace it")
+        if not overwrite and self._files.exists(self.folder(day)):
+            raise ModelExists(f"{self.folder(day)} exists; ask to overwrite to replace it")
 
     def save(
         self,
@@ -59,7 +59,8 @@ class ModelStore:
         """Save a model with any lookup ``tables`` that it needs, and return its folder."""
         self.check_free(day, overwrite)
         folder = self.folder(day)
-        model.write().overwrite().save(folder)
+        writer = model.write()
+        (writer.overwrite() if overwrite else writer).save(folder)
         for name, rows in (tables or {}).items():
             rows.write.parquet(f"{folder}/{name}")
         self._files.write_note(f"{folder}/{_CARD}", dict(card))

@@ -17,15 +17,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
+from curbline.frames import union_all
 from curbline.functions.clock import calendar_parts, epoch, plus_hours, whole_seconds
 from curbline.operators.summary import SUMMARY_KEYS, figures
 from curbline.operators.trips import ROUTE, conform, delivery_start, stored_by_delivery
 from curbline.sources.files import Files
 from curbline.sources.ledger import Ledger
+from curbline.sources.scratch import materialize
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
 DEFAULT_WAIT = timedelta(days=2)
@@ -50,7 +52,8 @@ def _with_clock(trips: DataFrame, wait: timedelta) -> DataFrame:
     """Add ``clock``: a believable pickup as seconds since 1970 on the wall clock, else null."""
     month_end = F.add_months(delivery_start(), 1)
     believable = F.col("pickup_time") < month_end.cast("timestamp_ntz") + F.lit(wait)
-    return trips.withColumn("clock", F.when(believable, whole_seconds(epoch(), F.col("pickup_time"))))
+    seconds = whole_seconds(epoch(), F.col("pickup_time"))
+    return trips.withColumn("clock", F.when(believable, seconds))
 
 
 def _closed_hours(trips: DataFrame, wait: timedelta) -> DataFrame:
@@ -67,6 +70,43 @@ def _closed_hours(trips: DataFrame, wait: timedelta) -> DataFrame:
     return hours.withColumns(calendar_parts(start)).select(*SUMMARY_KEYS, *values)
 
 
+class _Watermarks:
+    """Follows the stream's watermark, in seconds, so that late trips can be named.
+
+    A batch closes hours by the pickups of the batches before it, and the batch after it is the
+    first that takes no more trips for them. Two notes are used in turn, so that a batch that is
+    repeated still finds its predecessor's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, wait: timedelta):
+        self._files, self._folder, self._wait = Files(spark), folder, int(wait.total_seconds())
+
+    def closed_before(self, number: int) -> int:
+        """Hours that end by this time take no trips in batch ``number``."""
+        return self._left_by(number - 1).get("used", 0)
+
+    def advance(self, number: int, latest_clock: int | None) -> None:
+        used = self._left_by(number - 1).get("next", 0)
+        following = used if latest_clock is None else max(used, latest_clock - self._wait)
+        self._files.write_note(self._path(number), {"used": used, "next": following})
+
+    def _left_by(self, number: int) -> dict:
+        return self._files.read_note(self._path(number)) if number >= 0 else {}
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number % 2}.json"
+
+
+def _reason(closed_until: int) -> Column:
+    hour_end = (F.floor(F.col("trip.clock") / 3600) + 1) * 3600
+    return (
+        F.when(F.col("trip").isNull(), None)
+        .when(F.col("trip.pickup_time").isNull(), "no_pickup")
+        .when(F.col("trip.clock").isNull(), "ahead_of_delivery")
+        .when(hour_end <= closed_until, "too_late")
+    )
+
+
 def publish_closed_hours(
     spark: SparkSession,
     inbox: str,
@@ -81,44 +121,32 @@ def publish_closed_hours(
     """Append closed hours to one :class:`~curbline.sources.ledger.Ledger`, lost trips to another.
 
     Spark drops late rows without saying which. So the trips travel beside the aggregation too,
-    and are held against the same line: a batch takes no trips for hours that the batch before it
-    could publish, which it did by the pickups of the batches before that. ``wait`` must not
-    change between runs.
+    and are held against the same watermark. ``wait`` must not change between runs.
     """
-    published, set_aside, files = Ledger(spark, table_root), Ledger(spark, set_aside_root), Files(spark)
+    published, set_aside = Ledger(spark, table_root), Ledger(spark, set_aside_root)
+    watermarks = _Watermarks(spark, f"{state_root}/watermarks", wait)
     trips = _with_clock(conform(arriving(spark, inbox, feed.columns, pace), feed), wait)
-    hours = _closed_hours(trips, wait)
-    both = hours.select(F.struct("*").alias("group")).unionByName(
-        trips.select(F.struct("*").alias("trip")), allowMissingColumns=True
-    )
-
-    def note_path(number: int) -> str:
-        return f"{state_root}/clock/{number % 2}.json"
+    groups = _closed_hours(trips, wait).select(F.struct("*").alias("group"))
+    both = union_all([groups, trips.select(F.struct("*").alias("trip"))])
 
     def publish(batch: DataFrame, number: int) -> Closing:
-        before = files.read_note(note_path(number - 1)) if number else {}
-        watermark, closed_until = before.get("next", 0), before.get("used", 0)
-        hour_end = (F.floor(F.col("clock") / 3600) + 1) * 3600
-        reason = (
-            F.when(F.col("pickup_time").isNull(), "no_pickup")
-            .when(F.col("clock").isNull(), "ahead_of_delivery")
-            .when(hour_end <= closed_until, "too_late")
+        seen = Observation()
+        is_group, is_lost = F.col("group").isNotNull(), F.col("reason").isNotNull()
+        # Stored, because each further look at the batch would run the state store again.
+        output = materialize(
+            batch.observe(seen, F.max("trip.clock").alias("latest"))
+            .withColumn("reason", _reason(watermarks.closed_before(number)))
+            .where(is_group | is_lost)
         )
-        batch = batch.persist()
-        try:
-            groups = batch.where(F.col("group").isNotNull()).select("group.*")
-            judged = batch.where(F.col("trip").isNotNull()).select("trip.*").withColumn("reason", reason)
-            outcomes = judged.groupBy("reason").agg(F.count("*"), F.max("clock")).collect()
-            report = Closing(groups.count(), {why: n for why, n, _ in outcomes if why})
-            if report.groups_published:
-                published.record(str(number), groups)
-            if report.set_aside:
-                lost = judged.where(F.col("reason").isNotNull()).drop("clock")
-                set_aside.record(str(number), stored_by_delivery(lost))
-        finally:
-            batch.unpersist()
-        reached = [clock - int(wait.total_seconds()) for *_, clock in outcomes if clock is not None]
-        files.write_note(note_path(number), {"used": watermark, "next": max([watermark, *reached])})
+        counts = dict(output.groupBy("reason").count().collect())
+        report = Closing(counts.pop(None, 0), counts)
+        if report.groups_published:
+            closed = output.where(is_group).select("group.*")
+            published.record(str(number), closed.repartition("year", "month", "day"))
+        if report.set_aside:
+            lost = output.where(is_lost).select("trip.*", "reason").drop("clock")
+            set_aside.record(str(number), stored_by_delivery(lost))
+        watermarks.advance(number, seen.get["latest"])
         return report
 
     return for_each_batch(both, state_root, pace, publish)

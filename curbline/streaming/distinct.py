@@ -1,26 +1,30 @@
 """Storing each record once, from a stream in which records are sent again.
 
 A repeat may come at any later time. ``dropDuplicates`` would have to keep every record in a
-state store for that. But a repeat has its original's pickup time, so the stored records of the
-pickup months in a batch are all that the batch must be compared with.
+state store for that. But a repeat has its original's pickup time, so a batch need only be
+compared with the stored records of the stretches of time that it covers.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
-from curbline.frames import as_schema
+from curbline.frames import as_schema, union_all
 from curbline.functions.clock import month_number, month_parts, month_start
 from curbline.months import Month
+from curbline.operators.trips import DELIVERY
 from curbline.sources.ledger import Ledger, RunningTable
+from curbline.sources.scratch import materialize
 from curbline.sources.tables import MONTH_KEYS
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
-_COUNTS = ("records", "qty", "repeats")
+_DAY = (*MONTH_KEYS, "pickup_date", "pulocationid")
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,52 @@ class Deduplication:
 
 
 def _add_up(days: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in _COUNTS)
-    return days.groupBy(*MONTH_KEYS, "pickup_date", "pulocationid").agg(*totals)
+    records, qty, rows = (F.coalesce(F.sum(name), F.lit(0)) for name in ("records", "qty", "rows"))
+    return days.groupBy(*_DAY).agg(
+        records.alias("records"), qty.alias("qty"), (rows - records).alias("repeats")
+    )
+
+
+class _Records:
+    """The stored records, filed by pickup month and by the batch that brought them."""
+
+    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+        self._ledger, self._feed = Ledger(spark, root), feed
+        self._columns = as_schema(feed.columns).names
+        self._schema = as_schema(f"{feed.columns}, first_file date, year int, month int")
+
+    def add(self, batch: DataFrame, days: DataFrame, source: str) -> DataFrame:
+        """Store those of the batch's records that no other batch brought, and return them.
+
+        One aggregation drops the repeats within the batch and those of stored records, with
+        nulls equal to each other. Copies are collapsed before the shuffle.
+        """
+        arrived = batch.select(*self._columns, month_number(*DELIVERY).alias("delivery"))
+        new = (
+            union_all([arrived, self._stored_on(days, source).select(*self._columns)])
+            .groupBy(*self._columns)
+            .agg(
+                F.bool_and(F.col("delivery").isNotNull()).alias("is_new"),
+                month_start(F.min("delivery")).alias("first_file"),
+            )
+            .where("is_new")
+            .withColumns(month_parts(F.col(self._feed.pickup)))
+        )
+        self._ledger.record(source, new.select(*self._schema.names))
+        return self._ledger.read_source(self._schema, source)
+
+    def _stored_on(self, days: DataFrame, source: str) -> DataFrame:
+        """Other batches' records from each month's first to its last day among ``days``."""
+        spans = days.groupBy(*MONTH_KEYS).agg(F.min("pickup_date"), F.max("pickup_date")).collect()
+        pickup = F.col(self._feed.pickup)
+        within = (
+            (pickup >= F.lit(first).cast("timestamp_ntz"))
+            & (pickup < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+            for _, _, first, last in spans
+        )
+        months = [Month(span.year, span.month) for span in spans]
+        stored = self._ledger.read(self._schema, months, without=source)
+        return stored.where(reduce(or_, within, F.lit(False)))
 
 
 def store_distinct_trips(
@@ -48,47 +96,27 @@ def store_distinct_trips(
 ) -> list[Deduplication]:
     """Keep a table of distinct records, and their daily counts per pickup zone.
 
-    Rows are the same record if all of the feed's columns agree. A record is filed under its
-    pickup month, with the ``first_file`` that brought it. Rows without a pickup time are ignored.
+    Rows are the same record if all of the feed's columns agree. A record is stored with the
+    ``first_file`` that brought it. Rows without a pickup time are ignored.
     """
-    columns, pickup = as_schema(feed.columns).names, F.col(feed.pickup)
-    stored_schema = as_schema(f"{feed.columns}, first_file date, year int, month int")
-    records = Ledger(spark, records_root)
+    records = _Records(spark, records_root, feed)
     counts = RunningTable(spark, counts_root, f"{state_root}/sums", _add_up)
 
-    def compare_with_stored(batch: DataFrame, source: str) -> DataFrame:
-        """The batch's distinct records: their ``copies`` in it, and whether each ``is_new``."""
-        months = batch.select(F.year(pickup), F.month(pickup)).distinct().collect()
-        known = records.read(stored_schema, [Month(*row) for row in months], without=source)
-        arrived = batch.select(*columns, month_number("file_year", "file_month").alias("delivery"))
-        return (
-            arrived.unionByName(known.select(*columns), allowMissingColumns=True)
-            .groupBy(*columns)
-            .agg(
-                F.count("delivery").alias("copies"),
-                (F.count("delivery") == F.count("*")).alias("is_new"),
-                month_start(F.min("delivery")).alias("first_file"),
-            )
-            .where(F.col("copies") > 0)
-            .withColumns(month_parts(pickup))
+    def per_day(trips: DataFrame, **counted: str) -> DataFrame:
+        day = F.col(feed.pickup).cast("date").alias("pickup_date")
+        days = trips.groupBy(day, F.col(feed.origin).alias("pulocationid")).agg(
+            *(F.count(column).alias(name) for name, column in counted.items())
         )
+        return days.withColumns(month_parts(F.col("pickup_date")))
 
     def store(batch: DataFrame, number: int) -> Deduplication:
-        source, is_new = str(number), F.col("is_new")
-        seen = compare_with_stored(batch, source).persist()
-        try:
-            day = (pickup.cast("date").alias("pickup_date"), F.col(feed.origin).alias("pulocationid"))
-            days = seen.groupBy(*MONTH_KEYS, *day).agg(
-                F.count_if(is_new).alias("records"),
-                F.count_if(is_new & F.col(feed.dropoff).isNotNull()).alias("qty"),
-                (F.sum("copies") - F.count_if(is_new)).alias("repeats"),
-            )
-            counts.merge(source, days)
-            new, copies = seen.agg(F.count_if(is_new), F.sum("copies")).first()
-            records.record(source, seen.where(is_new).select(*stored_schema.names))
-        finally:
-            seen.unpersist()
-        return Deduplication(new, (copies or 0) - new)
-
-    rows = arriving(spark, inbox, feed.columns, pace).where(pickup.isNotNull())
+        arrived = materialize(per_day(batch, rows="*"))
+        added = per_day(records.add(batch, arrived, str(number)), records="*", qty=feed.dropoff)
+        days = union_all([arrived, added])
+        counts.merge(str(number), days)
+        stored = counts.ledger.read_source(days.schema, str(number))
+        rows, new = (total or 0 for total in stored.agg(F.sum("rows"), F.sum("records")).first())
+        return Deduplication(new, rows - new)
+
+    rows = arriving(spark, inbox, feed.columns, pace).where(F.col(feed.pickup).isNotNull())
     return for_each_batch(rows, state_root, pace, store)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, YELLOW_REISSUE_COLUMNS, Feed
+from curbline.frames import union_all
 from curbline.functions.clock import month_parts
 from curbline.models.features import model_rows
 from curbline.months import Month
@@ -115,13 +116,12 @@ def maintain_zone_windows(
             F.count("*").alias("qty"), F.sum("passenger_count").alias("passengers")
         )
         starts = steps.select(ZONE, F.col("window.start").alias("step"), "qty", "passengers")
-        return starts.select("*", F.window("step", window, step)).select(
-            ZONE,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "qty",
-            "passengers",
-        ).withColumns(month_parts(F.col("window_start")))
+        start, end = F.col("window.start"), F.col("window.end")
+        return (
+            starts.select("*", F.window("step", window, step))
+            .withColumns({"window_start": start, "window_end": end, **month_parts(start)})
+            .drop("step", "window")
+        )
 
     def per_window(steps: DataFrame) -> DataFrame:
         return steps.groupBy(*MONTH_KEYS, ZONE, "window_start", "window_end").agg(*totals)
@@ -164,7 +164,7 @@ def maintain_edition_counts(
 
     originals = as_first_edition(arriving(spark, inbox, YELLOW.columns, pace))
     reissues = arriving(spark, reissue_inbox, YELLOW_REISSUE_COLUMNS, pace)
-    trips = conform(originals, YELLOW, "revision").unionByName(conform(reissues, YELLOW, "revision"))
+    trips = union_all(conform(rows, YELLOW, "revision") for rows in (originals, reissues))
     needed = ("pickup_time", "completed", ZONE, *measures, "revision", "file_year", "file_month")
     merge = _merger(spark, table_root, state_root, per_day, newest)
     return for_each_batch(trips.select(*needed), state_root, pace, merge)

@@ -11,7 +11,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from curbline.feeds import FHV, FHVHV, GREEN, YELLOW_REISSUE_COLUMNS
+from curbline.feeds import FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE_COLUMNS
 from curbline.months import Month
 from tests.builders import ZONE_COLUMNS, at, trip, write_parquet
 
@@ -47,7 +47,7 @@ _TIME_TEXTS = [
     "2011-01-05",
     "",
 ]
-_NUMBER_TEXTS = ["1", "007", "2.50", "-3", "-0.5", "1e3", ".5", "5.", "+4", "NaN", "٣", "9" * 19, ""]
+_NUMBER_TEXTS = [*"1 007 2.50 -3 -0.5 1e3 .5 5. +4 NaN ٣".split(), "9" * 19, ""]
 
 
 def _pickup(draw: random.Random, month: Month) -> datetime | None:
@@ -139,7 +139,7 @@ def _csv_lines(draw: random.Random) -> list[dict]:
 def _early(draw: random.Random) -> list[dict]:
     texts = [*_TIME_TEXTS, "2011-01-05 10:00:00\n", None]
     return [
-        {**row, "tpep_pickup_datetime": draw.choice(texts), "tpep_dropoff_datetime": draw.choice(texts)}
+        {**row, YELLOW.pickup: draw.choice(texts), YELLOW.dropoff: draw.choice(texts)}
         for file in ("2010-12", "2011-01", "2021-09")
         for row in _trips(draw, file, 60)
     ]

@@ -40,7 +40,10 @@ def test_a_month_from_landing_to_a_model(spark, run, tmp_path):
 
     assert run(f"report month_coverage {tmp_path}/lake --output {tmp_path}/coverage")[0] == 0
     present = spark.read.parquet(f"{tmp_path}/coverage").where("present")
-    assert rows_of(present, "dataset", "month", "row_count") == {("yellow", 11, 40): 1, ("yellow", 1, 40): 1}
+    assert rows_of(present, "dataset", "month", "row_count") == {
+        ("yellow", 11, 40): 1,
+        ("yellow", 1, 40): 1,
+    }
 
 
 def test_watching_merging_and_reissuing(spark, run, tmp_path):

@@ -103,7 +103,8 @@ def test_screening_again_replaces_both_outputs_of_its_months(spark, tmp_path):
         trip("2021-12-05 10:00", destination=None, lasts=None, fare_amount=-1.0),
     ]
     tables = screen_trips(frame(spark, rows), zones, str(tmp_path))
-    assert rows_of(tables.quarantined.read(), "reason") == {("no_origin",): 1, ("unknown_origin",): 1}
+    reasons = rows_of(tables.quarantined.read(), "reason")
+    assert reasons == Counter([("no_origin",), ("unknown_origin",)])
     assert set(tables.accepted.read().columns) >= {"airport_fee", "vendorid"}
 
     tables = screen_trips(frame(spark, [trip("2021-12-06 10:00")] * 2), zones, str(tmp_path))
@@ -114,7 +115,8 @@ def test_screening_again_replaces_both_outputs_of_its_months(spark, tmp_path):
 def test_the_unified_table_replaces_one_dataset_and_month_at_a_time(spark, tmp_path):
     yellow = frame(spark, [trip("2021-11-05 10:00"), trip("2021-12-05 10:00")])
     hired = {"dispatching_base_num": " b01 ", "file_year": 2021, "file_month": 12}
-    publish_unified({"yellow": yellow, "fhv": frame(spark, [hired], FHV.delivery_columns)}, str(tmp_path))
+    fhv = frame(spark, [hired], FHV.delivery_columns)
+    publish_unified({"yellow": yellow, "fhv": fhv}, str(tmp_path))
     table = publish_unified({"yellow": frame(spark, [trip("2021-12-06 10:00")] * 2)}, str(tmp_path))
     assert rows_of(table, "dataset", "file_month", "base_number") == Counter(
         {("yellow", 11, None): 1, ("yellow", 12, None): 2, ("fhv", 12, "B01"): 1}

@@ -27,8 +27,12 @@ COLUMNS = """year int, month int, day int, hour int, dow int, pulocationid bigin
 def rows(spark):
     """Made-up summary rows: zone 3 is busy, evenings are busier, and the weekday means nothing."""
     draw = random.Random(5)
+
+    def qty(zone, hour):
+        return 9 * (zone == 3) + hour // 6 + draw.randrange(3)
+
     made_up = [
-        (2022, 1, day, hour, day % 7 + 1, zone, destination, 9 * (zone == 3) + hour // 6 + draw.randrange(3))
+        (2022, 1, day, hour, day % 7 + 1, zone, destination, qty(zone, hour))
         for day in range(1, 29)
         for hour in range(0, 24, 3)
         for zone in (1, 2, 3, 4)
@@ -71,7 +75,8 @@ def test_the_forest_is_as_good_as_one_grown_on_rows(rows):
 
 
 def test_the_forest_does_not_depend_on_how_rows_are_partitioned(rows):
-    one, other = (fit_forest(tally(layout)).model for layout in (rows.coalesce(1), rows.repartition(7)))
+    layouts = (rows.coalesce(1), rows.repartition(7))
+    one, other = (fit_forest(tally(layout)).model for layout in layouts)
     assert predictions(one, rows) == predictions(other, rows)
 
 
@@ -86,7 +91,7 @@ def test_every_tree_sees_a_cell_that_holds_most_rows(spark):
         spark,
         [(zone, 0, 1, 50, 10**9) if zone == 0 else (zone, 0, 1, 1, 1) for zone in range(20)],
         "pulocationid bigint, hour int, dow int, qty bigint, weight bigint",
-    )
+    ).withColumn("total", F.col("qty") * F.col("weight"))
     assert predictions(fit_forest(tallied).model, tallied)[0, 0, 1] == pytest.approx(50)
 
 

@@ -41,7 +41,8 @@ def exact_page_rank(links):
         moves[nodes.index(source), nodes.index(target)] += weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps)
     return dict(zip(nodes, scores))
 
 
@@ -109,7 +110,11 @@ def test_flow_rank_of_every_month(spark, archive):
         departures[year, month, origin] += trips
         arrivals[year, month, destination] += trips
     expected = {
-        (*month, zone): (departures[*month, zone], arrivals[*month, zone], pytest.approx(score, abs=1e-9))
+        (*month, zone): (
+            departures[*month, zone],
+            arrivals[*month, zone],
+            pytest.approx(score, abs=1e-9),
+        )
         for month, links in by_month.items()
         for zone, score in exact_page_rank(links).items()
     }

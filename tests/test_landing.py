@@ -168,7 +168,8 @@ def test_csv_lines_are_typed_and_broken_ones_set_aside(spark, host):
 
 
 def test_history_gets_one_schema_and_the_format_of_its_year(spark, host):
-    as_text = YELLOW_CORE_COLUMNS.replace("timestamp_ntz", "string").replace("count double", "count int")
+    as_text = YELLOW_CORE_COLUMNS.replace("timestamp_ntz", "string")
+    as_text = as_text.replace("passenger_count double", "passenger_count int")
     early = {"tpep_pickup_datetime": "2011-01-02 03:04:05", "tpep_dropoff_datetime": "?"}
     for month in (Month(2010, 12), Month(2011, 1)):
         host.offer_csv(month, CSV)

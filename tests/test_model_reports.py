@@ -1,6 +1,6 @@
 """Reports on fitted models: their exact parts against SQL, the rest by held-out accuracy."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -60,7 +60,8 @@ def test_train_demand_model(spark, archive):
 def test_fitting_scoring_and_evaluating_agree(spark, given):
     trees = models.fit_forest(spark, given).toPandas()
     assert len(trees) == 20 and trees.depth.max() == 5
-    scored, errors = models.predict_demand(spark, given).toPandas(), models.evaluate_mae(spark, given).first()
+    scored = models.predict_demand(spark, given).toPandas()
+    errors = models.evaluate_mae(spark, given).first()
     assert errors.test_rows == len(scored)
     assert errors.test_mae == pytest.approx((scored.qty - scored.prediction).abs().mean())
     assert errors.test_mae < errors.baseline_mae
@@ -158,7 +159,8 @@ def test_forecast_zone_demand(spark, given):
 
 def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, awkward):
     daily, day = daily_demand(*trips_and_months(spark, awkward)), date(2022, 3, 13)
-    changed = daily.withColumn("qty", F.col("qty") + F.when(F.col("pickup_date") >= day, 50).otherwise(0))
+    added = F.when(F.col("pickup_date") >= day, 50).otherwise(0)
+    changed = daily.withColumn("qty", F.col("qty") + added)
     before, after = (
         {row[:2]: row.prediction for row in forecast_month(series, Month(2022, 3)).collect()}
         for series in (daily, changed)
@@ -168,6 +170,14 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, awkward):
     assert after != pytest.approx(before)
 
 
+def test_a_flood_of_rows_does_not_inflate_the_forecast(spark):
+    days = [(1, date(2022, 2, 1) + timedelta(offset), 100 + offset % 3) for offset in range(59)]
+    days[20] = (*days[20][:2], 10**7)
+    daily = small_frame(spark, days, "pulocationid bigint, pickup_date date, qty bigint")
+    forecasts = forecast_month(daily, Month(2022, 3)).toPandas().prediction
+    assert len(forecasts) == 31 and forecasts.between(70, 130).all()
+
+
 def test_cluster_zone_profiles(spark, archive):
     sql = f"""SELECT pulocationid, hour(pickup) + 24 * (dayofweek(pickup) IN (0, 6))::INT AS slot
         FROM {SERVED_TRIPS}"""
@@ -179,7 +189,8 @@ def test_cluster_zone_profiles(spark, archive):
     assert set(result.cluster) == {0, 1, 2, 3}
     means = profiles.groupby(result.cluster).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means[None], axis=2)
-    np.testing.assert_allclose(result.distance, distances[range(len(result)), result.cluster], atol=1e-9)
+    own = distances[range(len(result)), result.cluster]
+    np.testing.assert_allclose(result.distance, own, atol=1e-9)
     np.testing.assert_allclose(result.distance, distances.min(axis=1), atol=1e-6)
 
 

@@ -26,7 +26,8 @@ def plan(setting):
 
 
 def columns_read(text):
-    return [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: struct<(.*)>", text)]
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", text)
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
 def test_the_hourly_summary_reads_eight_columns_and_shuffles_once(spark, given, plan):
@@ -45,7 +46,8 @@ def test_the_due_month_is_filtered_in_the_scan(spark, given, plan):
 
 
 def test_coverage_reads_nothing_but_the_delivery_month(spark, given, plan):
-    assert columns_read(plan(quality.month_coverage(spark, given))) == [{"file_year", "file_month"}] * 4
+    text = plan(quality.month_coverage(spark, given))
+    assert columns_read(text) == [{"file_year", "file_month"}] * 4
 
 
 def test_reading_a_raw_month_opens_no_other(spark, given, tmp_path):
@@ -82,7 +84,7 @@ def test_top_routes_are_cut_before_they_are_shuffled(spark, given, plan):
     ],
     ids=lambda report: report.__name__,
 )
-def test_trips_are_scanned_at_most_once_with_no_cross_join_and_no_python(spark, given, plan, report):
+def test_one_scan_of_the_trips_no_cross_join_and_no_python(spark, given, plan, report):
     text = plan(report(spark, given))
     assert len(re.findall(r"FileScan .*/yellow_trips\.parquet", text)) <= 1
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text)

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed made-up files one micro-batch each, stopped and made to repeat batches."""
+"""The streaming jobs: fed made-up files, stopped, and made to repeat batches."""
 
 import os
 from collections import Counter
@@ -67,7 +67,8 @@ def job(spark, tmp_path):
 
 def test_late_trips_correct_old_hours_exactly_once(spark, job):
     def run():
-        return running.maintain_hourly_stats(spark, job.inbox, job.root, job.state, pace=FILE_BY_FILE)
+        folders = (job.inbox, job.root, job.state)
+        return running.maintain_hourly_stats(spark, *folders, pace=FILE_BY_FILE)
 
     job.deliver(trip("2021-11-05 10:10", trip_distance=1.0), trip("2021-12-05 10:00"))
     job.deliver(trip(None, file="2021-12"), trip(None, 11, file="2021-12"))
@@ -86,14 +87,16 @@ def test_late_trips_correct_old_hours_exactly_once(spark, job):
 
 
 def test_sliding_windows_reach_across_the_end_of_a_month(spark, job):
-    job.deliver(trip("2022-01-01 00:15", passenger_count=None), trip("2022-01-01 00:20", lasts=None))
+    unfinished = trip("2022-01-01 00:20", lasts=None)
+    job.deliver(trip("2022-01-01 00:15", passenger_count=None), unfinished)
     job.deliver(trip("2021-12-31 23:44:59", passenger_count=3))
     running.maintain_zone_windows(spark, job.inbox, job.root, job.state, pace=FILE_BY_FILE)
     assert job.read("window_start", "qty", "passengers") == Counter(
         [
             *((at(f"2021-12-31 {start}"), 1, 3.0) for start in ("22:45", "23:00", "23:15")),
             (at("2021-12-31 23:30"), 2, 3.0),
-            *((at(s), 1, None) for s in ("2021-12-31 23:45", "2022-01-01 00:00", "2022-01-01 00:15")),
+            (at("2021-12-31 23:45"), 1, None),
+            *((at(f"2022-01-01 {start}"), 1, None) for start in ("00:00", "00:15")),
         ]
     )
 
@@ -145,7 +148,8 @@ def test_scores_follow_the_full_count_with_the_current_model(spark, job):
     history = tally(hourly_counts(trips_of(spark, [trip("2021-11-05 10:00")] * 3)))
     store = ModelStore(spark, artifacts_root)
     store.save(fit_forest(history, ForestSettings(num_trees=1)).model, day, {})
-    job.deliver(trip("2021-12-05 10:00"), trip("2021-12-05 10:00", None), trip("2009-01-01", file="2021-12"))
+    stray = trip("2009-01-01", file="2021-12")
+    job.deliver(trip("2021-12-05 10:00"), trip("2021-12-05 10:00", None), stray)
     job.deliver(trip("2021-12-05 10:30"))
     with pytest.raises(FileNotFoundError, match="promoted"):
         running.maintain_scores(spark, *arguments)

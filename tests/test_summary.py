@@ -55,7 +55,8 @@ def test_figures_do_not_depend_on_the_session(delivery, setting, ansi, zone, tim
     setting("spark.sql.ansi.enabled", ansi)
     setting("spark.sql.session.timeZone", zone)
     if not times_are_text:
-        delivery = delivery.withColumn(YELLOW.pickup, F.col(YELLOW.pickup).try_cast("timestamp_ntz"))
+        typed = F.col(YELLOW.pickup).try_cast("timestamp_ntz")
+        delivery = delivery.withColumn(YELLOW.pickup, typed)
     assert rows_of(summarize(conform(delivery))) == EXPECTED
 
 
@@ -68,7 +69,8 @@ def test_partial_summaries_combine_to_the_whole(delivery):
 
 def test_columns_can_have_other_names(delivery):
     renamed = delivery.withColumnsRenamed({"PULocationID": "from_zone", "tip_amount": "gratuity"})
-    feed = replace(YELLOW, origin="from_zone", measures={**YELLOW.measures, "tip_amount": "gratuity"})
+    measures = {**YELLOW.measures, "tip_amount": "gratuity"}
+    feed = replace(YELLOW, origin="from_zone", measures=measures)
     assert rows_of(summarize(conform(renamed, feed))) == EXPECTED
 
 
@@ -86,10 +88,11 @@ def test_another_feeds_file_is_refused(delivery):
             ["2011-02-29 00:00:00", "2011-01-05 24:00:00", "2011-01-05 10:00:00\n", "2011-01-05"],
         ),
         ("bigint", ["0", "007", str(2**63 - 1)], [str(2**63), "-1", "+1", "1.0", "٣", " 1", ""]),
-        ("double", ["1", "-0.50", "12.25"], ["1e3", ".5", "5.", "+4", "NaN", "Infinity", "1d", "-"]),
+        ("double", ["1", "-0.50", "12.25"], "1e3 .5 5. +4 NaN Infinity 1d -".split()),
     ],
 )
 def test_text_is_parsed_strictly(spark, target, good, bad):
-    texts = small_frame(spark, [(text, None) for text in good + bad], f"text string, value {target}")
+    rows = [(text, None) for text in good + bad]
+    texts = small_frame(spark, rows, f"text string, value {target}")
     parsed = texts.withColumn("value", parse(F.col("text"), texts.schema["value"].dataType))
     assert sorted(row.text for row in parsed.where("value IS NOT NULL").collect()) == sorted(good)

@@ -77,6 +77,8 @@ def test_an_interrupted_save_is_no_model(spark, tmp_path):
     assert store.dates() == [] and store.current() is None
     with pytest.raises(FileNotFoundError):
         store.promote(DAY)
+    with pytest.raises(ModelExists):
+        store.check_free(DAY, overwrite=False)
 
 
 def test_tuning_saves_the_best_setting_refitted_on_all_rows(spark, stored):
