@@ -56,8 +56,7 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery of each feed, how empty every column is, and was the time before."""
     archive = Archive(spark, data_dir)
-    profiles = {feed.name: quality.column_profile(archive.deliveries(feed)) for feed in FEEDS}
-    return union_all(p.select(F.lit(name).alias("dataset"), "*") for name, p in profiles.items())
+    return archive.of_each_feed(lambda feed: quality.column_profile(archive.deliveries(feed)))
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ a feed without such a table is read from its raw table there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.concurrency import side_by_side
 from curbline.feeds import FEEDS, YELLOW, Feed
 from curbline.frames import empty_frame, union_all
 from curbline.operators.trips import as_deliveries, conform
@@ -40,7 +43,15 @@ class Archive:
 
     def all_trips(self) -> DataFrame:
         """The trips of all four feeds, told apart by ``dataset``."""
-        return union_all(self.trips(feed).withColumn("dataset", F.lit(feed.name)) for feed in FEEDS)
+        return self.of_each_feed(self.trips)
+
+    def of_each_feed(self, make: Callable[[Feed], DataFrame]) -> DataFrame:
+        """Stack what ``make`` gives for each feed, with the feed's name first, as ``dataset``."""
+
+        def named(feed: Feed) -> DataFrame:
+            return make(feed).select(F.lit(feed.name).alias("dataset"), "*")
+
+        return union_all(side_by_side(self.spark, named, FEEDS))
 
     def reissues(self) -> DataFrame:
         """Republished yellow months as delivered, each edition with its ``revision``."""

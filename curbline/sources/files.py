@@ -12,6 +12,7 @@ class Files:
     """Looks at paths and keeps small JSON notes, through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 

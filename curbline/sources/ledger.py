@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.frames import empty_frame
 from curbline.months import Month
 from curbline.sources.files import Files
 from curbline.sources.tables import (
@@ -24,6 +23,7 @@ from curbline.sources.tables import (
     in_month_files,
     month_of_path,
     overwrite_partitions,
+    scan_folders,
 )
 
 _SOURCE = "source"
@@ -43,8 +43,7 @@ class Ledger:
         These include months from which an earlier version of the contribution is withdrawn.
         """
         pattern = f"{self.root}/year=*/month=*/{_SOURCE}={source}"
-        empty = empty_frame(self.spark, rows.schema).drop(*MONTH_KEYS)
-        with emptying_unwritten(self._files, self._files.glob(pattern), empty):
+        with emptying_unwritten(self._files, self._files.glob(pattern), rows.schema):
             named = in_month_files(rows).withColumn(_SOURCE, F.lit(source))
             overwrite_partitions(named, self.root, (*MONTH_KEYS, _SOURCE))
         return sorted(filter(None, map(month_of_path, self._files.glob(pattern))))
@@ -68,10 +67,7 @@ class Ledger:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(_SOURCE, "string")
-        if not folders:
-            return empty_frame(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.root)
-        return reader.parquet(*folders).select(*stored.names)
+        return scan_folders(self.spark, self.root, folders, stored)
 
 
 class RunningTable:

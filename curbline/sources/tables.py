@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from curbline.concurrency import side_by_side
 from curbline.frames import as_schema, empty_frame, union_all
@@ -60,7 +60,7 @@ def in_month_files(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def emptying_unwritten(files: Files, folders: Iterable[str], empty: DataFrame) -> Iterator[None]:
+def emptying_unwritten(files: Files, folders: Iterable[str], schema: StructType) -> Iterator[None]:
     """Around a partition overwrite: empty those ``folders`` that it had no rows for.
 
     Spark leaves such a partition as it was, which would keep withdrawn rows alive. Files get
@@ -69,8 +69,20 @@ def emptying_unwritten(files: Files, folders: Iterable[str], empty: DataFrame) -
     before = {folder: files.any_child(folder) for folder in folders}
     yield
     for folder, old_file in before.items():
-        if files.exists(old_file) if old_file else files.any_child(folder) is None:
-            empty.write.mode("overwrite").parquet(folder)
+        unwritten = files.exists(old_file) if old_file else files.any_child(folder) is None
+        if unwritten:
+            no_rows = empty_frame(files.spark, schema).drop(*MONTH_KEYS)
+            no_rows.write.mode("overwrite").parquet(folder)
+
+
+def scan_folders(
+    spark: SparkSession, root: str, folders: list[str], schema: StructType
+) -> DataFrame:
+    """Read some partition folders of the table at ``root``, with the columns in schema order."""
+    if not folders:
+        return empty_frame(spark, schema)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 class MonthlyTable:
@@ -140,8 +152,7 @@ class MonthlyTable:
         self, months: Sequence[Month], schema: StructType, notes: Mapping[Month, dict] | None = None
     ) -> Iterator[None]:
         """The bookkeeping of :meth:`replace`, for one write that fills several tables."""
-        empty = empty_frame(self.spark, schema).drop(*MONTH_KEYS)
-        with emptying_unwritten(self._files, map(self.folder, months), empty):
+        with emptying_unwritten(self._files, map(self.folder, months), schema):
             yield
         for month in months:
             self._mark(self.folder(month), (notes or {}).get(month, {}))
@@ -183,23 +194,17 @@ class MonthlyTable:
     def _scans(self, folders: list[str]) -> list[DataFrame]:
         """One scan per distinct layout among the folders."""
         if self.schema is not None:
-            return [self._scan(folders, self.schema)]
+            return [scan_folders(self.spark, self.root, folders, self.schema)]
         if not folders:
             raise MonthMissing(f"there are no months in {self.root}")
-        layouts = side_by_side(self.spark, self._layout, folders, at_once=8)
         alike = defaultdict(list)
-        for folder, layout in zip(folders, layouts):
-            alike[layout.json()].append((folder, layout))
-        return [self._scan([f for f, _ in group], group[0][1]) for group in alike.values()]
+        for folder, layout in zip(folders, side_by_side(self.spark, self._layout, folders, 8)):
+            alike[layout].append(folder)
+        return [scan_folders(self.spark, self.root, same, layout) for layout, same in alike.items()]
 
     def _layout(self, folder: str) -> StructType:
-        return self.spark.read.parquet(folder).schema.add("year", "integer").add("month", "integer")
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*(f"`{name}`" for name in schema.names))
+        stored = self.spark.read.parquet(folder).schema
+        return StructType([*stored, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
 
 
 class StreamedTable(MonthlyTable):
