@@ -23,7 +23,7 @@ from curbline.queries import demand, models, quality, routes, summaries, tables,
 from curbline.session import build_session
 from curbline.sources.layout import Lake
 from curbline.sources.model_store import ModelExists
-from curbline.sources.tables import MonthlyTable, MonthMissing, open_table
+from curbline.sources.tables import MonthMissing, open_table
 from curbline.streaming.arrival import aggregate_arrivals
 from curbline.streaming.files import Pace
 
@@ -128,7 +128,7 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> list:
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> list:
     """Accept the months that another tool wrote to the raw and the analytical table."""
-    return [f"{root}: {m}" for root in _tables(args) for m in MonthlyTable(spark, root).adopt()]
+    return [f"{root}: {m}" for root in _tables(args) for m in open_table(spark, root).adopt()]
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> list:

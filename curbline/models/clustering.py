@@ -53,7 +53,7 @@ def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:
     """Assign each zone a ``cluster`` and give its ``distance`` from that cluster's mean profile.
 
     There are fewer clusters only if there are fewer different profiles.

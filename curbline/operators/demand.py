@@ -45,9 +45,11 @@ def _zone_months(counts: DataFrame, months: Sequence[Month]) -> DataFrame:
 def _zone_days(counts: DataFrame, months: Sequence[Month]) -> DataFrame:
     """Every zone that occurs in ``counts``, with every ``pickup_date`` of the months.
 
-    The few rows are spread out before they multiply, so that many tasks share the calendar.
+    The few rows are spread out before they multiply, so that many tasks share the calendar. The
+    number of tasks is stated, or adaptive execution would merge them again for being so small.
     """
-    spread = _zone_months(counts, months).repartition(ZONE, "first_day")
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    spread = _zone_months(counts, months).repartition(tasks, ZONE, "first_day")
     return spread.select(ZONE, each_day(F.col("first_day")).alias("pickup_date"))
 
 

@@ -12,7 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -231,11 +231,19 @@ class StreamedTable(MonthlyTable):
             rows = rows.where(among(months))
         return prepare(rows) if prepare else rows
 
-    def replacing(self, months, schema, notes=None):
-        raise RuntimeError(f"{self.root} is filled by a stream; its months cannot be replaced")
+    def replacing(
+        self, months: Sequence[Month], schema: StructType, notes: Mapping[Month, dict] | None = None
+    ) -> NoReturn:
+        self._refuse()
 
-    def overwrite(self, rows: DataFrame) -> list[Month]:
-        raise RuntimeError(f"{self.root} is filled by a stream; its months cannot be replaced")
+    def overwrite(self, rows: DataFrame) -> NoReturn:
+        self._refuse()
+
+    def adopt(self) -> NoReturn:
+        self._refuse()
+
+    def _refuse(self) -> NoReturn:
+        raise RuntimeError(f"{self.root} is filled by a stream, and only that may write to it")
 
 
 def open_table(

@@ -60,5 +60,9 @@ def for_each_batch(
         reports.append(handle(batch, number))
         log.info("batch %d: %s", number, reports[-1])
 
-    pace.writer(stream, state_root).foreachBatch(handle_and_report).start().awaitTermination()
+    query = pace.writer(stream, state_root).foreachBatch(handle_and_report).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return reports

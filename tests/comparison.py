@@ -25,7 +25,7 @@ TABLES = (
 )
 
 
-def given_archive(scale: str) -> str:
+def sample_archive(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

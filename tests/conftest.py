@@ -6,7 +6,7 @@ import pytest
 
 from curbline.session import build_session
 from tests.awkward import write_awkward_archive
-from tests.comparison import given_archive
+from tests.comparison import sample_archive
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +41,9 @@ def setting(spark):
 
 
 @pytest.fixture(scope="session")
-def given() -> str:
-    """The given tables, at the smallest scale at which a model has something to learn."""
-    return given_archive("sf0.01")
+def sample() -> str:
+    """The sample archive, at the smallest scale at which a model has something to learn."""
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,6 @@ def awkward(spark, tmp_path_factory) -> str:
     return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["given", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def archive(request) -> str:
     return request.getfixturevalue(request.param)

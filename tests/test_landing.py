@@ -127,8 +127,8 @@ def test_a_column_that_the_folders_would_hide_is_refused(host):
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_every_feed_lands_unchanged(spark, tmp_path, given, feed):
-    delivery = Archive(spark, given).deliveries(feed).where("file_year = 2021 AND file_month = 12")
+def test_every_feed_lands_unchanged(spark, tmp_path, sample, feed):
+    delivery = Archive(spark, sample).deliveries(feed).where("file_year = 2021 AND file_month = 12")
     delivery.drop(*DELIVERY).write.parquet(str(tmp_path / file_name(feed, DECEMBER)))
     lander = Lander(spark, feed.name, f"{tmp_path}/{FILE_NAME}", str(tmp_path / "lake"))
     lander.land(DECEMBER)

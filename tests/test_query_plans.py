@@ -30,34 +30,34 @@ def columns_read(text):
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-def test_the_hourly_summary_reads_eight_columns_and_shuffles_once(spark, given, plan):
-    text = plan(summaries.hourly_od_stats(spark, given))
+def test_the_hourly_summary_reads_eight_columns_and_shuffles_once(spark, sample, plan):
+    text = plan(summaries.hourly_od_stats(spark, sample))
     assert [len(columns) for columns in columns_read(text)] == [8]
     assert len(re.findall(r"\bExchange\b", text)) == 1 and "partial_count" in text
 
 
-def test_enriching_does_not_shuffle(spark, given, plan):
-    assert "Exchange" not in plan(trips.enrich_trips(spark, given))
+def test_enriching_does_not_shuffle(spark, sample, plan):
+    assert "Exchange" not in plan(trips.enrich_trips(spark, sample))
 
 
-def test_the_due_month_is_filtered_in_the_scan(spark, given, plan):
-    text = plan(trips.lagged_month(spark, given))
+def test_the_due_month_is_filtered_in_the_scan(spark, sample, plan):
+    text = plan(trips.lagged_month(spark, sample))
     assert "EqualTo(file_year,2022)" in text and "EqualTo(file_month,3)" in text
 
 
-def test_coverage_reads_nothing_but_the_delivery_month(spark, given, plan):
-    text = plan(quality.month_coverage(spark, given))
+def test_coverage_reads_nothing_but_the_delivery_month(spark, sample, plan):
+    text = plan(quality.month_coverage(spark, sample))
     assert columns_read(text) == [{"file_year", "file_month"}] * 4
 
 
-def test_reading_a_raw_month_opens_no_other(spark, given, tmp_path):
-    restore(Archive(spark, given).deliveries(), str(tmp_path))
+def test_reading_a_raw_month_opens_no_other(spark, sample, tmp_path):
+    restore(Archive(spark, sample).deliveries(), str(tmp_path))
     files = read_trips(MonthlyTable(spark, str(tmp_path)), [Month(2022, 1)]).inputFiles()
     assert files and all("/year=2022/month=1/" in path for path in files)
 
 
-def test_top_routes_are_cut_before_they_are_shuffled(spark, given, plan):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(routes.top_routes(spark, given)))
+def test_top_routes_are_cut_before_they_are_shuffled(spark, sample, plan):
+    assert re.search(r"WindowGroupLimit .* Partial", plan(routes.top_routes(spark, sample)))
 
 
 @pytest.mark.parametrize(
@@ -84,7 +84,7 @@ def test_top_routes_are_cut_before_they_are_shuffled(spark, given, plan):
     ],
     ids=lambda report: report.__name__,
 )
-def test_one_scan_of_the_trips_no_cross_join_and_no_python(spark, given, plan, report):
-    text = plan(report(spark, given))
+def test_one_scan_of_the_trips_no_cross_join_and_no_python(spark, sample, plan, report):
+    text = plan(report(spark, sample))
     assert len(re.findall(r"FileScan .*/yellow_trips\.parquet", text)) <= 1
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text)
