@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import calendar_parts, period_start
 from curbline.functions.values import tip_ratio
-from curbline.operators.trips import ROUTE, pickup_hour, without_strays
+from curbline.operators.trips import (
+    ROUTE,
+    delivery_start,
+    in_delivery_month,
+    pickup_hour,
+    without_strays,
+)
 
 HOUR_ROUTE = ("year", "month", "day", "hour", *ROUTE)
 SUMMARY_KEYS = ("year", "month", "day", "hour", "dow", *ROUTE)
@@ -75,6 +81,23 @@ def summarize(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_hour_and_route(trips, *figures(), by=by)
 
 
+def summarize_beside_strays(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary without strays, and rows marked ``is_stray`` that only serve to count them.
+
+    Those rows lie in the month of the strays' delivery, and their ``qty`` counts every stray.
+    """
+    is_stray = F.col("is_stray")
+    first_hour = delivery_start().cast("timestamp_ntz")
+    marked = trips.withColumn("is_stray", ~F.coalesce(in_delivery_month(), F.lit(False)))
+    moved = marked.withColumns(
+        {
+            "pickup_time": F.when(is_stray, first_hour).otherwise(F.col("pickup_time")),
+            "completed": is_stray | F.col("completed"),
+        }
+    )
+    return summarize(moved, [*by, "is_stray"])
+
+
 def partial_summary(trips: DataFrame, *extra: Column) -> DataFrame:
     """The summary in a form that :func:`combine_summaries` can merge with others."""
     return per_hour_and_route(trips, *sums(), *extra)

@@ -13,14 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.functions.clock import among
 from curbline.months import Month, month_due
-from curbline.operators.summary import summarize
-from curbline.operators.trips import DELIVERY, in_delivery_month, without_strays
+from curbline.operators.summary import summarize, summarize_beside_strays
+from curbline.operators.trips import DELIVERY
 from curbline.sources.raw import analytical_table, read_trips
 from curbline.sources.tables import MonthlyTable, in_month_files, open_table
 
@@ -45,6 +45,13 @@ def _reported(reports: list[Aggregation]) -> list[Aggregation]:
     return reports
 
 
+def _tally_of(month: Month) -> Column:
+    """Aggregate over a summary beside its strays: the month's rows, and its strays."""
+    here, is_stray = among([month]), F.col("is_stray")
+    strays = F.coalesce(F.sum(F.when(here & is_stray, F.col("qty"))), F.lit(0))
+    return F.array(F.count_if(here & ~is_stray), strays).alias(str(month))
+
+
 def write_summary(
     trips: DataFrame,
     table: MonthlyTable,
@@ -52,37 +59,28 @@ def write_summary(
     *,
     by: Sequence[str] = (),
     notes: Mapping[Month, dict] | None = None,
-) -> None:
-    """Replace ``months`` of an analytical table with the summary of their deliveries.
-
-    A month without usable trips is emptied. No other month is touched.
-    """
-    summary = summarize(without_strays(trips.where(among(months, *DELIVERY))), by)
-    table.replace(in_month_files(summary) if len(months) > 1 else summary, months, notes)
-
-
-def summary_report(
-    trips: DataFrame, table: MonthlyTable, months: Sequence[Month]
 ) -> list[Aggregation]:
-    """The rows that ``months`` now have, and the strays of their deliveries.
+    """Replace ``months`` of an analytical table with the summary of their deliveries.
 
-    This reads the footers of the one and the pickup times of the other.
+    A month without usable trips is emptied. No other month is touched. The trips are read once:
+    the figures of the report are observed in the tasks that write, and Spark counts each of
+    those once however often it is retried.
     """
     if not months:
         return []
-    strays = trips.where(among(months, *DELIVERY) & ~F.coalesce(in_delivery_month(), F.lit(False)))
-    left_out = {Month(y, m): n for y, m, n in strays.groupBy(*DELIVERY).count().collect()}
-    written = table.row_counts(months)
-    return _reported([Aggregation(m, WRITTEN, written[m], left_out.get(m, 0)) for m in months])
+    rows = summarize_beside_strays(trips.where(among(months, *DELIVERY)), by)
+    arranged, seen = in_month_files(rows) if len(months) > 1 else rows, Observation()
+    summary = arranged.observe(seen, *map(_tally_of, months)).where(~F.col("is_stray"))
+    table.replace(summary.drop("is_stray"), months, notes)
+    tallies = seen.get
+    return _reported([Aggregation(month, WRITTEN, *tallies[str(month)]) for month in months])
 
 
 def summarize_months(
     raw: MonthlyTable, table: MonthlyTable, months: Sequence[Month], feed: Feed = YELLOW
 ) -> list[Aggregation]:
     """Summarize some raw months into an analytical table, in one job."""
-    trips = read_trips(raw, months, feed)
-    write_summary(trips, table, months)
-    return summary_report(trips, table, months)
+    return write_summary(read_trips(raw, months, feed), table, months)
 
 
 def aggregate_month(

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, sto
 from curbline.sources import csv_lines
 from curbline.sources.files import Files
 from curbline.sources.layout import Lake
-from curbline.sources.tables import MONTH_KEYS, MonthlyTable, open_table
+from curbline.sources.tables import MONTH_KEYS, MonthlyTable, in_month, open_table
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,9 @@ class Landing:
     other_lines: dict[str, int] = field(default_factory=dict)
 
 
-def _in_month(rows: DataFrame, month: Month) -> DataFrame:
+def _check_names(rows: DataFrame, month: Month) -> None:
     if taken := [name for name in rows.columns if name.lower() in MONTH_KEYS]:
         raise ValueError(f"the folders would hide the column {taken[0]} of the {month} delivery")
-    return rows.withColumns({"year": F.lit(month.year), "month": F.lit(month.month)})
 
 
 class Lander:
@@ -104,9 +103,11 @@ class Lander:
         if self._columns is not None:
             origin = F.lit(file_format)
             parts = [fit_schema(p, self._columns).withColumn("file_format", origin) for p in parts]
-        self.raw.replace(_in_month(union_all(parts), month), [month])
-        rows = self.raw.row_counts([month])[month]
-        return _reported(Landing(self.feed.name, month, LANDED, rows, other_lines))
+        delivery, seen = union_all(parts), Observation()
+        _check_names(delivery, month)
+        counted = delivery.observe(seen, F.count("*").alias("rows"))
+        self.raw.replace(in_month(counted, month), [month])
+        return _reported(Landing(self.feed.name, month, LANDED, seen.get["rows"], other_lines))
 
     def catch_up(
         self, months: Iterable[Month], *, replace: bool = False, at_once: int = 4
@@ -130,14 +131,11 @@ class Lander:
 
     def _set_aside(self, others: DataFrame, month: Month) -> dict[str, int]:
         """Quarantine the broken lines, and count the lines of each kind."""
-        others = others.persist()
-        try:
-            counts = dict(others.groupBy("kind").count().collect())
-            broken = others.where(F.col("kind") == csv_lines.BROKEN).select("line_text")
-            self.broken_lines.replace(_in_month(broken, month), [month])
-        finally:
-            others.unpersist()
-        return counts
+        seen, kind = Observation(), F.col("kind")
+        counts = (F.count_if(kind == name).alias(name) for name in csv_lines.OTHER_KINDS)
+        broken = others.observe(seen, *counts).where(kind == csv_lines.BROKEN).select("line_text")
+        self.broken_lines.replace(in_month(broken, month), [month])
+        return {name: count for name, count in seen.get.items() if count}
 
 
 def _reported(landing: Landing) -> Landing:

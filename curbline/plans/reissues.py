@@ -15,7 +15,7 @@ from curbline.frames import as_schema
 from curbline.months import Month
 from curbline.operators.editions import newest_revisions, only_editions
 from curbline.operators.trips import conform, fit_schema, stored_by_delivery
-from curbline.plans.aggregation import Aggregation, summary_report, write_summary
+from curbline.plans.aggregation import Aggregation, write_summary
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MonthlyTable, open_table
 
@@ -55,5 +55,4 @@ def summarize_editions(
     table = analytical_table(editions.sparkSession, analytical_root, "revision int")
     revisions = _newer_than_stored(editions, table)
     trips = conform(only_editions(editions, revisions), feed, "revision")
-    write_summary(trips, table, list(revisions), by=["revision"], notes=_notes(revisions))
-    return summary_report(trips, table, list(revisions))
+    return write_summary(trips, table, list(revisions), by=["revision"], notes=_notes(revisions))

@@ -206,7 +206,7 @@ def train_zone_model(
         columns = "pulocationid bigint, dow int, hour int, hours bigint, mean_qty double"
         return empty_frame(spark, f"{columns}, prediction double")
     *earlier, last = sorted(months)
-    week = typical_week(slots, earlier)
+    week = materialize(typical_week(slots, earlier))
     model = ZoneDemandModel.fit(week, settings)
     scored = model.transform(typical_week(slots, [last]))
 

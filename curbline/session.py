@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task sees a sketch per zone and month. Beyond 128 of them Spark would sort all its trips.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task writes few months. With a file open for each, it need not sort its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

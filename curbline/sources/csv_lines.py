@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from curbline.functions.parsing import parse
 
 TRIP, BLANK, HEADER, BROKEN = "trip", "blank", "header", "broken"
+OTHER_KINDS = (BLANK, HEADER, BROKEN)
 
 
 def _stripped(text: Column) -> Column:

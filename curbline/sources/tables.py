@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from curbline.concurrency import side_by_side
@@ -50,6 +51,11 @@ def overwrite_partitions(rows: DataFrame, root: str, keys: Sequence[str] = MONTH
     writer.partitionBy(*keys).parquet(root)
 
 
+def in_month(rows: DataFrame, month: Month) -> DataFrame:
+    """Give all rows one month. Spark sorts rows by folder to write them, unless it is constant."""
+    return rows.withColumns({"year": F.lit(month.year), "month": F.lit(month.month)})
+
+
 def in_month_files(rows: DataFrame) -> DataFrame:
     """Arrange shuffled rows so that each month is written as few, evenly sized files.
 
@@ -143,6 +149,8 @@ class MonthlyTable:
 
         Every row must lie in one of the months.
         """
+        if len(months) == 1:
+            rows = in_month(rows, months[0])
         if months:
             with self.replacing(months, rows.schema, notes):
                 overwrite_partitions(rows, self.root)

@@ -27,11 +27,13 @@ from curbline.operators.summary import SUMMARY_KEYS, figures
 from curbline.operators.trips import ROUTE, conform, delivery_start, stored_by_delivery
 from curbline.sources.files import Files
 from curbline.sources.ledger import Ledger
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import hand_over
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
 DEFAULT_WAIT = timedelta(days=2)
 
+TOO_LATE, AHEAD_OF_DELIVERY, NO_PICKUP = REASONS = ("too_late", "ahead_of_delivery", "no_pickup")
+
 # Trips that were set aside are filed by the year and month of their delivery.
 SET_ASIDE_SCHEMA = """
     pickup_time timestamp_ntz, dropoff_time timestamp_ntz, completed boolean, pulocationid bigint,
@@ -101,9 +103,9 @@ def _reason(closed_until: int) -> Column:
     hour_end = (F.floor(F.col("trip.clock") / 3600) + 1) * 3600
     return (
         F.when(F.col("trip").isNull(), None)
-        .when(F.col("trip.pickup_time").isNull(), "no_pickup")
-        .when(F.col("trip.clock").isNull(), "ahead_of_delivery")
-        .when(hour_end <= closed_until, "too_late")
+        .when(F.col("trip.pickup_time").isNull(), NO_PICKUP)
+        .when(F.col("trip.clock").isNull(), AHEAD_OF_DELIVERY)
+        .when(hour_end <= closed_until, TOO_LATE)
     )
 
 
@@ -130,23 +132,25 @@ def publish_closed_hours(
     both = union_all([groups, trips.select(F.struct("*").alias("trip"))])
 
     def publish(batch: DataFrame, number: int) -> Closing:
-        seen = Observation()
-        is_group, is_lost = F.col("group").isNotNull(), F.col("reason").isNotNull()
-        # Stored, because each further look at the batch would run the state store again.
-        output = materialize(
-            batch.observe(seen, F.max("trip.clock").alias("latest"))
-            .withColumn("reason", _reason(watermarks.closed_before(number)))
-            .where(is_group | is_lost)
+        seen, reason = Observation(), F.col("reason")
+        judged = batch.withColumn("reason", _reason(watermarks.closed_before(number))).observe(
+            seen,
+            F.max("trip.clock").alias("latest"),
+            F.count("group").alias("groups"),
+            *(F.count_if(reason == name).alias(name) for name in REASONS),
         )
-        counts = dict(output.groupBy("reason").count().collect())
-        report = Closing(counts.pop(None, 0), counts)
+        is_group, is_lost = F.col("group").isNotNull(), reason.isNotNull()
+        # Each further look at the batch would run the state store again, and a stateful
+        # stream's own session has no adaptive execution to size the files with.
+        output = hand_over(judged.where(is_group | is_lost), spark)
+        found = seen.get
+        report = Closing(found["groups"], {name: found[name] for name in REASONS if found[name]})
         if report.groups_published:
-            closed = output.where(is_group).select("group.*")
-            published.record(str(number), closed.repartition("year", "month", "day"))
+            published.record(str(number), output.where(is_group).select("group.*"))
         if report.set_aside:
             lost = output.where(is_lost).select("trip.*", "reason").drop("clock")
             set_aside.record(str(number), stored_by_delivery(lost))
-        watermarks.advance(number, seen.get["latest"])
+        watermarks.advance(number, found["latest"])
         return report
 
     return for_each_batch(both, state_root, pace, publish)

@@ -32,7 +32,8 @@ def sample_archive(scale: str) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            if (path := Path(data_dir) / f"{name}.parquet").exists():
+                database.read_parquet(str(path)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -7,6 +7,7 @@ import pytest
 from curbline.session import build_session
 from tests.awkward import write_awkward_archive
 from tests.comparison import sample_archive
+from tests.town import write_town_archive
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,14 @@ def awkward(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "awkward"])
 def archive(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def town(spark, tmp_path_factory) -> str:
+    return write_town_archive(tmp_path_factory.mktemp("town"))
+
+
+@pytest.fixture(params=["sample", "town"])
+def learnable(request) -> str:
+    """An archive in which a model must do better than a constant."""
+    return request.getfixturevalue(request.param)

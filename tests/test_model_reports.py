@@ -20,9 +20,9 @@ from tests.comparison import assert_same_rows, run_sql, sql_frame
 FEATURES = ["pulocationid", "hour", "dow"]
 
 
-@pytest.fixture(scope="module")
-def summary(sample):
-    rows = sql_frame(sample, models_sql.MODEL_ROWS)
+@pytest.fixture
+def summary(learnable):
+    rows = sql_frame(learnable, models_sql.MODEL_ROWS)
     return rows.assign(period=rows.year * 100 + rows.month)
 
 
@@ -57,19 +57,19 @@ def test_train_demand_model(spark, archive):
     assert rows.test_mae[0] <= 1.1 * mean_error(train, test)
 
 
-def test_fitting_scoring_and_evaluating_agree(spark, sample):
-    trees = models.fit_forest(spark, sample).toPandas()
+def test_fitting_scoring_and_evaluating_agree(spark, learnable):
+    trees = models.fit_forest(spark, learnable).toPandas()
     assert len(trees) == 20 and trees.depth.max() == 5
-    scored = models.predict_demand(spark, sample).toPandas()
-    errors = models.evaluate_mae(spark, sample).first()
+    scored = models.predict_demand(spark, learnable).toPandas()
+    errors = models.evaluate_mae(spark, learnable).first()
     assert errors.test_rows == len(scored)
     assert errors.test_mae == pytest.approx((scored.qty - scored.prediction).abs().mean())
     assert errors.test_mae < errors.baseline_mae
 
 
-def test_predict_demand_grid(spark, sample, summary):
-    grid = models.predict_demand_grid(spark, sample).toPandas().set_index(FEATURES)
-    zones = sql_frame(sample, "SELECT locationid FROM taxi_zones").locationid
+def test_predict_demand_grid(spark, learnable, summary):
+    grid = models.predict_demand_grid(spark, learnable).toPandas().set_index(FEATURES)
+    zones = sql_frame(learnable, "SELECT locationid FROM taxi_zones").locationid
     assert grid.index.is_unique and len(grid) == len(zones) * 168
     assert grid.prediction.equals(grid.reloaded_prediction)
 
@@ -84,8 +84,8 @@ def test_predict_demand_grid(spark, sample, summary):
     assert model < constant
 
 
-def test_backtest_demand_model(spark, sample, summary):
-    result = models.backtest_demand_model(spark, sample).toPandas()
+def test_backtest_demand_model(spark, learnable, summary):
+    result = models.backtest_demand_model(spark, learnable).toPandas()
     periods = list(result.year * 100 + result.month)
     assert periods == sorted(summary.period.unique())[1:]
     for period, row in zip(periods, result.itertuples()):
@@ -96,8 +96,8 @@ def test_backtest_demand_model(spark, sample, summary):
     assert result.test_mae.mean() < result.baseline_mae.mean()
 
 
-def test_tune_demand_forest(spark, sample, summary):
-    result = models.tune_demand_forest(spark, sample).toPandas()
+def test_tune_demand_forest(spark, learnable, summary):
+    result = models.tune_demand_forest(spark, learnable).toPandas()
     settings = set(zip(result.max_depth, result.num_trees))
     assert settings == {(depth, trees) for depth in (3, 5, 8) for trees in (20, 40)}
     assert set(result.row_count) == {len(summary)}
@@ -106,8 +106,8 @@ def test_tune_demand_forest(spark, sample, summary):
     assert result.cv_mae.min() < result.baseline_mae[0]
 
 
-def test_explain_demand_model(spark, sample, summary):
-    result = models.explain_demand_model(spark, sample).toPandas().sort_values("feature_value")
+def test_explain_demand_model(spark, learnable, summary):
+    result = models.explain_demand_model(spark, learnable).toPandas().sort_values("feature_value")
     for feature in FEATURES:
         rows, expected = result[result.feature == feature], summary.groupby(feature).qty
         np.testing.assert_allclose(rows[["row_count", "mean_qty"]], expected.agg(["size", "mean"]))
@@ -117,8 +117,8 @@ def test_explain_demand_model(spark, sample, summary):
     assert result.groupby("feature").importance.first().sum() == pytest.approx(1)
 
 
-def test_retrain_and_promote(spark, sample, summary):
-    result = models.retrain_and_promote(spark, sample).toPandas().set_index("role")
+def test_retrain_and_promote(spark, learnable, summary):
+    result = models.retrain_and_promote(spark, learnable).toPandas().set_index("role")
     *_, second_last, last = sorted(summary.period.unique())
     test = summary[summary.period == last]
     for role, before in (("incumbent", second_last), ("challenger", last)):
@@ -130,28 +130,28 @@ def test_retrain_and_promote(spark, sample, summary):
     assert result.is_current.to_dict() == {"challenger": promoted, "incumbent": not promoted}
 
 
-def test_train_zone_demand_model(spark, sample):
+def test_train_zone_demand_model(spark, learnable):
     hourly = f"({demand_sql.HOURLY_ZONE_DEMAND})"
     last_month = f"""
         SELECT pulocationid, (dayofweek(hour_start) + 1)::INT AS dow, hour(hour_start)::INT AS hour,
             count(*) AS hours, avg(qty) AS mean_qty
         FROM {hourly} WHERE hour_start >= DATE '2022-03-01' GROUP BY ALL"""
     earlier = f"SELECT avg(qty) AS mean FROM {hourly} WHERE hour_start < DATE '2022-03-01'"
-    result = models.train_zone_demand_model(spark, sample)
-    assert_same_rows(result.drop("prediction"), run_sql(sample, last_month))
+    result = models.train_zone_demand_model(spark, learnable)
+    assert_same_rows(result.drop("prediction"), run_sql(learnable, last_month))
     rows = result.toPandas()
     model, constant = (
         np.average((rows.mean_qty - guess) ** 2, weights=rows.hours)
-        for guess in (rows.prediction, sql_frame(sample, earlier)["mean"][0])
+        for guess in (rows.prediction, sql_frame(learnable, earlier)["mean"][0])
     )
     assert (rows.prediction >= 0).all() and model < 0.5 * constant
 
 
-def test_forecast_zone_demand(spark, sample):
+def test_forecast_zone_demand(spark, learnable):
     last_month = f"""SELECT pulocationid, pickup_date, qty, week_ago_qty
         FROM ({demand_sql.DAILY_TREND}) WHERE pickup_date >= DATE '2022-03-01'"""
-    result = models.forecast_zone_demand(spark, sample)
-    assert_same_rows(result.drop("prediction"), run_sql(sample, last_month))
+    result = models.forecast_zone_demand(spark, learnable)
+    assert_same_rows(result.drop("prediction"), run_sql(learnable, last_month))
     rows = result.toPandas()
     assert np.isfinite(rows.prediction).all() and (rows.prediction >= 0).all()
     assert (rows.qty - rows.prediction).abs().mean() < (rows.qty - rows.week_ago_qty).abs().mean()
