@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from curbline.feeds import YELLOW, Feed
 from curbline.functions.clock import month_number, month_start, whole_seconds
@@ -14,6 +14,7 @@ from curbline.functions.values import is_blank
 from curbline.operators.trips import (
     DELIVERY,
     ROUTE,
+    column_as,
     conform,
     in_delivery_month,
     pickup_hour,
@@ -99,9 +100,10 @@ def with_rejection_reason(
     Missing drop-offs, missing destinations and odd fares do no harm there and are accepted.
     """
     checked = look_up(deliveries, zones, feed.origin, origin_listed=F.lit(True))
+    pickup = column_as(deliveries, feed.pickup, TimestampNTZType())
     reason = (
-        F.when(F.col(feed.pickup).isNull(), "no_pickup")
-        .when(~in_delivery_month(feed.pickup), "other_month")
+        F.when(pickup.isNull(), "no_pickup")
+        .when(~in_delivery_month(pickup), "other_month")
         .when(F.col(feed.origin).isNull(), "no_origin")
         .when(F.col("origin_listed").isNull(), "unknown_origin")
     )

@@ -19,7 +19,7 @@ ROUTE = ("pulocationid", "dolocationid")
 LONGEST_TRIP_SECONDS = 6 * 3600
 
 
-def _column_as(rows: DataFrame, name: str | None, target: DataType) -> Column:
+def column_as(rows: DataFrame, name: str | None, target: DataType) -> Column:
     """The named column, in any letter case, converted to ``target``; null if there is none."""
     for field in rows.schema:
         if name is not None and field.name.lower() == name.lower():
@@ -29,7 +29,7 @@ def _column_as(rows: DataFrame, name: str | None, target: DataType) -> Column:
 
 def fit_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``: converted where present, otherwise null."""
-    return rows.select(*(_column_as(rows, f.name, f.dataType).alias(f.name) for f in schema))
+    return rows.select(*(column_as(rows, f.name, f.dataType).alias(f.name) for f in schema))
 
 
 def conform(deliveries: DataFrame, feed: Feed = YELLOW, *extra: str | Column) -> DataFrame:
@@ -45,12 +45,12 @@ def conform(deliveries: DataFrame, feed: Feed = YELLOW, *extra: str | Column) ->
     if missing := [name for name in needed if name.lower() not in present]:
         raise ValueError(f"not a {feed.name} delivery: it lacks {', '.join(missing)}")
     return deliveries.select(
-        _column_as(deliveries, feed.pickup, TimestampNTZType()).alias("pickup_time"),
-        _column_as(deliveries, feed.dropoff, TimestampNTZType()).alias("dropoff_time"),
+        column_as(deliveries, feed.pickup, TimestampNTZType()).alias("pickup_time"),
+        column_as(deliveries, feed.dropoff, TimestampNTZType()).alias("dropoff_time"),
         F.col(feed.dropoff).isNotNull().alias("completed"),
-        _column_as(deliveries, feed.origin, LongType()).alias("pulocationid"),
-        _column_as(deliveries, feed.destination, LongType()).alias("dolocationid"),
-        *(_column_as(deliveries, feed.measures.get(m), DoubleType()).alias(m) for m in MEASURES),
+        column_as(deliveries, feed.origin, LongType()).alias("pulocationid"),
+        column_as(deliveries, feed.destination, LongType()).alias("dolocationid"),
+        *(column_as(deliveries, feed.measures.get(m), DoubleType()).alias(m) for m in MEASURES),
         *DELIVERY,
         *extra,
     )
@@ -83,9 +83,10 @@ def delivery_start() -> Column:
     return F.make_date(*DELIVERY, F.lit(1))
 
 
-def in_delivery_month(pickup: str = "pickup_time") -> Column:
+def in_delivery_month(pickup: Column | None = None) -> Column:
     """Whether a trip was picked up in the month it was delivered for; null without a pickup."""
-    return F.trunc(F.col(pickup).cast("date"), "month") == delivery_start()
+    day = pickup_date() if pickup is None else pickup.cast("date")
+    return F.trunc(day, "month") == delivery_start()
 
 
 def without_strays(trips: DataFrame) -> DataFrame:

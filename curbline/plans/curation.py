@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.frames import union_all
+from curbline.functions.clock import among
+from curbline.months import Month
 from curbline.operators.quality import with_rejection_reason
 from curbline.operators.trips import DELIVERY, delivered_months, stored_by_delivery, unify
 from curbline.sources.tables import MONTH_KEYS, MonthlyTable, overwrite_partitions
@@ -24,14 +26,22 @@ class Screened:
 
 
 def screen_trips(
-    deliveries: DataFrame, zones: DataFrame, root: str, feed: Feed = YELLOW
+    deliveries: DataFrame,
+    zones: DataFrame,
+    root: str,
+    feed: Feed = YELLOW,
+    months: Sequence[Month] | None = None,
 ) -> Screened:
     """Split deliveries into ``root/verdict=accepted`` and ``root/verdict=quarantined``.
 
-    Rows keep all their columns. One write fills both tables, so the deliveries are read once,
-    and both are replaced for every month in them, even if one gets no rows.
+    Rows keep all their columns. One write fills both tables, so the deliveries are read once.
+    Both are replaced for ``months``, by default all that were delivered, even if one gets no rows.
     """
-    spark, months = deliveries.sparkSession, delivered_months(deliveries)
+    spark = deliveries.sparkSession
+    if months is None:
+        months = delivered_months(deliveries)
+    else:
+        deliveries = deliveries.where(among(months, *DELIVERY))
     rows = stored_by_delivery(with_rejection_reason(deliveries, zones, feed))
     tables = Screened(
         MonthlyTable(spark, f"{root}/verdict=accepted", rows.drop("reason").schema),

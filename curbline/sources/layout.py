@@ -23,6 +23,23 @@ class Lake:
         """Hourly origin-destination figures, by pickup year and month."""
         return f"{self.root}/analytical/{dataset}"
 
+    def screened(self, dataset: str) -> str:
+        """Accepted and quarantined trips, by delivery year and month."""
+        return f"{self.root}/screened/{dataset}"
+
+    def distinct_records(self, dataset: str) -> str:
+        """Each record once, by pickup year and month."""
+        return f"{self.root}/distinct/{dataset}"
+
+    @property
+    def unified(self) -> str:
+        """The trips of all feeds with common columns, by dataset, delivery year and month."""
+        return f"{self.root}/unified"
+
+    def missed_trips(self, dataset: str) -> str:
+        """Trips that could not count in a closed hour, by delivery year and month."""
+        return f"{self.root}/quarantine/{dataset}_trips"
+
     def broken_lines(self, dataset: str) -> str:
         """CSV lines that could not be read as a trip, by delivery year and month."""
         return f"{self.root}/quarantine/{dataset}_lines"

@@ -19,6 +19,10 @@ class ModelExists(FileExistsError):
     """The folder for that date is taken, and replacing it was not asked for."""
 
 
+class ModelMissing(FileNotFoundError):
+    """There is no saved model of that date, or none has been promoted."""
+
+
 class ModelStore:
     """Models under ``artifacts_root/name/YYYY_MM_DD``.
 
@@ -96,9 +100,15 @@ class ModelStore:
             return None
         return datetime.strptime(promotions[-1].rpartition("-")[2], _DATE).date()
 
+    def require_current(self) -> date:
+        """Like :meth:`current`, but raises :class:`ModelMissing` if no model was promoted."""
+        if (day := self.current()) is None:
+            raise ModelMissing(f"no model in {self.root} has been promoted")
+        return day
+
     def _promotions(self) -> list[str]:
         return self._files.glob(f"{self.root}/promotions/[0-9]*")
 
     def _require(self, day: date) -> None:
         if day not in self:
-            raise FileNotFoundError(f"there is no model in {self.folder(day)}")
+            raise ModelMissing(f"there is no model in {self.folder(day)}")

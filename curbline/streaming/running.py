@@ -186,9 +186,7 @@ def maintain_scores(
     The model is that of ``model_day``, or else the current one, and is loaded once.
     """
     store = ModelStore(spark, artifacts_root, feed.name)
-    if (model_day := model_day or store.current()) is None:
-        raise FileNotFoundError(f"no model in {store.root} has been promoted")
-    model = store.load(model_day)
+    model = store.load(model_day or store.require_current())
 
     def per_hour(batch: DataFrame) -> DataFrame:
         return model_rows(hourly_counts(batch))

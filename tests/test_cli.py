@@ -5,7 +5,7 @@ import pytest
 from curbline.cli import main, reports
 from curbline.feeds import FILE_NAME, YELLOW, YELLOW_REISSUE_COLUMNS, file_name
 from curbline.months import Month
-from tests.builders import rows_of, trip, write_parquet
+from tests.builders import ZONE_COLUMNS, rows_of, trip, write_parquet
 
 
 @pytest.fixture
@@ -14,9 +14,11 @@ def run(spark, tmp_path, capsys):
     for month in (Month(2021, 11), Month(2022, 1)):
         rows = [trip(f"{month}-{day:02} 10:00", zone) for day in range(1, 21) for zone in (1, 2)]
         write_parquet(tmp_path / file_name(YELLOW, month), rows, YELLOW.columns)
+    write_parquet(tmp_path / "zones.parquet", [{"locationid": 1}, {"locationid": 3}], ZONE_COLUMNS)
 
     def command(line):
-        words = line.replace("SOURCE", f"{tmp_path}/{FILE_NAME}").split()
+        places = {"SOURCE": f"{tmp_path}/{FILE_NAME}", "ZONES": f"{tmp_path}/zones.parquet"}
+        words = [places.get(word, word) for word in line.split()]
         status = main(words if words[0] == "report" else [*words, "--lake", str(tmp_path / "lake")])
         printed = capsys.readouterr()
         return status, printed.out + printed.err
@@ -57,6 +59,77 @@ def test_watching_merging_and_reissuing(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake/dataset/yellow").count() == 1
 
 
+def test_an_audit_fails_until_the_months_are_repaired(run, tmp_path):
+    span = "--first 2021-01 --last 2022-12"
+    assert run(f"audit {span}")[0] == 0
+    run("land --source SOURCE --since 2022-01-01 --run-date 2022-03-01")
+    run("aggregate --month 2021-11")
+    assert run("audit --first 2021-11 --last 2021-12")[0] == 0
+
+    corrected = [trip("2021-11-01 10:00", 1), trip("2021-11-01 10:00", None), trip("2021-10-01")]
+    write_parquet(tmp_path / file_name(YELLOW, Month(2021, 11)), corrected, YELLOW.columns)
+    run("land --source SOURCE --run-date 2022-01-01")
+    status, output = run(f"audit {span}")
+    assert status == 1 and "stale or missing: 2021-11, 2022-01" in output
+    assert "differing_rows=40, status='stale'" in output and "status='missing'" in output
+    assert run(f"audit {span} --repair")[1].count("Aggregation(") == 2
+    assert run(f"audit {span}")[0] == 0
+
+
+def test_screening_and_unifying_a_month_whose_times_are_text(spark, run, tmp_path):
+    texts = ["2021-12-01 10:00:00", "2021-11-30 10:00:00", "2021-12-01", "unreadable"]
+    rows = [{YELLOW.pickup: text, "pulocationid": 1} for text in texts]
+    times = f"{YELLOW.pickup} string, {YELLOW.dropoff} string"
+    columns = f"{times}, pulocationid int, dolocationid int"
+    write_parquet(tmp_path / file_name(YELLOW, Month(2021, 12)), rows, columns)
+    assert run("unify --month 2021-12")[0] == run("screen --month 2021-12 --zones ZONES")[0] == 1
+
+    run("land --source SOURCE --run-date 2022-02-01")
+    output = run("screen --run-date 2022-02-01 --zones ZONES")[1]
+    assert "accepted: 1" in output and "quarantined: 3" in output
+    assert run("unify --month 2021-12")[0] == 0
+    unified = spark.read.parquet(f"{tmp_path}/lake/unified")
+    assert rows_of(unified.where("pickup_time IS NULL"), "dataset") == {("yellow",): 2}
+
+
+def test_a_promoted_model_predicts_and_scores(spark, run, tmp_path):
+    run("run-all --source SOURCE --first 2021-11 --last 2022-01 --run-date 2022-05-01")
+    assert run("predict --zones ZONES")[0] == run("promote --model-date 2022-05-02")[0] == 1
+    assert "test_mae" in run("promote --model-date 2022-05-01")[1]
+
+    assert run(f"predict --zones ZONES --output {tmp_path}/week")[0] == 0
+    week = spark.read.parquet(f"{tmp_path}/week")
+    assert rows_of(week, "pulocationid", "prediction") == {(1, 1.0): 168, (3, 1.0): 168}
+
+    write_parquet(tmp_path / "inbox/1.parquet", [trip("2022-02-01 10:00", 1)] * 3)
+    assert run(f"stream-scores --inbox {tmp_path}/inbox")[0] == 0
+    scores = spark.read.parquet(f"{tmp_path}/lake/analytical/yellow_scores")
+    assert rows_of(scores, "qty", "abs_error") == {(3, 2.0): 1}
+
+    assert run("train-zones --run-date 2022-05-01")[0] == 0
+    assert (tmp_path / "lake/artifacts/yellow_zones/2022_05_01/card.json").exists()
+
+
+@pytest.mark.parametrize(
+    "line, table, rows",
+    [
+        ("stream-raw", "dataset/yellow", 3),
+        ("stream-hours", "analytical/yellow_running", 2),
+        ("stream-closed-hours --wait-hours 1", "analytical/yellow_closed", 1),
+        ("stream-zones", "analytical/yellow_zone_windows", 8),
+        ("stream-distinct", "distinct/yellow", 2),
+        ("stream-editions --reissue-inbox REISSUES", "analytical/yellow_editions", 1),
+    ],
+)
+def test_each_stream_fills_its_table(spark, run, tmp_path, line, table, rows):
+    arriving = [trip("2022-02-01 10:00"), trip("2022-02-01 10:00"), trip("2022-02-01 15:00")]
+    write_parquet(tmp_path / "inbox/1.parquet", arriving)
+    (tmp_path / "reissues").mkdir()
+    line = line.replace("REISSUES", f"{tmp_path}/reissues")
+    assert run(f"{line} --inbox {tmp_path}/inbox")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/lake/{table}").count() == rows
+
+
 def test_a_table_that_another_tool_filled_can_be_adopted(run, tmp_path):
     existing = tmp_path / "lake/dataset/yellow/year=2021/month=9/yellow.parquet"
     write_parquet(existing, [trip("2021-09-01 10:00")], YELLOW.columns)
