@@ -82,9 +82,9 @@ def summarize(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize_beside_strays(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The summary without strays, and rows marked ``is_stray`` that only serve to count them.
+    """The summary without strays, and per delivery one row marked ``is_stray`` that counts them.
 
-    Those rows lie in the month of the strays' delivery, and their ``qty`` counts every stray.
+    Such a row lies in the month of the delivery, has no route, and its ``qty`` counts every stray.
     """
     is_stray = F.col("is_stray")
     first_hour = delivery_start().cast("timestamp_ntz")
@@ -93,6 +93,7 @@ def summarize_beside_strays(trips: DataFrame, by: Sequence[str] = ()) -> DataFra
         {
             "pickup_time": F.when(is_stray, first_hour).otherwise(F.col("pickup_time")),
             "completed": is_stray | F.col("completed"),
+            **{zone: F.when(~is_stray, F.col(zone)) for zone in ROUTE},
         }
     )
     return summarize(moved, [*by, "is_stray"])

@@ -9,11 +9,12 @@ leave strays out and report their number. :mod:`curbline.plans.late_trips` merge
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed, feed_named
@@ -45,13 +46,6 @@ def _reported(reports: list[Aggregation]) -> list[Aggregation]:
     return reports
 
 
-def _tally_of(month: Month) -> Column:
-    """Aggregate over a summary beside its strays: the month's rows, and its strays."""
-    here, is_stray = among([month]), F.col("is_stray")
-    strays = F.coalesce(F.sum(F.when(here & is_stray, F.col("qty"))), F.lit(0))
-    return F.array(F.count_if(here & ~is_stray), strays).alias(str(month))
-
-
 def write_summary(
     trips: DataFrame,
     table: MonthlyTable,
@@ -63,17 +57,24 @@ def write_summary(
     """Replace ``months`` of an analytical table with the summary of their deliveries.
 
     A month without usable trips is emptied. No other month is touched. The trips are read once:
-    the figures of the report are observed in the tasks that write, and Spark counts each of
-    those once however often it is retried.
+    the strays' rows travel with the summary, and are taken out by the tasks that write it.
     """
     if not months:
         return []
+    several, is_stray, seen = len(months) > 1, F.col("is_stray"), Observation()
     rows = summarize_beside_strays(trips.where(among(months, *DELIVERY)), by)
-    arranged, seen = in_month_files(rows) if len(months) > 1 else rows, Observation()
-    summary = arranged.observe(seen, *map(_tally_of, months)).where(~F.col("is_stray"))
-    table.replace(summary.drop("is_stray"), months, notes)
-    tallies = seen.get
-    return _reported([Aggregation(month, WRITTEN, *tallies[str(month)]) for month in months])
+    rows = (in_month_files(rows) if several else rows).observe(
+        seen,
+        F.count_if(~is_stray).alias("groups"),
+        F.collect_list(F.when(is_stray, F.array("year", "month", "qty"))).alias("strays"),
+    )
+    table.replace(rows.where(~is_stray).drop("is_stray"), months, notes)
+
+    written = table.row_counts(months) if several else {months[0]: seen.get["groups"]}
+    left_out = Counter()
+    for year, month, strays in seen.get["strays"]:
+        left_out[Month(year, month)] += strays
+    return _reported([Aggregation(m, WRITTEN, written[m], left_out[m]) for m in months])
 
 
 def summarize_months(

@@ -48,7 +48,8 @@ def audit_months(
 ) -> list[Finding]:
     """Compare the months from ``first`` to ``last`` that have groups on either side.
 
-    Nothing is written, and no other month is read.
+    Groups and their counts are compared, not their means. Nothing is written, and no other month
+    is read.
     """
     feed = feed_named(dataset)
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)

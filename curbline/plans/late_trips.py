@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
@@ -58,13 +58,14 @@ def merge_delivery(
     trips = conform(rows, feed, F.struct(*rows.columns).alias("as_delivered"))
     dated = F.col("pickup_time").isNotNull()
 
-    undated = undated_table(deliveries, state_root)
-    undated.replace(stored_by_delivery(trips.where(~dated).select("as_delivered.*")), [delivery])
+    undated, seen = stored_by_delivery(trips.where(~dated).select("as_delivered.*")), Observation()
+    counted = undated.observe(seen, F.count("*").alias("rows"))
+    undated_table(deliveries, state_root).replace(counted, [delivery])
 
     strays = F.count_if(~in_delivery_month()).alias("stray_rows")
     table = RunningTable(rows.sparkSession, analytical_root, f"{state_root}/sums", _combine)
     months = table.merge(str(delivery), partial_summary(trips.where(dated), strays))
 
-    report = Merge(delivery, months, undated.row_counts([delivery])[delivery])
+    report = Merge(delivery, months, seen.get["rows"])
     log.info("%s", report)
     return report

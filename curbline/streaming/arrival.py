@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.months import Month
-from curbline.plans.aggregation import Aggregation, summarize_months
-from curbline.sources.raw import analytical_table
-from curbline.sources.tables import MONTH_KEYS, open_table
+from curbline.plans.aggregation import Aggregation, write_summary
+from curbline.sources.raw import analytical_table, read_trips
+from curbline.sources.tables import MONTH_KEYS, month_of_path, open_table
 from curbline.streaming.files import Pace, for_each_batch
 
+# A raw table seen as a list of files: the columns of Spark's binaryFile source, and the folders.
+_FILES = "path string, modificationTime timestamp, length long, content binary, year int, month int"
+
+
+def _source_notes(trips: DataFrame, months: list[Month]) -> dict[Month, dict]:
+    """For each month, a note that changes whenever ``trips`` reads other files for it."""
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(trips.inputFiles()):
+        digests[month_of_path(path)].update(path.encode())
+    return {month: {"raw_files": digests[month].hexdigest()} for month in months}
+
 
 def aggregate_arrivals(
     spark: SparkSession,
@@ -21,20 +35,28 @@ def aggregate_arrivals(
     dataset: str | Feed = YELLOW,
     pace: Pace = Pace(),
 ) -> list[Aggregation]:
-    """Watch a raw table, and summarize anew each month that gets new rows.
+    """Watch a raw table, and summarize anew each month that gets new files.
+
+    The stream only tells which months those are: it has one row per file, and opens none. The
+    months are then recomputed from all their files, so it doesn't matter whether a month comes
+    in pieces, is replaced, even by an empty file, or is seen twice. A file that has vanished since
+    it was listed was replaced, and its successor brings the month up again.
 
-    The stream only tells which months those are; it reads no column of the files. The months are
-    then recomputed from all their files, so it doesn't matter whether a month comes in pieces,
-    is replaced or is seen twice. A file that has vanished since it was listed was replaced, and
-    its successor brings the month up again.
+    A month notes which files it was made from. So one whose files fill several micro-batches is
+    computed only in the first.
     """
     feed, table = feed_named(dataset), analytical_table(spark, analytical_root)
-    reader = pace.reader(spark, feed.raw_columns)
-    arrivals = reader.option("ignoreMissingFiles", True).parquet(raw_root).select(*MONTH_KEYS)
+    reader = pace.reader(spark, _FILES).format("binaryFile").option("ignoreMissingFiles", True)
+    arrivals = reader.load(raw_root).select(*MONTH_KEYS)
 
     def refresh(batch: DataFrame, _: int) -> list[Aggregation]:
         months = sorted(Month(*row) for row in batch.distinct().collect())
-        return summarize_months(open_table(spark, raw_root), table, months, feed) if months else []
+        if not months:
+            return []
+        trips = read_trips(open_table(spark, raw_root), months, feed)
+        notes = _source_notes(trips, months)
+        outdated = [month for month in months if table.note(month) != notes[month]]
+        return write_summary(trips, table, outdated, notes=notes)
 
     batches = for_each_batch(arrivals, state_root, pace, refresh)
     return [report for reports in batches for report in reports]

@@ -2,7 +2,8 @@
 
 A repeat may come at any later time. ``dropDuplicates`` would have to keep every record in a
 state store for that. But a repeat has its original's pickup time, so a batch need only be
-compared with the stored records of the stretches of time that it covers.
+compared with the stored records of the days that it covers. Those are matched by a hash first,
+and only the few that match are shuffled in full and compared column by column.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from curbline.functions.clock import month_number, month_parts, month_start
 from curbline.months import Month
 from curbline.operators.trips import DELIVERY
 from curbline.sources.ledger import Ledger, RunningTable
-from curbline.sources.scratch import materialize
+from curbline.sources.scratch import broadcast_if_few, materialize
 from curbline.sources.tables import MONTH_KEYS
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
@@ -48,7 +49,10 @@ class _Records:
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
         self._ledger, self._feed = Ledger(spark, root), feed
         self._columns = as_schema(feed.columns).names
-        self._schema = as_schema(f"{feed.columns}, first_file date, year int, month int")
+        self._fingerprint = F.xxhash64(*self._columns).alias("fingerprint")
+        self._schema = as_schema(
+            f"{feed.columns}, fingerprint bigint, first_file date, year int, month int"
+        )
 
     def add(self, batch: DataFrame, days: DataFrame, source: str) -> DataFrame:
         """Store those of the batch's records that no other batch brought, and return them.
@@ -58,18 +62,26 @@ class _Records:
         """
         arrived = batch.select(*self._columns, month_number(*DELIVERY).alias("delivery"))
         new = (
-            union_all([arrived, self._stored_on(days, source).select(*self._columns)])
+            union_all([arrived, self._stored_like(batch, days, source)])
             .groupBy(*self._columns)
             .agg(
                 F.bool_and(F.col("delivery").isNotNull()).alias("is_new"),
                 month_start(F.min("delivery")).alias("first_file"),
             )
             .where("is_new")
+            .select("*", self._fingerprint)
             .withColumns(month_parts(F.col(self._feed.pickup)))
         )
         self._ledger.record(source, new.select(*self._schema.names))
         return self._ledger.read_source(self._schema, source)
 
+    def _stored_like(self, batch: DataFrame, days: DataFrame, source: str) -> DataFrame:
+        """Other batches' records that have the fingerprint of a row of ``batch``."""
+        stored, arrived = self._stored_on(days, source), batch.select(self._fingerprint).distinct()
+        shared = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi")
+        alike = stored.join(broadcast_if_few(shared), "fingerprint", "left_semi")
+        return alike.select(*self._columns)
+
     def _stored_on(self, days: DataFrame, source: str) -> DataFrame:
         """Other batches' records from each month's first to its last day among ``days``."""
         spans = days.groupBy(*MONTH_KEYS).agg(F.min("pickup_date"), F.max("pickup_date")).collect()
@@ -96,8 +108,8 @@ def store_distinct_trips(
 ) -> list[Deduplication]:
     """Keep a table of distinct records, and their daily counts per pickup zone.
 
-    Rows are the same record if all of the feed's columns agree. A record is stored with the
-    ``first_file`` that brought it. Rows without a pickup time are ignored.
+    Rows are the same record if all of the feed's columns agree. A record is stored with its
+    ``fingerprint`` and the ``first_file`` that brought it. Rows without a pickup time are ignored.
     """
     records = _Records(spark, records_root, feed)
     counts = RunningTable(spark, counts_root, f"{state_root}/sums", _add_up)

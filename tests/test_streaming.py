@@ -121,6 +121,19 @@ def test_a_repeat_is_recognized_in_any_later_batch(spark, job):
     assert spark.read.parquet(records_root).count() == 3
 
 
+def test_records_are_told_apart_by_their_values_not_their_fingerprints(spark, job):
+    records_root = str(job.folder / "records")
+    ride = trip("2021-11-05 10:00", 7, None, trip_distance=float("nan"), tip_amount=0.0)
+    # A hash passes over nulls, so it can't tell which of two neighbouring columns has the 7.
+    swapped = {**ride, "pulocationid": None, "dolocationid": 7}
+    job.deliver(ride)
+    job.deliver(swapped, {**ride, "tip_amount": -0.0})
+    folders = (job.inbox, records_root, job.root, job.state)
+    reports = store_distinct_trips(spark, *folders, pace=FILE_BY_FILE)
+    assert reports == [Deduplication(1, 0), Deduplication(1, 1)]
+    assert list(rows_of(spark.read.parquet(records_root), "fingerprint").values()) == [2]
+
+
 def test_an_older_edition_never_shows_through_a_newer_one(spark, job):
     columns = f"{YELLOW_REISSUE_COLUMNS}, file_year int, file_month int"
 
@@ -208,9 +221,31 @@ def test_months_are_refreshed_when_their_files_land(spark, job):
     restore(frame(spark, [trip("2021-12-09 10:00")]), raw_root)
     run()
     assert job.read("month", "day", "qty") == Counter([(12, 9, 1), (1, 5, 1)])
+
+    MonthlyTable(spark, raw_root).replace(frame(spark, [], YELLOW.raw_columns), [DECEMBER])
+    assert run() == [Aggregation(DECEMBER, WRITTEN, 0, 0)]
+    assert job.read("month", "day", "qty") == Counter([(1, 5, 1)])
     assert files_in(table.folder(JANUARY)) == january
 
 
+def test_a_month_that_fills_several_batches_is_computed_once(spark, job):
+    raw_root, december = str(job.folder / "raw"), "raw/year=2021/month=12"
+
+    def run():
+        return aggregate_arrivals(spark, raw_root, job.root, job.state, pace=FILE_BY_FILE)
+
+    def deliver(day):
+        job.deliver(trip(f"2021-12-{day} 10:00"), columns=YELLOW.columns, to=december)
+
+    for day in (10, 11, 12):
+        deliver(day)
+    assert run() == [Aggregation(DECEMBER, WRITTEN, 3, 0)]
+    job.lose_last_commit()
+    assert run() == []
+    deliver(13)
+    assert run() == [Aggregation(DECEMBER, WRITTEN, 4, 0)]
+
+
 def test_streams_land_each_row_once_and_feed_the_aggregation(spark, job):
     lake = str(job.folder / "lake")
     inboxes = {"yellow": job.inbox, "fhv": str(job.folder / "fhv")}
