@@ -42,7 +42,7 @@ _OPTIONS = {
     "--model-date": {**_DAY, "help": "default: the model that was promoted last"},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--reissue-inbox": {"required": True, "help": "the folder in which later editions arrive"},
-    "--interval": {"help": 'keep running, and look every so often, such as "5 minutes"'},
+    "--interval": {"help": 'keep running, and look every so often, such as "6 hours"'},
     "--wait-hours": {"type": int, "default": 48, "help": "how long an hour stays open"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
 }

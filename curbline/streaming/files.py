@@ -23,7 +23,7 @@ _ANY_FILE_AGE = "36500d"
 class Pace:
     """How a stream advances.
 
-    Without an ``interval``, such as ``"5 minutes"``, it works off what has arrived and returns.
+    Without an ``interval``, such as ``"6 hours"``, it works off what has arrived and returns.
     ``batch_bytes`` bounds a micro-batch, and with it the work that a stop can lose.
     """
 

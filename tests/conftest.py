@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("curbline tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("curbline tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
