@@ -2,15 +2,13 @@
 
 A repeat may come at any later time. ``dropDuplicates`` would have to keep every record in a
 state store for that. But a repeat has its original's pickup time, so a batch need only be
-compared with the stored records of the days that it covers. Those are matched by a hash first,
+compared with the stored records of the months that it covers. Those are matched by a hash first,
 and only the few that match are shuffled in full and compared column by column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +52,16 @@ class _Records:
             f"{feed.columns}, fingerprint bigint, first_file date, year int, month int"
         )
 
-    def add(self, batch: DataFrame, days: DataFrame, source: str) -> DataFrame:
+    def add(self, batch: DataFrame, months: list[Month], source: str) -> DataFrame:
         """Store those of the batch's records that no other batch brought, and return them.
 
-        One aggregation drops the repeats within the batch and those of stored records, with
-        nulls equal to each other. Copies are collapsed before the shuffle.
+        ``months`` are the batch's pickup months. One aggregation drops the repeats within the
+        batch and those of stored records, with nulls equal to each other. Copies are collapsed
+        before the shuffle.
         """
         arrived = batch.select(*self._columns, month_number(*DELIVERY).alias("delivery"))
         new = (
-            union_all([arrived, self._stored_like(batch, days, source)])
+            union_all([arrived, self._stored_like(batch, months, source)])
             .groupBy(*self._columns)
             .agg(
                 F.bool_and(F.col("delivery").isNotNull()).alias("is_new"),
@@ -75,26 +74,14 @@ class _Records:
         self._ledger.record(source, new.select(*self._schema.names))
         return self._ledger.read_source(self._schema, source)
 
-    def _stored_like(self, batch: DataFrame, days: DataFrame, source: str) -> DataFrame:
+    def _stored_like(self, batch: DataFrame, months: list[Month], source: str) -> DataFrame:
         """Other batches' records that have the fingerprint of a row of ``batch``."""
-        stored, arrived = self._stored_on(days, source), batch.select(self._fingerprint).distinct()
+        stored = self._ledger.read(self._schema, months, without=source)
+        arrived = batch.select(self._fingerprint).distinct()
         shared = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi")
         alike = stored.join(broadcast_if_few(shared), "fingerprint", "left_semi")
         return alike.select(*self._columns)
 
-    def _stored_on(self, days: DataFrame, source: str) -> DataFrame:
-        """Other batches' records from each month's first to its last day among ``days``."""
-        spans = days.groupBy(*MONTH_KEYS).agg(F.min("pickup_date"), F.max("pickup_date")).collect()
-        pickup = F.col(self._feed.pickup)
-        within = (
-            (pickup >= F.lit(first).cast("timestamp_ntz"))
-            & (pickup < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
-            for _, _, first, last in spans
-        )
-        months = [Month(span.year, span.month) for span in spans]
-        stored = self._ledger.read(self._schema, months, without=source)
-        return stored.where(reduce(or_, within, F.lit(False)))
-
 
 def store_distinct_trips(
     spark: SparkSession,
@@ -123,7 +110,8 @@ def store_distinct_trips(
 
     def store(batch: DataFrame, number: int) -> Deduplication:
         arrived = materialize(per_day(batch, rows="*"))
-        added = per_day(records.add(batch, arrived, str(number)), records="*", qty=feed.dropoff)
+        months = [Month(*row) for row in arrived.select(*MONTH_KEYS).distinct().collect()]
+        added = per_day(records.add(batch, months, str(number)), records="*", qty=feed.dropoff)
         days = union_all([arrived, added])
         counts.merge(str(number), days)
         stored = counts.ledger.read_source(days.schema, str(number))
