@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm.corpus import or_empty, read_table
+from curbline.llm.embedding_dedup import find_near_vectors
 from curbline.llm.exact_dedup import find_exact_copies
+from curbline.llm.jaccard_join import near_duplicate_classes
 from curbline.llm.sharding import assign_shards
+from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 SHARDS = 8
@@ -26,6 +29,30 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_exact_copies(read_table(spark, sf_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies: 3-word shingles, Jaccard similarity 0.9 or more."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when 100-byte strings that occurred before are removed."""
+    cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=100)
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    removed = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span.stop - span.start)
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and class among those with its label, at a cosine of 0.98 or more."""
+    return find_near_vectors(read_table(spark, sf_dir, "embeddings"), 0.98, group_col="label")
+
+
 def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard, of eight that are nearly equal in bytes, and its place there."""
     checksum = F.crc32(or_empty("text").cast("binary")).alias("text_crc32")
