@@ -9,11 +9,17 @@ from curbline.llm.corpus import or_empty, read_table
 from curbline.llm.embedding_dedup import find_near_vectors
 from curbline.llm.exact_dedup import find_exact_copies
 from curbline.llm.jaccard_join import near_duplicate_classes
+from curbline.llm.packing import cut_into_pieces, pack
+from curbline.llm.quality import QualityModel, is_held_out, score_quality, train_quality_model
+from curbline.llm.segmentation import encode_n_best
 from curbline.llm.sharding import assign_shards
 from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from curbline.llm.word_tokens import tokenizer_file
 
 SHARDS = 8
+PIECE_MODEL, SEGMENTATIONS = "piece_bpe_32k.model", 3
+WORD_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -34,6 +40,19 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9)
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier, trained without the labels of held-out documents."""
+    return train_quality_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether it was held out of training."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses when 100-byte strings that occurred before are removed."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=100)
@@ -68,6 +87,22 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def piece_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's three best sequences of SentencePiece ids, each decoded again as a check."""
+    docs = read_table(spark, sf_dir, "documents")
+    return encode_n_best(docs, tokenizer_file(PIECE_MODEL), SEGMENTATIONS)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every tokenized document lies in sequences of 2,048 tokens."""
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return packed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the models."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
