@@ -122,7 +122,7 @@ def baseline_errors(rows: DataFrame) -> DataFrame:
 def backtest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """For every month but the first: train on all earlier months, and test on that one."""
     history = History.of(rows)
-    monthly_cells = materialize(cells(history.tallied, *MONTH_KEYS))
+    monthly_cells = materialize(cells(history.tallied, *MONTH_KEYS, "part"))
 
     def test_on(month: Month) -> tuple:
         fitted = fit_forest(monthly_cells.where(history.is_before(month)), settings)
@@ -152,7 +152,7 @@ def cross_validate(
 ) -> Tuning:
     """Try every setting on the same folds. Of equally good settings the smaller forest wins."""
     tallied = materialize(tally(with_fold(rows, folds), "fold"))
-    fold_cells = materialize(cells(tallied, "fold"))
+    fold_cells = materialize(cells(tallied, "fold", "part"))
     if fold_cells.select("fold").distinct().count() < folds:
         raise NotEnoughData(f"there are too few rows to fill {folds} folds")
 

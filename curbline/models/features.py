@@ -22,7 +22,12 @@ LABEL = "qty"
 TEST_SHARE = 0.2
 SEED = 42
 
+# Rows with equal features are dealt into this many parts by a hash of their key. A forest's
+# bootstrap draws such parts, at every size of the training set.
+PARTS_PER_CELL = 4
+
 _DRAWS = 2**32
+_PART_SEED = -1
 
 
 def has_features() -> Column:
@@ -62,10 +67,11 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 
 def tally(rows: DataFrame, *by: str) -> DataFrame:
-    """Collapse rows with equal features, label and ``by`` columns into one with a ``weight``.
+    """Collapse rows with equal features, label, ``part`` and ``by`` columns into a ``weight``.
 
     ``total`` is the sum of their labels. A model sees nothing else of a row, so training and
     evaluation lose nothing by this.
     """
-    counted = rows.groupBy(*by, *FEATURES, LABEL).agg(F.count("*").alias("weight"))
+    part = F.floor(_draw(_PART_SEED) * PARTS_PER_CELL).cast("int").alias("part")
+    counted = rows.groupBy(*by, *FEATURES, LABEL, part).agg(F.count("*").alias("weight"))
     return counted.withColumn("total", F.col(LABEL) * F.col("weight"))

@@ -19,9 +19,9 @@ from curbline.sources.scratch import materialize
 _CELLS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
-# The bootstrap draws from at least so many parts that no tree comes up empty, and from enough of
-# them that no part is more than one 20,000th of a large training set.
-_MIN_PARTS, _MAX_PARTS = 64, 20_000
+# A bootstrap may draw nothing at all. So many near weightless copies of one row see to it that
+# every tree has some row. Their weight is a power of two, so sums of whole labels stay exact.
+_STAND_INS, _STAND_IN_WEIGHT = 32, 2**-20
 
 
 class NotEnoughData(ValueError):
@@ -105,36 +105,36 @@ class Fitted:
         )
 
 
-def _in_parts(rows: DataFrame, total_weight: int) -> DataFrame:
-    """Split heavy rows into equal parts, so that a bootstrap can't miss one altogether."""
-    parts_in_all = min(max(total_weight, _MIN_PARTS), _MAX_PARTS)
-    parts = F.ceil(F.col("weight") * (parts_in_all / total_weight)).cast("int")
-    return rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / parts, parts)))
-
-
 def fit_cells(
     rows: DataFrame, features: VectorAssembler, regressor: RandomForestRegressor
 ) -> Fitted:
-    """Fit on weighted rows, laid out so that the same rows and seed give the same forest."""
+    """Fit on weighted rows, laid out so that the same rows and seed give the same forest.
+
+    Each tree's bootstrap draws whole rows, whatever their weight and however many there are.
+    """
     rows = materialize(rows)
     count, weight, mean = rows.agg(F.count("*"), row_count(), weighted_mean(LABEL)).first()
     if count == 0:
         raise NotEnoughData("the training set is empty")
     inputs = features.getInputCols()
     tasks = max(_MIN_TASKS, count // _CELLS_PER_TASK)
-    ordered = rows.repartition(tasks, *inputs).sortWithinPartitions(*inputs, LABEL, "weight")
-    model = Pipeline(stages=[features, regressor]).fit(_in_parts(ordered, weight))
+    order = [*inputs, LABEL, "weight"]
+    stand_ins = F.explode(F.array_repeat(F.lit(_STAND_IN_WEIGHT), _STAND_INS))
+    drawn_from = rows.unionByName(rows.orderBy(*order).limit(1).withColumn("weight", stand_ins))
+    ordered = drawn_from.repartition(tasks, *inputs).sortWithinPartitions(*order)
+    model = Pipeline(stages=[features, regressor]).fit(ordered)
     return Fitted(model, weight, mean)
 
 
 def fit_forest(tallied: DataFrame, settings: ForestSettings = ForestSettings()) -> Fitted:
-    """Fit the demand model on a tally, or on cells made from one.
+    """Fit the demand model on a tally, or on cells by ``part`` made from one.
 
     No split can part rows with equal features, and a split's gain depends only on their number
     and mean label. The forest is therefore grown on :func:`cells`, of which there are at most
-    168 per zone however long the history is.
+    168 per zone however long the history is. The bootstrap draws the parts of cells, each with
+    its own count and mean label; see :data:`~curbline.models.features.PARTS_PER_CELL`.
     """
-    return fit_cells(cells(tallied), assembler(), settings.regressor())
+    return fit_cells(cells(tallied, "part"), assembler(), settings.regressor())
 
 
 def importances(model: PipelineModel) -> dict[str, float]:

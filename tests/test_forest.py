@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from curbline.frames import small_frame
-from curbline.models.features import assembler, tally, with_fold, with_holdout
+from curbline.models.features import PARTS_PER_CELL, assembler, tally, with_fold, with_holdout
 from curbline.models.forest import (
     ForestSettings,
     NotEnoughData,
@@ -86,13 +86,24 @@ def test_a_constant_label_gives_no_splits(rows):
     assert set(importances(model).values()) == {0.0}
 
 
-def test_every_tree_sees_a_cell_that_holds_most_rows(spark):
-    tallied = small_frame(
-        spark,
-        [(zone, 0, 1, 50, 10**9) if zone == 0 else (zone, 0, 1, 1, 1) for zone in range(20)],
-        "pulocationid bigint, hour int, dow int, qty bigint, weight bigint",
-    ).withColumn("total", F.col("qty") * F.col("weight"))
-    assert predictions(fit_forest(tallied).model, tallied)[0, 0, 1] == pytest.approx(50)
+def test_a_cell_that_holds_most_rows_is_drawn_in_parts(spark):
+    heavy = [(2022, 1, 1, 0, 1, 0, destination, 50) for destination in range(2000)]
+    light = [(2022, 1, 1, 0, 1, zone, 1, 1) for zone in range(1, 20)]
+    tallied = tally(small_frame(spark, heavy + light, COLUMNS))
+    assert cells(tallied, "part").count() == PARTS_PER_CELL + len(light)
+    assert predictions(fit_forest(tallied).model, tallied)[0, 0, 1] == pytest.approx(50, rel=0.1)
+
+
+def test_the_forest_does_not_depend_on_how_many_rows_its_parts_stand_for(rows):
+    small = tally(rows)
+    large = small.withColumns({name: F.col(name) * 1024 for name in ("weight", "total")})
+    expected = pytest.approx(predictions(fit_forest(small).model, rows), rel=0.02)
+    assert predictions(fit_forest(large).model, rows) == expected
+
+
+def test_every_tree_learns_from_a_single_row(spark):
+    tallied = tally(small_frame(spark, [(2022, 1, 1, 0, 1, 5, 1, 7)], COLUMNS))
+    assert predictions(fit_forest(tallied).model, tallied) == {(5, 0, 1): pytest.approx(7)}
 
 
 def test_there_is_no_forest_without_rows(rows):
