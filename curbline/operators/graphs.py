@@ -1,24 +1,19 @@
 """Graph algorithms over links between zones. A link runs from ``src`` to ``dst``.
 
-Iterations store their state after each pass, so plans stay short and a lost executor costs at
-most the pass in progress.
+Iterations store their state every pass or every few, so plans stay short and a lost executor costs
+at most the passes since then.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbline.sources.scratch import materialize
 
-# The most links that one task may hold: about 50 MB as arrays.
-MAX_LINKS_PER_TASK = 2_000_000
+_PASSES_PER_CHECKPOINT = 8
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -90,57 +85,61 @@ def successor_components(successors: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame,
-    by: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
+    links: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank of each graph that the non-null ``by`` columns tell apart.
 
     Returns ``by``, ``node``, its ``out_weight`` and ``in_weight``, and ``score``. A graph's
-    scores are within ``tolerance`` of the true ones in total. The links are counted first: if
-    every graph fits into a task, each is iterated in memory where it was shuffled to; otherwise
-    the same iteration runs as joins.
-    """
-    links = materialize(links.select(*by, "src", "dst", "weight"))
-    largest = links.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    # Each step shrinks the error by the damping factor, from at most 2.
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    if largest <= max_links_per_task:
-        return _page_rank_in_tasks(links, by, damping, steps)
-    return _page_rank_by_joins(links, by, damping, steps, tolerance)
+    scores are within ``tolerance`` of the true ones in total.
 
+    A pass moves the scores along the links and adds the same ``jump`` to every node. Whatever
+    the jump, that converges to a multiple of the scores. So the totals over a graph, which give
+    the jump that keeps their sum at 1, are needed only when the scores are stored.
+    """
+    node, score = [*by, "node"], F.col("score")
+    nodes, moves = _nodes_and_moves(materialize(links.select(*by, "src", "dst", "weight")), by)
+    # Each node also moves to itself with no chance, which carries its own figures along.
+    moves = materialize(
+        moves.withColumns({"chance": damping * F.col("chance"), "stays": F.lit(0)}).unionByName(
+            nodes.select(*node, F.col("node").alias("dst"), F.lit(0.0).alias("chance")).withColumn(
+                "stays", F.lit(1)
+            )
+        )
+    )
+    state = nodes.select(*node, F.lit(1.0).alias("score"), F.lit(0.0).alias("previous"))
+    while True:
+        ranked = nodes.join(state, node)
+        totals = materialize(
+            ranked.groupBy(*by).agg(
+                F.count("*").alias("nodes"),
+                F.sum(score).alias("total"),
+                F.sum(F.when(F.col("out_weight") > 0, score).otherwise(0)).alias("linked"),
+                F.sum(F.abs(score - F.col("previous"))).alias("moved"),
+            )
+        )
+        ranked = ranked.join(totals, list(by)).withColumn("score", score / F.col("total"))
+        # Each pass shrinks the error by the damping factor, and scaling can double it.
+        error = 2 * damping / (1 - damping) * F.col("moved") / F.col("total")
+        if totals.where(error > tolerance).isEmpty():
+            return ranked.select(*node, "out_weight", "in_weight", "score")
+
+        jump = (1 - damping * F.col("linked") / F.col("total")) / F.col("nodes")
+        state = ranked.select(*node, "score", jump.alias("jump"))
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            state = (
+                moves.join(state, node)
+                .groupBy(*by, F.col("dst").alias("node"))
+                .agg(
+                    F.sum(score * F.col("chance") + F.col("jump") * F.col("stays")).alias("score"),
+                    F.sum(F.col("jump") * F.col("stays")).alias("jump"),
+                    F.sum(score * F.col("stays")).alias("previous"),
+                )
+            )
+        state = materialize(state)
 
-def _page_rank_in_tasks(
-    links: DataFrame, by: Sequence[str], damping: float, steps: int
-) -> DataFrame:
-    def rank_graph(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().T.ravel(), return_inverse=True)
-        src, dst = np.split(ends, 2)
-        weight = graph["weight"].to_numpy()
-        out_weight, in_weight = (np.bincount(end, weight, len(nodes)) for end in (src, dst))
-        chance = damping * weight / out_weight[src]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            followed = np.bincount(dst, score[src] * chance, len(nodes))
-            score = followed + (1 - followed.sum()) / len(nodes)
-        weights = {"out_weight": out_weight.astype("int64"), "in_weight": in_weight.astype("int64")}
-        return pd.DataFrame({**dict(zip(by, key)), "node": nodes, **weights, "score": score})
-
-    figures = StructType.fromDDL("node bigint, out_weight bigint, in_weight bigint, score double")
-    schema = StructType([*links.select(*by).schema, *figures])
-    return links.groupBy(*by).applyInPandas(rank_graph, schema)
-
-
-def _page_rank_by_joins(
-    links: DataFrame, by: Sequence[str], damping: float, steps: int, tolerance: float
-) -> DataFrame:
-    """Sum the visits of walkers that start at every node and stop rather than jump.
 
-    A jump restarts a walker uniformly, so those sums are proportional to the scores. That
-    spares each step a total over the graph.
-    """
+def _nodes_and_moves(links: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each node's total weights, and each link's ``chance`` among those that leave its ``node``."""
     node, weight, none = [*by, "node"], F.col("weight"), F.lit(0).cast("bigint")
     ends = F.array(
         F.struct(F.col("src").alias("node"), weight.alias("out"), none.alias("in")),
@@ -151,25 +150,5 @@ def _page_rank_by_joins(
         .groupBy(*node)
         .agg(F.sum("out").alias("out_weight"), F.sum("in").alias("in_weight"))
     )
-    moves = materialize(
-        links.withColumnRenamed("src", "node")
-        .join(nodes, node)
-        .select(*node, "dst", (damping * weight / F.col("out_weight")).alias("chance"))
-    )
-    walkers = nodes.select(*node, F.lit(1.0).alias("walking"), F.lit(1.0).alias("visits"))
-    for _ in range(steps):
-        arriving = F.col("walking") * F.col("chance")
-        moved = moves.join(walkers, node).select(*by, "dst", arriving, arriving)
-        stayed = walkers.select(*node, F.lit(0.0).alias("walking"), "visits")
-        walkers = materialize(
-            stayed.union(moved)
-            .groupBy(*node)
-            .agg(F.sum("walking").alias("walking"), F.sum("visits").alias("visits"))
-        )
-        unfinished = walkers.groupBy(*by).agg((F.sum("walking") / F.sum("visits")).alias("share"))
-        if unfinished.where(2 * F.col("share") / (1 - damping) > tolerance).isEmpty():
-            break
-    totals = walkers.groupBy(*by).agg(F.sum("visits").alias("all_visits"))
-    score = (F.col("visits") / F.col("all_visits")).alias("score")
-    ranked = nodes.join(walkers, node).join(totals, list(by))
-    return ranked.select(*node, "out_weight", "in_weight", score)
+    moves = links.withColumnRenamed("src", "node").join(nodes, node)
+    return nodes, moves.select(*node, "dst", (weight / F.col("out_weight")).alias("chance"))

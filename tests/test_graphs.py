@@ -83,21 +83,16 @@ def test_components_follow_long_tails_into_cycles_and_dead_ends(spark):
     )
 
 
-@pytest.mark.parametrize(
-    ("max_links_per_task", "tolerance"), [(graphs.MAX_LINKS_PER_TASK, 1e-10), (1, 1e-2)]
-)
-def test_page_rank_in_tasks_and_by_joins(spark, max_links_per_task, tolerance):
+def test_page_rank_at_its_default_tolerance(spark):
     by_graph = {1: random_links(2), 2: [(1, 2, 3), (2, 1, 1), (2, 2, 5), (2, 2**53 + 1, 1)]}
     rows = [(graph, *link) for graph, links in by_graph.items() for link in links]
     links = small_frame(spark, rows, "graph int, src bigint, dst bigint, weight bigint")
-    ranked = graphs.page_rank(
-        links, ["graph"], tolerance=tolerance, max_links_per_task=max_links_per_task
-    ).collect()
+    ranked = graphs.page_rank(links, ["graph"]).collect()
     for graph, its_links in by_graph.items():
         scores = {row.node: row.score for row in ranked if row.graph == graph}
         expected = exact_page_rank(its_links)
         assert scores.keys() == expected.keys()
-        assert sum(abs(scores[node] - expected[node]) for node in expected) <= tolerance
+        assert sum(abs(scores[node] - expected[node]) for node in expected) <= 1e-10
     assert {(2, 2, 7, 8), (2, 2**53 + 1, 0, 1)} <= {tuple(row)[:4] for row in ranked}
 
 
