@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,15 +23,15 @@ from curbline.operators.trips import (
 )
 from curbline.operators.zones import look_up
 
+_FILTER_WORDS = 2**20
+
 
 def delivery_faults(deliveries: DataFrame, zones: DataFrame, feed: Feed = YELLOW) -> DataFrame:
     """Count, per delivery, the rows with each fault that distorts the figures or breaks training.
 
-    Equal rows are collapsed first. That finds the repeats, and lets one scan serve all counts.
+    The faults are counted where the rows are read, and only possible repeats are shuffled whole.
     """
-    distinct = deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("copies"))
-    trips = conform(distinct, feed, "copies")
-    trips = look_up(trips, zones, "pulocationid", origin_listed=F.lit(True))
+    trips = look_up(conform(deliveries, feed), zones, "pulocationid", origin_listed=F.lit(True))
     trips = look_up(trips, zones, "dolocationid", destination_listed=F.lit(True))
 
     def unlisted(zone: str, listed: str) -> Column:
@@ -47,11 +48,43 @@ def delivery_faults(deliveries: DataFrame, zones: DataFrame, feed: Feed = YELLOW
         "zero_fares": F.col("fare_amount") == 0,
         "negative_fares": F.col("fare_amount") < 0,
     }
-    return trips.groupBy(*DELIVERY).agg(
-        F.sum("copies").alias("row_count"),
-        *(F.sum(F.when(hit, F.col("copies")).otherwise(0)).alias(n) for n, hit in faults.items()),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+    counted = trips.groupBy(*DELIVERY).agg(
+        F.count("*").alias("row_count"), *(F.count_if(hit).alias(n) for n, hit in faults.items())
+    )
+    copies = possible_repeats(deliveries).groupBy(deliveries.columns).agg(F.count("*").alias("n"))
+    repeats = copies.groupBy(*DELIVERY).agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
+    return counted.join(repeats, list(DELIVERY), "left").fillna(0, "repeated_rows")
+
+
+def possible_repeats(rows: DataFrame) -> DataFrame:
+    """All rows that have an equal, and a few others.
+
+    Only 8-byte fingerprints are shuffled to find those that occur twice. They set bits in a table
+    of at most ``_FILTER_WORDS`` rows, which is why it may be broadcast. The more repeats there
+    are, the more other rows it lets through, but it never holds one back.
+    """
+
+    def word(fingerprint: Column) -> Column:
+        return F.pmod(fingerprint, F.lit(_FILTER_WORDS))
+
+    def bits(fingerprint: Column) -> Column:
+        one = F.lit(1).cast("long")
+        places = (F.shiftrightunsigned(fingerprint, at) % 64 for at in (32, 40, 48))
+        return reduce(
+            lambda some, more: some.bitwiseOR(more),
+            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+        )
+
+    own, repeated = F.xxhash64(*(rows[f"`{name}`"] for name in rows.columns)), F.col("fingerprint")
+    table = (
+        rows.groupBy(own.alias("fingerprint"))
+        .count()
+        .where("count > 1")
+        .groupBy(word(repeated).alias("filter_word"))
+        .agg(F.bit_or(bits(repeated)).alias("filter_bits"))
     )
+    is_set = F.col("filter_bits").bitwiseAND(bits(own)) == bits(own)
+    return rows.join(F.broadcast(table), (word(own) == F.col("filter_word")) & is_set, "left_semi")
 
 
 def lateness(trips: DataFrame) -> DataFrame:

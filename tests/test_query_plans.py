@@ -5,6 +5,7 @@ import re
 import pytest
 
 from curbline.months import Month
+from curbline.operators.quality import possible_repeats
 from curbline.plans.landing import restore
 from curbline.queries import demand, models, quality, routes, summaries, trips
 from curbline.sources.archive import Archive
@@ -56,6 +57,19 @@ def test_reading_a_raw_month_opens_no_other(spark, sample, tmp_path):
     assert files and all("/year=2022/month=1/" in path for path in files)
 
 
+def test_only_possible_repeats_are_shuffled_whole(spark, sample, plan):
+    text = plan(quality.delivery_quality_report(spark, sample))
+    (wide,) = re.finditer(r"Exchange hashpartitioning\(vendorid", text)
+    below = text[wide.end() :].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text)
+
+    deliveries = Archive(spark, sample).deliveries()
+    copies = deliveries.groupBy(deliveries.columns).count().where("count > 1")
+    (repeated,) = copies.groupBy().sum("count").first()
+    assert repeated <= possible_repeats(deliveries).count() <= 1.1 * repeated
+
+
 def test_top_routes_are_cut_before_they_are_shuffled(spark, sample, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(routes.top_routes(spark, sample)))
 
@@ -66,7 +80,6 @@ def test_top_routes_are_cut_before_they_are_shuffled(spark, sample, plan):
         summaries.summary_rollup,
         summaries.approx_trip_quantiles,
         summaries.tip_ratio_breakdown,
-        quality.delivery_quality_report,
         quality.repeated_trips,
         quality.reissue_changes,
         quality.feed_outages,
