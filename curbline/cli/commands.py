@@ -119,12 +119,6 @@ def land_history(spark: SparkSession, args: Namespace) -> Iterable:
     )
 
 
-@command(*_FEED)
-def adopt(spark: SparkSession, args: Namespace) -> Iterable:
-    """Accept the months that another tool wrote to the raw and the analytical table."""
-    return [f"{root}: {m}" for root in _tables(args) for m in open_table(spark, root).adopt()]
-
-
 @command(*_FEED, *_ONE_MONTH, "--keep-strays")
 def aggregate(spark: SparkSession, args: Namespace) -> Iterable:
     """Summarize one raw month."""

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import calendar
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 # A month's file is published about this many months after the month itself.
 PUBLICATION_LAG = 2
 
+_MONTH_IN_PATH = re.compile(r".*/year=(-?[0-9]+)/month=([0-9]+)(?:/|$)")
+
 
 @dataclass(frozen=True, order=True)
 class Month:
@@ -24,6 +28,9 @@ class Month:
     def __str__(self) -> str:
         return f"{self.year:04}-{self.month:02}"
 
+    def __iter__(self) -> Iterator[int]:
+        return iter((self.year, self.month))
+
     @classmethod
     def parse(cls, text: str) -> Month:
         year, _, month = text.partition("-")
@@ -61,3 +68,9 @@ def monthly_runs(first: date, last: date) -> list[date]:
     """The first days of a month that lie between two dates, both included."""
     starts = (month.first_day for month in Month.of(first).through(Month.of(last)))
     return [start for start in starts if start >= first]
+
+
+def month_of_path(path: str) -> Month | None:
+    """The month that a path lies in; None for the folder of rows that have no month."""
+    found = _MONTH_IN_PATH.match(path)
+    return Month(int(found[1]), int(found[2])) if found else None

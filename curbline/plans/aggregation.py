@@ -80,8 +80,12 @@ def write_summary(
 def summarize_months(
     raw: MonthlyTable, table: MonthlyTable, months: Sequence[Month], feed: Feed = YELLOW
 ) -> list[Aggregation]:
-    """Summarize some raw months into an analytical table, in one job."""
-    return write_summary(read_trips(raw, months, feed), table, months)
+    """Summarize some raw months into an analytical table, in one job.
+
+    A month's figures are as new as its raw rows, so they inherit their revision.
+    """
+    notes = {month: {"revision": raw.revision(month)} for month in months if raw.is_reissued(month)}
+    return write_summary(read_trips(raw, months, feed), table, months, notes=notes)
 
 
 def aggregate_month(

@@ -25,11 +25,18 @@ from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, sto
 from curbline.sources import csv_lines
 from curbline.sources.files import Files
 from curbline.sources.layout import Lake
-from curbline.sources.tables import MONTH_KEYS, MonthlyTable, in_month, open_table
+from curbline.sources.tables import (
+    MONTH_KEYS,
+    MonthlyTable,
+    in_month,
+    open_table,
+    overwrite_partitions,
+)
 
 log = logging.getLogger(__name__)
 
 LANDED, ALREADY_LANDED, NOT_ON_OFFER = "landed", "already_landed", "not_on_offer"
+SUPERSEDED = "superseded"
 
 
 class NotOnOffer(FileNotFoundError):
@@ -86,17 +93,22 @@ class Lander:
         return [name for name in names if self._files.exists(name)]
 
     def land(self, month: Month) -> Landing:
-        """Land or replace one month. If that fails, the table stays as it was."""
+        """Land or replace one month. If that fails, the table stays as it was.
+
+        A month that holds a later edition is left alone.
+        """
+        if self.raw.is_reissued(month):
+            return _reported(Landing(self.feed.name, month, SUPERSEDED))
         paths = self.on_offer(month)
         if not paths:
             _reported(Landing(self.feed.name, month, NOT_ON_OFFER))
             raise NotOnOffer(f"{self.feed.name} {month} is not on offer")
         file_format = file_format_of(month, self._last_csv_year)
-        other_lines = {}
+        other_lines, others = {}, None
         if file_format == "csv":
             lines = csv_lines.read_lines(self.spark, paths)
             fields = as_schema(YELLOW_CORE_COLUMNS)
-            other_lines = self._set_aside(csv_lines.other_lines(lines, fields), month)
+            others = csv_lines.other_lines(lines, fields)
             parts = [csv_lines.parse_trips(lines, fields)]
         else:
             parts = [self.spark.read.parquet(path) for path in paths]
@@ -106,7 +118,11 @@ class Lander:
         delivery, seen = union_all(parts), Observation()
         _check_names(delivery, month)
         counted = delivery.observe(seen, F.count("*").alias("rows"))
-        self.raw.replace(in_month(counted, month), [month])
+        # The month stays unfinished until its quarantine is from the same file.
+        with self.raw.replacing([month], delivery.schema):
+            overwrite_partitions(in_month(counted, month), self.raw.root)
+            if others is not None:
+                other_lines = self._set_aside(others, month)
         return _reported(Landing(self.feed.name, month, LANDED, seen.get["rows"], other_lines))
 
     def catch_up(
@@ -198,10 +214,14 @@ def restore(
 ) -> list[Month]:
     """Fill a raw table from archived deliveries, in one write; all of them, or only ``months``.
 
-    Returns the months that were landed. Those that the archive lacks are left alone.
+    Returns the months that were landed. Those that the archive lacks are left alone, and so are
+    those that hold a later edition.
     """
     if months is not None:
         deliveries = deliveries.where(among(months, *DELIVERY))
-    found = delivered_months(deliveries)
-    open_table(deliveries.sparkSession, raw_root).replace(stored_by_delivery(deliveries), found)
+    raw, found = open_table(deliveries.sparkSession, raw_root), delivered_months(deliveries)
+    if reissued := list(filter(raw.is_reissued, found)):
+        deliveries = deliveries.where(~among(reissued, *DELIVERY))
+        found = [month for month in found if month not in reissued]
+    raw.replace(stored_by_delivery(deliveries), found)
     return found

@@ -1,7 +1,8 @@
 """An analytical table in which every trip counts under its pickup time, whichever file had it.
 
 Means can't be updated from means, so each delivery's sums and counts are kept in a ledger below
-``state_root``, and the months that a delivery touches are recombined from there.
+``state_root``, and the days that a delivery touches are recombined from there. Each day is a
+folder within its month, so one stray trip rewrites one day.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from curbline.functions.clock import among
 from curbline.months import Month
 from curbline.operators.summary import combine_summaries, partial_summary
 from curbline.operators.trips import DELIVERY, conform, in_delivery_month, stored_by_delivery
-from curbline.sources.ledger import RunningTable
-from curbline.sources.tables import MonthlyTable
+from curbline.sources.ledger import RevisableTable
+from curbline.sources.tables import DAY_KEYS, MonthlyTable
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,9 @@ def merge_delivery(
     undated_table(deliveries, state_root).replace(counted, [delivery])
 
     strays = F.count_if(~in_delivery_month()).alias("stray_rows")
-    table = RunningTable(rows.sparkSession, analytical_root, f"{state_root}/sums", _combine)
+    table = RevisableTable(
+        rows.sparkSession, analytical_root, f"{state_root}/sums", _combine, DAY_KEYS
+    )
     months = table.merge(str(delivery), partial_summary(trips.where(dated), strays))
 
     report = Merge(delivery, months, seen.get["rows"])

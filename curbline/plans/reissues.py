@@ -1,7 +1,8 @@
 """Applying republished months to the raw and the analytical table.
 
 Each stored month notes the revision that it came from, also when it is empty. An edition is
-applied only if it is newer than that, so neither order nor repetition matters.
+applied only if it is newer than that, so neither order nor repetition matters. The revision is
+recorded before the write, so that holds after a stop too.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ log = logging.getLogger(__name__)
 
 
 def _newer_than_stored(editions: DataFrame, table: MonthlyTable) -> dict[Month, int]:
-    stored = {month: table.note(month).get("revision", 0) for month in table.months()}
     offered = newest_revisions(editions)
-    return {month: new for month, new in offered.items() if new > stored.get(month, -1)}
+    return {month: new for month, new in offered.items() if table.takes(month, new)}
 
 
 def _notes(revisions: dict[Month, int]) -> dict[Month, dict]:

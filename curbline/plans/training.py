@@ -148,6 +148,7 @@ def retrain(
     store = ModelStore(spark, artifacts_root, name)
     store.check_free(day, overwrite)
     table = analytical_table(spark, analytical_root)
+    table.require_finished()
     months = [month for month in table.months() if through is None or month <= through]
     history = History.of(model_rows(table.read(months)))
     if len(history.months) < 2:

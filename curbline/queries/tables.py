@@ -50,7 +50,7 @@ def summarized(spark: SparkSession, data_dir: str) -> MonthlyTable:
 def scan_month(spark: SparkSession, data_dir: str, month: Month = Month(2021, 12)) -> DataFrame:
     """One month of the raw table, read without listing or opening any other."""
     raw = MonthlyTable(spark, scratch_folder(spark, "raw"))
-    restore(Archive(spark, data_dir).deliveries(), raw.root)
+    restore(Archive(spark, data_dir).deliveries(), raw.root, [month])
     raw.require(month)
     return raw.read([month])
 

@@ -68,6 +68,7 @@ class Archive:
         if self._files.exists(self._path(name)) or not self._files.exists(lake.raw_tables):
             return prepare(self.table(name))
         raw = open_table(self.spark, lake.raw(feed.name))
+        raw.require_finished()
         if not raw.months():
             return prepare(empty_frame(self.spark, feed.delivery_columns))
         return raw.read(prepare=lambda rows: prepare(as_deliveries(rows)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,38 @@ class Files:
         children = system.listStatus(location) if system.exists(location) else ()
         return children[0].getPath().toString() if len(children) else None
 
+    def outline(self, folder: str) -> list | None:
+        """The name of one data file of ``folder`` and their number, or None without any.
+
+        Files get fresh names on every write, so this changes if any is replaced or removed.
+        """
+        system, location = self.resolve(f"{folder}/[^_.]*")
+        children = system.globStatus(location) or ()
+        return [children[0].getPath().getName(), len(children)] if len(children) else None
+
     def write_note(self, path: str, note: dict[str, Any]) -> None:
+        """Write under a hidden name and then rename, so that no reader sees part of a note."""
         system, location = self.resolve(path)
-        stream = system.create(location, True)
+        draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
         try:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
+        if not system.rename(draft, location):
+            self._rename_over(draft, location)
+
+    def _rename_over(self, source: Any, target: Any) -> None:
+        """HDFS and its like replace an existing file only when asked through ``FileContext``."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._settings).rename(source, target, options)
+
+    def take_back(self, path: str) -> None:
+        """Remove a note that this run wrote."""
+        system, location = self.resolve(path)
+        system.delete(location, False)
 
     def read_note(self, path: str) -> dict[str, Any]:
         """The note at ``path``. A missing file and an empty one both read as an empty note."""

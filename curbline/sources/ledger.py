@@ -1,90 +1,162 @@
 """Tables that are built up from many contributions, each of which must count exactly once.
 
-A contribution is whatever one delivery or one micro-batch adds. It is stored under its own
-name, in the months that it affects. Storing it again replaces it, so a job that stopped at any
-point can simply be run again.
+They are filed by slice: a month, or a day within its month's folder. A contribution is whatever
+one delivery or one micro-batch adds, and only the slices that it has rows for are read or written.
+A job that stopped at any point can simply be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.months import Month
 from curbline.sources.files import Files
+from curbline.sources.scratch import materialize
 from curbline.sources.tables import (
     MONTH_KEYS,
     MonthlyTable,
+    Slice,
     Transform,
     emptying_unwritten,
-    in_month_files,
-    month_of_path,
     overwrite_partitions,
     scan_folders,
+    slice_folder,
 )
 
 _SOURCE = "source"
 
 
+def months_of(slices: Iterable[Slice]) -> list[Month]:
+    return sorted({Month(year, month) for year, month, *_ in slices})
+
+
+def slices_of(rows: DataFrame, keys: Sequence[str]) -> list[Slice]:
+    """The slices that have rows, in time order. One value per slice is fetched."""
+    return sorted(map(tuple, rows.select(*keys).dropna().distinct().collect()))
+
+
+def adding_up(*keys: str, **aggregates: Column) -> Transform:
+    """Merges rows of partial sums by ``keys``: a column is summed unless it has an aggregate."""
+
+    def add_up(sums: DataFrame) -> DataFrame:
+        values = (name for name in sums.columns if name not in keys)
+        return sums.groupBy(*keys).agg(*(aggregates.get(n, F.sum(n)).alias(n) for n in values))
+
+    return add_up
+
+
 class Ledger:
-    """Rows in ``year=Y/month=M/source=NAME`` folders."""
+    """Rows in a ``source=NAME`` folder of each slice. Storing a source again replaces it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = MONTH_KEYS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = tuple(keys)
         self._files = Files(spark)
+        self._all_slices = f"{self.root}/{slice_folder(['*'] * len(keys))}"
 
-    def record(self, source: str, rows: DataFrame) -> list[Month]:
-        """Make ``rows`` all that ``source`` contributes, and return the months affected.
+    def record(self, source: str, rows: DataFrame) -> list[Slice]:
+        """Make ``rows`` all that ``source`` contributes, and return the slices affected.
 
-        These include months from which an earlier version of the contribution is withdrawn.
+        These include slices from which an earlier version of the contribution is withdrawn.
         """
-        pattern = f"{self.root}/year=*/month=*/{_SOURCE}={source}"
-        with emptying_unwritten(self._files, self._files.glob(pattern), rows.schema):
-            named = in_month_files(rows).withColumn(_SOURCE, F.lit(source))
-            overwrite_partitions(named, self.root, (*MONTH_KEYS, _SOURCE))
-        return sorted(filter(None, map(month_of_path, self._files.glob(pattern))))
+        pattern = f"{self._all_slices}/{_SOURCE}={source}"
+        with emptying_unwritten(self._files, self._files.glob(pattern), rows.schema, self.keys):
+            named = rows.hint("rebalance", *self.keys).withColumn(_SOURCE, F.lit(source))
+            overwrite_partitions(named, self.root, (*self.keys, _SOURCE))
+        numbered = re.compile(f"/{slice_folder(['(-?[0-9]+)'] * len(self.keys))}/[^/]+$")
+        found = filter(None, map(numbered.search, self._files.glob(pattern)))
+        return sorted(tuple(map(int, each.groups())) for each in found)
 
     def read(
-        self, schema: StructType, months: Iterable[Month] | None = None, without: str | None = None
+        self, schema: StructType, slices: Iterable[Slice] | None = None, without: str | None = None
     ) -> DataFrame:
-        """All contributions to the given months, except that of the source ``without``."""
-        if months is None:
-            folders = self._files.glob(f"{self.root}/year=*/month=*")
+        """All contributions to the given slices, except that of the source ``without``."""
+        if slices is None:
+            folders = self._files.glob(self._all_slices)
         else:
-            wanted = (f"{self.root}/year={month.year}/month={month.month}" for month in months)
+            wanted = (f"{self.root}/{slice_folder(each)}" for each in slices)
             folders = [folder for folder in wanted if self._files.exists(folder)]
         rows = self._scan(folders, schema)
         return (rows if without is None else rows.where(F.col(_SOURCE) != without)).drop(_SOURCE)
 
-    def read_source(self, schema: StructType, source: str) -> DataFrame:
-        """What one source contributes, including rows that lie in no month."""
-        folders = self._files.glob(f"{self.root}/year=*/month=*/{_SOURCE}={source}")
-        return self._scan(folders, schema).drop(_SOURCE)
-
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(_SOURCE, "string")
         return scan_folders(self.spark, self.root, folders, stored)
 
 
-class RunningTable:
-    """A monthly table that always equals ``combine`` applied to all contributions so far.
+class RevisableTable:
+    """A table that equals ``combine`` applied to the latest contribution of every source.
 
-    Contributions should be partial aggregates. Only the months that one affects are rewritten,
-    and they are rebuilt from the ledger rather than patched, so that nothing is added twice.
+    Contributions are kept apart, so that one can be replaced. That suits a few sources per slice,
+    such as monthly deliveries.
     """
 
-    def __init__(self, spark: SparkSession, table_root: str, ledger_root: str, combine: Transform):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_root: str,
+        ledger_root: str,
+        combine: Transform,
+        keys: Sequence[str] = MONTH_KEYS,
+    ):
         self.table = MonthlyTable(spark, table_root)
-        self.ledger = Ledger(spark, ledger_root)
+        self.ledger = Ledger(spark, ledger_root, keys)
         self._combine = combine
 
     def merge(self, source: str, contribution: DataFrame) -> list[Month]:
         """Insert and update the groups that ``contribution`` affects; return their months."""
-        months = self.ledger.record(source, contribution)
-        combined = self._combine(self.ledger.read(contribution.schema, months))
-        self.table.replace(in_month_files(combined), months)
-        return months
+        slices = self.ledger.record(source, contribution)
+        combined = self._combine(self.ledger.read(contribution.schema, slices))
+        self.table.replace_slices(combined, slices)
+        return months_of(slices)
+
+
+class RunningTable:
+    """A table that equals ``present`` applied to the sums of all batches so far.
+
+    Each slice has one set of sums, merged by ``add_up``, so a batch costs the same however many
+    came before it. The new sums go to the slice's spare folder, and one note then makes them
+    current and records the batch. A batch that is repeated before that starts from the same sums,
+    and one that is repeated afterwards is passed over.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_root: str,
+        state_root: str,
+        add_up: Transform,
+        present: Transform,
+        keys: Sequence[str] = MONTH_KEYS,
+    ):
+        self.table = MonthlyTable(spark, table_root)
+        self._spark, self._files, self._keys = spark, Files(spark), tuple(keys)
+        self._root, self._add_up, self._present = state_root.rstrip("/"), add_up, present
+
+    def merge(self, batch: int, sums: DataFrame) -> list[Month]:
+        """Add a batch's partial ``sums``, which are read twice, and return the months affected."""
+        slices, note_path = slices_of(sums, self._keys), f"{self._root}/_current.json"
+        current = self._files.read_note(note_path) or {"batch": -1, "sides": {}}
+        if batch <= current["batch"] or not slices:
+            return months_of(slices)
+
+        names, sides = list(map(slice_folder, slices)), current["sides"]
+        folders = [f"{self._root}/{name}/side={sides[name]}" for name in names if name in sides]
+        stored = StructType(list(sums.schema)).add("side", "integer")
+        old = scan_folders(self._spark, self._root, folders, stored).drop("side")
+        merged = materialize(self._add_up(old.unionByName(sums.dropna(subset=self._keys))))
+
+        sides |= {name: 1 - sides.get(name, 1) for name in names}
+        own_folder = F.format_string(slice_folder(["%d"] * len(self._keys)), *self._keys)
+        side = own_folder.isin([name for name in names if sides[name]]).cast("int")
+        filed = merged.hint("rebalance", *self._keys).withColumn("side", side)
+        overwrite_partitions(filed, self._root, (*self._keys, "side"))
+        self.table.replace_slices(self._present(merged), slices)
+        self._files.write_note(note_path, {"batch": batch, "sides": sides})
+        return months_of(slices)

@@ -43,13 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Compute ``rows`` once, write them to a scratch table, and read that with another session."""
-    folder = scratch_folder(spark, "handed-over")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Store narrow ``rows``, and mark them for broadcast if a count shows at most ``limit``.
 

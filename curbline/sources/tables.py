@@ -1,19 +1,22 @@
 """Parquet tables in ``year=Y/month=M`` folders, replaced a whole month at a time.
 
 Writes use Spark's dynamic partition overwrite: tasks write to a hidden staging folder, and the
-month's folder is exchanged only after all of them have succeeded. A ``_SUCCESS`` file is put
-into the folder last. So a failed job leaves the old month in place, and a month whose exchange
-was interrupted has no marker and does not count as being there.
+month's folder is exchanged only after all of them have succeeded. So a failed job leaves the old
+month in place. A :mod:`~curbline.sources.journal` tells of writes that stopped during or after
+that exchange, and reading such a month is an error. Any other folder with data is a month, whoever
+wrote it, and reading writes nothing.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import compress
 from typing import Any, NoReturn
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -21,25 +24,32 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from curbline.concurrency import side_by_side
 from curbline.frames import as_schema, empty_frame, union_all
 from curbline.functions.clock import among
-from curbline.months import Month
+from curbline.months import Month, month_of_path
 from curbline.sources.files import Files
+from curbline.sources.journal import Journal
 
 MONTH_KEYS = ("year", "month")
-MARKER = "_SUCCESS"
-
-_MONTH_IN_PATH = re.compile(r".*/year=(-?[0-9]+)/month=([0-9]+)(?:/|$)")
+DAY_KEYS = (*MONTH_KEYS, "day")
 
 Transform = Callable[[DataFrame], DataFrame]
+# A month or a day, as the values of MONTH_KEYS or DAY_KEYS.
+Slice = Month | tuple[int, ...]
 
 
 class MonthMissing(LookupError):
     """A month that a job needs is not in the table."""
 
 
-def month_of_path(path: str) -> Month | None:
-    """The month that a path lies in; None for the folder of rows that have no month."""
-    found = _MONTH_IN_PATH.match(path)
-    return Month(int(found[1]), int(found[2])) if found else None
+class MonthUnusable(MonthMissing):
+    """A month is half written or can't be read."""
+
+
+def slice_folder(values: Iterable[int | str]) -> str:
+    return "/".join(f"{key}={value}" for key, value in zip(DAY_KEYS, values, strict=False))
+
+
+def _keys_of(slices: Sequence[Slice]) -> Sequence[str]:
+    return DAY_KEYS[: len(tuple(slices[0]))] if slices else MONTH_KEYS
 
 
 def overwrite_partitions(rows: DataFrame, root: str, keys: Sequence[str] = MONTH_KEYS) -> None:
@@ -66,7 +76,9 @@ def in_month_files(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def emptying_unwritten(files: Files, folders: Iterable[str], schema: StructType) -> Iterator[None]:
+def emptying_unwritten(
+    files: Files, folders: Iterable[str], schema: StructType, keys: Sequence[str] = MONTH_KEYS
+) -> Iterator[None]:
     """Around a partition overwrite: empty those ``folders`` that it had no rows for.
 
     Spark leaves such a partition as it was, which would keep withdrawn rows alive. Files get
@@ -77,7 +89,7 @@ def emptying_unwritten(files: Files, folders: Iterable[str], schema: StructType)
     for folder, old_file in before.items():
         unwritten = files.exists(old_file) if old_file else files.any_child(folder) is None
         if unwritten:
-            no_rows = empty_frame(files.spark, schema).drop(*MONTH_KEYS)
+            no_rows = empty_frame(files.spark, schema).drop(*keys)
             no_rows.write.mode("overwrite").parquet(folder)
 
 
@@ -87,7 +99,8 @@ def scan_folders(
     """Read some partition folders of the table at ``root``, with the columns in schema order."""
     if not folders:
         return empty_frame(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    reader = spark.read.schema(schema).options(basePath=root, ignoreCorruptFiles=False)
+    rows = reader.parquet(*folders)
     return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
@@ -103,30 +116,56 @@ class MonthlyTable:
         self.root = root.rstrip("/")
         self.schema = None if schema is None else as_schema(schema)
         self._files = Files(spark)
+        self._journal = Journal(self._files, self.root)
 
     def __contains__(self, month: Month) -> bool:
-        return self._files.exists(f"{self.folder(month)}/{MARKER}")
+        return month not in self.unfinished() and self._stored_folder(month) is not None
 
     def folder(self, month: Month) -> str:
-        return f"{self.root}/year={month.year}/month={month.month}"
+        return f"{self.root}/{slice_folder(month)}"
 
     def months(self) -> list[Month]:
         """The months that were written completely, in time order."""
-        return sorted(filter(None, map(month_of_path, self._complete_folders())))
+        stored = filter(None, map(month_of_path, self._filled_folders()))
+        return sorted(set(stored) - self.unfinished().keys())
+
+    def unfinished(self) -> dict[Month, list[dict[str, Any]]]:
+        """The months that a stopped or running write has changed, with its notes on them."""
+        return self._journal.unfinished()
 
     def note(self, month: Month) -> dict[str, Any]:
-        """What the writer of a month recorded about it."""
-        return self._files.read_note(f"{self.folder(month)}/{MARKER}")
+        """What the writer of a month recorded about it; nothing unless the month is complete."""
+        note = self._journal.note(month)
+        return note if note and month in self else {}
+
+    def revision(self, month: Month) -> int:
+        """The newest edition that a month holds rows of, or may hold after a stop; else 0."""
+        notes = [self._journal.note(month), *self.unfinished().get(month, ())]
+        return max(note.get("revision", 0) for note in notes)
+
+    def is_reissued(self, month: Month) -> bool:
+        return self.revision(month) > 0
+
+    def takes(self, month: Month, revision: int) -> bool:
+        """Whether an edition is newer than the month's, or is the one that was left unfinished."""
+        stored = self.revision(month)
+        return revision > stored or (revision == stored and month not in self)
 
     def read(
         self, months: Iterable[Month] | None = None, prepare: Transform | None = None
     ) -> DataFrame:
-        """The rows of the given months, or of all complete ones. No other folder is listed.
+        """The rows of the given months, or of all. No other folder is listed.
 
-        ``prepare`` is applied to each scan before they are stacked, which lets it reconcile
-        types that drift from month to month.
+        Raises :class:`MonthUnusable` rather than return part of them. ``prepare`` is applied to
+        each scan before they are stacked, which lets it reconcile types that drift from month to
+        month.
         """
-        folders = self._complete_folders() if months is None else list(map(self.folder, months))
+        months = None if months is None else list(months)
+        self.require_finished(months)
+        if months is None:
+            folders = self._filled_folders()
+        else:
+            folders = [self._stored_folder(month) or self.folder(month) for month in months]
         scans = self._scans(folders)
         return union_all(map(prepare, scans) if prepare else scans)
 
@@ -135,6 +174,13 @@ class MonthlyTable:
         if month not in self:
             raise MonthMissing(f"{month} is missing or incomplete in {self.root}")
 
+    def require_finished(self, months: Sequence[Month] | None = None) -> None:
+        """Raise :class:`MonthUnusable` if one of the months, or of all, is half written."""
+        broken = sorted(month for month in self.unfinished() if months is None or month in months)
+        if broken:
+            names = ", ".join(map(str, broken))
+            raise MonthUnusable(f"a write of {names} in {self.root} has not finished")
+
     def row_counts(self, months: Sequence[Month]) -> dict[Month, int]:
         """Rows per month, from the Parquet footers."""
         keys_only = type(self)(self.spark, self.root, "year int, month int")
@@ -155,49 +201,45 @@ class MonthlyTable:
             with self.replacing(months, rows.schema, notes):
                 overwrite_partitions(rows, self.root)
 
+    def replace_slices(self, rows: DataFrame, slices: Sequence[Slice]) -> None:
+        """Like :meth:`replace`, for months or for days, which are folders within their months."""
+        if slices:
+            keys = _keys_of(slices)
+            with self.replacing(slices, rows.schema):
+                overwrite_partitions(rows.hint("rebalance", *keys), self.root, keys)
+
     @contextmanager
     def replacing(
-        self, months: Sequence[Month], schema: StructType, notes: Mapping[Month, dict] | None = None
+        self, slices: Sequence[Slice], schema: StructType, notes: Mapping[Month, dict] | None = None
     ) -> Iterator[None]:
-        """The bookkeeping of :meth:`replace`, for one write that fills several tables."""
-        with emptying_unwritten(self._files, map(self.folder, months), schema):
+        """The bookkeeping of :meth:`replace`, around a write of the caller's own."""
+        names = list(map(slice_folder, slices))
+        folders = [f"{self.root}/{name}" for name in names]
+        keys = _keys_of(slices)
+        with (
+            self._journal.writing(names, notes or {}),
+            emptying_unwritten(self._files, folders, schema, keys),
+        ):
             yield
-        for month in months:
-            self._mark(self.folder(month), (notes or {}).get(month, {}))
 
     def overwrite(self, rows: DataFrame) -> list[Month]:
         """Replace whichever months ``rows`` has rows for, and return them.
 
         Rows without a month get a folder of their own, which is replaced in the same way.
         """
-        before = {folder: self._files.any_child(folder) for folder in self._folders()}
-        overwrite_partitions(rows, self.root)
-        kept = {folder for folder, old in before.items() if old and self._files.exists(old)}
-        written = [f for f in self._folders() if f not in kept and self._files.any_child(f)]
-        for folder in written:
-            self._mark(folder, {})
-        return sorted(filter(None, map(month_of_path, written)))
-
-    def adopt(self) -> list[Month]:
-        """Accept months that another tool wrote as complete, and return them.
-
-        For moving an existing table over, once, while nothing is writing to it.
-        """
-        complete = set(self._complete_folders())
-        found = [f for f in self._folders() if f not in complete and self._files.any_child(f)]
-        for folder in found:
-            self._mark(folder, {})
-        return sorted(filter(None, map(month_of_path, found)))
+        names = ["/".join(folder.split("/")[-2:]) for folder in self._filled_folders()]
+        with self._journal.writing(names, {}, may_add=True) as written:
+            overwrite_partitions(rows, self.root)
+        return written
 
-    def _mark(self, folder: str, note: dict[str, Any]) -> None:
-        self._files.write_note(f"{folder}/{MARKER}", note)
+    def _stored_folder(self, month: Month) -> str | None:
+        """Other tools may pad the month's number."""
+        names = dict.fromkeys((self.folder(month), f"{self.root}/year={month.year}/month={month.month:02}"))
+        return next(filter(self._files.outline, names), None)
 
-    def _folders(self) -> list[str]:
-        return self._files.glob(f"{self.root}/year=*/month=*")
-
-    def _complete_folders(self) -> list[str]:
-        markers = self._files.glob(f"{self.root}/year=*/month=*/{MARKER}")
-        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+    def _filled_folders(self) -> list[str]:
+        folders = self._files.glob(f"{self.root}/year=*/month=*")
+        return list(compress(folders, side_by_side(self.spark, self._files.outline, folders, 8)))
 
     def _scans(self, folders: list[str]) -> list[DataFrame]:
         """One scan per distinct layout among the folders."""
@@ -211,7 +253,10 @@ class MonthlyTable:
         return [scan_folders(self.spark, self.root, same, layout) for layout, same in alike.items()]
 
     def _layout(self, folder: str) -> StructType:
-        stored = self.spark.read.parquet(folder).schema
+        try:
+            stored = self.spark.read.parquet(folder).schema
+        except (PySparkException, Py4JJavaError) as failure:
+            raise MonthUnusable(f"{month_of_path(folder)} in {self.root} can't be read") from failure
         return StructType([*stored, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
 
 
@@ -240,16 +285,13 @@ class StreamedTable(MonthlyTable):
         return prepare(rows) if prepare else rows
 
     def replacing(
-        self, months: Sequence[Month], schema: StructType, notes: Mapping[Month, dict] | None = None
+        self, slices: Sequence[Slice], schema: StructType, notes: Mapping[Month, dict] | None = None
     ) -> NoReturn:
         self._refuse()
 
     def overwrite(self, rows: DataFrame) -> NoReturn:
         self._refuse()
 
-    def adopt(self) -> NoReturn:
-        self._refuse()
-
     def _refuse(self) -> NoReturn:
         raise RuntimeError(f"{self.root} is filled by a stream, and only that may write to it")
 

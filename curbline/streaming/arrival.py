@@ -8,10 +8,10 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.feeds import YELLOW, Feed, feed_named
-from curbline.months import Month
+from curbline.months import Month, month_of_path
 from curbline.plans.aggregation import Aggregation, write_summary
 from curbline.sources.raw import analytical_table, read_trips
-from curbline.sources.tables import MONTH_KEYS, month_of_path, open_table
+from curbline.sources.tables import MONTH_KEYS, open_table
 from curbline.streaming.files import Pace, for_each_batch
 
 # A raw table seen as a list of files: the columns of Spark's binaryFile source, and the folders.

@@ -1,7 +1,9 @@
 """Publishing each hour's figures once and for good, after a waiting time.
 
-An hour closes when a pickup more than the waiting time after its end has been seen. Only open
-hours are held in the state store. Trips that can't count are kept, with a ``reason``:
+An hour closes at the end of the batch that brings a pickup more than the waiting time after the
+hour's end. Until then its sums are kept with the job's state. One stored time says how far hours
+are closed, and it alone decides both what is published and what comes too late. Trips that can't
+count are kept, with a ``reason``:
 
 ``too_late``
     Their hour had closed.
@@ -14,20 +16,20 @@ hours are held in the state store. Trips that can't count are kept, with a ``rea
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
-from curbline.frames import union_all
-from curbline.functions.clock import calendar_parts, epoch, plus_hours, whole_seconds
-from curbline.operators.summary import SUMMARY_KEYS, figures
-from curbline.operators.trips import ROUTE, conform, delivery_start, stored_by_delivery
+from curbline.frames import empty_frame
+from curbline.functions.clock import epoch, whole_seconds
+from curbline.operators.summary import SUMMARY_KEYS, combine_summaries, partial_summary
+from curbline.operators.trips import conform, delivery_start, stored_by_delivery
 from curbline.sources.files import Files
-from curbline.sources.ledger import Ledger
-from curbline.sources.scratch import hand_over
+from curbline.sources.ledger import Ledger, adding_up
+from curbline.sources.scratch import materialize
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
 DEFAULT_WAIT = timedelta(days=2)
@@ -44,69 +46,75 @@ SET_ASIDE_SCHEMA = """
 
 @dataclass(frozen=True)
 class Closing:
-    """What one micro-batch published, and how many trips it set aside for each reason."""
+    """Where one micro-batch put trips: out with closed hours, aside by reason, or on hold."""
 
-    groups_published: int
-    set_aside: dict[str, int]
+    groups_published: int = 0
+    trips_published: int = 0
+    set_aside: dict[str, int] = field(default_factory=dict)
+    trips_still_open: int = 0
 
 
-def _with_clock(trips: DataFrame, wait: timedelta) -> DataFrame:
-    """Add ``clock``: a believable pickup as seconds since 1970 on the wall clock, else null."""
-    month_end = F.add_months(delivery_start(), 1)
-    believable = F.col("pickup_time") < month_end.cast("timestamp_ntz") + F.lit(wait)
-    seconds = whole_seconds(epoch(), F.col("pickup_time"))
-    return trips.withColumn("clock", F.when(believable, seconds))
-
-
-def _closed_hours(trips: DataFrame, wait: timedelta) -> DataFrame:
-    """The windowed aggregation. A watermark needs instants, so the wall clock poses as UTC."""
-    hours = (
-        trips.where(F.col("clock").isNotNull())
-        .withColumn("instant", F.timestamp_seconds("clock"))
-        .withWatermark("instant", f"{int(wait.total_seconds())} seconds")
-        .groupBy(F.window("instant", "1 hour"), *ROUTE)
-        .agg(*figures(), F.count("*").alias("trips"))
+@dataclass(frozen=True)
+class _Progress:
+    """The state after a batch. ``closed_until`` is in wall-clock seconds since 1970."""
+
+    wait_seconds: float
+    batch: int = -1
+    closed_until: int | None = None
+    report: dict = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, spark: SparkSession, state_root: str, wait: timedelta) -> _Progress:
+        note = Files(spark).read_note(f"{state_root}/progress.json")
+        return cls(**note) if note else cls(wait.total_seconds())
+
+    def save(self, spark: SparkSession, state_root: str) -> None:
+        Files(spark).write_note(f"{state_root}/progress.json", asdict(self))
+
+    def open_sums(self, state_root: str) -> str:
+        """Two folders take turns, so that a repeated batch still finds its predecessor's sums."""
+        return f"{state_root}/open/{self.batch % 2}"
+
+    def has_closed(self, clock: Column) -> Column:
+        """Whether the hour in which ``clock`` lies is closed."""
+        if self.closed_until is None:
+            return F.lit(False)
+        return (F.floor(clock / 3600) + 1) * 3600 <= self.closed_until
+
+
+def _judged(trips: DataFrame, progress: _Progress) -> DataFrame:
+    """Add ``clock``, the pickup in seconds, and the ``reason`` why a trip can't count, if any."""
+    wait = F.lit(timedelta(seconds=progress.wait_seconds))
+    believable = F.col("pickup_time") < F.add_months(delivery_start(), 1).cast("timestamp_ntz") + wait
+    reason = (
+        F.when(F.col("pickup_time").isNull(), NO_PICKUP)
+        .when(~F.coalesce(believable, F.lit(False)), AHEAD_OF_DELIVERY)
+        .when(progress.has_closed(F.col("clock")), TOO_LATE)
     )
-    start = plus_hours(epoch(), F.floor(F.unix_seconds("window.start") / 3600))
-    values = hours.columns[1 + len(ROUTE) :]
-    return hours.withColumns(calendar_parts(start)).select(*SUMMARY_KEYS, *values)
+    clocked = trips.withColumn("clock", whole_seconds(epoch(), F.col("pickup_time")))
+    return clocked.withColumn("reason", reason)
 
 
-class _Watermarks:
-    """Follows the stream's watermark, in seconds, so that late trips can be named.
+def _sums(judged: DataFrame) -> DataFrame:
+    counted = judged.where(F.col("reason").isNull())
+    return partial_summary(counted, F.count("*").alias("trips"), F.max("clock").alias("clock"))
 
-    A batch closes hours by the pickups of the batches before it, and the batch after it is the
-    first that takes no more trips for them. Two notes are used in turn, so that a batch that is
-    repeated still finds its predecessor's.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, wait: timedelta):
-        self._files, self._folder, self._wait = Files(spark), folder, int(wait.total_seconds())
+def _figures(sums: DataFrame) -> DataFrame:
+    return combine_summaries(sums, F.sum("trips").alias("trips"))
 
-    def closed_before(self, number: int) -> int:
-        """Hours that end by this time take no trips in batch ``number``."""
-        return self._left_by(number - 1).get("used", 0)
 
-    def advance(self, number: int, latest_clock: int | None) -> None:
-        used = self._left_by(number - 1).get("next", 0)
-        following = used if latest_clock is None else max(used, latest_clock - self._wait)
-        self._files.write_note(self._path(number), {"used": used, "next": following})
+def open_hours(spark: SparkSession, state_root: str) -> DataFrame:
+    """The provisional figures of the hours that have not closed yet, with their ``trips``."""
+    progress = _Progress.load(spark, state_root, DEFAULT_WAIT)
+    no_trips = conform(empty_frame(spark, YELLOW.delivery_columns))
+    return _figures(_held(spark, state_root, progress, _sums(_judged(no_trips, progress))))
 
-    def _left_by(self, number: int) -> dict:
-        return self._files.read_note(self._path(number)) if number >= 0 else {}
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number % 2}.json"
-
-
-def _reason(closed_until: int) -> Column:
-    hour_end = (F.floor(F.col("trip.clock") / 3600) + 1) * 3600
-    return (
-        F.when(F.col("trip").isNull(), None)
-        .when(F.col("trip.pickup_time").isNull(), NO_PICKUP)
-        .when(F.col("trip.clock").isNull(), AHEAD_OF_DELIVERY)
-        .when(hour_end <= closed_until, TOO_LATE)
-    )
+def _held(spark: SparkSession, state_root: str, progress: _Progress, like: DataFrame) -> DataFrame:
+    if progress.batch < 0:
+        return empty_frame(spark, like.schema)
+    return spark.read.schema(like.schema).parquet(progress.open_sums(state_root))
 
 
 def publish_closed_hours(
@@ -122,35 +130,42 @@ def publish_closed_hours(
 ) -> list[Closing]:
     """Append closed hours to one :class:`~curbline.sources.ledger.Ledger`, lost trips to another.
 
-    Spark drops late rows without saying which. So the trips travel beside the aggregation too,
-    and are held against the same watermark. ``wait`` must not change between runs.
+    Every trip is in exactly one of those or in :func:`open_hours`. ``wait`` is stored with the
+    state, and a run with another one is refused.
     """
     published, set_aside = Ledger(spark, table_root), Ledger(spark, set_aside_root)
-    watermarks = _Watermarks(spark, f"{state_root}/watermarks", wait)
-    trips = _with_clock(conform(arriving(spark, inbox, feed.columns, pace), feed), wait)
-    groups = _closed_hours(trips, wait).select(F.struct("*").alias("group"))
-    both = union_all([groups, trips.select(F.struct("*").alias("trip"))])
+    started = _Progress.load(spark, state_root, wait)
+    if started.wait_seconds != wait.total_seconds():
+        raise ValueError(f"{state_root} was started with a wait of {started.wait_seconds} seconds")
+    started.save(spark, state_root)
+    add_up = adding_up(*SUMMARY_KEYS, clock=F.max("clock"))
 
     def publish(batch: DataFrame, number: int) -> Closing:
-        seen, reason = Observation(), F.col("reason")
-        judged = batch.withColumn("reason", _reason(watermarks.closed_before(number))).observe(
-            seen,
-            F.max("trip.clock").alias("latest"),
-            F.count("group").alias("groups"),
-            *(F.count_if(reason == name).alias(name) for name in REASONS),
-        )
-        is_group, is_lost = F.col("group").isNotNull(), reason.isNotNull()
-        # Each further look at the batch would run the state store again, and a stateful
-        # stream's own session has no adaptive execution to size the files with.
-        output = hand_over(judged.where(is_group | is_lost), spark)
-        found = seen.get
-        report = Closing(found["groups"], {name: found[name] for name in REASONS if found[name]})
-        if report.groups_published:
-            published.record(str(number), output.where(is_group).select("group.*"))
-        if report.set_aside:
-            lost = output.where(is_lost).select("trip.*", "reason").drop("clock")
-            set_aside.record(str(number), stored_by_delivery(lost))
-        watermarks.advance(number, found["latest"])
+        before = _Progress.load(spark, state_root, wait)
+        if number <= before.batch:
+            return Closing(**before.report)
+        judged, lost = _judged(batch, before), Observation()
+        counts = (F.count_if(F.col("reason") == name).alias(name) for name in REASONS)
+        rejects = judged.observe(lost, *counts).where(F.col("reason").isNotNull()).drop("clock")
+        set_aside.record(str(number), stored_by_delivery(materialize(rejects)))
+
+        arrived = _sums(judged)
+        sums = materialize(add_up(_held(spark, state_root, before, arrived).unionByName(arrived)))
+        (latest,) = sums.agg(F.max("clock")).first()
+        times = (before.closed_until, None if latest is None else latest - int(before.wait_seconds))
+        until = max((time for time in times if time is not None), default=None)
+        after = replace(before, batch=number, closed_until=until)
+
+        closed, trips = after.has_closed(F.col("clock")), F.col("trips")
+        groups, out, held = sums.agg(
+            F.count_if(closed), F.sum(F.when(closed, trips)), F.sum(F.when(~closed, trips))
+        ).first()
+        if groups:
+            published.record(str(number), _figures(sums.where(closed)))
+        sums.where(~closed).write.mode("overwrite").parquet(after.open_sums(state_root))
+        report = Closing(groups, out or 0, {k: n for k, n in lost.get.items() if n}, held or 0)
+        replace(after, report=asdict(report)).save(spark, state_root)
         return report
 
-    return for_each_batch(both, state_root, pace, publish)
+    trips = conform(arriving(spark, inbox, feed.columns, pace), feed)
+    return for_each_batch(trips, state_root, pace, publish)

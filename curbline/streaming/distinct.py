@@ -2,7 +2,7 @@
 
 A repeat may come at any later time. ``dropDuplicates`` would have to keep every record in a
 state store for that. But a repeat has its original's pickup time, so a batch need only be
-compared with the stored records of the months that it covers. Those are matched by a hash first,
+compared with the stored records of the days that it covers. Those are matched by a hash first,
 and only the few that match are shuffled in full and compared column by column.
 """
 
@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed
 from curbline.frames import as_schema, union_all
 from curbline.functions.clock import month_number, month_parts, month_start
-from curbline.months import Month
 from curbline.operators.trips import DELIVERY
-from curbline.sources.ledger import Ledger, RunningTable
+from curbline.sources.ledger import Ledger, RunningTable, adding_up, slices_of
 from curbline.sources.scratch import broadcast_if_few, materialize
-from curbline.sources.tables import MONTH_KEYS
+from curbline.sources.tables import DAY_KEYS, MONTH_KEYS, Slice
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
 _DAY = (*MONTH_KEYS, "pickup_date", "pulocationid")
@@ -34,7 +33,11 @@ class Deduplication:
     repeats: int
 
 
-def _add_up(days: DataFrame) -> DataFrame:
+def _day_parts(moment: Column) -> dict[str, Column]:
+    return {**month_parts(moment), "day": F.dayofmonth(moment.cast("date"))}
+
+
+def _with_repeats(days: DataFrame) -> DataFrame:
     records, qty, rows = (F.coalesce(F.sum(name), F.lit(0)) for name in ("records", "qty", "rows"))
     return days.groupBy(*_DAY).agg(
         records.alias("records"), qty.alias("qty"), (rows - records).alias("repeats")
@@ -42,26 +45,26 @@ def _add_up(days: DataFrame) -> DataFrame:
 
 
 class _Records:
-    """The stored records, filed by pickup month and by the batch that brought them."""
+    """The stored records, filed by pickup day and by the batch that brought them."""
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
-        self._ledger, self._feed = Ledger(spark, root), feed
+        self._ledger, self._feed = Ledger(spark, root, DAY_KEYS), feed
         self._columns = as_schema(feed.columns).names
         self._fingerprint = F.xxhash64(*self._columns).alias("fingerprint")
         self._schema = as_schema(
-            f"{feed.columns}, fingerprint bigint, first_file date, year int, month int"
+            f"{feed.columns}, fingerprint bigint, first_file date, year int, month int, day int"
         )
 
-    def add(self, batch: DataFrame, months: list[Month], source: str) -> DataFrame:
+    def add(self, batch: DataFrame, days: list[Slice], source: str) -> DataFrame:
         """Store those of the batch's records that no other batch brought, and return them.
 
-        ``months`` are the batch's pickup months. One aggregation drops the repeats within the
+        ``days`` are the batch's pickup days. One aggregation drops the repeats within the
         batch and those of stored records, with nulls equal to each other. Copies are collapsed
         before the shuffle.
         """
         arrived = batch.select(*self._columns, month_number(*DELIVERY).alias("delivery"))
         new = (
-            union_all([arrived, self._stored_like(batch, months, source)])
+            union_all([arrived, self._stored_like(batch, days, source)])
             .groupBy(*self._columns)
             .agg(
                 F.bool_and(F.col("delivery").isNotNull()).alias("is_new"),
@@ -69,14 +72,15 @@ class _Records:
             )
             .where("is_new")
             .select("*", self._fingerprint)
-            .withColumns(month_parts(F.col(self._feed.pickup)))
+            .withColumns(_day_parts(F.col(self._feed.pickup)))
         )
-        self._ledger.record(source, new.select(*self._schema.names))
-        return self._ledger.read_source(self._schema, source)
+        new = materialize(new.select(*self._schema.names))
+        self._ledger.record(source, new)
+        return new
 
-    def _stored_like(self, batch: DataFrame, months: list[Month], source: str) -> DataFrame:
+    def _stored_like(self, batch: DataFrame, days: list[Slice], source: str) -> DataFrame:
         """Other batches' records that have the fingerprint of a row of ``batch``."""
-        stored = self._ledger.read(self._schema, months, without=source)
+        stored = self._ledger.read(self._schema, days, without=source)
         arrived = batch.select(self._fingerprint).distinct()
         shared = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi")
         alike = stored.join(broadcast_if_few(shared), "fingerprint", "left_semi")
@@ -99,7 +103,7 @@ def store_distinct_trips(
     ``fingerprint`` and the ``first_file`` that brought it. Rows without a pickup time are ignored.
     """
     records = _Records(spark, records_root, feed)
-    counts = RunningTable(spark, counts_root, f"{state_root}/sums", _add_up)
+    counts = RunningTable(spark, counts_root, f"{state_root}/sums", adding_up(*_DAY), _with_repeats)
 
     def per_day(trips: DataFrame, **counted: str) -> DataFrame:
         day = F.col(feed.pickup).cast("date").alias("pickup_date")
@@ -110,12 +114,11 @@ def store_distinct_trips(
 
     def store(batch: DataFrame, number: int) -> Deduplication:
         arrived = materialize(per_day(batch, rows="*"))
-        months = [Month(*row) for row in arrived.select(*MONTH_KEYS).distinct().collect()]
-        added = per_day(records.add(batch, months, str(number)), records="*", qty=feed.dropoff)
-        days = union_all([arrived, added])
-        counts.merge(str(number), days)
-        stored = counts.ledger.read_source(days.schema, str(number))
-        rows, new = (total or 0 for total in stored.agg(F.sum("rows"), F.sum("records")).first())
+        days = slices_of(arrived.withColumns(_day_parts(F.col("pickup_date"))), DAY_KEYS)
+        added = per_day(records.add(batch, days, str(number)), records="*", qty=feed.dropoff)
+        sums = materialize(union_all([arrived, added]))
+        counts.merge(number, sums)
+        rows, new = (total or 0 for total in sums.agg(F.sum("rows"), F.sum("records")).first())
         return Deduplication(new, rows - new)
 
     rows = arriving(spark, inbox, feed.columns, pace).where(F.col(feed.pickup).isNotNull())

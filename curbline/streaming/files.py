@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
@@ -18,6 +19,9 @@ Report = TypeVar("Report")
 # delivery copied with its original time stamp may well be.
 _ANY_FILE_AGE = "36500d"
 
+# A stream that keeps running remembers only its latest reports. All of them are logged.
+KEPT_REPORTS = 100
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,7 +58,7 @@ def for_each_batch(
     After a failure Spark hands over the same rows under the same batch number again, so
     ``handle`` must be safe to repeat.
     """
-    reports = []
+    reports = deque(maxlen=KEPT_REPORTS if pace.interval else None)
 
     def handle_and_report(batch: DataFrame, number: int) -> None:
         reports.append(handle(batch, number))
@@ -65,4 +69,4 @@ def for_each_batch(
         query.awaitTermination()
     finally:
         query.stop()
-    return reports
+    return list(reports)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.feeds import feed_named
 from curbline.operators.trips import stored_by_delivery
 from curbline.sources.layout import Lake
-from curbline.sources.tables import MONTH_KEYS, MonthlyTable
+from curbline.sources.tables import MONTH_KEYS, StreamedTable, open_table
 from curbline.streaming.files import Pace, arriving
 
 _POLL_SECONDS = 1
@@ -30,7 +30,8 @@ def land_arrivals(
     try:
         for dataset, inbox in inboxes.items():
             feed = feed_named(dataset)
-            if MonthlyTable(spark, lake.raw(feed.name)).months():
+            table = open_table(spark, lake.raw(feed.name))
+            if not isinstance(table, StreamedTable) and (table.months() or table.unfinished()):
                 raise RuntimeError(f"{lake.raw(feed.name)} is filled by the monthly jobs")
             rows = stored_by_delivery(arriving(spark, inbox, feed.columns, pace))
             writer = pace.writer(rows, lake.state(f"land_{feed.name}")).partitionBy(*MONTH_KEYS)

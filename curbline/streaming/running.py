@@ -2,7 +2,7 @@
 
 No watermark can be set for that, and a state store would have to hold every group for ever.
 Instead each micro-batch is reduced to partial sums and merged into a
-:class:`~curbline.sources.ledger.RunningTable`, which touches only the months concerned.
+:class:`~curbline.sources.ledger.RunningTable`, which touches only the days concerned.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ from curbline.operators.trips import (
     served,
     stored_by_delivery,
 )
-from curbline.sources.ledger import RunningTable
+from curbline.sources.ledger import RunningTable, adding_up
 from curbline.sources.model_store import ModelStore
-from curbline.sources.tables import MONTH_KEYS, Transform
+from curbline.sources.scratch import materialize
+from curbline.sources.tables import DAY_KEYS, MONTH_KEYS, Transform
 from curbline.streaming.files import Pace, arriving, for_each_batch
 
 
@@ -55,11 +56,8 @@ def _trips(spark: SparkSession, inbox: str, feed: Feed, pace: Pace, *columns: st
     return trips.select("pickup_time", "completed", ZONE, *columns, "file_year", "file_month")
 
 
-def _merger(
-    spark: SparkSession, table_root: str, state_root: str, reduce: Transform, combine: Transform
-) -> Callable[[DataFrame, int], Update]:
-    table = RunningTable(spark, table_root, f"{state_root}/sums", combine)
-    return lambda batch, number: Update(table.merge(str(number), reduce(batch)))
+def _merger(table: RunningTable, reduce: Transform) -> Callable[[DataFrame, int], Update]:
+    return lambda batch, number: Update(table.merge(number, materialize(reduce(batch))))
 
 
 def maintain_hourly_stats(
@@ -75,17 +73,21 @@ def maintain_hourly_stats(
 
     Every trip counts under its pickup time. Those without one are only counted in the reports.
     """
-    latest = F.max("last_pickup").alias("last_pickup")
+    latest = F.max("last_pickup")
     table = RunningTable(
-        spark, table_root, f"{state_root}/sums", lambda sums: combine_summaries(sums, latest)
+        spark,
+        table_root,
+        f"{state_root}/sums",
+        adding_up(*SUMMARY_KEYS, last_pickup=latest),
+        lambda sums: combine_summaries(sums, latest.alias("last_pickup")),
+        DAY_KEYS,
     )
 
     def merge(batch: DataFrame, number: int) -> Update:
         extra = (F.max("pickup_time").alias("last_pickup"), F.count("*").alias("trips"))
-        partials = partial_summary(batch, *extra)
-        months = table.merge(str(number), partials)
-        undated = table.ledger.read_source(partials.schema, str(number)).where("year IS NULL")
-        return Update(months, undated.agg(F.sum("trips")).first()[0] or 0)
+        partials = materialize(partial_summary(batch, *extra))
+        (undated,) = partials.where("year IS NULL").agg(F.sum("trips")).first()
+        return Update(table.merge(number, partials), undated or 0)
 
     trips = conform(arriving(spark, inbox, feed.columns, pace), feed).drop("dropoff_time")
     return for_each_batch(trips, state_root, pace, merge)
@@ -109,7 +111,6 @@ def maintain_zone_windows(
     if window_minutes % step_minutes:
         raise ValueError("the window must be a whole number of steps")
     window, step = f"{window_minutes} minutes", f"{step_minutes} minutes"
-    totals = (F.sum("qty").alias("qty"), F.sum("passengers").alias("passengers"))
 
     def per_step(batch: DataFrame) -> DataFrame:
         steps = batch.groupBy(ZONE, F.window("pickup_time", step)).agg(
@@ -120,15 +121,16 @@ def maintain_zone_windows(
         return (
             starts.select("*", F.window("step", window, step))
             .withColumns({"window_start": start, "window_end": end, **month_parts(start)})
+            .withColumn("day", F.dayofmonth("window_start"))
             .drop("step", "window")
         )
 
-    def per_window(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(*MONTH_KEYS, ZONE, "window_start", "window_end").agg(*totals)
-
+    per_window = adding_up(*DAY_KEYS, ZONE, "window_start", "window_end")
+    table = RunningTable(
+        spark, table_root, f"{state_root}/sums", per_window, lambda sums: sums, DAY_KEYS
+    )
     trips = served(_trips(spark, inbox, feed, pace, "passenger_count"))
-    merge = _merger(spark, table_root, state_root, per_step, per_window)
-    return for_each_batch(trips, state_root, pace, merge)
+    return for_each_batch(trips, state_root, pace, _merger(table, per_step))
 
 
 def maintain_edition_counts(
@@ -166,8 +168,10 @@ def maintain_edition_counts(
     reissues = arriving(spark, reissue_inbox, YELLOW_REISSUE_COLUMNS, pace)
     trips = union_all(conform(rows, YELLOW, "revision") for rows in (originals, reissues))
     needed = ("pickup_time", "completed", ZONE, *measures, "revision", "file_year", "file_month")
-    merge = _merger(spark, table_root, state_root, per_day, newest)
-    return for_each_batch(trips.select(*needed), state_root, pace, merge)
+    # A newer edition withdraws the whole month, so months are the slices here.
+    add_up = adding_up(*MONTH_KEYS, *day)
+    table = RunningTable(spark, table_root, f"{state_root}/sums", add_up, newest)
+    return for_each_batch(trips.select(*needed), state_root, pace, _merger(table, per_day))
 
 
 def maintain_scores(
@@ -191,10 +195,11 @@ def maintain_scores(
     def per_hour(batch: DataFrame) -> DataFrame:
         return model_rows(hourly_counts(batch))
 
-    def scored(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*SUMMARY_KEYS).agg(F.sum("qty").alias("qty"))
+    def scored(totals: DataFrame) -> DataFrame:
         error = F.abs(F.col("qty") - F.col("prediction"))
         return model.transform(totals).drop("features").withColumn("abs_error", error)
 
-    merge = _merger(spark, table_root, state_root, per_hour, scored)
-    return for_each_batch(_trips(spark, inbox, feed, pace, "dolocationid"), state_root, pace, merge)
+    add_up = adding_up(*SUMMARY_KEYS)
+    table = RunningTable(spark, table_root, f"{state_root}/sums", add_up, scored, DAY_KEYS)
+    trips = _trips(spark, inbox, feed, pace, "dolocationid")
+    return for_each_batch(trips, state_root, pace, _merger(table, per_hour))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -16,6 +19,7 @@ from curbline.feeds import YELLOW
 from curbline.frames import as_schema
 from curbline.months import Month
 from curbline.operators.trips import conform
+from curbline.sources.journal import Journal
 
 ZONE_COLUMNS = "locationid bigint, borough string, zone_name string, service_zone string"
 
@@ -82,3 +86,11 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
 def files_in(folder: Path | str) -> dict[str, int]:
     """Every file below a folder with the time it was written, to show that nothing touched it."""
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
+
+
+@contextmanager
+def stopped_after_commit() -> Iterator[None]:
+    """Stop the first write to a monthly table when its data are in place, and nothing else is."""
+    stop = patch.object(Journal, "_finish", side_effect=InterruptedError("stopped"))
+    with stop, pytest.raises(InterruptedError):
+        yield

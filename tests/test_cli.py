@@ -130,11 +130,9 @@ def test_each_stream_fills_its_table(spark, run, tmp_path, line, table, rows):
     assert spark.read.parquet(f"{tmp_path}/lake/{table}").count() == rows
 
 
-def test_a_table_that_another_tool_filled_can_be_adopted(run, tmp_path):
+def test_a_table_that_another_tool_filled_is_read_as_it_is(run, tmp_path):
     existing = tmp_path / "lake/dataset/yellow/year=2021/month=9/yellow.parquet"
     write_parquet(existing, [trip("2021-09-01 10:00")], YELLOW.columns)
-    assert run("aggregate --month 2021-09")[0] == 1
-    assert "2021-09" in run("adopt")[1]
     assert "rows_written=1," in run("aggregate --month 2021-09")[1]
 
 

@@ -13,7 +13,7 @@ from curbline.plans.late_trips import merge_delivery, undated_table
 from curbline.plans.reissues import land_editions, summarize_editions
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MonthlyTable
-from tests.builders import ZONE_COLUMNS, files_in, frame, rows_of, trip
+from tests.builders import ZONE_COLUMNS, files_in, frame, rows_of, stopped_after_commit, trip
 
 NOVEMBER, DECEMBER, JANUARY = Month(2021, 11), Month(2021, 12), Month(2022, 1)
 
@@ -40,6 +40,24 @@ def test_the_newest_edition_wins_in_any_order(spark, tmp_path, first, order):
     )
 
 
+@pytest.mark.parametrize("apply", [land_editions, summarize_editions])
+def test_an_older_edition_is_refused_after_a_stop(spark, tmp_path, first, apply):
+    table = MonthlyTable(spark, str(tmp_path))
+    apply(reissue(spark, 1, "2021-12-06 10:00"), table.root)
+    with stopped_after_commit():
+        apply(reissue(spark, 3, "2021-12-08 10:00"), table.root)
+    # Deliberately emptied: neither the note of revision 1 nor a marker may matter now.
+    for path in (tmp_path / "_journal").glob("*2021-12.json*"):
+        path.write_text("") if path.suffix == ".json" else path.unlink()
+    (tmp_path / "year=2021/month=12/_SUCCESS").touch()
+
+    apply(first, table.root)
+    assert not apply(reissue(spark, 2, "2021-12-07 10:00"), table.root)
+    assert rows_of(spark.read.parquet(table.root), "month", "revision") == Counter([(11, 0), (12, 3)])
+    assert apply(reissue(spark, 3, "2021-12-08 10:00"), table.root)
+    assert rows_of(table.read(), "month", "revision") == Counter([(11, 0), (12, 3)])
+
+
 def test_a_reissue_touches_only_its_month_and_only_once(spark, tmp_path, first):
     raw, edition = MonthlyTable(spark, str(tmp_path)), reissue(spark, 1, "2021-12-06 10:00")
     land_editions(first, raw.root)

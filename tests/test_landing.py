@@ -1,5 +1,7 @@
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +12,7 @@ from curbline.plans.landing import (
     ALREADY_LANDED,
     LANDED,
     NOT_ON_OFFER,
+    SUPERSEDED,
     Lander,
     NotOnOffer,
     land_due_month,
@@ -17,9 +20,10 @@ from curbline.plans.landing import (
     land_runs,
     restore,
 )
+from curbline.plans.reissues import land_editions
 from curbline.sources.archive import Archive
 from curbline.sources.tables import MonthlyTable
-from tests.builders import files_in, frame, rows_of, trip, write_parquet
+from tests.builders import files_in, frame, rows_of, stopped_after_commit, trip, write_parquet
 
 NOVEMBER, DECEMBER, JANUARY = Month(2021, 11), Month(2021, 12), Month(2022, 1)
 RUNS = monthly_runs(date(2022, 1, 1), date(2022, 3, 1))
@@ -189,3 +193,35 @@ def test_restoring_takes_the_wanted_months_that_the_archive_has(spark, tmp_path)
     archived = frame(spark, [trip("2021-11-05 10:00"), trip("2022-01-05 10:00")])
     assert restore(archived, str(tmp_path), [NOVEMBER, DECEMBER]) == [NOVEMBER]
     assert MonthlyTable(spark, str(tmp_path)).months() == [NOVEMBER]
+
+
+@pytest.mark.parametrize("ending", [nullcontext, stopped_after_commit])
+def test_the_first_publication_does_not_replace_a_reissue(spark, host, ending):
+    host.offer(DECEMBER, [trip("2021-12-05 10:00")])
+    edition = frame(spark, [trip("2021-12-06 10:00", revision=2)], f"{YELLOW.delivery_columns}, revision int")
+    with ending():
+        land_editions(edition, host.raw.root)
+    assert Lander(spark, YELLOW, host.template, host.root).land(DECEMBER).status == SUPERSEDED
+    assert restore(frame(spark, [trip("2021-12-05 10:00")]), host.raw.root) == []
+    assert rows_of(spark.read.parquet(host.raw.root), "revision") == Counter([(2,)])
+
+
+def test_a_catch_up_redoes_a_half_written_month(spark, host):
+    host.offer(DECEMBER, [trip("2021-12-05 10:00")])
+    lander = Lander(spark, YELLOW, host.template, host.root)
+    with stopped_after_commit():
+        lander.land(DECEMBER)
+    assert [report.status for report in lander.catch_up([DECEMBER])] == [LANDED]
+    assert host.raw.read().count() == 1
+
+
+def test_a_failed_csv_landing_leaves_the_quarantine_as_it_was(spark, host):
+    lander = Lander(spark, YELLOW, host.template, host.root, last_csv_year=2021)
+    host.offer_csv(DECEMBER, "first,broken,line\n")
+    lander.land(DECEMBER)
+    host.offer_csv(DECEMBER, "second,broken,line\n")
+    failing = patch("curbline.plans.landing.overwrite_partitions", side_effect=OSError("full"))
+    with failing, pytest.raises(OSError):
+        lander.land(DECEMBER)
+    assert DECEMBER in lander.raw
+    assert rows_of(lander.broken_lines.read(), "line_text") == Counter([("first,broken,line",)])

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from datetime import date, timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -20,9 +21,9 @@ from curbline.sources.ledger import Ledger
 from curbline.sources.model_store import ModelStore
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MonthlyTable, open_table
-from curbline.streaming import running
+from curbline.streaming import closing, running
 from curbline.streaming.arrival import aggregate_arrivals
-from curbline.streaming.closing import SET_ASIDE_SCHEMA, publish_closed_hours
+from curbline.streaming.closing import SET_ASIDE_SCHEMA, open_hours, publish_closed_hours
 from curbline.streaming.distinct import Deduplication, store_distinct_trips
 from curbline.streaming.files import Pace
 from curbline.streaming.landing import land_arrivals
@@ -171,26 +172,35 @@ def test_scores_follow_the_full_count_with_the_current_model(spark, job):
     assert job.read("qty", "prediction", "abs_error") == Counter([(2, 3.0, 1.0)])
 
 
-def test_every_trip_is_published_once_or_set_aside(spark, job):
-    set_aside_root = str(job.folder / "set-aside")
+def test_every_trip_is_published_once_set_aside_or_still_open(spark, job):
+    set_aside_root, reports = str(job.folder / "set-aside"), []
 
-    def run():
+    def run(hours=2):
         arguments = (job.inbox, job.root, set_aside_root, job.state)
-        publish_closed_hours(spark, *arguments, wait=timedelta(hours=2), pace=FILE_BY_FILE)
+        wait = timedelta(hours=hours)
+        reports.extend(publish_closed_hours(spark, *arguments, wait=wait, pace=FILE_BY_FILE))
         return rows_of(Ledger(spark, job.root).read(as_schema(SUMMARY_SCHEMA)), "hour", "qty")
 
     rogue, undated = trip("2088-01-01 00:00", file="2022-03"), trip(None, file="2022-03")
-    job.deliver(trip("2022-03-13 02:30"), trip("2022-03-13 06:00"), rogue, undated)
-    job.deliver(trip("2022-03-13 02:40"))
+    job.deliver(trip("2022-03-13 02:30"), trip("2022-03-13 04:59"), rogue, undated)
+    job.deliver(trip("2022-03-13 02:40"), trip("2022-03-13 06:00"))
     job.deliver(trip("2022-03-13 02:50"), trip("2022-03-13 03:10"), trip("2022-03-13 04:00"))
     assert run() == Counter([(2, 2)])
+    assert rows_of(open_hours(spark, job.state), "hour", "trips") == Counter([(4, 2), (6, 1)])
     published = files_in(job.root)
 
-    job.deliver(trip("2022-03-13 03:59"), trip("2022-03-13 04:59"), trip("2022-03-13 09:00"))
-    assert run() == Counter([(2, 2), (4, 2), (6, 1)])
+    job.deliver(trip("2022-03-13 03:59"), trip("2022-03-13 04:30"), trip("2022-03-13 09:00"))
+    with pytest.raises(ValueError, match="wait"):
+        run(hours=3)
+    stop = patch.object(closing._Progress, "save", side_effect=[None, InterruptedError("stopped")])
+    with stop, pytest.raises(Exception, match="stopped"):
+        run()
+    assert run() == Counter([(2, 2), (4, 3), (6, 1)])
     assert published.items() <= files_in(job.root).items()
+    placed = sum(each.trips_published + sum(each.set_aside.values()) for each in reports)
+    assert (placed, reports[-1].trips_still_open) == (11, 1)
     job.lose_last_commit()
-    assert run() == Counter([(2, 2), (4, 2), (6, 1)])
+    assert run() == Counter([(2, 2), (4, 3), (6, 1)]) and reports[-1] == reports[-2]
 
     lost = Ledger(spark, set_aside_root).read(as_schema(SET_ASIDE_SCHEMA))
     assert rows_of(lost, "reason", "pickup_time") == Counter(
@@ -202,6 +212,21 @@ def test_every_trip_is_published_once_or_set_aside(spark, job):
     )
 
 
+def test_an_old_stray_is_compared_with_its_own_day_only(spark, job):
+    records = job.folder / "records"
+
+    def run():
+        return store_distinct_trips(spark, job.inbox, str(records), job.root, job.state)
+
+    job.deliver(trip("2021-11-05 10:00"), trip("2021-11-06 10:00"))
+    run()
+    # Deliberately spoiled, so that opening the other day would fail the batch.
+    for path in records.glob("year=2021/month=11/day=6/*/part-*"):
+        path.write_text("not a table")
+    job.deliver(trip("2021-11-05 10:00", file="2022-03"), trip("2022-03-01 10:00"))
+    assert run() == [Deduplication(1, 1)]
+
+
 def test_months_are_refreshed_when_their_files_land(spark, job):
     raw_root, table = str(job.folder / "raw"), analytical_table(spark, job.root)
 

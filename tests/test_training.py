@@ -9,13 +9,15 @@ from curbline.feeds import FILE_NAME, YELLOW, file_name
 from curbline.models.evaluation import every_slot
 from curbline.models.forest import ForestSettings, NotEnoughData
 from curbline.months import Month
+from curbline.operators.summary import summarize
 from curbline.operators.trips import delivered_months
 from curbline.plans.aggregation import write_summary
 from curbline.plans.chain import feed_to_model
 from curbline.plans.training import load_zone_model, retrain, train, train_zone_model, tune
 from curbline.sources.model_store import ModelExists, ModelStore
 from curbline.sources.raw import analytical_table
-from tests.builders import files_in, rows_of, trip, trips_of, write_parquet
+from curbline.sources.tables import MonthUnusable
+from tests.builders import files_in, rows_of, stopped_after_commit, trip, trips_of, write_parquet
 
 DAY, NEXT_DAY = date(2022, 5, 1), date(2022, 5, 2)
 
@@ -132,3 +134,22 @@ def test_the_chain_can_be_run_again(spark, tmp_path):
     again = sorted(feed_to_model(spark, *arguments).collect())
     assert [row[:8] for row in again] == [row[:8] for row in account]
     assert tables == {name: files_in(tmp_path / "lake" / name) for name in tables}
+
+
+def test_training_reads_a_plain_table_without_writing_to_it(spark, tmp_path):
+    summary = summarize(trips_of(spark, month_of_trips(1, 1) + month_of_trips(2, 1)))
+    root = tmp_path / "plain"
+    summary.write.partitionBy("year", "month").parquet(str(root))
+    before = files_in(root)
+    report = train(spark, str(root), str(tmp_path / "artifacts"), DAY)
+    assert report.train_rows + report.test_rows == summary.count()
+    assert files_in(root) == before
+
+
+@pytest.mark.parametrize("job", [train, tune, retrain])
+def test_a_half_written_month_fails_training_by_name(spark, stored, job):
+    roots = stored(month_of_trips(1, 1) + month_of_trips(3, 1))
+    with stopped_after_commit():
+        stored(month_of_trips(2, 1))
+    with pytest.raises(MonthUnusable, match="2022-02"):
+        job(spark, *roots, DAY)
