@@ -2,7 +2,7 @@
 
 1. All words are counted. Shingles are put in one global order, those of rare words first.
 2. Documents with equal sets are represented by one of them.
-3. Two similar sets share a shingle near the start of both, so sets that do form a block.
+3. Two similar sets share shingles near the start of both, so sets that do form a block.
 4. Each tile of a block stores its sets in a trie and walks it with its probes (``set_trie``).
 
 The counts only make the order a good one: the join is exact under any order. A shingle stands for
@@ -32,6 +32,8 @@ from curbline.llm.words import Words, lower_ascii, ngram_hashes, window_sums
 
 # Words are counted in this many hashed cells, which bounds what is collected and broadcast.
 _WORD_CELLS = 2**20
+# A prefix is longer than it must be by one spare shingle for every so many of its set.
+_SPARE_EVERY = 64
 # A chunk holds about this many shingles, and each set counts as a thousandth of it at least.
 TILE_CAPACITY = 500_000
 
@@ -153,6 +155,10 @@ def _ordered_sets(batch: pa.RecordBatch, width: int, commonness: np.ndarray) ->
     return sets
 
 
+def _prefix_length(size: int, least: Fraction) -> int:
+    return size - math.ceil(least * size) + 1 + size // _SPARE_EVERY
+
+
 def _candidates(
     docs: DataFrame, width: int, threshold: float, id_col: str, text_col: str, capacity: int
 ) -> _Candidates:
@@ -165,7 +171,7 @@ def _candidates(
     def outline(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "body"):
             sets = _ordered_sets(batch, width, commonness.value)
-            heads = [own[: len(own) - math.ceil(least * len(own)) + 1] for own in sets]
+            heads = [own[: _prefix_length(len(own), least)] for own in sets]
             prefixes = np.concatenate(heads).view(np.int64)
             yield pa.record_batch(
                 {
@@ -191,35 +197,58 @@ def _candidates(
         )
     )
     distinct_sets = outlines.join(membership.where("doc_id = set_id"), "doc_id", "left_semi")
-    members = store(tiles.deal(_followers(distinct_sets, least, capacity), capacity))
+    followers = _followers(_shared_postings(distinct_sets, least), membership, least, capacity)
+    members = store(tiles.deal(followers, capacity))
 
     wanted = members.select(F.col("member").alias("doc_id")).distinct()
     sets = bodies.join(wanted, "doc_id").mapInArrow(whole_sets, "member long, shingles binary")
     return _Candidates(membership, members, store(sets), least)
 
 
-def _followers(outlines: DataFrame, least: Fraction, capacity: int) -> DataFrame:
-    """Each set with the leader of every prefix shingle that a set of fitting size also has.
+def _shared_postings(outlines: DataFrame, least: Fraction) -> DataFrame:
+    """``member`` and ``token`` for the prefix shingles that a set of fitting size also has.
 
-    The smaller of two similar sets has the shared shingle within an even shorter prefix, so only
+    The smaller of two similar sets has the shared shingles within an even shorter prefix, so only
     that one is indexed. A shingle's sets are reduced to three numbers before they are shuffled.
     """
     top, bottom = least.numerator, least.denominator
     size = F.col("n_shingles")
-    least_overlap = F.expr(f"(n_shingles * {2 * top} + {top + bottom - 1}) div {top + bottom}")
-    short_prefix = F.slice("prefix", 1, (size - least_overlap + 1).cast("int"))
+    least_overlap = F.ceil(size * (2 * top) / (top + bottom))
+    indexed = size - least_overlap + 1 + F.floor(size / _SPARE_EVERY)
     index = (
-        outlines.select("doc_id", "n_shingles", F.explode(short_prefix).alias("token"))
+        outlines.withColumn("token", F.explode(F.slice("prefix", 1, indexed.cast("int"))))
         .groupBy("token")
-        .agg(F.min("doc_id").alias("block"), F.min(size).alias("low"), F.max(size).alias("high"))
+        .agg(F.min("doc_id").alias("first"), F.min(size).alias("low"), F.max(size).alias("high"))
     )
-    probes = outlines.select(F.col("doc_id").alias("member"), size, F.explode("prefix").alias("token"))
     fits = (size >= F.col("low")) & (size * top <= F.col("high") * bottom)
-    return store(
-        probes.join(index, "token")
-        .where(fits & (F.col("member") != F.col("block")))
-        .select("block", "member", F.greatest(size, F.lit(capacity // 1000)).alias("weight"))
+    met = store(
+        outlines.select("doc_id", size, F.explode("prefix").alias("token"))
+        .join(index, "token")
+        .where(fits & (F.col("doc_id") != F.col("first")))
+        .select("token", "doc_id", "first")
+    )
+    both = met.select("doc_id", "token").union(met.select("first", "token").distinct())
+    return both.toDF("member", "token")
+
+
+def _followers(postings: DataFrame, sizes: DataFrame, least: Fraction, capacity: int) -> DataFrame:
+    """Each set that may have a partner, with the leader of every shingle that it shares.
+
+    Thanks to the spare shingles, similar sets share one prefix shingle more for each of those
+    that the smaller set has. That rules out long texts with only a line in common.
+    """
+    size = F.col("n_shingles")
+    smallest_partner = F.ceil(size * least.numerator / least.denominator)
+    hopeful = (
+        postings.groupBy("member")
+        .count()
+        .join(sizes.withColumnRenamed("doc_id", "member"), "member")
+        .where(F.col("count") > F.floor(smallest_partner / _SPARE_EVERY))
+        .select("member", F.greatest(size, F.lit(capacity // 1000)).alias("weight"))
     )
+    kept = store(postings.join(hopeful, "member"))
+    leaders = kept.groupBy("token").agg(F.min("member").alias("block"))
+    return kept.join(leaders, "token").where("member != block").select("block", "member", "weight")
 
 
 def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, ...]:
