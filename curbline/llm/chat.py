@@ -76,7 +76,9 @@ def reconstruct(events: DataFrame) -> DataFrame:
     earlier_turns = (
         Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     )
-    superseded = F.coalesce(F.max("revised_at").over(earlier_turns) > F.col("opened_at"), F.lit(False))
+    superseded = F.coalesce(
+        F.max("revised_at").over(earlier_turns) > F.col("opened_at"), F.lit(False)
+    )
     return (
         versions.select(
             "conv_id",

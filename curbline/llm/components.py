@@ -42,11 +42,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         lowest = store(
-            edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("parents"))
+            edges.groupBy("node").agg(
+                F.min("parent").alias("lowest"), F.count("*").alias("parents")
+            )
         )
         above = lowest.select(F.col("node").alias("parent"), F.col("lowest").alias("grandparent"))
         own = lowest.select("node", F.col("lowest").alias("parent"), "parents")
-        unsettled = own.join(above, "parent", "left").where("parents > 1 OR grandparent IS NOT NULL")
+        unsettled = own.join(above, "parent", "left").where(
+            "parents > 1 OR grandparent IS NOT NULL"
+        )
         if unsettled.isEmpty():
             return lowest.select("node", F.col("lowest").alias("component"))
         hooked = (

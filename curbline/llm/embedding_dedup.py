@@ -165,7 +165,8 @@ def _check_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """
     ids, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
     rows, columns = (
-        np.flatnonzero(tile[part].to_numpy(zero_copy_only=False)) for part in ("in_row", "in_column")
+        np.flatnonzero(tile[part].to_numpy(zero_copy_only=False))
+        for part in ("in_row", "in_column")
     )
     units = _units(tile["vector"])
     near = units[rows] @ units[columns].T >= threshold

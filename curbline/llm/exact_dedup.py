@@ -98,7 +98,9 @@ def find_exact_copies(
     folder = index_path or scratch_folder(spark, "hash-index")
     directory, depth = _directory(texts, buckets=2 * shuffle_partitions(docs))
     directory.write.parquet(f"{folder}/directory")
-    pages = _fill_pages(texts.withColumn("slot", _prefix(depth)).join(F.broadcast(directory), "slot"))
+    pages = _fill_pages(
+        texts.withColumn("slot", _prefix(depth)).join(F.broadcast(directory), "slot")
+    )
     pages.write.parquet(f"{folder}/pages")
     return _merge_overflow(spark.read.schema(pages.schema).parquet(f"{folder}/pages"))
 

@@ -141,7 +141,7 @@ def _commonness(bodies: DataFrame) -> np.ndarray:
 
 
 def _ordered_sets(batch: pa.RecordBatch, width: int, commonness: np.ndarray) -> list[np.ndarray]:
-    """Each text's distinct shingles. Their top byte is their words' commonness, so they sort by it."""
+    """Each text's distinct shingles. They sort by their top byte, their words' commonness."""
     words, hashes = _words(batch)
     left = words.left_in_text()
     levels = commonness[_cells(hashes)].astype(np.uint32)
@@ -256,7 +256,8 @@ def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, .
     data, bounds = byte_view(tile["shingles"])
     sets = np.split(np.frombuffer(data, np.uint64), bounds[1:-1] // 8)
     stored, probes = (
-        np.flatnonzero(tile[part].to_numpy(zero_copy_only=False)) for part in ("in_row", "in_column")
+        np.flatnonzero(tile[part].to_numpy(zero_copy_only=False))
+        for part in ("in_row", "in_column")
     )
     matches = trie_join(sets, stored, probes, threshold)
     return tile["member"].to_numpy(), np.diff(bounds) // 8, matches.T
@@ -282,7 +283,9 @@ def _seats_of_stragglers(members: DataFrame, components: DataFrame) -> DataFrame
     labelled = members.join(components.withColumnRenamed("node", "member"), "member", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "member"))
     sizes = labelled.groupBy("block", "component").count()
-    main = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    main = sizes.groupBy("block").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main")
+    )
     sorted_out = store(labelled.join(main, "block"))
     stragglers = sorted_out.where("component != main")
     if stragglers.isEmpty():

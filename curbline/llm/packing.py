@@ -123,7 +123,9 @@ def pack(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     lanes = store(laned.groupBy("length", lane).count())
     histogram = dict(lanes.groupBy("length").agg(F.sum("count")).collect())
     schema = ", ".join(f"{name} long" for name in Placement._fields)
-    placements = small_frame(pieces.sparkSession, shortest_pack_first(histogram, max_length), schema)
+    placements = small_frame(
+        pieces.sparkSession, shortest_pack_first(histogram, max_length), schema
+    )
 
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy(lane))
     firsts = lanes.select("length", lane, (up_to_lane - F.col("count")).alias(rank))

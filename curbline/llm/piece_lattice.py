@@ -60,7 +60,9 @@ class Vocabulary:
         # Nodes are numbered level by level, so that node n + 1 is reached by the n-th smallest key.
         pieces = {spellings[piece]: piece for piece in normal}
         prefixes = {spelling[:end] for spelling in pieces for end in range(len(spelling) + 1)}
-        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        nodes = {
+            prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))
+        }
         return cls(
             spellings=np.frombuffer(b"".join(spellings), np.uint8),
             bounds=bounds_of([len(spelling) for spelling in spellings]),

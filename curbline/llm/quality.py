@@ -150,8 +150,9 @@ def train_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.3
 ) -> DataFrame:
-    """Add ``score``, the probability that the text is good, and ``predicted``, 1 from ``threshold``.
+    """Add ``score``, the probability that the text is good, and ``predicted``.
 
+    That is 1 for a score of ``threshold`` or more, else 0.
     Every input row is returned, and its score depends on its whole text alone. Null texts score
     as empty ones. Columns with the names of the results are replaced, and no rows give no rows.
     """

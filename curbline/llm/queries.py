@@ -55,7 +55,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses when 100-byte strings that occurred before are removed."""
-    cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=100)
+    cut = remove_repeats(
+        read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=100
+    )
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     removed = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span.stop - span.start)
     return cut.select(

@@ -25,9 +25,13 @@ _RESULT = "rank int, score double, ids array<int>, round_trip boolean"
 
 
 def encode_n_best(
-    docs: DataFrame, model_path: str, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_path: str,
+    n_best: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Up to ``n_best`` rows per text: ``doc_id``, ``rank`` from 0, ``score``, ``ids``, ``round_trip``.
+    """Each text's best rows: ``doc_id``, ``rank`` from 0, ``score``, ``ids``, ``round_trip``.
 
     The score is the sum of the pieces' log-probabilities, and ``round_trip`` says that the ids
     decode to the text. Equal scores come in a fixed order. The best path of a BPE model need not be
@@ -116,7 +120,9 @@ def _segmentations(
 
     for row, (first, stop) in enumerate(pairwise(np.searchsorted(starts, bounds).tolist())):
         score = int(scores[first:stop].sum())
-        doubtful = np.sort(first + np.argsort(gaps[first:stop], kind="stable")[: n_best - 1]).tolist()
+        doubtful = np.sort(
+            first + np.argsort(gaps[first:stop], kind="stable")[: n_best - 1]
+        ).tolist()
         settled = zip([first, *(word + 1 for word in doubtful)], [*doubtful, stop], strict=True)
         between = [best[best_bounds[low] : best_bounds[high]] for low, high in settled]
         for rank, (loss, choices) in enumerate(islice(lattice.search(words[doubtful]), n_best)):

@@ -56,9 +56,13 @@ def apply_rules(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url") -
     split = pages.withColumns(
         {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
     )
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict != BLOCK))
+    ranked = sorted(
+        rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict != BLOCK)
+    )
     dotted = F.concat(F.lit("."), "host")
-    fits = [dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path) for rule in ranked]
+    fits = [
+        dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path) for rule in ranked
+    ]
 
     def first_fit(values: list[str]) -> Column:
         choices = (F.when(fit, value) for fit, value in zip(fits, values, strict=True))

@@ -51,7 +51,9 @@ class WordEncoder:
         return self._by_word(texts) if self.by_word else self._whole(texts)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ]
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array(each, np.uint32) for each in self._ids(texts.to_pylist())]
@@ -92,7 +94,9 @@ class WordEncoder:
         return np.frombuffer(data, np.uint32), bounds // 4
 
 
-def _gather(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gather(
+    ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``chosen`` stretches of ``ids``, one after another, and their bounds."""
     lengths = np.diff(bounds)[chosen]
     return ids[spread(bounds[chosen], lengths)], bounds_of(lengths)

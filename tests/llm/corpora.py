@@ -76,4 +76,6 @@ def documents_sql(folder: str, sql: str) -> pa.Table:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    )

@@ -45,7 +45,9 @@ def test_deltas_edits_and_regenerations_are_folded(spark):
 def test_the_template_and_the_mask(spark):
     turns = small_frame(spark, [(1, 0, "user", "é<|x"), (1, 1, "assistant", "😀!")], TURNS)
     (row,) = chat.render(turns).collect()
-    assert row.formatted == "<|im_start|>user\né<\\|x<|im_end|>\n<|im_start|>assistant\n😀!<|im_end|>\n"
+    assert row.formatted == (
+        "<|im_start|>user\né<\\|x<|im_end|>\n<|im_start|>assistant\n😀!<|im_end|>\n"
+    )
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["😀!"]
 
 
@@ -68,7 +70,11 @@ def test_forged_and_odd_turns_are_read_back_exactly(spark):
     found = chat.read_back(rendered).collect()
     assert len(found) == 21
     for row in found:
-        own = [(turn is None, turn, role or "", text or "") for key, turn, role, text in rows if key == row.conv_id]
+        own = [
+            (turn is None, turn, role or "", text or "")
+            for key, turn, role, text in rows
+            if key == row.conv_id
+        ]
         own = [each[2:] for each in sorted(own)]
         learned = "".join(text for role, text in own if role == "assistant")
         spoken = "".join(f"{role}\n{text}\n" for role, text in own)
@@ -76,7 +82,9 @@ def test_forged_and_odd_turns_are_read_back_exactly(spark):
 
 
 def test_an_endless_conversation_can_be_rendered_in_parts(spark):
-    events = chat.as_events(small_frame(spark, [(1, i, "assistant", f"t{i}") for i in range(25)], TURNS))
+    events = chat.as_events(
+        small_frame(spark, [(1, i, "assistant", f"t{i}") for i in range(25)], TURNS)
+    )
     parts = sorted(chat.format_chats(events, turns_per_row=10).collect())
     assert [len(part.loss_spans) for part in parts] == [10, 10, 5]
     assert "".join(part.formatted for part in parts) == chat.format_chats(events).first().formatted

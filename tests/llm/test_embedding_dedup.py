@@ -29,7 +29,9 @@ def test_links_and_classes_equal_brute_force(spark, capacity):
     random = np.random.default_rng(1)
     centres = random_units(random, 40)
     vectors = [*centres, *(at_cosine(random, centres[0], 0.99) for _ in range(80))]
-    vectors += [at_cosine(random, centre, cosine) for centre in centres[1:] for cosine in (0.979, 0.99)]
+    vectors += [
+        at_cosine(random, centre, cosine) for centre in centres[1:] for cosine in (0.979, 0.99)
+    ]
     vectors += [centres[1], centres[1], centres[1] * 1e200, centres[1] * 1e-200]
     rows = [(i, vector.tolist(), int(i % 7 == 0), None) for i, vector in enumerate(vectors)]
     units = np.array([vector / np.abs(vector).max() for vector in vectors])
@@ -40,7 +42,14 @@ def test_links_and_classes_equal_brute_force(spark, capacity):
         if rows[one][2] == rows[other][2]
     ]
 
-    lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2 + [[1.0, 2.0]]
+    lonely = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, math.nan],
+        [math.inf, 1.0],
+    ] * 2 + [[1.0, 2.0]]
     rows += [(1000 + i, vector, 0, None) for i, vector in enumerate(lonely)]
     rows += [(2000 + i, centres[2].tolist(), None, None) for i in range(2)]
     table = small_frame(spark, [*rows, rows[3], (None, centres[2].tolist(), 0, None)], SCHEMA)

@@ -48,7 +48,12 @@ def rows():
         chain.append(edited(chain[-1], step, 1))
     texts = [edited(base, seed, seed % 5) for seed in range(70)] + chain
     texts += [f"{prose(seed, 3 + seed % 20)} {prose(3, 60)}" for seed in range(100, 130)]
-    texts += [base.upper().replace("É", "é").replace(" ", "\n"), "two words", "Two  words", "words two"]
+    texts += [
+        base.upper().replace("É", "é").replace(" ", "\n"),
+        "two words",
+        "Two  words",
+        "words two",
+    ]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts, -5), *odd_rows(1000)]
 

@@ -18,7 +18,12 @@ from curbline.llm.packing import assemble, cut_into_pieces, pack, shortest_pack_
 from curbline.llm.word_tokens import WordEncoder, tokenizer_file
 from tests.llm.corpora import by_id, documents, odd_rows, prose
 
-FRAGMENTS = [*"aBéÉßÿ .,!*'s1\t\n\x0b\x1c\xa0\u0301\u030cJİΣ中😀", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+FRAGMENTS = [
+    *"aBéÉßÿ .,!*'s1\t\n\x0b\x1c\xa0\u0301\u030cJİΣ中😀",
+    "<|endoftext|>",
+    "<|ENDOFTEXT|>",
+    "The",
+]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -42,7 +47,9 @@ def gapless_sequences(pieces, max_length):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -76,7 +83,9 @@ def test_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     packed = pack(pieces.withColumns(dict.fromkeys(["rank", "lane", "offset"], F.lit("x"))), 64)
     placed = packed.collect()
     gapless_sequences(placed, 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()
+    }
     found = defaultdict(list)
     for piece in sorted(placed, key=lambda piece: piece.start):
         assert (piece.start, piece["rank"]) == (len(found[piece.doc_id]), "x")
@@ -91,7 +100,9 @@ def test_no_rows(spark):
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample, ids_of):
     table = pq.read_table(f"{sample}/documents.parquet").to_pydict()
-    ids = {key: ids_of(text or "") for key, text in zip(table["doc_id"], table["text"], strict=True)}
+    ids = {
+        key: ids_of(text or "") for key, text in zip(table["doc_id"], table["text"], strict=True)
+    }
     pieces = queries.packed_pieces(spark, sample).collect()
     for piece in pieces:
         own = np.array(ids[piece.doc_id], "<u4")

@@ -24,7 +24,9 @@ def folder(spark, tmp_path_factory):
         *odd_rows(1000),
     ]
     docs = documents(spark, rows, "row", "score", "kept", "kept_text", "component_id")
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs.withColumn(
+        "n_chars", F.length("text").cast("long")
+    ).write.parquet(f"{folder}/documents.parquet")
     marks = [(i, int(i in CLEAN)) for i in range(0, 130)]
     small_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -17,7 +17,9 @@ def text_of(doc_id):
     words = prose(doc_id, 20 + doc_id % 50).split()
     if doc_id % 4:
         return " ".join(words)
-    spoiled = ([f"{word.upper()}!!" for word in words], [f"{word} |" for word in words], words[:1] * 40)
+    spoiled = (
+        [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words], words[:1] * 40
+    )
     return " ".join(spoiled[doc_id % 3])
 
 
@@ -26,7 +28,9 @@ def test_unseen_texts_and_odd_rows_are_scored(spark):
     docs = documents(spark, rows, "score", "predicted", "label", "lot", "id")
     marks = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(300)]
     marks += [(1, 1), (None, 0), (2, None), (3, 7), (1000, 0), (1008, 1), (5000, 1)]
-    model = train_quality_model(docs, small_frame(spark, marks, LABELS), max_rows=250, max_features=20_000)
+    model = train_quality_model(
+        docs, small_frame(spark, marks, LABELS), max_rows=250, max_features=20_000
+    )
     scored = score_quality(docs, model).collect()
 
     assert len(scored) == len(rows)
@@ -51,6 +55,8 @@ def test_one_bad_example_is_enough_to_train(spark):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
-    scored = queries.quality_scores(spark, sample).join(read_table(spark, sample, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, sample).join(
+        read_table(spark, sample, "labels"), "doc_id"
+    )
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     assert scored.where("held_out").agg(right).first()[0] >= 0.95

@@ -30,9 +30,19 @@ def test_the_best_scores_are_those_of_all_segmentations(spark, model_path):
         pieces = {end: [model.piece_to_id(rest[:end])] for end in range(1, len(rest) + 1)}
         pieces = {end: ids for end, ids in pieces.items() if not model.is_unknown(ids[0])}
         pieces.setdefault(1, [model.piece_to_id(f"<0x{byte:02X}>") for byte in rest[0].encode()])
-        return [scores[ids].sum() + on for end, ids in pieces.items() for on in all_scores(rest[end:])]
+        return [
+            scores[ids].sum() + on for end, ids in pieces.items() for on in all_scores(rest[end:])
+        ]
 
-    texts = ["the thing", "in in in in", "  a  be\n", "été 🦜 on", "a", "unbelievable", "I ate a pie"]
+    texts = [
+        "the thing",
+        "in in in in",
+        "  a  be\n",
+        "été 🦜 on",
+        "a",
+        "unbelievable",
+        "I ate a pie",
+    ]
     found = encode_n_best(documents(spark, enumerate(texts)), model_path, 6).collect()
     for doc_id, text in enumerate(texts):
         own = sorted((row for row in found if row.doc_id == doc_id), key=lambda row: row.rank)
@@ -56,7 +66,12 @@ def test_odd_texts_come_back_unchanged(spark, model_path):
 
 def test_decoding_the_ids_of_the_library_and_broken_ones(spark, model_path):
     model, text = sentencepiece.SentencePieceProcessor(model_file=model_path), prose(1, 50) + " 🦜"
-    lists = [model.encode(text, add_bos=True), None, [None, -1, 10**6], [model.piece_to_id("<0xC3>")]]
+    lists = [
+        model.encode(text, add_bos=True),
+        None,
+        [None, -1, 10**6],
+        [model.piece_to_id("<0xC3>")],
+    ]
     decoded = decode(small_frame(spark, enumerate(lists), "n int, ids array<int>"), model_path)
     assert [row.text for row in sorted(decoded.collect())] == [text, "", "", "\ufffd"]
 

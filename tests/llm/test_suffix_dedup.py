@@ -55,7 +55,9 @@ def test_every_window_gets_one_anchor_and_equal_ones_the_same(texts, one, other)
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert sightings > 1 or len(set(windows)) == count
         places += [(text, at) for at in range(start, start + count)]
-    assert places == [(i, at) for i, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert places == [
+        (i, at) for i, text in enumerate(texts) for at in range(len(text) - length + 1)
+    ]
 
 
 @pytest.mark.parametrize(("length", "max_snippets"), [(100, 10_000), (30, 5)])

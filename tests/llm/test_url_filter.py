@@ -32,7 +32,10 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_unruled_urls_are_judged_like_those_they_resemble(spark):
     # The addresses are made up.
     chance = random.Random(0)
-    topics = {ALLOW: ["science", "history", "library"], BLOCK: ["xxcasino", "win-jackpot", "pillz4u"]}
+    topics = {
+        ALLOW: ["science", "history", "library"],
+        BLOCK: ["xxcasino", "win-jackpot", "pillz4u"],
+    }
 
     def url(verdict, domain):
         name, *folders = chance.choices(topics[verdict], k=3)
