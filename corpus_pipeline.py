@@ -49,7 +49,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents linked by 5-word shingles at a similarity of 0.8."""
+    """Keep the first of each class of near copies: 5-word shingles, a similarity of 0.8."""
     docs = one_row_per_id(docs, "doc_id", "text")
     classes = near_duplicate_classes(docs, width=5, threshold=0.8)
     return _keep(docs, classes.where("doc_id = component_id"))
@@ -65,7 +65,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         shortened = shortened.withField("n_chars", length)
     touched = F.size("removed_spans") > 0
     result = F.when(touched, shortened).otherwise(F.col(row))
-    return cut.where(~touched | (F.col("kept_text") != "")).select(result.alias(row)).select(f"{row}.*")
+    left = cut.where(~touched | (F.col("kept_text") != ""))
+    return left.select(result.alias(row)).select(f"{row}.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
