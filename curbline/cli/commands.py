@@ -13,7 +13,16 @@ from curbline.cli.options import command
 from curbline.feeds import FEEDS, feed_named
 from curbline.months import Month, month_due, monthly_runs
 from curbline.operators.trips import as_deliveries
-from curbline.plans import aggregation, curation, landing, training
+from curbline.plans import (
+    aggregation,
+    compaction,
+    curation,
+    durations,
+    following,
+    landing,
+    publishing,
+    training,
+)
 from curbline.plans.auditing import audit_months, repair_months
 from curbline.plans.chain import feed_to_model
 from curbline.plans.late_trips import merge_delivery
@@ -160,6 +169,27 @@ def reissue(spark: SparkSession, args: Namespace) -> Iterable:
     return summarize_editions(editions, analytical_root, feed)
 
 
+@command(*_FEED, "--editions", "--required-share")
+def publish(spark: SparkSession, args: Namespace) -> Iterable:
+    """Land the editions that cover enough days of their month, and hold back the others."""
+    roots = (args.lake.raw(args.dataset), args.lake.held_editions(args.dataset))
+    editions, feed = spark.read.parquet(args.editions), feed_named(args.dataset)
+    return publishing.publish_editions(editions, *roots, args.required_share, feed)
+
+
+@command(*_FEED, "--raw")
+def follow(spark: SparkSession, args: Namespace) -> Iterable:
+    """Summarize the raw months that are new or have changed, without writing to the raw table."""
+    raw_root, analytical_root = _tables(args)
+    return following.follow_lake(spark, args.raw or raw_root, analytical_root, dataset=args.dataset)
+
+
+@command(*_FEED, "--target-rows")
+def compact(spark: SparkSession, args: Namespace) -> Iterable:
+    """Merge the raw table's small files into few large ones."""
+    return compaction.compact(spark, args.lake.raw(args.dataset), args.target_rows)
+
+
 @command(*_FEED, *_ONE_MONTH, "--zones")
 def screen(spark: SparkSession, args: Namespace) -> Iterable:
     """Split one raw month into accepted and quarantined trips."""
@@ -208,6 +238,15 @@ def train_zones(spark: SparkSession, args: Namespace) -> Iterable:
     return _put_out(compared, args)
 
 
+@command(*_TRAINING)
+def train_durations(spark: SparkSession, args: Namespace) -> Iterable:
+    """Fit and save the model of ride durations, and test it on the latest month."""
+    raw = open_table(spark, args.lake.raw(args.dataset))
+    rides = read_trips(raw, feed=feed_named(args.dataset))
+    saving = {"name": f"{args.dataset}_durations", "overwrite": args.overwrite}
+    return [durations.train_duration_model(rides, _artifacts(args), args.run_date, **saving)]
+
+
 @command(*_FEED, "--artifacts", "--model-date")
 def promote(spark: SparkSession, args: Namespace) -> Iterable:
     """Make a saved demand model the current one, or show which one is."""

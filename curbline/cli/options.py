@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from curbline.feeds import FEEDS, LAST_CSV_YEAR
 from curbline.months import Month
+from curbline.plans.compaction import TARGET_ROWS
+from curbline.plans.publishing import REQUIRED_SHARE
 from curbline.sources.layout import Lake
 
 # A command returns what it has to report, one line per item.
@@ -36,6 +38,9 @@ _OPTIONS = {
     "--keep-strays": {"action": "store_true", "help": "let strays replace other months"},
     "--repair": {"action": "store_true", "help": "summarize the faulty months anew"},
     "--editions": {"required": True, "help": "Parquet deliveries with a revision column"},
+    "--required-share": {"type": float, "default": REQUIRED_SHARE, "help": "of the month's days"},
+    "--target-rows": {"type": int, "default": TARGET_ROWS, "help": "rows per file"},
+    "--raw": {"help": "a raw table that another tool writes; default: that of the lake"},
     "--zones": {"help": "the zone list, as Parquet; default: taxi_zones.parquet in the lake"},
     "--artifacts": {"help": "where models are saved; default: below the lake"},
     "--overwrite": {"action": "store_true", "help": "replace a model of the same date"},

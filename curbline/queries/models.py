@@ -16,7 +16,7 @@ from curbline.models.forecast import forecast_month
 from curbline.operators.demand import daily_demand
 from curbline.operators.editions import hourly_counts
 from curbline.operators.summary import SUMMARY_KEYS
-from curbline.plans import training
+from curbline.plans import durations, training
 from curbline.queries import RUN_DATE
 from curbline.queries.demand import trips_and_months
 from curbline.queries.tables import summarized
@@ -170,3 +170,21 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of zones with similar working-day and weekend demand."""
     return cluster_profiles(demand_profiles(Archive(spark, data_dir).trips()))
+
+
+def train_trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed ride of the latest month, with the duration that a saved model predicts."""
+    schema = """tpep_pickup_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint,
+        trip_distance double, duration_seconds bigint, baseline_seconds bigint,
+        predicted_seconds double"""
+    trips, artifacts_root = Archive(spark, data_dir).trips(), scratch_folder(spark, "artifacts")
+    try:
+        report = durations.train_duration_model(trips, artifacts_root, RUN_DATE)
+    except forest.NotEnoughData:
+        return empty_frame(spark, schema)
+    return report.scored.select(
+        F.col("pickup_time").alias("tpep_pickup_datetime"),
+        *("pulocationid", "dolocationid", "trip_distance", "duration_seconds"),
+        F.lit(report.baseline_seconds).cast("bigint").alias("baseline_seconds"),
+        "predicted_seconds",
+    )

@@ -57,3 +57,17 @@ SELECT year, month, feature, month_rows::BIGINT AS month_rows, history_rows::BIG
     sum(abs(now / month_rows - before / history_rows)) / 2 AS drift
 FROM shares WHERE history_rows > 0 GROUP BY ALL
 """
+
+TIMED_TEST_TRIPS = """
+WITH timed AS (
+    SELECT *, file_year * 12 + file_month AS delivery,
+        (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) // 1000000 AS seconds
+    FROM yellow_trips
+    WHERE year(tpep_pickup_datetime) = file_year AND month(tpep_pickup_datetime) = file_month
+        AND seconds BETWEEN 1 AND 21600
+), latest AS (SELECT max(delivery) AS delivery FROM timed)
+SELECT tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, seconds AS duration_seconds,
+    (SELECT quantile_disc(seconds, 0.5) FROM timed ANTI JOIN latest USING (delivery))
+        AS baseline_seconds
+FROM timed SEMI JOIN latest USING (delivery)
+"""

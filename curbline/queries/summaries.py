@@ -9,6 +9,7 @@ from curbline.operators.sketches import measure_quantiles
 from curbline.operators.summary import summarize, zone_rollup
 from curbline.operators.tips import tip_breakdown
 from curbline.operators.trips import conform, without_strays
+from curbline.operators.revenue import daily_revenue
 from curbline.sources.archive import Archive
 
 
@@ -40,3 +41,8 @@ def tip_ratio_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 50th, 90th and 99th percentiles of distance and tip ratio per month and zone."""
     return measure_quantiles(Archive(spark, data_dir).trips())
+
+
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow charges, refunds and net revenue per day and pickup zone, each record counted once."""
+    return daily_revenue(Archive(spark, data_dir).deliveries())

@@ -48,3 +48,34 @@ FROM {IN_MONTH_TRIPS}
 WHERE isfinite(fare_amount) AND fare_amount > 0 AND isfinite(tip_amount)
 GROUP BY ALL
 """
+
+DAILY_REVENUE = """
+WITH records AS (
+    SELECT *, coalesce(fare_amount < 0, false) AS is_refund,
+        (total_amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT AS cents
+    FROM (
+        SELECT DISTINCT * EXCLUDE (file_year, file_month) FROM yellow_trips
+        WHERE tpep_pickup_datetime IS NOT NULL AND isfinite(total_amount)
+    )
+), numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+            dolocationid, fare_amount
+    ) AS nth
+    FROM records
+), paired AS (
+    SELECT *, count(*) OVER (
+        PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+            dolocationid, abs(fare_amount), nth
+    ) = 2 AS has_partner
+    FROM numbered
+)
+SELECT tpep_pickup_datetime::DATE AS pickup_date, pulocationid,
+    count(*) FILTER (NOT is_refund) AS charges, count(*) FILTER (is_refund) AS refunds,
+    count(*) FILTER (NOT is_refund AND NOT has_partner) AS net_trips,
+    count(*) FILTER (is_refund AND NOT has_partner) AS unmatched_refunds,
+    coalesce(sum(cents) FILTER (NOT is_refund), 0)::BIGINT AS charged_cents,
+    coalesce(sum(cents) FILTER (is_refund), 0)::BIGINT AS refund_cents,
+    sum(cents)::BIGINT AS net_cents
+FROM paired GROUP BY ALL
+"""

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW
-from curbline.frames import as_schema
+from curbline.frames import as_schema, small_frame
 from curbline.functions.clock import among
 from curbline.months import Month, month_due
 from curbline.operators.editions import as_first_edition, audit, current_trips
@@ -16,6 +17,7 @@ from curbline.operators.trips import DELIVERY, conform, delivered_months
 from curbline.plans import aggregation
 from curbline.plans.landing import restore
 from curbline.plans.late_trips import merge_delivery
+from curbline.plans.publishing import publish_editions
 from curbline.plans.reissues import land_editions, summarize_editions
 from curbline.sources.archive import Archive
 from curbline.sources.layout import Lake
@@ -140,3 +142,31 @@ def audit_summary_against_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     current = current_trips(archive.trips(), conform(archive.reissues(), YELLOW, "revision"))
     return audit(summarized(spark, data_dir).read(), current)
+
+
+def publish_checked_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edition's verdict, and what the raw table served after it was offered, oldest first."""
+    archive, lake = Archive(spark, data_dir), Lake(scratch_folder(spark, "lake"))
+    raw = MonthlyTable(spark, lake.raw(YELLOW.name), "revision int, year int, month int")
+    reissues = archive.reissues()
+    revisions = sorted(row.revision for row in reissues.select("revision").distinct().collect())
+    offers = [reissues.where(F.col("revision") == revision) for revision in revisions]
+    outcomes = []
+    for offer in [as_first_edition(archive.deliveries()), *offers]:
+        verdicts = publish_editions(offer, raw.root, lake.held_editions(YELLOW.name))
+        stored = raw.read().groupBy("year", "month").agg(F.max("revision"), F.count("*"))
+        served = {Month(year, month): figures for year, month, *figures in stored.collect()}
+        outcomes += [
+            (
+                *v.month,
+                v.revision,
+                v.rows,
+                v.covered_days,
+                v.accepted,
+                *served.get(v.month, (None, 0)),
+            )
+            for v in verdicts
+        ]
+    schema = """file_year int, file_month int, revision int, row_count bigint, covered_days int,
+        accepted boolean, served_revision int, served_rows bigint"""
+    return small_frame(spark, outcomes, schema)

@@ -67,3 +67,27 @@ FROM stored s FULL JOIN fresh f
     AND s.dolocationid IS NOT DISTINCT FROM f.dolocationid
 GROUP BY 1, 2
 """
+
+EDITION_VERDICTS = """
+WITH editions AS (
+    SELECT file_year, file_month, revision, count(*) AS row_count,
+        (count(DISTINCT pickup::DATE) FILTER (
+            year(pickup) = file_year AND month(pickup) = file_month
+        ))::INT AS covered_days
+    FROM (
+        SELECT file_year, file_month, 0 AS revision, tpep_pickup_datetime AS pickup
+        FROM yellow_trips
+        UNION ALL
+        SELECT file_year, file_month, revision, tpep_pickup_datetime FROM yellow_reissues
+    )
+    GROUP BY ALL
+), judged AS (
+    SELECT *,
+        10 * covered_days >= 9 * day(last_day(make_date(file_year, file_month, 1))) AS accepted
+    FROM editions
+)
+SELECT *, max(revision) FILTER (accepted) OVER so_far AS served_revision,
+    coalesce(arg_max(row_count, revision) FILTER (accepted) OVER so_far, 0) AS served_rows
+FROM judged
+WINDOW so_far AS (PARTITION BY file_year, file_month ORDER BY revision)
+"""

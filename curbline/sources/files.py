@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -41,10 +42,21 @@ class Files:
 
         Files get fresh names on every write, so this changes if any is replaced or removed.
         """
-        system, location = self.resolve(f"{folder}/[^_.]*")
-        children = system.globStatus(location) or ()
+        children = self._data_files(folder)
         return [children[0].getPath().getName(), len(children)] if len(children) else None
 
+    def digest(self, folder: str) -> str:
+        """Changes with the name, size or time of any data file, whoever wrote it."""
+        facts = [
+            (child.getPath().getName(), child.getLen(), child.getModificationTime())
+            for child in self._data_files(folder)
+        ]
+        return hashlib.sha256(json.dumps(sorted(facts)).encode()).hexdigest()
+
+    def _data_files(self, folder: str) -> Any:
+        system, location = self.resolve(f"{folder}/[^_.]*")
+        return system.globStatus(location) or ()
+
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write under a hidden name and then rename, so that no reader sees part of a note."""
         system, location = self.resolve(path)
@@ -65,9 +77,9 @@ class Files:
         hadoop.FileContext.getFileContext(self._settings).rename(source, target, options)
 
     def take_back(self, path: str) -> None:
-        """Remove a note that this run wrote."""
+        """Remove a note or a working copy that this run wrote under a name of its own."""
         system, location = self.resolve(path)
-        system.delete(location, False)
+        system.delete(location, True)
 
     def read_note(self, path: str) -> dict[str, Any]:
         """The note at ``path``. A missing file and an empty one both read as an empty note."""

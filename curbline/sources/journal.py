@@ -85,7 +85,9 @@ class Journal:
 
     def _intents(self) -> dict[str, Note]:
         paths = self._files.glob(f"{self._folder}/*.intent")
-        found = {path.rpartition("/")[2].split(".")[0]: self._files.read_note(path) for path in paths}
+        found = {
+            path.rpartition("/")[2].split(".")[0]: self._files.read_note(path) for path in paths
+        }
         return {name: intent for name, intent in found.items() if intent}
 
     def _changed(self, intent: Note) -> list[Month]:

@@ -44,6 +44,10 @@ class Lake:
         """CSV lines that could not be read as a trip, by delivery year and month."""
         return f"{self.root}/quarantine/{dataset}_lines"
 
+    def held_editions(self, dataset: str) -> str:
+        """Editions that were too incomplete to land, by delivery year, month and revision."""
+        return f"{self.root}/quarantine/{dataset}_editions"
+
     def state(self, job: str) -> str:
         """What an incremental job must remember between runs."""
         return f"{self.root}/state/{job}"

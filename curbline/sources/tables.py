@@ -119,11 +119,18 @@ class MonthlyTable:
         self._journal = Journal(self._files, self.root)
 
     def __contains__(self, month: Month) -> bool:
-        return month not in self.unfinished() and self._stored_folder(month) is not None
+        return month not in self.unfinished() and self.file_count(month) > 0
 
     def folder(self, month: Month) -> str:
         return f"{self.root}/{slice_folder(month)}"
 
+    def stored_folder(self, month: Month) -> str:
+        """Like :meth:`folder`, unless another tool has stored the month under a padded number."""
+        plain, padded = self.folder(month), f"{self.root}/year={month.year}/month={month.month:02}"
+        if plain == padded or self._files.exists(plain) or not self._files.exists(padded):
+            return plain
+        return padded
+
     def months(self) -> list[Month]:
         """The months that were written completely, in time order."""
         stored = filter(None, map(month_of_path, self._filled_folders()))
@@ -165,7 +172,7 @@ class MonthlyTable:
         if months is None:
             folders = self._filled_folders()
         else:
-            folders = [self._stored_folder(month) or self.folder(month) for month in months]
+            folders = list(map(self.stored_folder, months))
         scans = self._scans(folders)
         return union_all(map(prepare, scans) if prepare else scans)
 
@@ -181,6 +188,14 @@ class MonthlyTable:
             names = ", ".join(map(str, broken))
             raise MonthUnusable(f"a write of {names} in {self.root} has not finished")
 
+    def file_count(self, month: Month) -> int:
+        outline = self._files.outline(self.stored_folder(month))
+        return outline[1] if outline else 0
+
+    def digest(self, month: Month) -> str:
+        """A value that changes whenever the month's files do."""
+        return self._files.digest(self.stored_folder(month))
+
     def row_counts(self, months: Sequence[Month]) -> dict[Month, int]:
         """Rows per month, from the Parquet footers."""
         keys_only = type(self)(self.spark, self.root, "year int, month int")
@@ -232,11 +247,6 @@ class MonthlyTable:
             overwrite_partitions(rows, self.root)
         return written
 
-    def _stored_folder(self, month: Month) -> str | None:
-        """Other tools may pad the month's number."""
-        names = dict.fromkeys((self.folder(month), f"{self.root}/year={month.year}/month={month.month:02}"))
-        return next(filter(self._files.outline, names), None)
-
     def _filled_folders(self) -> list[str]:
         folders = self._files.glob(f"{self.root}/year=*/month=*")
         return list(compress(folders, side_by_side(self.spark, self._files.outline, folders, 8)))
@@ -256,7 +266,9 @@ class MonthlyTable:
         try:
             stored = self.spark.read.parquet(folder).schema
         except (PySparkException, Py4JJavaError) as failure:
-            raise MonthUnusable(f"{month_of_path(folder)} in {self.root} can't be read") from failure
+            raise MonthUnusable(
+                f"{month_of_path(folder)} in {self.root} can't be read"
+            ) from failure
         return StructType([*stored, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
 
 

@@ -85,7 +85,8 @@ class _Progress:
 def _judged(trips: DataFrame, progress: _Progress) -> DataFrame:
     """Add ``clock``, the pickup in seconds, and the ``reason`` why a trip can't count, if any."""
     wait = F.lit(timedelta(seconds=progress.wait_seconds))
-    believable = F.col("pickup_time") < F.add_months(delivery_start(), 1).cast("timestamp_ntz") + wait
+    month_end = F.add_months(delivery_start(), 1).cast("timestamp_ntz")
+    believable = F.col("pickup_time") < month_end + wait
     reason = (
         F.when(F.col("pickup_time").isNull(), NO_PICKUP)
         .when(~F.coalesce(believable, F.lit(False)), AHEAD_OF_DELIVERY)

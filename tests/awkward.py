@@ -107,6 +107,8 @@ def _yellow(draw: random.Random) -> list[dict]:
     rows = [row for file in _YELLOW_MONTHS for row in _trips(draw, file, 250)]
     resent = [{**row, "file_year": 2022, "file_month": 3} for row in draw.sample(rows, 30)]
     refunds = [{**row, "fare_amount": -5.0} for row in draw.sample(rows, 30)]
+    for number, row in enumerate(rows + refunds):
+        row["total_amount"] = (0.125, -1.005, 12.0, None, float("inf"))[number % 5]
     surge = [trip("2022-02-15 12:00:00", 5, 5) for _ in range(40)]
     only_strays = [trip("2021-11-13 02:00:00", file="2022-04"), trip(None, file="2022-04")]
     return rows + resent + refunds + surge + only_strays

@@ -22,6 +22,7 @@ TABLES = (
     "fhvhv_trips",
     "taxi_zones",
     "feed_probes",
+    "documents",
 )
 
 

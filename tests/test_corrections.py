@@ -53,7 +53,9 @@ def test_an_older_edition_is_refused_after_a_stop(spark, tmp_path, first, apply)
 
     apply(first, table.root)
     assert not apply(reissue(spark, 2, "2021-12-07 10:00"), table.root)
-    assert rows_of(spark.read.parquet(table.root), "month", "revision") == Counter([(11, 0), (12, 3)])
+    assert rows_of(
+        spark.read.parquet(table.root), "month", "revision"
+    ) == Counter([(11, 0), (12, 3)])
     assert apply(reissue(spark, 3, "2021-12-08 10:00"), table.root)
     assert rows_of(table.read(), "month", "revision") == Counter([(11, 0), (12, 3)])
 

@@ -198,7 +198,9 @@ def test_restoring_takes_the_wanted_months_that_the_archive_has(spark, tmp_path)
 @pytest.mark.parametrize("ending", [nullcontext, stopped_after_commit])
 def test_the_first_publication_does_not_replace_a_reissue(spark, host, ending):
     host.offer(DECEMBER, [trip("2021-12-05 10:00")])
-    edition = frame(spark, [trip("2021-12-06 10:00", revision=2)], f"{YELLOW.delivery_columns}, revision int")
+    edition = frame(
+        spark, [trip("2021-12-06 10:00", revision=2)], f"{YELLOW.delivery_columns}, revision int"
+    )
     with ending():
         land_editions(edition, host.raw.root)
     assert Lander(spark, YELLOW, host.template, host.root).land(DECEMBER).status == SUPERSEDED

@@ -9,6 +9,7 @@ from curbline.feeds import FEEDS, FHV, YELLOW_CORE_COLUMNS
 from curbline.queries import demand, models, quality, routes, summaries
 from tests.builders import ZONE_COLUMNS, at, rows_of, trip, write_parquet
 
+PROBE_COLUMNS = "probe_id long, probed_at timestamp_ntz, file_name string, http_status int"
 ZONES = [(1, "North", "Park"), (2, "north", "Park"), (3, None, None)]
 
 
@@ -21,7 +22,7 @@ def report(spark, tmp_path):
             "taxi_zones": ZONE_COLUMNS,
             "yellow_early_trips": f"{YELLOW_CORE_COLUMNS}, file_year int, file_month int",
             "yellow_csv_lines": "line_id bigint, line_text string, file_year int, file_month int",
-            "feed_probes": "probe_id long, probed_at timestamp_ntz, file_name string, http_status int",
+            "feed_probes": PROBE_COLUMNS,
         }
         zones = [{"locationid": key, "borough": b, "zone_name": name} for key, b, name in ZONES]
         tables |= {"yellow_trips": yellow, "taxi_zones": zones}
@@ -65,7 +66,10 @@ def test_borough_flows_keep_trips_without_a_borough(report):
 
 
 def test_the_rollup_averages_trips_and_not_days(report):
-    yellow = [trip(f"2022-01-0{day} 10:00", None, trip_distance=d) for day, d in ((5, 1.0), (5, 2.0), (6, 6.0))]
+    yellow = [
+        trip(f"2022-01-0{day} 10:00", None, trip_distance=d)
+        for day, d in ((5, 1.0), (5, 2.0), (6, 6.0))
+    ]
     assert_rows(
         report(summaries.summary_rollup, yellow),
         [
@@ -80,7 +84,9 @@ def test_the_rollup_averages_trips_and_not_days(report):
 
 def test_the_weekly_peak_goes_by_the_mean_and_then_the_weekday(report):
     # January 2022 has five Sundays, and four Tuesdays and Wednesdays.
-    yellow = [trip(f"2022-01-0{day} {hour}:00", 1) for day, hour in ((2, "08"), (4, "09"), (5, "07"))]
+    yellow = [
+        trip(f"2022-01-0{day} {hour}:00", 1) for day, hour in ((2, "08"), (4, "09"), (5, "07"))
+    ]
     assert_rows(
         report(demand.weekly_demand_profile, yellow),
         [
@@ -92,7 +98,13 @@ def test_the_weekly_peak_goes_by_the_mean_and_then_the_weekday(report):
 
 
 def test_growth_does_not_reach_across_a_missing_month(report):
-    days = [("2021-11-05", 1), ("2021-11-05", 2), ("2022-01-05", 1), ("2022-02-05", 1), ("2022-02-06", 2)]
+    days = [
+        ("2021-11-05", 1),
+        ("2021-11-05", 2),
+        ("2022-01-05", 1),
+        ("2022-02-05", 1),
+        ("2022-02-06", 2),
+    ]
     assert_rows(
         report(demand.zone_monthly_growth, [trip(day, zone) for day, zone in days]),
         [
@@ -118,7 +130,9 @@ def test_the_trend_treats_a_missing_month_as_unknown(report):
 def test_unusual_days_use_the_mean_of_two_middle_values(report):
     # Four Tuesdays: the median is 5.5, and that of the differences 4.5, 0.5, 0.5 and 14.5 is 2.5.
     counts = {1: 1, 8: 5, 15: 6, 22: 20, 2: 4, 9: 4, 16: 4}
-    yellow = [trip(datetime(2022, 2, day), 1) for day, count in counts.items() for _ in range(count)]
+    yellow = [
+        trip(datetime(2022, 2, day), 1) for day, count in counts.items() for _ in range(count)
+    ]
     assert rows_of(report(demand.unusual_demand_days, yellow)) == Counter(
         [
             (1, date(2022, 2, 22), 20, 5.5, 2.5, 5.8, "surge"),
@@ -142,7 +156,11 @@ def test_tied_feeds_lead_by_name_also_without_a_zone(report):
 
 
 def test_net_flow_starts_anew_at_midnight(report):
-    yellow = [trip("2022-01-31 22:00", 2, 2), trip("2022-01-31 21:00", 2, 1), trip("2022-01-31 23:55", 1, 2)]
+    yellow = [
+        trip("2022-01-31 22:00", 2, 2),
+        trip("2022-01-31 21:00", 2, 1),
+        trip("2022-01-31 23:55", 1, 2),
+    ]
     yellow.append(trip("2022-01-31 10:00", 1, 2, lasts=timedelta(hours=6, seconds=1)))
     assert rows_of(report(demand.zone_net_flow, yellow)) == Counter(
         [
@@ -156,7 +174,9 @@ def test_net_flow_starts_anew_at_midnight(report):
 
 
 def test_travel_time_percentiles_are_observed_durations(report):
-    yellow = [trip("2022-01-05 10:00", 1, 2, lasts=timedelta(seconds=s)) for s in (0.9, 10, 20.9, 30, 100)]
+    yellow = [
+        trip("2022-01-05 10:00", 1, 2, lasts=timedelta(seconds=s)) for s in (0.9, 10, 20.9, 30, 100)
+    ]
     assert_rows(report(routes.route_travel_times, yellow), [(1, 2, 10, 4, 40.0, 20, 100)])
 
 
@@ -180,8 +200,14 @@ def test_availability_goes_by_the_latest_probe(report):
 
 def test_baselines_fall_back_step_by_step(report):
     # Training rows have 1 and 3 trips in zone 1, and 8 in zone 2. Each test row has one trip.
-    yellow = [trip("2022-01-04 10:00", 1)] + [trip("2022-01-04 11:00", 1)] * 3 + [trip("2022-01-04 10:00", 2)] * 8
-    yellow += [trip("2022-02-01 11:00", 1), trip("2022-02-01 12:00", 1), trip("2022-02-01 10:00", 3)]
+    yellow = [
+        trip("2022-01-04 10:00", 1)
+    ] + [trip("2022-01-04 11:00", 1)] * 3 + [trip("2022-01-04 10:00", 2)] * 8
+    yellow += [
+        trip("2022-02-01 11:00", 1),
+        trip("2022-02-01 12:00", 1),
+        trip("2022-02-01 10:00", 3),
+    ]
     assert_rows(
         report(models.baseline_demand_error, yellow),
         [
@@ -193,8 +219,16 @@ def test_baselines_fall_back_step_by_step(report):
 
 
 def test_drift_compares_a_month_with_all_earlier_ones(report):
-    yellow = [trip("2021-11-02 10:00", 1), trip("2021-11-02 10:00", 2), trip("2021-11-02 10:00", None)]
-    yellow += [trip("2022-01-04 10:00", 1), trip("2022-01-04 11:00", 3), trip("2022-01-04 11:00", 3)]
+    yellow = [
+        trip("2021-11-02 10:00", 1),
+        trip("2021-11-02 10:00", 2),
+        trip("2021-11-02 10:00", None),
+    ]
+    yellow += [
+        trip("2022-01-04 10:00", 1),
+        trip("2022-01-04 11:00", 3),
+        trip("2022-01-04 11:00", 3),
+    ]
     assert_rows(
         report(models.demand_feature_drift, yellow),
         [
@@ -208,6 +242,27 @@ def test_drift_compares_a_month_with_all_earlier_ones(report):
 
 def test_rows_with_equal_fingerprints_are_not_taken_for_repeats(report):
     # A hash passes over nulls, so it can't tell which of two neighbouring columns has the 1.
-    yellow = [trip("2022-01-05", 1, None), trip("2022-01-05", None, 1), *[trip("2022-01-06", 1, 2)] * 3]
+    yellow = [
+        trip("2022-01-05", 1, None),
+        trip("2022-01-05", None, 1),
+        *[trip("2022-01-06", 1, 2)] * 3,
+    ]
     found = report(quality.delivery_quality_report, yellow)
     assert rows_of(found, "row_count", "null_zones", "repeated_rows") == Counter([(5, 2, 2)])
+
+
+def test_a_refund_cancels_one_charge_of_its_own_ride(report):
+    def record(fare, total, **columns):
+        return trip("2022-01-05 10:00", None, fare_amount=fare, total_amount=total, **columns)
+
+    yellow = [
+        record(10.0, 1.005),
+        record(10.0, 1.005, file="2022-02"),
+        record(10.0, 2.0),
+        record(None, 0.125),
+    ]
+    yellow += [record(-10.0, -0.125), record(-10.0, -1.0, vendorid=2), record(-9.0, -3.0)]
+    yellow += [record(10.0, float("nan")), record(10.0, None)]
+    assert rows_of(report(summaries.daily_net_revenue, yellow)) == Counter(
+        [(date(2022, 1, 5), None, 3, 3, 2, 2, 101 + 200 + 13, -13 - 100 - 300, -99)]
+    )

@@ -43,6 +43,8 @@ STATED_IN_SQL = {
     tables.refresh_reissued_summary: tables_sql.NEWEST_EDITIONS_SUMMARY,
     tables.merge_late_trips: tables_sql.SUMMARY_WITH_STRAYS,
     tables.audit_summary_against_raw: tables_sql.SUMMARY_AUDIT,
+    tables.publish_checked_editions: tables_sql.EDITION_VERDICTS,
+    summaries.daily_net_revenue: summaries_sql.DAILY_REVENUE,
     quality.month_coverage: quality_sql.MONTH_COVERAGE,
     quality.feed_availability: quality_sql.FILE_AVAILABILITY,
     quality.delivery_quality_report: quality_sql.DELIVERY_FAULTS,
