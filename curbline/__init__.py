@@ -14,4 +14,6 @@
     Jobs that keep a table current as files arrive.
 ``queries``
     Ready-made reports over an archive of deliveries.
+``llm``
+    Optional operators that prepare text corpora for training language models.
 """
