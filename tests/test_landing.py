@@ -110,9 +110,9 @@ def test_a_restart_finishes_a_catch_up_that_failed_midway(host):
     assert host.catch_up() == [ALREADY_LANDED, LANDED, ALREADY_LANDED]
 
 
-def test_a_half_written_month_is_landed_again(host, tmp_path):
-    half = tmp_path / "lake/dataset/yellow/year=2021/month=11/part-0.parquet"
-    write_parquet(half, [trip("2021-11-05 10:00")], YELLOW.columns)
+def test_a_half_written_month_is_landed_again(spark, host):
+    with stopped_after_commit():
+        restore(frame(spark, [trip("2021-11-05 10:00")]), host.raw.root)
     assert host.catch_up()[0] == LANDED
     assert host.raw.row_counts([NOVEMBER]) == {NOVEMBER: 3}
 
@@ -208,15 +208,6 @@ def test_the_first_publication_does_not_replace_a_reissue(spark, host, ending):
     assert rows_of(spark.read.parquet(host.raw.root), "revision") == Counter([(2,)])
 
 
-def test_a_catch_up_redoes_a_half_written_month(spark, host):
-    host.offer(DECEMBER, [trip("2021-12-05 10:00")])
-    lander = Lander(spark, YELLOW, host.template, host.root)
-    with stopped_after_commit():
-        lander.land(DECEMBER)
-    assert [report.status for report in lander.catch_up([DECEMBER])] == [LANDED]
-    assert host.raw.read().count() == 1
-
-
 def test_a_failed_csv_landing_leaves_the_quarantine_as_it_was(spark, host):
     lander = Lander(spark, YELLOW, host.template, host.root, last_csv_year=2021)
     host.offer_csv(DECEMBER, "first,broken,line\n")
