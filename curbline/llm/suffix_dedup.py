@@ -7,13 +7,13 @@ difference-cover algorithm and compares the prefixes of neighbours.
 
 Sorting every suffix would shuffle the corpus many times over. Three steps spare that, and none
 can change the result: suffixes whose anchor occurs once in the corpus are not sent; of identical
-snippets only the earliest is; and a snippet that is alone under its anchor needs no sorting.
+pieces of text only the earliest is; and a snippet that is alone under its anchor needs no sorting.
 Hashes only route. What is removed is always decided by comparing bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.frames import union_all
-from curbline.llm.anchors import anchored_runs
+from curbline.llm.anchors import Runs, anchored_runs
 from curbline.llm.batches import (
     binary_column,
     bounds_of,
@@ -32,15 +32,28 @@ from curbline.llm.batches import (
     spread,
     whole_groups,
 )
-from curbline.llm.corpus import document_bytes, one_row_per_id, or_empty, spare_name, store
+from curbline.llm.corpus import (
+    document_bytes,
+    one_row_per_id,
+    or_empty,
+    shuffle_partitions,
+    spare_name,
+    store,
+)
 from curbline.llm.difference_cover import suffix_array
+from curbline.llm.words import mix
 from curbline.sources.scratch import broadcast_if_few
 
 # An anchor with more different snippets is replaced by longer ones, which bounds a shard.
 MAX_SNIPPETS = 10_000
 
-_RUNS = "doc_id long, start int, windows int, anchor long, sightings int"
-_SNIPPETS = "doc_id long, start int, anchor long, sightings int, body binary"
+# Runs are shuffled as packed records, and a task holds a lane or so of them at a time.
+_LANES_PER_PARTITION = 16
+_RECORD = np.dtype(
+    [("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("repeats", "?")]
+)
+_RUNS = "doc_id long, start int, windows int"
+_SNIPPETS = "doc_id long, start int, sightings int, anchor long, body binary"
 # What is left of a character at either end of some UTF-8, read as one letter per byte.
 _BROKEN_ENDS = r"\A[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
@@ -110,15 +123,18 @@ def repeated_spans(
     # Shorter anchors make longer runs, but repeat more often by chance.
     anchor_length = max(1, (length - 1) // 3 - 1)
     suspects = _suspect_runs(bodies, length, anchor_length)
-    cut_out = bodies.join(suspects, "doc_id").mapInArrow(partial(_cut_out, length=length), _SNIPPETS)
-    shards = _bounded_shards(_earliest(cut_out), length, anchor_length, max_snippets)
+    passages = bodies.join(suspects, "doc_id").mapInArrow(
+        partial(_passages, length=length), "doc_id long, start int, body binary"
+    )
+    snippets = _snippets(_earliest(passages, "body"), length, anchor_length)
+    shards = _bounded_shards(snippets, length, anchor_length, max_snippets)
 
     firsts = (
         shards.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_first_windows, length=length), "doc_id long, start int, windows int")
+        .mapInArrow(partial(_first_windows, length=length), _RUNS)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
+        .agg(_collected("firsts"))
     )
     schema = "doc_id long, spans array<struct<start: int, stop: int>>"
     both = suspects.join(firsts, "doc_id", "left")
@@ -127,73 +143,117 @@ def repeated_spans(
 
 def _suspect_runs(bodies: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Per document, the ``runs`` of windows whose anchor is sighted more than once."""
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(bodies)
+    deal = partial(_deal_runs, length=length, anchor_length=anchor_length, lanes=lanes)
+    suspects = (
+        bodies.mapInArrow(deal, "lane long, runs binary")
+        .repartition("lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(_sighted_again, _RUNS)
+    )
+    return store(suspects.groupBy("doc_id").agg(_collected("runs")))
 
-    def find_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "body"):
-            runs = anchored_runs(*byte_view(batch["body"]), length, anchor_length)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].to_numpy()[runs.text],
-                    "start": runs.start.astype(np.int32),
-                    "windows": runs.windows.astype(np.int32),
-                    "anchor": runs.anchor,
-                    "sightings": runs.sightings.astype(np.int32),
-                }
-            )
 
-    # Finding the runs twice is cheaper than storing them.
-    runs = bodies.mapInArrow(find_runs, _RUNS)
-    repeated = store(
-        runs.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1").select("anchor")
-    )
-    run = F.struct("start", "windows", "anchor", "sightings")
-    suspects = runs.join(repeated, "anchor", "left_semi")
-    return store(suspects.groupBy("doc_id").agg(F.collect_list(run).alias("runs")))
+def _collected(name: str) -> Column:
+    return F.collect_list(F.struct("start", "windows")).alias(name)
+
 
+def _deal_runs(
+    batches: Batches, length: int, anchor_length: int, lanes: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack each batch's runs by lane. An anchor's lane gets one of them; its others are spread.
+
+    Those others are known to repeat, so they may go anywhere, and no anchor can flood a lane.
+    """
+    for batch in portions(batches, "body", 2**23):
+        runs = anchored_runs(*byte_view(batch["body"]), length, anchor_length)
+        _, firsts, counts = np.unique(runs.anchor, return_index=True, return_counts=True)
+        records = np.empty(len(runs.anchor), _RECORD)
+        records["anchor"], records["doc_id"] = runs.anchor, batch["doc_id"].to_numpy()[runs.text]
+        records["start"], records["windows"], records["repeats"] = runs.start, runs.windows, True
+        records["repeats"][firsts] = (counts > 1) | (runs.sightings[firsts] > 1)
+        lane = np.arange(len(records)) % lanes
+        lane[firsts] = mix(runs.anchor[firsts].view(np.uint64)) % lanes
+        used, sizes = np.unique(lane, return_counts=True)
+        packed = records[np.argsort(lane, kind="stable")].view(np.uint8)
+        bounds = bounds_of(sizes * _RECORD.itemsize)
+        yield pa.record_batch({"lane": used, "runs": binary_column(packed, bounds)})
+
+
+def _sighted_again(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for rows, _ in whole_groups(portions(batches, "runs", 2**23), "lane"):
+        records = np.frombuffer(byte_view(rows["runs"])[0], _RECORD)
+        _, anchors, counts = np.unique(records["anchor"], return_inverse=True, return_counts=True)
+        records = records[records["repeats"] | (counts[anchors] > 1)]
+        yield pa.record_batch(
+            {name: records[name].copy() for name in ("doc_id", "start", "windows")}
+        )
 
-def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
-    """For a column of lists of structs: the row of each element, then the named fields."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    elements = lists.flatten()
-    fields = [elements.field(name).to_numpy() for name in names]
-    return [np.repeat(np.arange(len(lists)), lengths), *fields]
 
+def _covered(
+    batch: pa.RecordBatch, signs: Mapping[str, int], beyond: int
+) -> tuple[np.ndarray, ...]:
+    """Row, start and stop of the maximal stretches of windows, each reaching ``beyond`` further.
 
-def _snippets(
-    batch: pa.RecordBatch, runs: Iterable[np.ndarray], length: int, shift: np.ndarray | int = 0
-) -> pa.RecordBatch:
-    """The bytes of each run's windows. ``shift`` is where a run's text starts in its document."""
-    row, start, windows, anchor, sightings = runs
+    Windows are given by columns of runs, which are added or, with a sign of -1, taken away. All
+    rows are laid on one line, far apart, and swept together.
+    """
+    places, steps = [], []
+    for column, sign in signs.items():
+        runs, counts = batch[column].flatten(), batch[column].value_lengths().fill_null(0)
+        row = np.repeat(np.arange(batch.num_rows), counts.to_numpy())
+        start = (row << 32) + runs.field("start").to_numpy()
+        places += [start, start + runs.field("windows").to_numpy()]
+        steps += [np.full(len(row), sign), np.full(len(row), -sign)]
+    places, at = np.unique(np.concatenate(places), return_inverse=True)
+    inside = np.flatnonzero(np.cumsum(np.bincount(at, np.concatenate(steps))) > 0)
+    start, stop = places[inside], places[inside + 1] + beyond
+    apart = np.flatnonzero(start[1:] > stop[:-1])
+    start, stop = np.append(start[:1], start[apart + 1]), np.append(stop[apart], stop[-1:])
+    return start >> 32, start.astype(np.int32), stop.astype(np.int32)
+
+
+def _bytes_at(
+    batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, size: np.ndarray
+) -> pa.Array:
     data, bounds = byte_view(batch["body"])
-    sizes = windows + length - 1
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].to_numpy()[row],
-            "start": (start + shift).astype(np.int32),
-            "anchor": anchor,
-            "sightings": sightings.astype(np.int32),
-            "body": binary_column(data[spread(bounds[row] + start, sizes)], bounds_of(sizes)),
-        }
-    )
+    return binary_column(data[spread(bounds[row] + start, size)], bounds_of(size))
+
 
+def _passages(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of every stretch of suspect windows."""
+    for batch in portions(batches, "body"):
+        row, start, stop = _covered(batch, {"runs": 1}, beyond=0)
+        body = _bytes_at(batch, row, start, stop - start + length - 1)
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "start": start, "body": body})
 
-def _cut_out(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+
+def _cut(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "body", 2**19):
-        runs = _fields(batch["runs"], "start", "windows", "anchor", "sightings")
-        for first in range(0, len(runs[0]), 2**14):
-            yield _snippets(batch, [each[first : first + 2**14] for each in runs], length)
+        found = anchored_runs(*byte_view(batch["body"]), length, anchor_length)
+        for first in range(0, len(found.text), 2**14):
+            runs = Runs(*(column[first : first + 2**14] for column in found))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(runs.text),
+                    "start": (batch["start"].to_numpy()[runs.text] + runs.start).astype(np.int32),
+                    "sightings": runs.sightings.astype(np.int32),
+                    "anchor": runs.anchor,
+                    "body": _bytes_at(batch, runs.text, runs.start, runs.windows + length - 1),
+                }
+            )
 
 
-def _cut_again(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "body", 2**16):
-        runs = anchored_runs(*byte_view(batch["body"]), length, anchor_length)
-        yield _snippets(batch, runs, length, batch["start"].to_numpy()[runs.text])
+def _snippets(passages: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Passages cut into snippets, each the bytes of one run of windows."""
+    cut = partial(_cut, length=length, anchor_length=anchor_length)
+    return _earliest(passages.mapInArrow(cut, _SNIPPETS), "anchor", "body")
 
 
-def _earliest(snippets: DataFrame) -> DataFrame:
-    """The earliest of identical snippets. No window of the others can be a first one."""
-    first = F.min(F.struct("doc_id", "start", "sightings")).alias("first")
-    return store(snippets.groupBy("anchor", "body").agg(first).select("first.*", "anchor", "body"))
+def _earliest(pieces: DataFrame, *keys: str) -> DataFrame:
+    """The earliest of identical pieces of text. No window of the others can be a first one."""
+    first = F.min(F.struct(*(name for name in pieces.columns if name not in keys))).alias("first")
+    return store(pieces.groupBy(*keys).agg(first).select("first.*", *keys))
 
 
 def _bounded_shards(snippets: DataFrame, length: int, anchor_length: int, most: int) -> DataFrame:
@@ -210,17 +270,20 @@ def _bounded_shards(snippets: DataFrame, length: int, anchor_length: int, most:
             break
         settled.append(snippets.join(crowded, "anchor", "left_anti"))
         anchor_length = length - (length - anchor_length) // 4
-        again = partial(_cut_again, length=length, anchor_length=anchor_length)
-        snippets = _earliest(snippets.join(crowded, "anchor", "left_semi").mapInArrow(again, _SNIPPETS))
+        snippets = _snippets(snippets.join(crowded, "anchor", "left_semi"), length, anchor_length)
     return union_all([*settled, snippets])
 
 
 def _first_windows(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that are the first of their kind, for whole anchors at a time."""
     for rows, bounds in whole_groups(batches, "anchor"):
-        alone = np.repeat(np.diff(bounds) == 1, np.diff(bounds)) & (rows["sightings"].to_numpy() == 1)
+        alone = np.repeat(
+            np.diff(bounds) == 1, np.diff(bounds)
+        ) & (rows["sightings"].to_numpy() == 1)
         windows = np.diff(byte_view(rows["body"])[1]) - length + 1
-        whole = rows.select(["doc_id", "start"]).append_column("windows", pa.array(windows, pa.int32()))
+        whole = rows.select(["doc_id", "start"]).append_column(
+            "windows", pa.array(windows, pa.int32())
+        )
         yield whole.filter(alone)
         if not alone.all():
             yield _sort_shard(rows.filter(~alone), length)
@@ -267,20 +330,7 @@ def _sort_shard(snippets: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _spans(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     """The bytes under the suspect windows that are not first ones, as maximal spans."""
     for batch in batches:
-        # All documents of the batch lie on one line, far apart, and are swept together.
-        places, steps = [], []
-        for column, sign in (("runs", 1), ("firsts", -1)):
-            row, start, windows = _fields(batch[column], "start", "windows")
-            places += [(row << 32) + start, (row << 32) + start + windows]
-            steps += [np.full(len(row), sign), np.full(len(row), -sign)]
-        places, at = np.unique(np.concatenate(places), return_inverse=True)
-        repeats = np.flatnonzero(np.cumsum(np.bincount(at, np.concatenate(steps))) > 0)
-        if not len(repeats):
-            continue
-        start, stop = places[repeats], places[repeats + 1] + length - 1
-        apart = start[1:] > stop[:-1]
-        start, stop = start[np.append(True, apart)], stop[np.append(apart, True)]
-        rows, counts = np.unique(start >> 32, return_counts=True)
-        ends = [(end & 0xFFFFFFFF).astype(np.int32) for end in (start, stop)]
+        row, *ends = _covered(batch, {"runs": 1, "firsts": -1}, beyond=length - 1)
+        rows, counts = np.unique(row, return_counts=True)
         spans = list_column(pa.StructArray.from_arrays(ends, ["start", "stop"]), bounds_of(counts))
-        yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy()[rows], "spans": spans})
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "spans": spans})
