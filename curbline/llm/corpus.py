@@ -38,6 +38,9 @@ def store(rows: DataFrame) -> DataFrame:
 
     Otherwise those files stay until the next garbage collection, and a job of several steps
     needs disk for all of them at once.
+
+    An aggregate is also stored before it is joined back to its rows. Spark splits a hot key's rows
+    over tasks only if both sides of the join come straight from a shuffle.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)

@@ -33,7 +33,7 @@ from curbline.llm.words import Words, lower_ascii, ngram_hashes, window_sums
 # Words are counted in this many hashed cells, which bounds what is collected and broadcast.
 _WORD_CELLS = 2**20
 # A prefix is longer than it must be by one spare shingle for every so many of its set.
-_SPARE_EVERY = 64
+_SPARE_EVERY = 32
 # A chunk holds about this many shingles, and each set counts as a thousandth of it at least.
 TILE_CAPACITY = 500_000
 
@@ -192,7 +192,7 @@ def _candidates(
     outlines = store(bodies.mapInArrow(outline, schema))
     firsts = outlines.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     membership = store(
-        outlines.join(firsts, "digest", "left").select(
+        outlines.join(store(firsts), "digest", "left").select(
             "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")
         )
     )
@@ -209,21 +209,26 @@ def _shared_postings(outlines: DataFrame, least: Fraction) -> DataFrame:
     """``member`` and ``token`` for the prefix shingles that a set of fitting size also has.
 
     The smaller of two similar sets has the shared shingles within an even shorter prefix, so only
-    that one is indexed. A shingle's sets are reduced to three numbers before they are shuffled.
+    that one is indexed. A shingle's sets are reduced to four numbers before they are shuffled.
     """
     top, bottom = least.numerator, least.denominator
     size = F.col("n_shingles")
     least_overlap = F.ceil(size * (2 * top) / (top + bottom))
-    indexed = size - least_overlap + 1 + F.floor(size / _SPARE_EVERY)
-    index = (
-        outlines.withColumn("token", F.explode(F.slice("prefix", 1, indexed.cast("int"))))
-        .groupBy("token")
-        .agg(F.min("doc_id").alias("first"), F.min(size).alias("low"), F.max(size).alias("high"))
+    indexed = F.col("place") <= size - least_overlap + F.floor(size / _SPARE_EVERY)
+    postings = outlines.select("doc_id", size, F.posexplode("prefix").alias("place", "token"))
+    index = store(
+        postings.groupBy("token")
+        .agg(
+            F.min(F.when(indexed, F.col("doc_id"))).alias("first"),
+            F.min(F.when(indexed, size)).alias("low"),
+            F.max(F.when(indexed, size)).alias("high"),
+            F.count("*").alias("sets"),
+        )
+        .where("sets > 1 AND first IS NOT NULL")
     )
     fits = (size >= F.col("low")) & (size * top <= F.col("high") * bottom)
     met = store(
-        outlines.select("doc_id", size, F.explode("prefix").alias("token"))
-        .join(index, "token")
+        postings.join(index, "token")
         .where(fits & (F.col("doc_id") != F.col("first")))
         .select("token", "doc_id", "first")
     )
@@ -247,7 +252,7 @@ def _followers(postings: DataFrame, sizes: DataFrame, least: Fraction, capacity:
         .select("member", F.greatest(size, F.lit(capacity // 1000)).alias("weight"))
     )
     kept = store(postings.join(hopeful, "member"))
-    leaders = kept.groupBy("token").agg(F.min("member").alias("block"))
+    leaders = store(kept.groupBy("token").agg(F.min("member").alias("block")))
     return kept.join(leaders, "token").where("member != block").select("block", "member", "weight")
 
 
@@ -280,23 +285,23 @@ def _seats_of_stragglers(members: DataFrame, components: DataFrame) -> DataFrame
 
     That covers every pair of different chunks that could still join two components.
     """
+    if members.isEmpty():
+        return None
     labelled = members.join(components.withColumnRenamed("node", "member"), "member", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "member"))
     sizes = labelled.groupBy("block", "component").count()
     main = sizes.groupBy("block").agg(
         F.max(F.struct("count", "component"))["component"].alias("main")
     )
-    sorted_out = store(labelled.join(main, "block"))
+    sorted_out = store(labelled.join(store(main), "block"))
     stragglers = sorted_out.where("component != main")
     if stragglers.isEmpty():
         return None
 
     # Stragglers are dealt into chunks of their own, as large as those of the whole block.
-    rows = sorted_out.groupBy("block").agg(
-        F.ceil(F.max("chunks") * F.count_if(F.col("component") != F.col("main")) / F.count("*"))
-        .cast("int")
-        .alias("rows")
-    )
+    share = F.count_if(F.col("component") != F.col("main")) / F.count("*")
+    needed = F.ceil(F.max("chunks") * share).cast("int")
+    rows = store(sorted_out.groupBy("block").agg(needed.alias("rows")))
     as_row = tiles.with_every_chunk(stragglers.join(rows, "block")).select(
         "member",
         "block",

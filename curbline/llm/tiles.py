@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import whole_groups
+from curbline.llm.corpus import store
 
 TILE = ["block", "row", "column"]
 
@@ -23,10 +24,9 @@ def deal(followers: DataFrame, capacity: int) -> DataFrame:
 
     ``followers`` may repeat rows and lacks the leaders, which are added.
     """
-    members = followers.groupBy("block", "member").agg(F.max("weight").alias("weight"))
-    blocks = members.groupBy("block").agg(
-        F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).cast("int").alias("chunks")
-    )
+    members = store(followers.groupBy("block", "member").agg(F.max("weight").alias("weight")))
+    chunks = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).cast("int")
+    blocks = store(members.groupBy("block").agg(chunks.alias("chunks")))
     leaders = blocks.withColumn("member", F.col("block"))
     return (
         members.drop("weight")
