@@ -105,16 +105,17 @@ def find_near_vectors(
     )
     components = connected_components(found.select("member", "root"))
 
-    linked = (
-        usable.join(distinct, ["group", "vector"])
-        .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+    outcomes = store(
+        distinct.join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
         .join(components.withColumnRenamed("node", "member"), "member", "left")
         .select(
-            "vec_id",
+            "group",
+            "vector",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("component", "member").alias("component_id"),
         )
     )
+    linked = usable.join(outcomes, ["group", "vector"]).select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
     return rows.join(linked, "vec_id", "left").select(
         "vec_id",
@@ -149,13 +150,13 @@ def _followers(distinct: DataFrame, threshold: float, hashing: StableHashing) ->
     schema = distinct.select("member", "group", F.array(F.lit(0).cast("long")).alias("keys")).schema
     keys = store(narrow.mapInArrow(hash_vectors, schema))
     entries = keys.select("member", "group", F.explode("keys").alias("key"))
-    shared = (
+    shared = store(
         entries.groupBy("group", "key")
         .agg(F.min("member").alias("block"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
     followers = entries.join(shared, ["group", "key"]).where("member != block")
-    return store(followers.select("block", "member", F.lit(1).alias("weight")).distinct())
+    return followers.select("block", "member", F.lit(1).alias("weight"))
 
 
 def _check_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
