@@ -6,8 +6,6 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +67,6 @@ def smallest_connected(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {each: min(members) for each, members in classes.items()}
 
 
-def documents_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        return database.sql(sql).to_arrow_table()
-
-
 def runs_python(rows: DataFrame) -> bool:
     return bool(
         re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())

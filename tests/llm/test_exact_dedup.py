@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curbline.llm import queries, queries_sql
 from curbline.llm.exact_dedup import Bucket, find_exact_copies, grow_directory
-from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, documents_sql, odd_rows, prose, runs_python
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpora import documents, odd_rows, prose, runs_python
 
 
 def expected_groups(rows):
@@ -54,5 +54,5 @@ def test_no_rows(spark):
 
 
 def test_query_matches_its_sql(spark, sample):
-    expected = documents_sql(sample, queries_sql.EXACT_COPIES)
+    expected = run_sql(sample, queries_sql.EXACT_COPIES)
     assert_same_rows(queries.exact_copies(spark, sample), expected)

@@ -14,11 +14,10 @@ from curbline.llm import queries, queries_sql
 from curbline.llm.components import connected_components
 from curbline.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from curbline.llm.set_trie import trie_join
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import (
     by_id,
     documents,
-    documents_sql,
     edited,
     odd_rows,
     prose,
@@ -102,5 +101,5 @@ def test_no_rows(spark):
 
 
 def test_query_matches_its_sql(spark, sample):
-    expected = documents_sql(sample, queries_sql.SIMILAR_DOCUMENTS)
+    expected = run_sql(sample, queries_sql.SIMILAR_DOCUMENTS)
     assert_same_rows(queries.similar_documents(spark, sample), expected)
