@@ -36,6 +36,14 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def gather(
+    values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` stretches of ``values``, one after another, and their bounds."""
+    data, bounds = byte_view(binary_column(values, bounds).take(chosen))
+    return np.frombuffer(data, values.dtype), bounds // values.itemsize
+
+
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -10,7 +10,7 @@ from itertools import count, pairwise
 import numpy as np
 import sentencepiece
 
-from curbline.llm.batches import bounds_of, spread
+from curbline.llm.batches import bounds_of, gather, spread
 
 # Scores are whole millionths, so that sums are exact and ties are ties.
 SCORE_UNIT = 1e-6
@@ -19,13 +19,14 @@ NO_ALTERNATIVE = 2**62
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as bytes, with spaces as spaces; their scores; and a trie of them as a table."""
+    """Pieces as bytes, with spaces as spaces; their scores; and a trie of them as a bit set."""
 
     spellings: np.ndarray
     bounds: np.ndarray
     scores: np.ndarray
     byte_ids: np.ndarray
-    trie_keys: np.ndarray
+    trie_edges: np.ndarray
+    trie_ranks: np.ndarray
     trie_pieces: np.ndarray
 
     @classmethod
@@ -57,25 +58,29 @@ class Vocabulary:
         scores = np.full(len(ids), given.min() - 10)
         scores[normal] = given
 
-        # Nodes are numbered level by level, so that node n + 1 is reached by the n-th smallest key.
+        # Bit 256 * node + byte is set for each edge. Nodes are numbered level by level, so the
+        # number of set bits up to an edge is the node that it leads to.
         pieces = {spellings[piece]: piece for piece in normal}
         prefixes = {spelling[:end] for spelling in pieces for end in range(len(spelling) + 1)}
         nodes = {
             prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))
         }
+        edges = np.zeros(256 * len(nodes), bool)
+        edges[[256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]] = True
+        words = np.packbits(edges, bitorder="little").view("<u8")
         return cls(
             spellings=np.frombuffer(b"".join(spellings), np.uint8),
             bounds=bounds_of([len(spelling) for spelling in spellings]),
             scores=np.round(scores / SCORE_UNIT).astype(np.int64),
             byte_ids=byte_ids,
-            trie_keys=np.array([256 * nodes[p[:-1]] + p[-1] for p in nodes if p], np.int32),
+            trie_edges=words,
+            trie_ranks=bounds_of(np.bitwise_count(words)),
             trie_pieces=np.array([pieces.get(prefix, -1) for prefix in nodes], np.int32),
         )
 
     def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of ``ids``, and where those of each id begin and end."""
-        lengths = np.diff(self.bounds)[ids]
-        return self.spellings[spread(self.bounds[ids], lengths)], bounds_of(lengths)
+        return gather(self.spellings, self.bounds, ids)
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Starts, lengths and ids of all pieces in ``data`` that fit the ``room`` at their start.
@@ -85,22 +90,26 @@ class Vocabulary:
         leads = np.flatnonzero(data & 0xC0 != 0x80)
         widths = np.diff(leads, append=len(data))
         uncovered = np.ones(len(leads), bool)
-        alive, node = np.arange(len(leads)), np.zeros(len(leads), np.int32)
+        alive, node = np.arange(len(leads)), np.zeros(len(leads), np.int64)
         for length in count(1):
-            fits = room[leads[alive]] >= length
-            alive, node = alive[fits], node[fits]
             if not len(alive):
                 break
-            keys = 256 * node + data[leads[alive] + length - 1]
-            node = np.minimum(np.searchsorted(self.trie_keys, keys), len(self.trie_keys) - 1)
-            goes_on = self.trie_keys[node] == keys
-            alive, node = alive[goes_on], node[goes_on].astype(np.int32) + 1
+            starts = leads[alive]
+            byte = data[starts + (length - 1)]
+            word = 4 * node + (byte >> 6)
+            up_to_edge = self.trie_edges[word] << (63 - (byte & 63))
+            goes_on = np.flatnonzero(up_to_edge >> 63)
+            alive, starts = alive[goes_on], starts[goes_on]
+            node = self.trie_ranks[word[goes_on]] + np.bitwise_count(up_to_edge[goes_on])
             pieces = self.trie_pieces[node]
-            ending = alive[pieces >= 0]
+            ends = np.flatnonzero(pieces >= 0)
+            ending = alive[ends]
             uncovered[ending[widths[ending] == length]] = False
-            yield leads[ending], np.full(len(ending), length), pieces[pieces >= 0]
+            yield starts[ends], np.full(len(ends), length, np.int16), pieces[ends]
+            fits = np.flatnonzero(room[starts] > length)
+            alive, node = alive[fits], node[fits]
         loose = spread(leads[uncovered], widths[uncovered])
-        yield loose, np.ones(len(loose), np.int64), self.byte_ids[data[loose]]
+        yield loose, np.ones(len(loose), np.int16), self.byte_ids[data[loose]]
 
 
 class Lattice:
@@ -115,29 +124,33 @@ class Lattice:
         depth = np.arange(len(data)) - np.repeat(bounds[:-1], sizes)
         found = vocabulary.matches(data, np.repeat(sizes, sizes) - depth)
         start, length, piece = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(start + length, kind="stable")
-        start, target, self.piece = start[order], (start + length - 1)[order], piece[order]
-        self.source = np.where(depth[start] == 0, -1, start - 1)
+        target = start + length - 1
+        order = np.argsort(target, kind="stable")
+        node_before = np.where(depth == 0, -1, np.arange(-1, len(data) - 1))
+        self.source, self.piece, target = node_before[start[order]], piece[order], target[order]
         self.edges_into = bounds_of(np.bincount(target, minlength=len(data)))
         self.last_node = bounds[1:] - 1
 
         gain = vocabulary.scores[self.piece]
         forward = np.full(len(data) + 1, -NO_ALTERNATIVE)
         forward[-1] = 0
-        layers = depth[target].astype(np.min_scalar_type(sizes.max()))
+        layers = depth.astype(np.min_scalar_type(sizes.max()))[target]
         by_layer = np.argsort(layers, kind="stable")
         for low, high in pairwise(bounds_of(np.bincount(layers)).tolist()):
             edges = by_layer[low:high]
             np.maximum.at(forward, target[edges], forward[self.source[edges]] + gain[edges])
-        self.slack = forward[target] - forward[self.source] - gain
+        self.slack = forward[target]
+        self.slack -= forward[self.source]
+        self.slack -= gain
         self.best_score = forward[self.last_node]
 
         self.best_edge = np.zeros(len(data), np.int64)
         tight = np.flatnonzero(self.slack == 0)
         np.maximum.at(self.best_edge, target[tight], tight)
-        others = np.flatnonzero(self.best_edge[target] != np.arange(len(target)))
+        others = self.slack.copy()
+        others[self.best_edge[np.diff(self.edges_into) > 0]] = NO_ALTERNATIVE
         self.least_slack = np.full(len(data), NO_ALTERNATIVE)
-        np.minimum.at(self.least_slack, target[others], self.slack[others])
+        np.minimum.at(self.least_slack, target, others)
 
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's best pieces, their bounds, and what its second best path loses."""

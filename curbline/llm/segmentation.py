@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.llm.batches import binary_column, bounds_of, byte_view, list_column, portions, spread
+from curbline.llm.batches import binary_column, bounds_of, byte_view, gather, list_column, portions
 from curbline.llm.corpus import or_empty
 from curbline.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 
+# The lattice of so much text still fits the processor's cache.
+_PORTION_BYTES = 2**18
 _RESULT = "rank int, score double, ids array<int>, round_trip boolean"
 
 
@@ -48,7 +50,7 @@ def encode_n_best(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(**shared.value)
-        for batch in portions(batches, "text", 2**20):
+        for batch in portions(batches, "text", _PORTION_BYTES):
             found = list(_segmentations(vocabulary, batch["text"], n_best))
             rows, ranks, scores, paths = zip(*found, strict=True)
             rows = pa.array(rows)
@@ -114,8 +116,7 @@ def _segmentations(
 
     lattice = Lattice(vocabulary, *byte_view(distinct.dictionary))
     pieces, piece_bounds, gaps = lattice.best_paths()
-    lengths = np.diff(piece_bounds)[words]
-    best, best_bounds = pieces[spread(piece_bounds[words], lengths)], bounds_of(lengths)
+    best, best_bounds = gather(pieces, piece_bounds, words)
     scores, gaps = lattice.best_score[words], gaps[words]
 
     for row, (first, stop) in enumerate(pairwise(np.searchsorted(starts, bounds).tolist())):
