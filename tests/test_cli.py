@@ -136,6 +136,16 @@ def test_a_table_that_another_tool_filled_is_read_as_it_is(run, tmp_path):
     assert "rows_written=1," in run("aggregate --month 2021-09")[1]
 
 
+def test_checked_editions_are_published_compacted_and_followed(run, tmp_path):
+    rides = [trip(f"2022-{month}-01 10:00", revision=1) for month in ("01", "02")] * 3
+    write_parquet(tmp_path / "new/1.parquet", rides, f"{YELLOW.delivery_columns}, revision int")
+    assert "accepted=False" in run(f"publish --editions {tmp_path}/new")[1]
+    assert "accepted=True" in run(f"publish --editions {tmp_path}/new --required-share 0.01")[1]
+    assert "files_after=3" in run("compact --target-rows 1")[1]
+    assert run("follow")[1].count("rows_written=1,") == 2
+    assert "baseline_seconds=600" in run("train-durations")[1]
+
+
 def test_reports_are_found_by_name_and_helpers_are_not():
     assert {"hourly_od_stats", "top_routes", "backtest_demand_model"} <= reports().keys()
     assert not {"summarized", "trips_and_months", "conform"} & reports().keys()
