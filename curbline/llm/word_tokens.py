@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbline.llm.batches import bounds_of, byte_view, spread
+from curbline.llm.batches import bounds_of, byte_view, gather
 
 # The letters of Latin-1, and marks that end a word without being part of a token of letters.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -34,6 +34,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -74,29 +76,22 @@ class WordEncoder:
         of_letters[numbers[: len(forms)][plain.to_numpy(zero_copy_only=False)]] = True
 
         ids, bounds = self._look_up(units.dictionary.to_pylist(), of_letters)
-        ids, bounds = _gather(ids, bounds, numbers.reshape(2, -1).T.ravel())
-        ids, bounds = _gather(ids, bounds[::2], words.indices.to_numpy())
+        ids, bounds = gather(ids, bounds, numbers.reshape(2, -1).T.ravel())
+        ids, bounds = gather(ids, bounds[::2], words.indices.to_numpy())
         return ids, bounds[bounds_of(split.value_lengths().to_numpy())]
 
     def _look_up(self, units: list[str], of_letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self.remembered) > _MAX_REMEMBERED:
             self.remembered.clear()
-        found = list(map(self.remembered.get, units))
-        new = np.flatnonzero([each is None for each in found])
-        simple, others = new[of_letters[new]].tolist(), new[~of_letters[new]].tolist()
-        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
-        spelled = (units[index].translate(spelling) for index in simple)
-        encoded = [[token.id for token in tokenize(unit)] for unit in spelled]
-        encoded += self._ids([units[index] for index in others])
-        for index, ids in zip(simple + others, encoded, strict=True):
-            found[index] = self.remembered[units[index]] = array("I", ids).tobytes()
+        remembered, tokenize = self.remembered, self.tokenizer.model.tokenize
+        found = list(map(remembered.get, units))
+        new = pa.array(found, pa.binary()).is_null().to_numpy(zero_copy_only=False)
+        for index in np.flatnonzero(new & of_letters).tolist():
+            unit = units[index]
+            tokens = tokenize(unit if unit.isascii() else unit.translate(self.spelling))
+            found[index] = remembered[unit] = array("I", [token.id for token in tokens]).tobytes()
+        others = np.flatnonzero(new & ~of_letters).tolist()
+        for index, ids in zip(others, self._ids([units[index] for index in others]), strict=True):
+            found[index] = remembered[units[index]] = array("I", ids).tobytes()
         data, bounds = byte_view(pa.array(found, pa.binary()))
         return np.frombuffer(data, np.uint32), bounds // 4
-
-
-def _gather(
-    ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``chosen`` stretches of ``ids``, one after another, and their bounds."""
-    lengths = np.diff(bounds)[chosen]
-    return ids[spread(bounds[chosen], lengths)], bounds_of(lengths)
