@@ -112,7 +112,7 @@ def train_quality_model(
     """Fit the model to the documents that ``labels`` marks 1 (good) or 0 (bad).
 
     The sample is drawn by a hash of the id: at most ``max_rows`` labelled ids, and of their whole
-    texts as many as have ``max_features`` features together. Only that reaches the Spark driver.
+    texts as many as have ``max_features`` features together. Only that is collected.
 
     Null ids and labels other than 0 and 1 teach nothing, and of an id's labels the lowest counts.
     Without examples of both classes every text gets the same score, which is 0.5 without any.
@@ -142,9 +142,10 @@ def train_quality_model(
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_features, "right")
     if fitting < len(sizes):
         examples = examples.where(F.col("lot") < sizes[fitting].lot)
-    sample = examples.toArrow().sort_by("lot")
-    rows = [np.frombuffer(row, np.int32) for row in sample["features"].to_pylist()]
-    return _fit(rows, sample["label"].to_numpy() == 1, cost)
+    sample = examples.toArrow()
+    order = np.argsort(sample["lot"].to_numpy())
+    rows = [np.frombuffer(row.as_buffer(), np.int32) for row in sample["features"]]
+    return _fit([rows[index] for index in order], sample["label"].to_numpy()[order] == 1, cost)
 
 
 def score_quality(
