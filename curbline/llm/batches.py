@@ -58,8 +58,6 @@ def portions(
             cuts = np.flatnonzero(np.diff(starts // size)) + 1
             for start, stop in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, stop - start)
-    # The worker outlives the task, and would hold on to the memory while it idles.
-    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
