@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from datetime import date, timedelta
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -25,7 +26,7 @@ from curbline.streaming import closing, running
 from curbline.streaming.arrival import aggregate_arrivals
 from curbline.streaming.closing import SET_ASIDE_SCHEMA, open_hours, publish_closed_hours
 from curbline.streaming.distinct import Deduplication, store_distinct_trips
-from curbline.streaming.files import Pace
+from curbline.streaming.files import Pace, for_each_batch
 from curbline.streaming.landing import land_arrivals
 from tests.builders import at, files_in, frame, rows_of, trip, trips_of, write_parquet
 
@@ -301,3 +302,24 @@ def test_a_stream_refuses_a_table_that_the_monthly_jobs_fill(spark, job):
     restore(frame(spark, [trip("2021-12-05 10:00")]), f"{lake}/dataset/yellow")
     with pytest.raises(RuntimeError, match="monthly jobs"):
         land_arrivals(spark, {"yellow": job.inbox}, lake)
+
+
+def test_a_stream_that_keeps_running_remembers_only_its_latest_reports(spark, job):
+    spark.range(4, numPartitions=4).write.parquet(job.inbox)
+    endless, all_seen = Pace(interval="0 seconds", batch_bytes=1), Event()
+
+    def handle(batch, number):
+        if number == 3:
+            all_seen.set()
+        return number, batch.count()
+
+    def stop_afterwards():
+        all_seen.wait(timeout=120)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    Thread(target=stop_afterwards, daemon=True).start()
+    stream = endless.reader(spark, "id long").parquet(job.inbox)
+    with patch("curbline.streaming.files.KEPT_REPORTS", 2):
+        assert for_each_batch(stream, job.state, endless, handle) == [(2, 1), (3, 1)]
