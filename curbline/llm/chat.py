@@ -25,6 +25,9 @@ from curbline.llm.corpus import or_empty
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+# The byte order mark of UTF-32. A decoder drops the first one that it sees.
+_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+
 
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of a table of finished turns (``conv_id``, ``turn``, ``role``, ``text``).
@@ -58,7 +61,7 @@ def reconstruct(events: DataFrame) -> DataFrame:
     logs = (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .groupBy("conv_id", "turn")
-        .agg(F.array_distinct(F.sort_array(F.collect_list(event))).alias("log"))
+        .agg(F.sort_array(F.collect_set(event)).alias("log"))
     )
 
     last_opening = F.array_max(F.transform("log", lambda e, i: F.when(e.appends, 0).otherwise(i)))
@@ -174,11 +177,20 @@ def parse(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and joined."""
-    texts = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped and joined.
+
+    In UTF-8 every span would be counted out from the start of the conversation. So the text is
+    encoded once, at four bytes per code point, and each span is a slice of those bytes.
+    """
+
+    def cut_out(wide: Column) -> Column:
+        def text(span: Column) -> Column:
+            piece = F.substring(wide, 4 * span.start + 1, 4 * span["length"])
+            return unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+        return F.array_join(F.transform(loss_spans, text), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), cut_out)[0]
 
 
 def read_back(rendered: DataFrame) -> DataFrame:

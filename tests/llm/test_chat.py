@@ -81,6 +81,29 @@ def test_forged_and_odd_turns_are_read_back_exactly(spark):
         assert row[1:5] == (len(own), digest(spoken), len(learned), digest(learned))
 
 
+def test_the_mask_keeps_byte_order_marks_and_wide_characters(spark):
+    texts = ["\ufeff", "\ufeff\ufeffa", "😀\ufffe", "", "\x00é"]
+    turns = small_frame(spark, [(1, i, "assistant", text) for i, text in enumerate(texts)], TURNS)
+    learned = chat.masked_text(F.col("formatted"), F.col("loss_spans"))
+    assert chat.render(turns).select(learned).first()[0] == "".join(texts)
+
+
+def test_very_many_turns_and_deltas_delivered_twice(spark):
+    size = 50_000
+    number = F.col("id") % size
+    events = spark.range(2 * size, numPartitions=5).select(
+        number.alias("seq"),
+        F.lit("delta").alias("kind"),
+        F.lit("assistant").alias("role"),
+        F.concat(F.lit("é"), number.cast("string")).alias("text"),
+    )
+    many_turns = events.withColumns({"conv_id": F.lit(1), "turn": F.col("seq")})
+    one_turn = events.withColumns({"conv_id": F.lit(2), "turn": F.lit(0)})
+    found = chat.read_back(chat.format_chats(many_turns.unionByName(one_turn)))
+    digest = hashlib.sha256("".join(f"é{i}" for i in range(size)).encode()).hexdigest()
+    assert set(found.select("n_turns", "loss_sha256").collect()) == {(size, digest), (1, digest)}
+
+
 def test_an_endless_conversation_can_be_rendered_in_parts(spark):
     events = chat.as_events(
         small_frame(spark, [(1, i, "assistant", f"t{i}") for i in range(25)], TURNS)
