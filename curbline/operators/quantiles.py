@@ -6,6 +6,8 @@ Spark's ``percentile`` and ``median`` hold every distinct value of a group in on
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,34 +52,46 @@ def sliced(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def sliced_median(slices: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's exact median, from a :func:`sliced` histogram of any size.
+    """Each group's exact median, from a :func:`sliced` histogram of any size."""
+    middle = _values_at(slices, keys, value, {"lower": "(n + 1) div 2", "upper": "n div 2 + 1"})
+    return middle.select(*keys, (F.col("lower") / 2 + F.col("upper") / 2).alias(name))
 
-    The slices' sizes show which of them hold a group's middle values. Only those are sorted.
+
+def sliced_percentiles(
+    slices: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Each group's nearest-rank percentiles, from a :func:`sliced` histogram of any size."""
+    ranks = {name: f"(n * {percent} + 99) div 100" for name, percent in percents.items()}
+    return _values_at(slices, keys, value, ranks)
+
+
+def _values_at(
+    slices: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+) -> DataFrame:
+    """Each group's values at some ranks, which count from 1 and are SQL over its size ``n``.
+
+    The slices' sizes show which of them hold these ranks. Only those are sorted.
     """
     in_order = Window.partitionBy(*keys).orderBy("slice")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, before, copies = F.col("size"), F.col("before"), F.col("copies")
 
-    def holds(position: str, before: Column, size: Column) -> Column:
-        return (before < F.col(position)) & (F.col(position) <= before + size)
+    def holds(rank: str, count: Column) -> Column:
+        return (before < F.col(rank)) & (F.col(rank) <= before + count)
 
-    size, before = F.col("size"), F.col("before")
-    middle_slices = (
+    wanted_slices = (
         slices.groupBy(*keys, "slice")
-        .agg(F.sum("copies").alias("size"))
+        .agg(F.sum(copies).alias("size"))
         .withColumns({"before": F.sum(size).over(in_order) - size, "n": F.sum(size).over(whole)})
-        .withColumns({"lower": F.expr("(n + 1) div 2"), "upper": F.expr("n div 2 + 1")})
-        .where(holds("lower", before, size) | holds("upper", before, size))
-        .select(F.struct(*keys, "slice").alias("place"), "before", "lower", "upper")
+        .withColumns({name: F.expr(rank) for name, rank in ranks.items()})
+        .where(reduce(or_, (holds(rank, size) for rank in ranks)))
+        .select(F.struct(*keys, "slice").alias("place"), "before", *ranks)
     )
     within = Window.partitionBy("place").orderBy(value)
-    copies = F.col("copies")
     ranked = (
         slices.withColumn("place", F.struct(*keys, "slice"))
-        .join(broadcast_if_few(middle_slices), "place")
+        .join(broadcast_if_few(wanted_slices), "place")
         .withColumn("before", before + F.sum(copies).over(within) - copies)
     )
-    lower, upper = (
-        F.max(F.when(holds(position, before, copies), F.col(value)))
-        for position in ("lower", "upper")
-    )
-    return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
+    picks = (F.max(F.when(holds(rank, copies), F.col(value))).alias(rank) for rank in ranks)
+    return ranked.groupBy(*keys).agg(*picks)

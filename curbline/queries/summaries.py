@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.feeds import YELLOW
+from curbline.feeds import FHVHV, YELLOW
+from curbline.operators.for_hire import FOR_HIRE_COLUMNS, waits_and_pay
 from curbline.operators.sketches import measure_quantiles
 from curbline.operators.summary import summarize, zone_rollup
 from curbline.operators.tips import tip_breakdown
@@ -46,3 +47,8 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow charges, refunds and net revenue per day and pickup zone, each record counted once."""
     return daily_revenue(Archive(spark, data_dir).deliveries())
+
+
+def for_hire_wait_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders wait and what drivers earn, per month, for-hire company and pickup zone."""
+    return waits_and_pay(Archive(spark, data_dir).trips(FHVHV, *FOR_HIRE_COLUMNS))

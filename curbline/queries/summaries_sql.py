@@ -79,3 +79,25 @@ SELECT tpep_pickup_datetime::DATE AS pickup_date, pulocationid,
     sum(cents)::BIGINT AS net_cents
 FROM paired GROUP BY ALL
 """
+
+WAITS_AND_PAY = """
+WITH rides AS (
+    SELECT *, floor(date_diff('microsecond', request_datetime, pickup_datetime) / 1e6) AS wait,
+        isfinite(driver_pay) AND driver_pay > 0 AND isfinite(base_passenger_fare)
+            AND base_passenger_fare > 0 AND trip_time > 0 AS paid
+    FROM fhvhv_trips
+    WHERE year(pickup_datetime) = file_year AND month(pickup_datetime) = file_month
+), companies AS (
+    SELECT file_year AS year, file_month AS month, hvfhs_license_num, pulocationid,
+        count(*) AS trips, count(*) FILTER (wait >= 0) AS waits,
+        list(wait::BIGINT ORDER BY wait) FILTER (wait >= 0) AS in_order,
+        count(*) FILTER (paid) AS paid_trips, sum(driver_pay) FILTER (paid) AS pay,
+        sum(trip_time) FILTER (paid) AS seconds, sum(base_passenger_fare) FILTER (paid) AS fares
+    FROM rides GROUP BY ALL
+)
+SELECT year, month, hvfhs_license_num, pulocationid, trips, waits,
+    in_order[ceil(waits / 2)::BIGINT] AS p50_wait_seconds,
+    in_order[ceil(9 * waits / 10)::BIGINT] AS p90_wait_seconds,
+    paid_trips, 3600 * pay / seconds AS pay_per_hour, pay / fares AS driver_share
+FROM companies
+"""

@@ -45,6 +45,7 @@ STATED_IN_SQL = {
     tables.audit_summary_against_raw: tables_sql.SUMMARY_AUDIT,
     tables.publish_checked_editions: tables_sql.EDITION_VERDICTS,
     summaries.daily_net_revenue: summaries_sql.DAILY_REVENUE,
+    summaries.for_hire_wait_and_pay: summaries_sql.WAITS_AND_PAY,
     quality.month_coverage: quality_sql.MONTH_COVERAGE,
     quality.feed_availability: quality_sql.FILE_AVAILABILITY,
     quality.delivery_quality_report: quality_sql.DELIVERY_FAULTS,
