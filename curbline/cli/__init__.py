@@ -9,15 +9,24 @@ from collections.abc import Sequence
 from curbline.cli.commands import AuditFailed, reports
 from curbline.cli.options import build_parser
 from curbline.models.forest import NotEnoughData
-from curbline.plans.landing import NotOnOffer
+from curbline.plans.landing import LandingFailed, NotOnOffer
 from curbline.session import build_session
+from curbline.sources.errors import MonthMissing, WriteConflict
 from curbline.sources.model_store import ModelExists, ModelMissing
-from curbline.sources.tables import MonthMissing
 
 __all__ = ["main", "reports"]
 
 # Outcomes that a scheduler should see as a failed run, but that need no stack trace.
-_EXPECTED = (NotOnOffer, MonthMissing, AuditFailed, NotEnoughData, ModelExists, ModelMissing)
+_EXPECTED = (
+    NotOnOffer,
+    LandingFailed,
+    MonthMissing,
+    WriteConflict,
+    AuditFailed,
+    NotEnoughData,
+    ModelExists,
+    ModelMissing,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

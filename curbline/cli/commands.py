@@ -27,12 +27,13 @@ from curbline.plans.auditing import audit_months, repair_months
 from curbline.plans.chain import feed_to_model
 from curbline.plans.late_trips import merge_delivery
 from curbline.plans.reissues import land_editions, summarize_editions
-from curbline.plans.scoring import predict_week
+from curbline.plans.scoring import predict_week, score_months
 from curbline.queries import demand, models, quality, routes, summaries, tables, trips
 from curbline.sources.archive import Archive
+from curbline.sources.errors import MonthMissing
 from curbline.sources.model_store import ModelStore
 from curbline.sources.raw import read_trips
-from curbline.sources.tables import MonthMissing, open_table
+from curbline.sources.tables import open_table
 from curbline.streaming import running
 from curbline.streaming.arrival import aggregate_arrivals
 from curbline.streaming.closing import publish_closed_hours
@@ -43,6 +44,7 @@ from curbline.streaming.landing import land_arrivals
 _FEED = ("--lake", "--dataset")
 _ONE_MONTH = ("--month", "--run-date")
 _SPAN = ("--first", "--last")
+_LANDING = ("--source", "--retries", "--retry-pause", "--at-once")
 _TRAINING = (*_FEED, "--run-date", "--artifacts", "--overwrite")
 _STREAM = (*_FEED, "--inbox", "--interval")
 
@@ -92,9 +94,13 @@ def _delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     return as_deliveries(raw.read([month]))
 
 
-def _fit(job: Callable, spark: SparkSession, args: Namespace):
-    roots = (args.lake.analytical(args.dataset), _artifacts(args))
-    return job(spark, *roots, args.run_date, name=args.dataset, overwrite=args.overwrite)
+def _history(args: Namespace) -> str:
+    return args.analytical or args.lake.analytical(args.dataset)
+
+
+def _fit(job: Callable, spark: SparkSession, args: Namespace, **choices):
+    saving = {"name": args.dataset, "overwrite": args.overwrite}
+    return job(spark, _history(args), _artifacts(args), args.run_date, **saving, **choices)
 
 
 def _streaming(args: Namespace) -> dict:
@@ -109,23 +115,45 @@ def _put_out(result: DataFrame, args: Namespace) -> Iterable:
     return []
 
 
-@command(*_FEED, "--source", "--run-date", "--since", "--replace")
+def _patience(args: Namespace) -> dict:
+    return {"retries": args.retries, "retry_pause": args.retry_pause}
+
+
+def _catching_up(job: Callable, args: Namespace, *arguments) -> Iterable:
+    """Run a catch-up, and give every month's report even if some have failed."""
+    try:
+        yield from job(*arguments, replace=args.replace, at_once=args.at_once, **_patience(args))
+    except landing.LandingFailed as failure:
+        yield from failure.reports
+        raise
+
+
+@command(*_FEED, *_LANDING, "--run-date", "--since", "--replace")
 def land(spark: SparkSession, args: Namespace) -> Iterable:
     """Land the month that is due on a run date, or catch up on all runs since an earlier one."""
-    place = (args.source, args.lake.root)
+    feed, place = args.dataset, (args.source, args.lake.root)
     if args.since is None:
-        return [landing.land_due_month(spark, args.dataset, args.run_date, *place)]
+        return [landing.land_due_month(spark, feed, args.run_date, *place, **_patience(args))]
     runs = monthly_runs(args.since, args.run_date)
-    return landing.land_runs(spark, args.dataset, runs, *place, replace=args.replace)
+    return _catching_up(landing.land_runs, args, spark, feed, runs, *place)
 
 
-@command("--lake", "--source", *_SPAN, "--last-csv-year", "--replace")
+@command("--lake", *_LANDING, *_SPAN, "--last-csv-year", "--replace")
 def land_history(spark: SparkSession, args: Namespace) -> Iterable:
     """Land yellow months of every era, CSV and Parquet, with one schema."""
-    months = args.first.through(args.last)
-    return landing.land_history(
-        spark, months, args.source, args.lake.root, args.last_csv_year, replace=args.replace
+    months, place = args.first.through(args.last), (args.source, args.lake.root)
+    return _catching_up(landing.land_history, args, spark, months, *place, args.last_csv_year)
+
+
+@command("--lake", "--datasets", *_LANDING, *_SPAN)
+def land_feeds(spark: SparkSession, args: Namespace) -> Iterable:
+    """Catch up several feeds side by side and report every month; fail if one could not land."""
+    months, place = (args.first, args.last), (args.source, args.lake.root)
+    reports = landing.land_feeds(
+        spark, args.datasets, *months, *place, at_once=args.at_once, **_patience(args)
     )
+    yield from reports
+    landing.require_no_failure(reports)
 
 
 @command(*_FEED, *_ONE_MONTH, "--keep-strays")
@@ -210,22 +238,22 @@ def unify(spark: SparkSession, args: Namespace) -> Iterable:
     return [f"{name}: {month}" for name in landed]
 
 
-@command(*_TRAINING)
+@command(*_TRAINING, "--analytical", "--through")
 def train(spark: SparkSession, args: Namespace) -> Iterable:
     """Fit the demand model on four fifths of all history, test it on the rest, and save it."""
-    return [_fit(training.train, spark, args)]
+    return [_fit(training.train, spark, args, through=args.through)]
 
 
-@command(*_TRAINING)
+@command(*_TRAINING, "--analytical")
 def tune(spark: SparkSession, args: Namespace) -> Iterable:
     """Choose the forest's shape by cross-validation, and save it refitted on all rows."""
     return [_fit(training.tune, spark, args)]
 
 
-@command(*_TRAINING)
+@command(*_TRAINING, "--analytical", "--through")
 def retrain(spark: SparkSession, args: Namespace) -> Iterable:
     """Train a challenger, and promote it if it beats the current model on the latest month."""
-    return _fit(training.retrain, spark, args)
+    return _fit(training.retrain, spark, args, through=args.through)
 
 
 @command(*_TRAINING, "--output")
@@ -264,6 +292,13 @@ def predict(spark: SparkSession, args: Namespace) -> Iterable:
     return _put_out(predict_week(zones, _artifacts(args), args.model_date, args.dataset), args)
 
 
+@command(*_FEED, "--analytical", "--artifacts", "--months")
+def score(spark: SparkSession, args: Namespace) -> Iterable:
+    """Store each month's hourly counts beside the prediction of the model then in force."""
+    roots = (_history(args), _artifacts(args), args.lake.predictions(args.dataset))
+    return score_months(spark, *roots, args.months, name=args.dataset)
+
+
 @command(*_FEED, "--source", *_SPAN, "--run-date")
 def run_all(spark: SparkSession, args: Namespace) -> Iterable:
     """Land, summarize and train in one run, and account for each month's rows."""
@@ -276,7 +311,7 @@ def run_all(spark: SparkSession, args: Namespace) -> Iterable:
 
 @command(*_FEED, "--interval")
 def watch(spark: SparkSession, args: Namespace) -> Iterable:
-    """Summarize anew the months that got new raw files."""
+    """Summarize anew the months whose raw files are new or were overwritten."""
     state_root, pace = args.lake.state(f"watch_{args.dataset}"), Pace(args.interval)
     return aggregate_arrivals(spark, *_tables(args), state_root, dataset=args.dataset, pace=pace)
 

@@ -12,18 +12,20 @@ from pyspark.sql import SparkSession
 from curbline.feeds import FEEDS, LAST_CSV_YEAR
 from curbline.months import Month
 from curbline.plans.compaction import TARGET_ROWS
+from curbline.plans.landing import AT_ONCE, RETRIES
 from curbline.plans.publishing import REQUIRED_SHARE
 from curbline.sources.layout import Lake
 
 # A command returns what it has to report, one line per item.
 Command = Callable[[SparkSession, argparse.Namespace], Iterable]
 
+_DATASETS = [feed.name for feed in FEEDS]
 _MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _OPTIONS = {
     "--lake": {"type": Lake, "required": True, "help": "the root of the tables"},
-    "--dataset": {"choices": [feed.name for feed in FEEDS], "default": "yellow"},
+    "--dataset": {"choices": _DATASETS, "default": "yellow"},
     "--source": {
         "required": True,
         "help": "where a month's file is, over {dataset}, {year}, {month:02} and {file_format}",
@@ -35,12 +37,19 @@ _OPTIONS = {
     "--last": {**_MONTH, "required": True},
     "--last-csv-year": {"type": int, "default": LAST_CSV_YEAR},
     "--replace": {"action": "store_true", "help": "land months that are there already too"},
+    "--datasets": {"nargs": "+", "choices": _DATASETS, "default": _DATASETS, "help": "default: all"},
+    "--retries": {"type": int, "default": RETRIES, "help": "further tries of a month that fails"},
+    "--retry-pause": {"type": float, "default": 0.0, "help": "seconds before the first of them"},
+    "--at-once": {"type": int, "default": AT_ONCE, "help": "months of a feed landed side by side"},
+    "--through": {**_MONTH, "help": "the last month to learn from; default: all"},
+    "--months": {**_MONTH, "nargs": "+", "help": "default: all"},
     "--keep-strays": {"action": "store_true", "help": "let strays replace other months"},
     "--repair": {"action": "store_true", "help": "summarize the faulty months anew"},
     "--editions": {"required": True, "help": "Parquet deliveries with a revision column"},
     "--required-share": {"type": float, "default": REQUIRED_SHARE, "help": "of the month's days"},
     "--target-rows": {"type": int, "default": TARGET_ROWS, "help": "rows per file"},
     "--raw": {"help": "a raw table that another tool writes; default: that of the lake"},
+    "--analytical": {"help": "an analytical table that another tool writes; default: the lake's"},
     "--zones": {"help": "the zone list, as Parquet; default: taxi_zones.parquet in the lake"},
     "--artifacts": {"help": "where models are saved; default: below the lake"},
     "--overwrite": {"action": "store_true", "help": "replace a model of the same date"},

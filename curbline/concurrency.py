@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small ones don't leave a cluster idle."""
+"""Do independent pieces of work side by side, so that small ones don't leave a cluster idle."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LOOK_UP_THREADS, _LOOK_UPS_PER_THREAD = 8, 4
+
 
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
@@ -24,3 +26,13 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def look_up(work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Each item's result, for ``work`` that waits on a file system and starts no Spark job."""
+    items = list(items)
+    threads = min(_LOOK_UP_THREADS, len(items) // _LOOK_UPS_PER_THREAD)
+    if threads < 2:
+        return {item: work(item) for item in items}
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(zip(items, pool.map(work, items), strict=True))

@@ -15,6 +15,11 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes whole, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Numbers are widened and missing columns are null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -56,7 +56,7 @@ class History:
     def of(cls, rows: DataFrame) -> History:
         spark, tallied = rows.sparkSession, tally(rows, *MONTH_KEYS)
         table = MonthlyTable(spark, scratch_folder(spark, "history"), tallied.schema)
-        months = table.overwrite(in_month_files(tallied))
+        months = list(table.overwrite(in_month_files(tallied)))
         return cls(table.read(months), months)
 
     def is_before(self, month: Month) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,7 +33,7 @@ class Month:
 
     @classmethod
     def parse(cls, text: str) -> Month:
-        year, _, month = text.partition("-")
+        year, _, month = text.rpartition("-")
         return cls(int(year), int(month))
 
     @classmethod
@@ -74,3 +74,8 @@ def month_of_path(path: str) -> Month | None:
     """The month that a path lies in; None for the folder of rows that have no month."""
     found = _MONTH_IN_PATH.match(path)
     return Month(int(found[1]), int(found[2])) if found else None
+
+
+def spoken_list(months: Iterable[Month | str]) -> str:
+    """Months in order and separated by commas, for a message."""
+    return ", ".join(sorted(map(str, months)))

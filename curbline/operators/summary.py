@@ -11,11 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StructField
 
+from curbline.frames import as_schema
 from curbline.functions.clock import calendar_parts, period_start
 from curbline.functions.values import tip_ratio
 from curbline.operators.trips import (
     ROUTE,
+    column_as,
     delivery_start,
     in_delivery_month,
     pickup_hour,
@@ -32,6 +35,31 @@ SUMMARY_SCHEMA = """
 """
 
 
+def conform_summary(rows: DataFrame) -> DataFrame:
+    """Give hourly figures that any tool wrote the names and types of ``SUMMARY_SCHEMA``.
+
+    Names match in any letter case. The means may be missing, and are then null; a missing key or
+    ``qty`` is a ``ValueError``. NaN counts as null, since it is how some tools store a missing
+    integer. A key or count that would change by becoming an integer fails the job, by month.
+    """
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    if missing := [name for name in (*SUMMARY_KEYS, "qty") if name not in stored]:
+        raise ValueError(f"not an hourly summary: it lacks {', '.join(missing)}")
+
+    def converted(field: StructField) -> Column:
+        value = column_as(rows, field.name, field.dataType)
+        if not isinstance(field.dataType, IntegralType) or stored[field.name] == field.dataType:
+            return value
+        given = column_as(rows, field.name, stored[field.name])
+        number = column_as(rows, field.name, DoubleType())
+        unchanged = given.isNull() | F.isnan(number) | (value.cast("double") == number)
+        complaint = f"%04d-%02d has {field.name} = %s, which is no {field.dataType.typeName()}"
+        refusal = F.raise_error(F.format_string(complaint, "year", "month", given.cast("string")))
+        return F.when(unchanged, value).otherwise(refusal)
+
+    return rows.select(*(converted(field).alias(field.name) for field in as_schema(SUMMARY_SCHEMA)))
+
+
 def _measure(name: str) -> Column:
     return tip_ratio() if name == "tip_perc" else F.col(name)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampNTZType
 
 from curbline.feeds import MEASURES, YELLOW, Feed
+from curbline.frames import quoted
 from curbline.functions.clock import calendar_parts, period_start, whole_seconds
 from curbline.functions.parsing import convert
 from curbline.functions.values import base_number, tip_ratio
@@ -23,7 +24,7 @@ def column_as(rows: DataFrame, name: str | None, target: DataType) -> Column:
     """The named column, in any letter case, converted to ``target``; null if there is none."""
     for field in rows.schema:
         if name is not None and field.name.lower() == name.lower():
-            return convert(F.col(field.name), field.dataType, target)
+            return convert(F.col(quoted(field.name)), field.dataType, target)
     return F.lit(None).cast(target)
 
 

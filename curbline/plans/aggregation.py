@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 WRITTEN, NOT_LANDED = "written", "not_landed"
 
+MONTHS_PER_JOB = 12
+
 
 @dataclass(frozen=True)
 class Aggregation:
@@ -56,36 +58,45 @@ def write_summary(
 ) -> list[Aggregation]:
     """Replace ``months`` of an analytical table with the summary of their deliveries.
 
-    A month without usable trips is emptied. No other month is touched. The trips are read once:
-    the strays' rows travel with the summary, and are taken out by the tasks that write it.
+    A month without usable trips is emptied. No other month is touched. The trips are read once
+    and the table not at all: the tasks that write the summary count its rows, and take out those
+    that travelled with it to count the strays.
     """
     if not months:
         return []
-    several, is_stray, seen = len(months) > 1, F.col("is_stray"), Observation()
+    is_stray, seen = F.col("is_stray"), Observation()
     rows = summarize_beside_strays(trips.where(among(months, *DELIVERY)), by)
-    rows = (in_month_files(rows) if several else rows).observe(
-        seen,
-        F.count_if(~is_stray).alias("groups"),
-        F.collect_list(F.when(is_stray, F.array("year", "month", "qty"))).alias("strays"),
-    )
-    table.replace(rows.where(~is_stray).drop("is_stray"), months, notes)
-
-    written = table.row_counts(months) if several else {months[0]: seen.get["groups"]}
+    strays = F.collect_list(F.when(is_stray, F.array("year", "month", "qty"))).alias("strays")
+    rows = (in_month_files(rows) if len(months) > 1 else rows).observe(seen, strays)
+    written = table.replace(rows.where(~is_stray).drop("is_stray"), months, notes)
+
     left_out = Counter()
-    for year, month, strays in seen.get["strays"]:
-        left_out[Month(year, month)] += strays
+    for year, month, count in seen.get["strays"]:
+        left_out[Month(year, month)] += count
     return _reported([Aggregation(m, WRITTEN, written[m], left_out[m]) for m in months])
 
 
 def summarize_months(
-    raw: MonthlyTable, table: MonthlyTable, months: Sequence[Month], feed: Feed = YELLOW
+    raw: MonthlyTable,
+    table: MonthlyTable,
+    months: Sequence[Month],
+    feed: Feed = YELLOW,
+    notes: Mapping[Month, dict] | None = None,
 ) -> list[Aggregation]:
-    """Summarize some raw months into an analytical table, in one job.
+    """Summarize some raw months into an analytical table, in one job, with any ``notes`` on them.
 
     A month's figures are as new as its raw rows, so they inherit their revision.
     """
-    notes = {month: {"revision": raw.revision(month)} for month in months if raw.is_reissued(month)}
-    return write_summary(read_trips(raw, months, feed), table, months, notes=notes)
+    noted = dict(notes or {})
+    for month, revision in raw.revisions(months).items():
+        if revision:
+            noted[month] = {**noted.get(month, {}), "revision": revision}
+    return write_summary(read_trips(raw, months, feed), table, months, notes=noted)
+
+
+def in_jobs(months: Sequence[Month], months_per_job: int) -> list[Sequence[Month]]:
+    """Months in portions, which bound both a job's shuffle and the work that a stop can lose."""
+    return [months[at : at + months_per_job] for at in range(0, len(months), months_per_job)]
 
 
 def aggregate_month(
@@ -109,7 +120,7 @@ def aggregate_month(
     if not keep_strays:
         return summarize_months(raw, table, [delivery], feed)
     summary = summarize(read_trips(raw, [delivery], feed))
-    written = table.row_counts(table.overwrite(in_month_files(summary)))
+    written = table.overwrite(in_month_files(summary))
     return _reported([Aggregation(month, WRITTEN, rows) for month, rows in written.items()])
 
 
@@ -138,18 +149,13 @@ def backfill(
     analytical_root: str,
     *,
     dataset: str | Feed = YELLOW,
-    months_per_job: int = 12,
+    months_per_job: int = MONTHS_PER_JOB,
 ) -> list[Aggregation]:
-    """Summarize the landed months from ``first`` to ``last`` that have no output yet.
-
-    Months are taken ``months_per_job`` at a time, which bounds both a job's shuffle and the work
-    that a stop can lose.
-    """
+    """Summarize the landed months from ``first`` to ``last`` that have no output yet."""
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)
     done = set(table.months())
     pending = [month for month in raw.months() if first <= month <= last and month not in done]
     reports = []
-    for start in range(0, len(pending), months_per_job):
-        months = pending[start : start + months_per_job]
+    for months in in_jobs(pending, months_per_job):
         reports += summarize_months(raw, table, months, feed_named(dataset))
     return reports

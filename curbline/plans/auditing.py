@@ -14,7 +14,7 @@ from curbline.months import Month
 from curbline.operators.editions import audit
 from curbline.operators.trips import conform
 from curbline.plans.aggregation import Aggregation, summarize_months
-from curbline.sources.raw import analytical_table, read_trips
+from curbline.sources.raw import analytical_table, read_summary, read_trips
 from curbline.sources.tables import open_table
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,8 @@ def audit_months(
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)
     landed, stored = ([m for m in side.months() if first <= m <= last] for side in (raw, table))
     no_trips = conform(empty_frame(spark, feed.delivery_columns), feed)
-    compared = audit(table.read(stored), read_trips(raw, landed, feed) if landed else no_trips)
+    trips = read_trips(raw, landed, feed) if landed else no_trips
+    compared = audit(read_summary(spark, analytical_root, stored), trips)
     findings = [Finding(Month(y, m), *figures) for y, m, *figures in sorted(compared.collect())]
     for finding in findings:
         log.log(logging.INFO if finding.is_ok else logging.WARNING, "%s", finding)

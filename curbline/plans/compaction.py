@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from curbline.months import Month
 from curbline.sources.files import Files
 from curbline.sources.scratch import broadcast_if_few
-from curbline.sources.tables import MonthlyTable, in_month, open_table
+from curbline.sources.tables import STRICT_READING, MonthlyTable, open_table
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def compact(
 
 def _read(spark: SparkSession, folder: str) -> DataFrame:
     """All columns of all files, even if some pieces lack some."""
-    return spark.read.options(mergeSchema=True, ignoreCorruptFiles=False).parquet(folder)
+    return spark.read.options(mergeSchema=True, **STRICT_READING).parquet(folder)
 
 
 def _rows_per_file(rows: DataFrame) -> DataFrame:
@@ -90,4 +90,4 @@ def _replace(table: MonthlyTable, month: Month, note: dict, files: int, target_r
     ).join(starts, "_file")
     share = F.floor((F.col("_first") + F.col("_place")) / target_rows).cast("int")
     dealt = placed.repartitionById(files, share).drop("_file", "_place", "_first")
-    table.replace(in_month(dealt, month), [month], {month: note})
+    table.replace(dealt, [month], {month: note})

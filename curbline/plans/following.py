@@ -1,13 +1,54 @@
-"""Keeping the analytical table in step with a raw lake that another tool writes."""
+"""Keeping the analytical table in step with a raw lake that another tool writes.
+
+Such a tool announces nothing, and may republish a month by overwriting its file. So each
+analytical month notes the fingerprint of the raw files that it was made from, which is all the
+state there is. The fingerprint is taken before the files are read and noted after the month is
+written: a file that is replaced during a run, and a run that is cut short, both leave a month that
+the next run finds outdated.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed, feed_named
-from curbline.plans.aggregation import Aggregation, write_summary
-from curbline.sources.raw import analytical_table, read_trips
-from curbline.sources.tables import open_table
+from curbline.frames import small_frame
+from curbline.months import Month
+from curbline.plans.aggregation import MONTHS_PER_JOB, Aggregation, in_jobs, summarize_months
+from curbline.sources.raw import analytical_table
+from curbline.sources.tables import MONTH_KEYS, MonthlyTable, open_table
+
+ADDED, REFRESHED, UNCHANGED = "added", "refreshed", "unchanged"
+
+_MADE_FROM = "raw_files"
+
+
+def refresh_months(
+    raw: MonthlyTable,
+    table: MonthlyTable,
+    months: Sequence[Month],
+    feed: Feed = YELLOW,
+    months_per_job: int = MONTHS_PER_JOB,
+) -> list[Aggregation]:
+    """Summarize those of the raw ``months`` whose files the analytical table doesn't reflect.
+
+    Reports each month, in time order, as added, refreshed or unchanged. Of an unchanged month
+    no row is read and nothing is written.
+    """
+    fingerprints, noted = raw.fingerprints(months), table.notes(months)
+    known = {*noted, *table.unfinished(months)}
+    outdated = [m for m in months if noted.get(m, {}).get(_MADE_FROM) != fingerprints[m]]
+    reports = {month: Aggregation(month, UNCHANGED) for month in months}
+    for some in in_jobs(outdated, months_per_job):
+        notes = {month: {_MADE_FROM: fingerprints[month]} for month in some}
+        for report in summarize_months(raw, table, some, feed, notes):
+            action = REFRESHED if report.month in known else ADDED
+            reports[report.month] = replace(report, status=action)
+    return [reports[month] for month in sorted(reports)]
 
 
 def follow_lake(
@@ -16,23 +57,35 @@ def follow_lake(
     analytical_root: str,
     *,
     dataset: str | Feed = YELLOW,
-    months_per_job: int = 12,
+    months_per_job: int = MONTHS_PER_JOB,
 ) -> list[Aggregation]:
     """Summarize every raw month that is new, or whose files changed since it was summarized.
 
     The lake is only listed and read, each month with its own column names and types. A month
-    that can't be read fails the run by name. Each analytical month notes a digest of the names,
-    sizes and times of its raw files, which is all the state there is.
+    that can't be read fails the run by name. One that has left the lake keeps its figures.
     """
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)
-    raw.require_finished()
-    notes = {month: {"raw_files": raw.digest(month)} for month in raw.months()}
-    outdated = [month for month, note in notes.items() if table.note(month) != note]
-    reports = []
-    for start in range(0, len(outdated), months_per_job):
-        months = outdated[start : start + months_per_job]
-        trips = read_trips(raw, months, feed_named(dataset))
-        reports += write_summary(
-            trips, table, months, notes={month: notes[month] for month in months}
+    return refresh_months(raw, table, raw.all_months(), feed_named(dataset), months_per_job)
+
+
+def account_for(
+    spark: SparkSession, reports: Sequence[Aggregation], analytical_root: str
+) -> DataFrame:
+    """A run's ``action`` on each month, beside what the analytical table now holds for it.
+
+    That is its ``summary_rows``, their ``qty``, and the plain mean of their mean distances.
+    """
+    actions = small_frame(
+        spark, ((*r.month, r.status) for r in reports), "year int, month int, action string"
+    )
+    stored = (
+        analytical_table(spark, analytical_root)
+        .read(report.month for report in reports)
+        .groupBy(*MONTH_KEYS)
+        .agg(
+            F.count("*").alias("summary_rows"),
+            F.sum("qty").alias("qty"),
+            F.avg("avg_trip_distance").alias("mean_group_distance"),
         )
-    return reports
+    )
+    return actions.join(stored, list(MONTH_KEYS), "left").fillna(0, ["summary_rows", "qty"])

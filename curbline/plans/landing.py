@@ -1,14 +1,19 @@
 """Landing: copy monthly deliveries into a feed's raw table.
 
-A delivery is found by a ``source_template`` over ``dataset``, ``year``, ``month`` and
+A delivery is found by a ``source`` template over ``dataset``, ``year``, ``month`` and
 ``file_format``, and may be a file or a folder of files. It goes to
 ``table_root/dataset/NAME/year=Y/month=M``. Rows are not checked, cleaned or shuffled.
+
+Each month is a job and a commit of its own, and several run at once. One that fails is tried
+again, and if it fails for good it is reported with its cause and costs no other month.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,47 +21,79 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.concurrency import side_by_side
-from curbline.feeds import YELLOW, YELLOW_CORE_COLUMNS, Feed, feed_named, file_format_of, file_name
-from curbline.frames import as_schema, union_all
+from curbline.concurrency import look_up, side_by_side
+from curbline.feeds import YELLOW, YELLOW_CORE_COLUMNS, Feed, feed_named
+from curbline.frames import as_schema, empty_frame, small_frame, union_all
 from curbline.functions.clock import among
 from curbline.months import Month, month_due
 from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, stored_by_delivery
+from curbline.retrying import Outcome, attempt, describe
 from curbline.sources import csv_lines
 from curbline.sources.files import Files
 from curbline.sources.layout import Lake
+from curbline.sources.publisher import Delivery, Publisher
+from curbline.sources.raw import read_trips
 from curbline.sources.tables import (
     MONTH_KEYS,
+    STRICT_READING,
     MonthlyTable,
-    in_month,
     open_table,
-    overwrite_partitions,
+    read_together,
+    replace_together,
 )
 
 log = logging.getLogger(__name__)
 
-LANDED, ALREADY_LANDED, NOT_ON_OFFER = "landed", "already_landed", "not_on_offer"
-SUPERSEDED = "superseded"
+LANDED, ALREADY_LANDED, NOT_ON_OFFER = "landed", "already_landed", "not_offered"
+SUPERSEDED, FAILED = "superseded", "failed"
 
+RETRIES, AT_ONCE = 1, 4
 
-class NotOnOffer(FileNotFoundError):
-    """The publisher has no file for the month."""
+# One template, several, or a publisher that finds and reads deliveries in its own way.
+Source = str | Sequence[str] | Publisher
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What became of one month. ``other_lines`` counts a CSV file's non-trip lines by kind."""
+    """What became of one month.
+
+    ``other_lines`` counts a CSV file's non-trip lines by kind, and ``attempts`` the copies that
+    were started. ``error`` says in one line what the ``cause`` of a failure was.
+    """
 
     dataset: str
     month: Month
     status: str
     rows: int = 0
     other_lines: dict[str, int] = field(default_factory=dict)
+    attempts: int = 0
+    error: str | None = None
+    cause: Exception | None = field(default=None, repr=False, compare=False)
+
+
+class NotOnOffer(FileNotFoundError):
+    """The publisher has no file for the month."""
+
 
+class DeliveryChanged(OSError):
+    """The publisher replaced a month's file while it was being copied."""
 
-def _check_names(rows: DataFrame, month: Month) -> None:
-    if taken := [name for name in rows.columns if name.lower() in MONTH_KEYS]:
-        raise ValueError(f"the folders would hide the column {taken[0]} of the {month} delivery")
+
+class LandingFailed(OSError):
+    """Some months could not be landed. ``reports`` has those, and all the others."""
+
+    def __init__(self, reports: Sequence[Landing]):
+        failed = (report for report in reports if report.status == FAILED)
+        super().__init__("; ".join(f"{r.dataset} {r.month} failed: {r.error}" for r in failed))
+        self.reports = list(reports)
+
+
+def require_no_failure(reports: list[Landing]) -> list[Landing]:
+    """Pass the reports on, or raise them as :class:`LandingFailed` if a month has failed."""
+    for report in reports:
+        if report.status == FAILED:
+            raise LandingFailed(reports) from report.cause
+    return reports
 
 
 class Lander:
@@ -64,98 +101,148 @@ class Lander:
 
     Months up to ``last_csv_year`` are fetched as CSV and stored as typed rows. Given ``columns``,
     every month is converted to them and gets a ``file_format`` column, so that years of drifting
-    layouts can be read as one table. With several templates, a month consists of all the files
-    that they find.
+    layouts can be read as one table. A month's availability check and its copy are each tried
+    ``retries`` more times if they fail, the first time after ``retry_pause`` seconds.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         dataset: str | Feed,
-        source_template: str | Sequence[str],
+        source: Source,
         table_root: str,
         *,
         last_csv_year: int | None = None,
         columns: StructType | str | None = None,
+        retries: int = RETRIES,
+        retry_pause: float = 0.0,
     ):
         self.spark = spark
         self.feed = feed_named(dataset)
         self.raw = open_table(spark, Lake(table_root).raw(self.feed.name))
         self.broken_lines = MonthlyTable(spark, Lake(table_root).broken_lines(self.feed.name))
-        self._templates = [source_template] if isinstance(source_template, str) else source_template
-        self._last_csv_year = last_csv_year
+        given = isinstance(source, Publisher)
+        self._publisher = source if given else Publisher(spark, source, last_csv_year)
         self._columns = None if columns is None else as_schema(columns)
-        self._files = Files(spark)
-
-    def on_offer(self, month: Month) -> list[str]:
-        """The files that the publisher has for ``month``."""
-        names = (file_name(self.feed, month, self._last_csv_year, t) for t in self._templates)
-        return [name for name in names if self._files.exists(name)]
+        self._patience = (retries, retry_pause)
 
     def land(self, month: Month) -> Landing:
-        """Land or replace one month. If that fails, the table stays as it was.
+        """Land or replace one month, or raise what kept it from landing.
 
-        A month that holds a later edition is left alone.
+        A failed copy leaves the table as it was. A month that holds a later edition is left alone.
         """
-        if self.raw.is_reissued(month):
-            return _reported(Landing(self.feed.name, month, SUPERSEDED))
-        paths = self.on_offer(month)
-        if not paths:
-            _reported(Landing(self.feed.name, month, NOT_ON_OFFER))
+        (report,) = self.settle([month], replace=True)
+        if report.status == NOT_ON_OFFER:
             raise NotOnOffer(f"{self.feed.name} {month} is not on offer")
-        file_format = file_format_of(month, self._last_csv_year)
-        other_lines, others = {}, None
-        if file_format == "csv":
-            lines = csv_lines.read_lines(self.spark, paths)
-            fields = as_schema(YELLOW_CORE_COLUMNS)
-            others = csv_lines.other_lines(lines, fields)
-            parts = [csv_lines.parse_trips(lines, fields)]
-        else:
-            parts = [self.spark.read.parquet(path) for path in paths]
-        if self._columns is not None:
-            origin = F.lit(file_format)
-            parts = [fit_schema(p, self._columns).withColumn("file_format", origin) for p in parts]
-        delivery, seen = union_all(parts), Observation()
-        _check_names(delivery, month)
-        counted = delivery.observe(seen, F.count("*").alias("rows"))
-        # The month stays unfinished until its quarantine is from the same file.
-        with self.raw.replacing([month], delivery.schema):
-            overwrite_partitions(in_month(counted, month), self.raw.root)
-            if others is not None:
-                other_lines = self._set_aside(others, month)
-        return _reported(Landing(self.feed.name, month, LANDED, seen.get["rows"], other_lines))
+        if report.status == FAILED:
+            report.cause.add_note(f"while landing {self.feed.name} {month}")
+            raise report.cause
+        return report
 
     def catch_up(
-        self, months: Iterable[Month], *, replace: bool = False, at_once: int = 4
+        self, months: Iterable[Month], *, replace: bool = False, at_once: int = AT_ONCE
+    ) -> list[Landing]:
+        """Like :meth:`settle`, but raises :class:`LandingFailed` at the end if a month failed."""
+        return require_no_failure(self.settle(months, replace=replace, at_once=at_once))
+
+    def settle(
+        self, months: Iterable[Month], *, replace: bool = False, at_once: int = AT_ONCE
     ) -> list[Landing]:
         """Land the months that are on offer and, unless ``replace``, not in the table yet.
 
-        Each month is a job and a commit of its own. A catch-up that is stopped keeps the months
-        that it finished, and one month's failure doesn't keep the others from landing.
+        Returns one report per month, in time order, whatever became of it. A run that is stopped
+        keeps the months that it finished, and the next one lands the rest.
         """
+        months = sorted(set(months))
         done = set() if replace else set(self.raw.months())
-        reports, to_land = [], []
-        for month in sorted(set(months)):
-            if month in done:
-                reports.append(Landing(self.feed.name, month, ALREADY_LANDED))
-            elif not self.on_offer(month):
-                reports.append(_reported(Landing(self.feed.name, month, NOT_ON_OFFER)))
-            else:
-                to_land.append(month)
-        reports += side_by_side(self.spark, self.land, to_land, at_once)
-        return sorted(reports, key=lambda report: report.month)
-
-    def _set_aside(self, others: DataFrame, month: Month) -> dict[str, int]:
-        """Quarantine the broken lines, and count the lines of each kind."""
-        seen, kind = Observation(), F.col("kind")
+        revisions = self.raw.revisions(month for month in months if month not in done)
+        checks = look_up(self._check, (month for month, edition in revisions.items() if not edition))
+        deliveries = [check.result for check in checks.values() if check.result]
+        copied = {r.month: r for r in side_by_side(self.spark, self._land, deliveries, at_once)}
+
+        def report(month: Month) -> Landing:
+            if month in copied:
+                return copied[month]
+            if month not in checks:
+                return Landing(self.feed.name, month, ALREADY_LANDED if month in done else SUPERSEDED)
+            if checks[month].failure:
+                return self._failed(month, checks[month].failure, copies=0)
+            return _reported(Landing(self.feed.name, month, NOT_ON_OFFER))
+
+        return list(map(report, months))
+
+    def read_with_broken_lines(self, months: Iterable[Month]) -> tuple[DataFrame, DataFrame]:
+        """The trips and the quarantined lines of months landed from CSV, each from the same file."""
+        trips, lines = read_together([self.raw, self.broken_lines], months)
+        return trips, lines
+
+    def _check(self, month: Month) -> Outcome[Delivery]:
+        name = f"the availability check of {self.feed.name} {month}"
+        return attempt(name, lambda: self._publisher.offer(self.feed, month), *self._patience)
+
+    def _land(self, delivery: Delivery) -> Landing:
+        copy = self._copy_csv if delivery.file_format == "csv" else self._copy_parquet
+        name, month = self.feed.name, delivery.month
+        outcome = attempt(f"the copy of {name} {month}", lambda: copy(delivery), *self._patience)
+        if outcome.failure:
+            return self._failed(month, outcome.failure, outcome.attempts)
+        return _reported(Landing(name, month, LANDED, *outcome.result, outcome.attempts))
+
+    def _failed(self, month: Month, cause: Exception, copies: int) -> Landing:
+        failure = {"attempts": copies, "error": describe(cause), "cause": cause}
+        return _reported(Landing(self.feed.name, month, FAILED, **failure))
+
+    def _copy_parquet(self, delivery: Delivery) -> tuple[int, dict[str, int]]:
+        rows, month = self._as_stored(self._publisher.read(delivery), delivery), delivery.month
+        if month not in self.broken_lines and not self.broken_lines.unfinished([month]):
+            return self.raw.replace(rows, [month])[month], {}
+        # The month was CSV before, and its quarantine must not outlive that file.
+        contents = {self.raw: rows, self.broken_lines: empty_frame(self.spark, "line_text string")}
+        return replace_together(contents, month)[0], {}
+
+    def _copy_csv(self, delivery: Delivery) -> tuple[int, dict[str, int]]:
+        """Read the file once, and commit its trips and its broken lines together.
+
+        Both months note the file's fingerprint. Neither changes until the whole file is read.
+        """
+        fields, kind, seen = as_schema(YELLOW_CORE_COLUMNS), F.col("kind"), Observation()
         counts = (F.count_if(kind == name).alias(name) for name in csv_lines.OTHER_KINDS)
-        broken = others.observe(seen, *counts).where(kind == csv_lines.BROKEN).select("line_text")
-        self.broken_lines.replace(in_month(broken, month), [month])
-        return {name: count for name, count in seen.get.items() if count}
+        fingerprint = self._publisher.fingerprint(delivery)
+        lines = csv_lines.parse_lines(union_all(self._publisher.read(delivery)), fields)
+        with self._working_copy(lines.observe(seen, *counts), delivery.month) as parsed:
+            if self._publisher.fingerprint(delivery) != fingerprint:
+                raise DeliveryChanged(f"{delivery.paths[0]} changed while it was read")
+            trips = parsed.where(kind == csv_lines.TRIP).select(*fields.names)
+            contents = {
+                self.raw: self._as_stored([trips], delivery),
+                self.broken_lines: parsed.where(kind == csv_lines.BROKEN).select("line_text"),
+            }
+            rows, _ = replace_together(contents, delivery.month, {"delivery": fingerprint})
+        return rows, {name: count for name, count in seen.get.items() if count}
+
+    @contextmanager
+    def _working_copy(self, rows: DataFrame, month: Month) -> Iterator[DataFrame]:
+        folder = f"{self.raw.root}/_incoming/{month}-{uuid.uuid4().hex}"
+        try:
+            rows.write.parquet(folder)
+            yield self.spark.read.schema(rows.schema).options(**STRICT_READING).parquet(folder)
+        finally:
+            Files(self.spark).take_back(folder)
+
+    def _as_stored(self, parts: Sequence[DataFrame], delivery: Delivery) -> DataFrame:
+        if self._columns is not None:
+            origin = F.lit(delivery.file_format)
+            parts = [fit_schema(p, self._columns).withColumn("file_format", origin) for p in parts]
+        rows = union_all(parts)
+        if taken := [name for name in rows.columns if name.lower() in MONTH_KEYS]:
+            raise ValueError(
+                f"the folders would hide the column {taken[0]} of the {delivery.month} delivery"
+            )
+        return rows
 
 
 def _reported(landing: Landing) -> Landing:
-    log.info("%s", landing)
+    log.log(logging.ERROR if landing.status == FAILED else logging.INFO, "%s", landing)
     return landing
 
 
@@ -163,50 +250,100 @@ def land_due_month(
     spark: SparkSession,
     dataset: str | Feed,
     run_date: date,
-    source_template: str,
+    source: Source,
     table_root: str,
-    *,
-    last_csv_year: int | None = None,
+    **options,
 ) -> Landing:
-    """The monthly run: land the month that is due, or raise :class:`NotOnOffer`."""
-    lander = Lander(spark, dataset, source_template, table_root, last_csv_year=last_csv_year)
-    return lander.land(month_due(run_date))
+    """The monthly run: land the month that is due, or raise :class:`NotOnOffer`.
+
+    Here and below, ``options`` are those of :class:`Lander`.
+    """
+    return Lander(spark, dataset, source, table_root, **options).land(month_due(run_date))
 
 
 def land_runs(
     spark: SparkSession,
     dataset: str | Feed,
     run_dates: Iterable[date],
-    source_template: str,
+    source: Source,
     table_root: str,
     *,
     replace: bool = False,
-    last_csv_year: int | None = None,
+    at_once: int = AT_ONCE,
+    **options,
 ) -> list[Landing]:
     """Catch up on many monthly runs. Months that are not on offer are reported and passed over."""
-    lander = Lander(spark, dataset, source_template, table_root, last_csv_year=last_csv_year)
-    return lander.catch_up(map(month_due, run_dates), replace=replace)
+    lander = Lander(spark, dataset, source, table_root, **options)
+    return lander.catch_up(map(month_due, run_dates), replace=replace, at_once=at_once)
 
 
 def land_history(
     spark: SparkSession,
     months: Iterable[Month],
-    source_templates: str | Sequence[str],
+    source: Source,
     table_root: str,
     last_csv_year: int | None,
     *,
     replace: bool = False,
+    at_once: int = AT_ONCE,
+    **options,
 ) -> list[Landing]:
     """Land yellow months of every era, CSV and Parquet, with the columns that they all have."""
-    lander = Lander(
+    era = {"last_csv_year": last_csv_year, "columns": YELLOW_CORE_COLUMNS}
+    lander = Lander(spark, YELLOW, source, table_root, **era, **options)
+    return lander.catch_up(months, replace=replace, at_once=at_once)
+
+
+def land_feeds(
+    spark: SparkSession,
+    datasets: Iterable[str | Feed],
+    first: Month | None,
+    last: Month,
+    source: Source,
+    table_root: str,
+    *,
+    retries: int = RETRIES,
+    at_once: int = AT_ONCE,
+    **options,
+) -> list[Landing]:
+    """Catch up several feeds side by side, each with ``at_once`` months at a time.
+
+    A feed's months run from ``first``, or from its own first month if that is later, to ``last``.
+    Every one is reported and no failure is raised; :func:`require_no_failure` does that.
+    """
+
+    def catch_up(feed: Feed) -> list[Landing]:
+        months = max(first or feed.first_month, feed.first_month).through(last)
+        lander = Lander(spark, feed, source, table_root, retries=retries, **options)
+        return lander.settle(months, at_once=at_once)
+
+    by_feed = side_by_side(spark, catch_up, map(feed_named, datasets))
+    return [report for reports in by_feed for report in reports]
+
+
+def account_for(spark: SparkSession, reports: Sequence[Landing], table_root: str) -> DataFrame:
+    """The reports as a table, each beside its month's ``row_count`` and ``last_pickup``.
+
+    Those are read from the raw tables, so they show what a reader gets, not what a job claims.
+    """
+    keys = ["dataset", *MONTH_KEYS]
+    outcomes = small_frame(
         spark,
-        YELLOW,
-        source_templates,
-        table_root,
-        last_csv_year=last_csv_year,
-        columns=YELLOW_CORE_COLUMNS,
+        ((r.dataset, *r.month, r.status, r.attempts, r.error) for r in reports),
+        "dataset string, year int, month int, status string, attempts int, error_text string",
+    )
+    pickups = [empty_frame(spark, "dataset string, year int, month int, pickup_time timestamp_ntz")]
+    for dataset in sorted({report.dataset for report in reports}):
+        raw = open_table(spark, Lake(table_root).raw(dataset))
+        if months := {r.month for r in reports if r.dataset == dataset} & set(raw.months()):
+            trips = stored_by_delivery(read_trips(raw, months, feed_named(dataset)))
+            pickups.append(trips.select(F.lit(dataset).alias("dataset"), *MONTH_KEYS, "pickup_time"))
+    stored = (
+        union_all(pickups)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), F.max("pickup_time").alias("last_pickup"))
     )
-    return lander.catch_up(months, replace=replace)
+    return outcomes.join(stored, keys, "left").fillna(0, "row_count")
 
 
 def restore(
@@ -220,7 +357,7 @@ def restore(
     if months is not None:
         deliveries = deliveries.where(among(months, *DELIVERY))
     raw, found = open_table(deliveries.sparkSession, raw_root), delivered_months(deliveries)
-    if reissued := list(filter(raw.is_reissued, found)):
+    if reissued := [month for month, revision in raw.revisions(found).items() if revision]:
         deliveries = deliveries.where(~among(reissued, *DELIVERY))
         found = [month for month in found if month not in reissued]
     raw.replace(stored_by_delivery(deliveries), found)

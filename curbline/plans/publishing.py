@@ -65,7 +65,8 @@ def publish_editions(
     """Land each month's newest accepted edition, and keep the others that failed at ``held_root``.
 
     Those are filed by month and revision, with their ``covered_days`` and the share that was
-    required. Both writes replace what they wrote before, so an offer can be repeated.
+    required. Either way an edition keeps all its columns, even those that are new to the feed.
+    Both writes replace what they wrote before, so an offer can be repeated.
     """
     verdicts = judge_editions(editions, required_share, feed)
     for verdict in verdicts:
@@ -80,5 +81,5 @@ def publish_editions(
             overwrite_partitions(stored_by_delivery(held), held_root, (*MONTH_KEYS, "revision"))
     newest = {verdict.month: verdict.revision for verdict in verdicts if verdict.accepted}
     if newest:
-        land_editions(only_editions(editions, newest), raw_root, feed)
+        land_editions(only_editions(editions, newest), raw_root, feed, keep_new_columns=True)
     return verdicts

@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from curbline.feeds import YELLOW, Feed
 from curbline.frames import as_schema
 from curbline.months import Month
 from curbline.operators.editions import newest_revisions, only_editions
-from curbline.operators.trips import conform, fit_schema, stored_by_delivery
+from curbline.operators.trips import DELIVERY, conform, fit_schema, stored_by_delivery
 from curbline.plans.aggregation import Aggregation, write_summary
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MonthlyTable, open_table
@@ -32,13 +33,19 @@ def _notes(revisions: dict[Month, int]) -> dict[Month, dict]:
     return {month: {"revision": revision} for month, revision in revisions.items()}
 
 
-def land_editions(editions: DataFrame, raw_root: str, feed: Feed = YELLOW) -> dict[Month, int]:
+def land_editions(
+    editions: DataFrame, raw_root: str, feed: Feed = YELLOW, *, keep_new_columns: bool = False
+) -> dict[Month, int]:
     """Replace raw months by their newest editions, and return the revisions that were landed.
 
     ``editions`` are deliveries with a ``revision``. They are stored with the feed's columns and
-    types, whatever their own, so the table keeps one schema.
+    types, whatever their own, so the table keeps one schema. With ``keep_new_columns``, those
+    that the feed doesn't know are stored too, as they are.
     """
     schema = as_schema(f"{feed.columns}, revision int, year int, month int")
+    if keep_new_columns:
+        known = {*(name.lower() for name in schema.names), *DELIVERY}
+        schema = StructType([*schema, *(f for f in editions.schema if f.name.lower() not in known)])
     raw = open_table(editions.sparkSession, raw_root, schema)
     revisions = _newer_than_stored(editions, raw)
     rows = fit_schema(stored_by_delivery(only_editions(editions, revisions)), schema)

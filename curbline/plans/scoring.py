@@ -1,14 +1,43 @@
-"""Using a saved demand model."""
+"""Using saved demand models."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.models.evaluation import every_slot
+from curbline.models.features import FEATURES, LABEL, has_features
+from curbline.months import Month
+from curbline.operators.summary import SUMMARY_KEYS
+from curbline.plans.aggregation import MONTHS_PER_JOB, in_jobs
+from curbline.sources.counting import MonthCounter
 from curbline.sources.model_store import ModelStore
+from curbline.sources.raw import read_summary
+from curbline.sources.tables import MonthlyTable
+
+log = logging.getLogger(__name__)
+
+PREDICTION_SCHEMA = """
+    year int, month int, day int, hour int, dow int, pulocationid bigint, dolocationid bigint,
+    qty bigint, model_date date, prediction double
+"""
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """Which model a month was scored with, if any, and how many of its rows got a prediction."""
+
+    month: Month
+    model_date: date | None
+    rows_scored: int
+    rows_without_prediction: int
 
 
 def predict_week(
@@ -21,3 +50,55 @@ def predict_week(
     store = ModelStore(zones.sparkSession, artifacts_root, name)
     grid = every_slot(zones.select(F.col("locationid").alias("pulocationid")))
     return store.load(day or store.require_current()).transform(grid).drop("features")
+
+
+def predictions_table(spark: SparkSession, root: str) -> MonthlyTable:
+    """The table that :func:`score_months` fills."""
+    return MonthlyTable(spark, root, PREDICTION_SCHEMA)
+
+
+def score_months(
+    spark: SparkSession,
+    analytical_root: str,
+    artifacts_root: str,
+    predictions_root: str,
+    months: Iterable[Month] | None = None,
+    *,
+    name: str = "yellow",
+    months_per_job: int = MONTHS_PER_JOB,
+) -> list[Scoring]:
+    """Store the rows of some analytical months, or of all, with what was predicted for them.
+
+    A month is scored by the model that was in force when it began: the latest one saved under a
+    date not after its first day. So the table shows how the models did in use, and no later model
+    changes it. Months before the first model, and rows with a null feature, get no prediction.
+
+    Only the given months are replaced. Rows go from scan to writer without a shuffle.
+    """
+    store = ModelStore(spark, artifacts_root, name)
+    table = predictions_table(spark, predictions_root)
+    months = MonthlyTable(spark, analytical_root).all_months() if months is None else months
+    in_force = store.in_force(sorted(set(months)))
+    reports = []
+    for day, its_months in groupby(in_force, in_force.get):
+        model = store.load(day) if day else None
+        for some in in_jobs(list(its_months), months_per_job):
+            rows = read_summary(spark, analytical_root, some).select(*SUMMARY_KEYS, LABEL)
+            scored = _with_prediction(rows.withColumn("model_date", F.lit(day).cast("date")), model)
+            counter = MonthCounter()
+            written = table.replace(counter.watch(scored, F.col("prediction").isNull()), some)
+            left = counter.counts()
+            for month in some:
+                reports.append(Scoring(month, day, written[month] - left[month], left[month]))
+                log.info("%s", reports[-1])
+    return reports
+
+
+def _with_prediction(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """A model refuses null features, so it is shown zeros, and its answer to them is dropped."""
+    if model is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    filled = (F.coalesce(name, F.lit(0)).alias(name) for name in FEATURES)
+    shown = rows.select(F.struct("*").alias("row"), has_features().alias("usable"), *filled)
+    prediction = F.when(F.col("usable"), F.col("prediction")).alias("prediction")
+    return model.transform(shown).select("row.*", prediction)

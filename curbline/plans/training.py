@@ -26,7 +26,7 @@ from curbline.months import Month
 from curbline.operators.demand import weekly_slots
 from curbline.operators.trips import DELIVERY
 from curbline.sources.model_store import ModelStore
-from curbline.sources.raw import analytical_table
+from curbline.sources.raw import read_summary
 from curbline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -57,18 +57,22 @@ def train(
     artifacts_root: str,
     day: date,
     *,
+    through: Month | None = None,
     name: str = "yellow",
     settings: ForestSettings = ForestSettings(),
     overwrite: bool = False,
 ) -> Training:
     """Fit the demand model on four fifths of all history, test it on the rest, and save it.
 
-    Rows with a null feature are left out and counted. Raises ``NotEnoughData`` if either part is
-    empty, and ``ModelExists`` if ``day`` has a model that is not to be overwritten.
+    The table may be another tool's, with other numeric types in every month; months after
+    ``through`` are not read. Rows with a null feature are left out and counted. Raises
+    ``NotEnoughData``, and saves nothing, if either part is empty, and ``ModelExists`` if ``day``
+    has a model that is not to be overwritten.
     """
     store = ModelStore(spark, artifacts_root, name)
     store.check_free(day, overwrite)
-    summary = with_holdout(analytical_table(spark, analytical_root).read(), seed=settings.seed)
+    history = read_summary(spark, analytical_root, through=through)
+    summary = with_holdout(history, seed=settings.seed)
     tallied = materialize(tally(summary, "year", "month", "is_test"))
     part = F.when(~has_features(), "left_out").when(F.col("is_test"), "test").otherwise("train")
     sizes = dict(tallied.groupBy(part).agg(F.sum("weight")).collect())
@@ -108,7 +112,7 @@ def tune(
     """Choose the forest's shape by cross-validation, and save it refitted on all rows."""
     store = ModelStore(spark, artifacts_root, name)
     store.check_free(day, overwrite)
-    tuning = cross_validate(model_rows(analytical_table(spark, analytical_root).read()), grid)
+    tuning = cross_validate(model_rows(read_summary(spark, analytical_root)), grid)
     errors = {"cv_mae": tuning.cv_mae[tuning.best], "baseline_mae": tuning.baseline_mae}
     card = _card(tuning.refitted, tuning.best, **errors)
     store.save(tuning.refitted.model, day, card, overwrite=overwrite)
@@ -147,10 +151,7 @@ def retrain(
     """
     store = ModelStore(spark, artifacts_root, name)
     store.check_free(day, overwrite)
-    table = analytical_table(spark, analytical_root)
-    table.require_finished()
-    months = [month for month in table.months() if through is None or month <= through]
-    history = History.of(model_rows(table.read(months)))
+    history = History.of(model_rows(read_summary(spark, analytical_root, through=through)))
     if len(history.months) < 2:
         raise NotEnoughData("retraining needs a month to train on and a later one to test on")
     test = history.during(history.months[-1])

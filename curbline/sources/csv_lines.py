@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.parsing import parse
+from curbline.sources.tables import STRICT_READING
 
 TRIP, BLANK, HEADER, BROKEN = "trip", "blank", "header", "broken"
 OTHER_KINDS = (BLANK, HEADER, BROKEN)
@@ -25,7 +26,7 @@ def _stripped(text: Column) -> Column:
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``line_text`` of some files. Only a line feed ends a line."""
-    return spark.read.text(list(paths), lineSep="\n").toDF("line_text")
+    return spark.read.options(**STRICT_READING).text(list(paths), lineSep="\n").toDF("line_text")
 
 
 def line_kind(schema: StructType) -> Column:
@@ -40,16 +41,17 @@ def line_kind(schema: StructType) -> Column:
     )
 
 
-def parse_trips(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The trip lines as rows of ``schema``. A field that is not of its type becomes null."""
-    trips = lines.where(line_kind(schema) == TRIP)
-    fields = trips.select(F.split("line_text", ",").alias("fields"))
-    texts = fields.select(
-        *(_stripped(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names))
-    )
-    return texts.select(*(parse(F.col(f.name), f.dataType).alias(f.name) for f in schema))
-
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line's ``kind``, a trip's fields as the columns of ``schema``, and a broken line's text.
 
-def other_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The lines that are not trips, with their ``kind``."""
-    return lines.withColumn("kind", line_kind(schema)).where(F.col("kind") != TRIP)
+    A field that is not of its type becomes null.
+    """
+    kind, line = F.col("kind"), F.col("line_text")
+    split = lines.withColumn("kind", line_kind(schema)).select(
+        kind,
+        F.when(kind == BROKEN, line).alias("line_text"),
+        F.when(kind == TRIP, F.split(line, ",")).alias("fields"),
+    )
+    texts = (_stripped(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names))
+    typed = (parse(F.col(field.name), field.dataType).alias(field.name) for field in schema)
+    return split.select(kind, line, *texts).select(kind, line, *typed)

@@ -1,21 +1,45 @@
-"""The few file-system calls that jobs need beside Spark's readers and writers."""
+"""The few file-system calls that jobs need beside Spark's readers and writers.
+
+Other jobs add and remove files at any moment, so nothing here asks whether a path exists before it
+uses it. A path that has gone reads as empty, and every other error is raised.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from curbline.concurrency import look_up
+
+# As for Spark's readers, a name that starts with a dot or an underscore is not data.
+_DATA = "[^_.]*"
+# Spark, like most engines, puts a UUID into each file's name, and so never uses one twice.
+_FRESH_NAME = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+# Enough of a Parquet file's end to hold the sizes and statistics of its last row groups.
+_TAIL_BYTES = 2**16
+
+
+def digest_of(facts: Iterable) -> str:
+    """A short value that stands for some facts, in whatever order they come."""
+    return hashlib.sha256(json.dumps(sorted(facts)).encode()).hexdigest()[:32]
+
 
 class Files:
     """Looks at paths and keeps small JSON notes, through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def resolve(self, path: str) -> tuple[Any, Any]:
@@ -28,38 +52,58 @@ class Files:
         return system.exists(location)
 
     def glob(self, pattern: str) -> list[str]:
-        system, location = self.resolve(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
-
-    def any_child(self, folder: str) -> str | None:
-        """The path of one entry of ``folder``, or None if it is missing or empty."""
-        system, location = self.resolve(folder)
-        children = system.listStatus(location) if system.exists(location) else ()
-        return children[0].getPath().toString() if len(children) else None
-
-    def outline(self, folder: str) -> list | None:
-        """The name of one data file of ``folder`` and their number, or None without any.
-
-        Files get fresh names on every write, so this changes if any is replaced or removed.
+        """The paths that match. They leave the JVM as one string, however many they are."""
+        statuses = self._statuses(pattern)
+        if not statuses:
+            return []
+        to_paths, to_sequence = self._path_converters
+        return sorted(to_sequence(to_paths(statuses)).mkString("\0").split("\0"))
+
+    def data_files(self, folders: Iterable[str]) -> dict[str, list[str]]:
+        """The names of the data files in each folder, and in the partition folders below it."""
+        siblings, found = defaultdict(list), {}
+        for folder in folders:
+            parent, _, name = folder.rpartition("/")
+            siblings[parent].append(name)
+            found[folder] = []
+
+        def children(parent: str) -> list[str]:
+            return self.glob(f"{parent}/{{{','.join(siblings[parent])}}}/{_DATA}")
+
+        partitions = []
+        for parent, paths in look_up(children, siblings).items():
+            for _, name, child in (path.rsplit("/", 2) for path in paths):
+                if "=" in child and "." not in child:
+                    partitions.append(f"{parent}/{name}/{child}")
+                else:
+                    found[f"{parent}/{name}"].append(child)
+        for partition, names in (self.data_files(partitions) if partitions else {}).items():
+            folder, _, child = partition.rpartition("/")
+            found[folder] += [f"{child}/{name}" for name in names]
+        return found
+
+    def outlines(self, folders: Iterable[str]) -> dict[str, str | None]:
+        """Per folder, a digest of the names of its data files, or None if it has none.
+
+        Files get fresh names on every write, so this changes if any is added, replaced or removed.
         """
-        children = self._data_files(folder)
-        return [children[0].getPath().getName(), len(children)] if len(children) else None
+        named = self.data_files(folders)
+        return {folder: digest_of(names) if names else None for folder, names in named.items()}
 
-    def digest(self, folder: str) -> str:
-        """Changes with the name, size or time of any data file, whoever wrote it."""
-        facts = [
-            (child.getPath().getName(), child.getLen(), child.getModificationTime())
-            for child in self._data_files(folder)
-        ]
-        return hashlib.sha256(json.dumps(sorted(facts)).encode()).hexdigest()
+    def fingerprint(self, path: str) -> str:
+        """A value that changes when a file, or a data file of a folder, does, whoever wrote it.
 
-    def _data_files(self, folder: str) -> Any:
-        system, location = self.resolve(f"{folder}/[^_.]*")
-        return system.globStatus(location) or ()
+        It covers names, sizes and times. A file can be overwritten without a change to any of
+        these, so it also covers the store's entity tag or, where there is none, the file's end.
+        """
+        statuses = self._statuses(path)
+        if statuses and statuses[0].isDirectory():
+            statuses = self._statuses(f"{path}/{_DATA}")
+        return digest_of(map(self._facts, statuses))
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write under a hidden name and then rename, so that no reader sees part of a note."""
-        system, location = self.resolve(path)
+        system, location = self._without_checksums(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -69,25 +113,77 @@ class Files:
         if not system.rename(draft, location):
             self._rename_over(draft, location)
 
-    def _rename_over(self, source: Any, target: Any) -> None:
-        """HDFS and its like replace an existing file only when asked through ``FileContext``."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(self._settings).rename(source, target, options)
+    def read_note(self, path: str) -> dict[str, Any]:
+        """The note at ``path``; an empty one if the file is empty, missing or goes meanwhile."""
+        system, location = self._without_checksums(path)
+        try:
+            stream = system.open(location)
+            try:
+                return json.loads(stream.readAllBytes() or "{}")
+            finally:
+                stream.close()
+        except Py4JJavaError as failure:
+            # A local file that may not be read is reported as not found too.
+            gone = self._is_a(failure.java_exception, "java.io.FileNotFoundException")
+            if gone and "Permission denied" not in str(failure.java_exception.getMessage()):
+                return {}
+            raise
 
     def take_back(self, path: str) -> None:
-        """Remove a note or a working copy that this run wrote under a name of its own."""
+        """Remove a note or a working copy that this run wrote itself."""
         system, location = self.resolve(path)
         system.delete(location, True)
 
-    def read_note(self, path: str) -> dict[str, Any]:
-        """The note at ``path``. A missing file and an empty one both read as an empty note."""
-        system, location = self.resolve(path)
-        if not system.exists(location):
-            return {}
+    def _statuses(self, pattern: str) -> Any:
+        system, location = self.resolve(pattern)
+        try:
+            return system.globStatus(location) or ()
+        except Py4JJavaError:
+            # A folder that is removed while it is listed gives a plain I/O error, but only once.
+            return system.globStatus(location) or ()
+
+    def _facts(self, status: Any) -> tuple:
+        name = status.getPath().getName()
+        facts = (name, status.getLen(), status.getModificationTime())
+        if _FRESH_NAME.search(name):
+            return facts
+        if status.isDirectory():
+            return (name, self.fingerprint(status.getPath().toString()))
+        if self._is_a(status, "org.apache.hadoop.fs.EtagSource") and status.getEtag():
+            return (*facts, status.getEtag())
+        system, location = self._without_checksums(status.getPath().toString())
         stream = system.open(location)
         try:
-            return json.loads(stream.readAllBytes() or "{}")
+            stream.seek(max(0, status.getLen() - _TAIL_BYTES))
+            return (*facts, hashlib.sha256(stream.readNBytes(_TAIL_BYTES)).hexdigest())
         finally:
             stream.close()
+
+    def _without_checksums(self, path: str) -> tuple[Any, Any]:
+        """Like :meth:`resolve`. A local file and its checksum file can't be replaced at once."""
+        system, location = self.resolve(path)
+        return self._bare_local_system if system.getScheme() == "file" else system, location
+
+    @cached_property
+    def _bare_local_system(self) -> Any:
+        system = self._java("org.apache.hadoop.fs.RawLocalFileSystem")()
+        system.initialize(system.getUri(), self._settings)
+        return system
+
+    @cached_property
+    def _path_converters(self) -> tuple[Any, Any]:
+        to_paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths
+        return to_paths, self._java("scala.Predef").genericWrapArray
+
+    def _rename_over(self, source: Any, target: Any) -> None:
+        """HDFS and its like replace an existing file only when asked through ``FileContext``."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._settings).rename(source, target, options)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
+    def _is_a(self, java_object: Any, class_name: str) -> bool:
+        return is_instance_of(self.spark.sparkContext._gateway, java_object, class_name)

@@ -1,109 +1,188 @@
 """What a monthly table remembers outside its data folders: notes, and writes under way.
 
-Before a write changes anything, it leaves an intent that says what each folder looks like and
-what is to be noted about each month. It takes the intent back when it is done. So an intent that
-is still there, for a folder that looks different now, marks a month that was left unfinished. A
-table without a journal, as any other tool writes it, simply has no such month.
+Before a write changes a month, it leaves an intent, ``_journal/YYYY-MM.intent``, that says what
+the month's folders look like and what is to be noted about it. It takes the intent back when it is
+done. So an intent that is still there, for a folder that looks different now, marks a month that
+is unfinished. A table without a journal, as any other tool writes it, simply has no such month.
+
+A month has one intent at most, and it is found by the month's name. Writers of different months
+therefore share no file and need no lock. A write that follows a stopped one puts its own intent
+in the place of the old, so stops leave nothing behind once their months are written again.
+
+A write that can't know its months beforehand leaves one intent for the whole table instead.
+Nothing else may write to the table beside it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from curbline.concurrency import side_by_side
-from curbline.months import Month, month_of_path
+from curbline.concurrency import look_up
+from curbline.months import Month, spoken_list
+from curbline.sources.errors import WriteConflict
 from curbline.sources.files import Files
+from curbline.sources.folders import Folders, month_named
 
 Note = dict[str, Any]
 
+_INTENT, _ENTRY = ".intent", ".json"
+_WHOLE_TABLE = "table"
 
-class Journal:
-    """The files in a table's ``_journal`` folder, which readers of the table pass over."""
 
-    def __init__(self, files: Files, table_root: str):
-        self._files, self._root = files, table_root
-        self._folder = f"{table_root}/_journal"
+@dataclass(frozen=True)
+class _Intent:
+    """A write's name, its folders' outlines before it, and what it and stopped writes would note."""
+
+    write: str
+    before: dict[str, str | None]
+    note: Note = field(default_factory=dict)
+    inherited: list[Note] = field(default_factory=list)
 
-    def note(self, month: Month) -> Note:
-        """What the last finished write recorded about a month."""
-        return self._files.read_note(self._path(month)).get("note", {})
 
-    def unfinished(self) -> dict[Month, list[Note]]:
-        """The months that a write has changed but not finished, with what it meant to note."""
-        found: dict[Month, list[Note]] = {}
-        for name, intent in self._intents().items():
-            for month in self._changed(intent):
-                if name not in self._files.read_note(self._path(month)).get("settles", ()):
-                    found.setdefault(month, []).append(intent["notes"].get(str(month), {}))
-        return found
+class Journal:
+    """The files in a table's ``_journal`` folder, which readers of the table pass over."""
+
+    def __init__(self, files: Files, folders: Folders):
+        self._files, self._folders = files, folders
+        self._folder = f"{folders.root}/_journal"
+
+    def notes(self, months: Iterable[Month]) -> dict[Month, Note]:
+        """What the last finished write recorded, for those of the months that have an entry."""
+        return {month: entry["note"] for month, entry in self._read(_ENTRY, set(months)).items()}
+
+    def unfinished(self, months: Iterable[Month] | None = None) -> dict[Month, list[Note]]:
+        """The months that writes have changed but not finished, with what they meant to note."""
+        wanted = None if months is None else set(months)
+        intents = self._intents(None if wanted is None else {*wanted, _WHOLE_TABLE})
+        sweeping = intents.pop(_WHOLE_TABLE, None)
+        found = {month: list(intent.inherited) for month, intent in intents.items()}
+        for month in self._changed(intents):
+            found[month].append(intents[month].note)
+        for month in self._left_by(sweeping, wanted) if sweeping else ():
+            found.setdefault(month, []).append({})
+        return {month: notes for month, notes in found.items() if notes}
 
     @contextmanager
     def writing(
-        self, folders: list[str], notes: Mapping[Month, Note], *, may_add: bool = False
-    ) -> Iterator[list[Month]]:
-        """Around a write that replaces ``folders``, given relative to the table's root.
-
-        With ``may_add``, it replaces some of them and may add other months. Yields a list that
-        holds the months written once the block has ended.
-        """
-        looks = side_by_side(self._files.spark, self._look, folders, 8)
-        intent = {
-            "before": dict(zip(folders, looks, strict=True)),
-            "notes": {str(month): note for month, note in notes.items()},
-            "may_add": may_add,
-        }
-        name, earlier, written = uuid.uuid4().hex, self._intents(), []
-        path = f"{self._folder}/{name}.intent"
-        self._files.write_note(path, intent)
+        self, folders: Mapping[Month, Sequence[str]], notes: Mapping[Month, Note]
+    ) -> Iterator[None]:
+        """Around a write that replaces some folders of each month, named from the table's root."""
+        intents = self._begin(uuid.uuid4().hex, folders, notes)
         try:
-            yield written
+            yield
         except BaseException:
-            if not self._changed(intent):
-                self._files.take_back(path)
+            damaged = {*self._changed(intents), *(m for m, i in intents.items() if i.inherited)}
+            self._take_back(self._still_own(intents) - damaged)
             raise
-        written += self._changed(intent) if may_add else _months_of(folders)
-        self._finish(written, notes, [name, *earlier], earlier)
-        self._files.take_back(path)
-
-    def _finish(
-        self, months: list[Month], notes: Mapping[Month, Note], names: list[str], earlier: dict
-    ) -> None:
-        """Note something only where there is something to say, to unsay or to settle."""
-        noted = {path.rpartition("/")[2] for path in self._files.glob(f"{self._folder}/*.json")}
-        doubted = {month for intent in earlier.values() for month in _months_of(intent["before"])}
-        any_doubted = any(intent["may_add"] for intent in earlier.values())
-
-        def finish(month: Month) -> None:
-            if notes.get(month) or f"{month}.json" in noted or month in doubted or any_doubted:
-                entry = {"note": notes.get(month, {}), "settles": names}
-                self._files.write_note(self._path(month), entry)
-
-        side_by_side(self._files.spark, finish, months, 8)
-
-    def _intents(self) -> dict[str, Note]:
-        paths = self._files.glob(f"{self._folder}/*.intent")
-        found = {
-            path.rpartition("/")[2].split(".")[0]: self._files.read_note(path) for path in paths
-        }
-        return {name: intent for name, intent in found.items() if intent}
+        self._finish(intents, intents.keys())
 
-    def _changed(self, intent: Note) -> list[Month]:
-        before = dict(intent["before"])
-        if intent["may_add"]:
-            for folder in self._files.glob(f"{self._root}/year=*/month=*"):
-                before.setdefault("/".join(folder.split("/")[-2:]), None)
-        looks = side_by_side(self._files.spark, self._look, before, 8)
-        return _months_of(f for f, look in zip(before, looks, strict=True) if look != before[f])
-
-    def _look(self, folder: str) -> list | None:
-        return self._files.outline(f"{self._root}/{folder}")
-
-    def _path(self, month: Month) -> str:
-        return f"{self._folder}/{month}.json"
-
-
-def _months_of(folders: Iterable[str]) -> list[Month]:
-    return sorted(filter(None, {month_of_path(f"/{folder}") for folder in folders}))
+    @contextmanager
+    def writing_anywhere(self) -> Iterator[None]:
+        """Around a write that may replace or add any month."""
+        write, homes = uuid.uuid4().hex, self._folders.homes(self.unfinished())
+        doubted = self._begin(write, {month: [name] for month, name in homes.items()}, {})
+        sweeping = _Intent(write, self._folders.listing())
+        self._leave({_WHOLE_TABLE: sweeping})
+        try:
+            yield
+        except BaseException:
+            if not self._left_by(sweeping):
+                self._take_back([_WHOLE_TABLE])
+            raise
+        written = self._left_by(sweeping)
+        settled = {month: doubted[month] for month in written & doubted.keys()}
+        self._finish({**settled, _WHOLE_TABLE: sweeping}, written)
+
+    def _begin(
+        self, write: str, folders: Mapping[Month, Sequence[str]], notes: Mapping[Month, Note]
+    ) -> dict[Month, _Intent]:
+        inherited = self.unfinished(folders)
+        outlines = self._folders.outlines(name for names in folders.values() for name in names)
+        intents = {
+            month: _Intent(
+                write,
+                {name: outlines[name] for name in names},
+                notes.get(month, {}),
+                inherited.get(month, []),
+            )
+            for month, names in folders.items()
+        }
+        self._leave(intents)
+        return intents
+
+    def _finish(self, intents: Mapping[Month | str, _Intent], months: Collection[Month]) -> None:
+        """Make an entry only where there is something to say, to unsay or to settle."""
+        present = self._intents({*intents, _WHOLE_TABLE})
+        lost = {key for key, intent in intents.items() if not _same_write(present.get(key), intent)}
+        stopped = None if _WHOLE_TABLE in intents else present.get(_WHOLE_TABLE)
+        noted = self._present(_ENTRY, set(months))
+
+        def enter(month: Month) -> None:
+            note = intents[month].note if month in intents else {}
+            if note or stopped or month in noted:
+                entry = {"note": note, "settles": stopped and stopped.write}
+                self._files.write_note(self._path(month, _ENTRY), entry)
+
+        look_up(enter, set(months) - lost)
+        self._take_back(intents.keys() - lost)
+        if stopped and not self._left_by(stopped):
+            self._files.write_note(self._path(_WHOLE_TABLE, _INTENT), {})
+        if lost:
+            # If the other write has ended, nobody knows whose rows the month holds.
+            orphans = {key: intents[key] for key in lost - present.keys() - {_WHOLE_TABLE}}
+            self._leave({m: _Intent(i.write, {}, inherited=[i.note]) for m, i in orphans.items()})
+            raise WriteConflict(f"another write took over {spoken_list(lost)} in {self._folder}")
+
+    def _changed(self, intents: Mapping[Month, _Intent]) -> list[Month]:
+        """The months of which a folder no longer looks as their intent says."""
+        now = self._folders.outlines(name for intent in intents.values() for name in intent.before)
+        return [month for month, i in intents.items() if not i.before.items() <= now.items()]
+
+    def _left_by(self, sweeping: _Intent, wanted: set[Month] | None = None) -> set[Month]:
+        """The months changed since an intent for the whole table, and by no write that finished."""
+        differing = self._folders.listing(wanted).items() ^ sweeping.before.items()
+        months = {month_named(name) for name, _ in differing} - {None}
+        months = months if wanted is None else months & wanted
+        entries = self._read(_ENTRY, months)
+        return {m for m in months if entries.get(m, {}).get("settles") != sweeping.write}
+
+    def _still_own(self, intents: Mapping[Month, _Intent]) -> set[Month]:
+        present = self._intents(set(intents))
+        return {month for month, i in intents.items() if _same_write(present.get(month), i)}
+
+    def _intents(self, keys: set[Month | str] | None) -> dict[Month | str, _Intent]:
+        return {key: _Intent(**fields) for key, fields in self._read(_INTENT, keys).items()}
+
+    def _leave(self, intents: Mapping[Month | str, _Intent]) -> None:
+        def leave(key: Month | str) -> None:
+            self._files.write_note(self._path(key, _INTENT), asdict(intents[key]))
+
+        look_up(leave, intents)
+
+    def _take_back(self, keys: Iterable[Month | str]) -> None:
+        look_up(lambda key: self._files.take_back(self._path(key, _INTENT)), keys)
+
+    def _read(self, ending: str, keys: set[Month | str] | None) -> dict[Month | str, Note]:
+        """A file that goes between listing and reading belonged to a write that has ended."""
+        present = self._present(ending, keys)
+        found = look_up(lambda key: self._files.read_note(self._path(key, ending)), present)
+        return {key: content for key, content in found.items() if content}
+
+    def _present(self, ending: str, keys: set[Month | str] | None) -> set[Month | str]:
+        if keys is not None and not keys:
+            return set()
+        paths = self._files.glob(f"{self._folder}/{{*-[01][0-9],{_WHOLE_TABLE}}}{ending}")
+        names = (path.rpartition("/")[2].removesuffix(ending) for path in paths)
+        present = {name if name == _WHOLE_TABLE else Month.parse(name) for name in names}
+        return present if keys is None else present & keys
+
+    def _path(self, key: Month | str, ending: str) -> str:
+        return f"{self._folder}/{key}{ending}"
+
+
+def _same_write(found: _Intent | None, own: _Intent) -> bool:
+    return found is not None and found.write == own.write

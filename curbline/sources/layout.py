@@ -23,6 +23,10 @@ class Lake:
         """Hourly origin-destination figures, by pickup year and month."""
         return f"{self.root}/analytical/{dataset}"
 
+    def predictions(self, dataset: str) -> str:
+        """Hourly counts beside what was predicted for them, by pickup year and month."""
+        return f"{self.root}/predictions/{dataset}"
+
     def screened(self, dataset: str) -> str:
         """Accepted and quarantined trips, by delivery year and month."""
         return f"{self.root}/screened/{dataset}"

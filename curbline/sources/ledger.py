@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from curbline.months import Month
 from curbline.sources.files import Files
+from curbline.sources.folders import slice_folder
 from curbline.sources.scratch import materialize
 from curbline.sources.tables import (
     MONTH_KEYS,
@@ -23,18 +24,14 @@ from curbline.sources.tables import (
     Slice,
     Transform,
     emptying_unwritten,
+    months_of,
     overwrite_partitions,
     scan_folders,
-    slice_folder,
 )
 
 _SOURCE = "source"
 
 
-def months_of(slices: Iterable[Slice]) -> list[Month]:
-    return sorted({Month(year, month) for year, month, *_ in slices})
-
-
 def slices_of(rows: DataFrame, keys: Sequence[str]) -> list[Slice]:
     """The slices that have rows, in time order. One value per slice is fetched."""
     return sorted(map(tuple, rows.select(*keys).dropna().distinct().collect()))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.months import Month
 from curbline.sources.files import Files
 
 _DATE = "%Y_%m_%d"
@@ -46,6 +47,14 @@ class ModelStore:
         cards = self._files.glob(f"{self.root}/*/{_CARD}")
         return [datetime.strptime(card.split("/")[-2], _DATE).date() for card in cards]
 
+    def in_force(self, months: Iterable[Month]) -> dict[Month, date | None]:
+        """For each month, the date of the latest model that is not dated after its first day."""
+        saved = self.dates()
+        return {
+            month: max((day for day in saved if day <= month.first_day), default=None)
+            for month in months
+        }
+
     def check_free(self, day: date, overwrite: bool) -> None:
         """Raise :class:`ModelExists` if saving would; cheaper to learn before training."""
         if not overwrite and self._files.exists(self.folder(day)):

@@ -1,4 +1,4 @@
-"""Reading trips from a raw table, and opening the analytical table."""
+"""Reading trips from a raw table, and hourly figures from an analytical one."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.feeds import YELLOW, Feed
+from curbline.frames import empty_frame
 from curbline.months import Month
-from curbline.operators.summary import SUMMARY_SCHEMA
+from curbline.operators.summary import SUMMARY_SCHEMA, conform_summary
 from curbline.operators.trips import as_deliveries, conform
 from curbline.sources.tables import MonthlyTable
 
@@ -26,3 +27,24 @@ def read_trips(
 def analytical_table(spark: SparkSession, root: str, *extra_columns: str) -> MonthlyTable:
     """The table of hourly figures at ``root``; ``extra_columns`` are given as ``"name type"``."""
     return MonthlyTable(spark, root, ", ".join([SUMMARY_SCHEMA, *extra_columns]))
+
+
+def read_summary(
+    spark: SparkSession,
+    root: str,
+    months: Iterable[Month] | None = None,
+    *,
+    through: Month | None = None,
+) -> DataFrame:
+    """The hourly figures of some ``months``, or of all up to ``through``, whoever wrote them.
+
+    Parquet readers can't widen a column from integer to double, or narrow one. So each month is
+    read in its own column names and types, and then converted; months that are alike share a scan.
+    A month that is no summary fails the read by name. Nothing is written to the table.
+    """
+    table = MonthlyTable(spark, root)
+    stored = table.all_months(through) if months is None else list(months)
+    if not stored:
+        return empty_frame(spark, SUMMARY_SCHEMA)
+    whole_table = months is None and through is None
+    return table.read(None if whole_table else stored, conform_summary)

@@ -5,15 +5,19 @@ month's folder is exchanged only after all of them have succeeded. So a failed j
 month in place. A :mod:`~curbline.sources.journal` tells of writes that stopped during or after
 that exchange, and reading such a month is an error. Any other folder with data is a month, whoever
 wrote it, and reading writes nothing.
+
+Different months may be written at the same time, and read meanwhile. A read gives each month as
+it was before a write, or as it is after it, or fails; see :func:`read_together`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import posixpath
+import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from itertools import compress
-from typing import Any, NoReturn
+from contextlib import ExitStack, contextmanager, suppress
+from typing import NoReturn, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,37 +25,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from curbline.concurrency import side_by_side
-from curbline.frames import as_schema, empty_frame, union_all
+from curbline.concurrency import look_up, side_by_side
+from curbline.frames import as_schema, empty_frame, quoted, union_all
 from curbline.functions.clock import among
-from curbline.months import Month, month_of_path
-from curbline.sources.files import Files
-from curbline.sources.journal import Journal
-
-MONTH_KEYS = ("year", "month")
-DAY_KEYS = (*MONTH_KEYS, "day")
-
+from curbline.months import Month, month_of_path, spoken_list
+from curbline.sources.counting import MonthCounter
+from curbline.sources.errors import MonthInFlux, MonthMissing, MonthUnusable
+from curbline.sources.files import Files, digest_of
+from curbline.sources.folders import DAY_KEYS, MONTH_KEYS, Folders, Listing, month_named, spelled_as
+from curbline.sources.journal import Journal, Note
+
+Result = TypeVar("Result")
 Transform = Callable[[DataFrame], DataFrame]
 # A month or a day, as the values of MONTH_KEYS or DAY_KEYS.
 Slice = Month | tuple[int, ...]
 
+# Whatever the session says, a file that is damaged or has gone must fail the read.
+STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
-class MonthMissing(LookupError):
-    """A month that a job needs is not in the table."""
-
-
-class MonthUnusable(MonthMissing):
-    """A month is half written or can't be read."""
-
-
-def slice_folder(values: Iterable[int | str]) -> str:
-    return "/".join(f"{key}={value}" for key, value in zip(DAY_KEYS, values, strict=False))
+# The seconds that a read waits, time after time, for the exchange of a month to end.
+_READ_PAUSES = (0.02, 0.05, 0.1, 0.2, 0.4)
 
 
 def _keys_of(slices: Sequence[Slice]) -> Sequence[str]:
     return DAY_KEYS[: len(tuple(slices[0]))] if slices else MONTH_KEYS
 
 
+def months_of(slices: Iterable[Slice]) -> list[Month]:
+    return sorted({Month(year, month) for year, month, *_ in slices})
+
+
 def overwrite_partitions(rows: DataFrame, root: str, keys: Sequence[str] = MONTH_KEYS) -> None:
     """Replace the partitions that ``rows`` has rows for, and keep all others.
 
@@ -81,14 +84,12 @@ def emptying_unwritten(
 ) -> Iterator[None]:
     """Around a partition overwrite: empty those ``folders`` that it had no rows for.
 
-    Spark leaves such a partition as it was, which would keep withdrawn rows alive. Files get
-    fresh names on every write, so one old name per folder tells whether it was replaced.
+    Spark leaves such a partition as it was, which would keep withdrawn rows alive.
     """
-    before = {folder: files.any_child(folder) for folder in folders}
+    before = files.outlines(folders)
     yield
-    for folder, old_file in before.items():
-        unwritten = files.exists(old_file) if old_file else files.any_child(folder) is None
-        if unwritten:
+    for folder, outline in files.outlines(before).items():
+        if outline == before[folder]:
             no_rows = empty_frame(files.spark, schema).drop(*keys)
             no_rows.write.mode("overwrite").parquet(folder)
 
@@ -99,9 +100,8 @@ def scan_folders(
     """Read some partition folders of the table at ``root``, with the columns in schema order."""
     if not folders:
         return empty_frame(spark, schema)
-    reader = spark.read.schema(schema).options(basePath=root, ignoreCorruptFiles=False)
-    rows = reader.parquet(*folders)
-    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    rows = spark.read.schema(schema).options(basePath=root, **STRICT_READING).parquet(*folders)
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 class MonthlyTable:
@@ -116,42 +116,59 @@ class MonthlyTable:
         self.root = root.rstrip("/")
         self.schema = None if schema is None else as_schema(schema)
         self._files = Files(spark)
-        self._journal = Journal(self._files, self.root)
+        self._folders = Folders(self._files, self.root)
+        self._journal = Journal(self._files, self._folders)
 
     def __contains__(self, month: Month) -> bool:
-        return month not in self.unfinished() and self.file_count(month) > 0
+        return bool(self._folders.listing([month])) and not self.unfinished([month])
 
     def folder(self, month: Month) -> str:
-        return f"{self.root}/{slice_folder(month)}"
-
-    def stored_folder(self, month: Month) -> str:
-        """Like :meth:`folder`, unless another tool has stored the month under a padded number."""
-        plain, padded = self.folder(month), f"{self.root}/year={month.year}/month={month.month:02}"
-        if plain == padded or self._files.exists(plain) or not self._files.exists(padded):
-            return plain
-        return padded
+        """The folder that a month is stored in, or that it would get."""
+        return f"{self.root}/{self._folders.homes([month])[month]}"
 
     def months(self) -> list[Month]:
         """The months that were written completely, in time order."""
-        stored = filter(None, map(month_of_path, self._filled_folders()))
-        return sorted(set(stored) - self.unfinished().keys())
+        stored = self._folders.by_month(self._folders.listing())
+        return sorted(stored.keys() - self.unfinished().keys())
 
-    def unfinished(self) -> dict[Month, list[dict[str, Any]]]:
-        """The months that a stopped or running write has changed, with its notes on them."""
-        return self._journal.unfinished()
+    def all_months(self, through: Month | None = None) -> list[Month]:
+        """Like :meth:`months`, for jobs that must not pass over one that is being written."""
 
-    def note(self, month: Month) -> dict[str, Any]:
-        """What the writer of a month recorded about it; nothing unless the month is complete."""
-        note = self._journal.note(month)
-        return note if note and month in self else {}
+        def listed() -> list[Month]:
+            first, unfinished = self._folders.listing(), self.unfinished()
+            months = {*self._folders.by_month(first | self._folders.listing()), *unfinished}
+            wanted = {month for month in months if through is None or month <= through}
+            self._refuse_in_flux(wanted & unfinished.keys())
+            return sorted(wanted)
 
-    def revision(self, month: Month) -> int:
-        """The newest edition that a month holds rows of, or may hold after a stop; else 0."""
-        notes = [self._journal.note(month), *self.unfinished().get(month, ())]
-        return max(note.get("revision", 0) for note in notes)
+        return _patiently(listed)
 
-    def is_reissued(self, month: Month) -> bool:
-        return self.revision(month) > 0
+    def unfinished(self, months: Iterable[Month] | None = None) -> dict[Month, list[Note]]:
+        """The months that a stopped or running write has changed, with its notes on them."""
+        return self._journal.unfinished(months)
+
+    def notes(self, months: Iterable[Month]) -> dict[Month, Note]:
+        """What the writer of each month recorded about it, for those that are complete."""
+        months = list(months)
+        stored = self._folders.by_month(self._folders.listing(months))
+        unfinished, notes = self.unfinished(months), self._journal.notes(months)
+        return {month: notes.get(month, {}) for month in stored if month not in unfinished}
+
+    def note(self, month: Month) -> Note:
+        return self.notes([month]).get(month, {})
+
+    def revisions(self, months: Iterable[Month]) -> dict[Month, int]:
+        """The newest edition that each month holds rows of, or may hold after a stop; else 0."""
+        months = list(months)
+        # In this order, a write that finishes in between is seen at least once.
+        meant, noted = self.unfinished(months), self._journal.notes(months)
+        return {
+            month: max(n.get("revision", 0) for n in (noted.get(month, {}), *meant.get(month, ())))
+            for month in months
+        }
+
+    def revision(self, month: Month) -> int:
+        return self.revisions([month])[month]
 
     def takes(self, month: Month, revision: int) -> bool:
         """Whether an edition is newer than the month's, or is the one that was left unfinished."""
@@ -161,40 +178,31 @@ class MonthlyTable:
     def read(
         self, months: Iterable[Month] | None = None, prepare: Transform | None = None
     ) -> DataFrame:
-        """The rows of the given months, or of all. No other folder is listed.
+        """The rows of the given months, or of all. No other month's files are listed.
 
-        Raises :class:`MonthUnusable` rather than return part of them. ``prepare`` is applied to
-        each scan before they are stacked, which lets it reconcile types that drift from month to
-        month.
+        Raises :class:`MonthMissing`, or a subclass, rather than return part of them. ``prepare``
+        is applied to each scan before they are stacked, which lets it reconcile types that drift
+        from month to month. If it refuses a layout with a ``ValueError``, the months are named.
         """
-        months = None if months is None else list(months)
-        self.require_finished(months)
-        if months is None:
-            folders = self._filled_folders()
-        else:
-            folders = list(map(self.stored_folder, months))
-        scans = self._scans(folders)
-        return union_all(map(prepare, scans) if prepare else scans)
+        return read_together([self], months, prepare)[0]
 
     def require(self, month: Month) -> None:
         """Raise :class:`MonthMissing` unless exactly this month was written completely."""
         if month not in self:
             raise MonthMissing(f"{month} is missing or incomplete in {self.root}")
 
-    def require_finished(self, months: Sequence[Month] | None = None) -> None:
-        """Raise :class:`MonthUnusable` if one of the months, or of all, is half written."""
-        broken = sorted(month for month in self.unfinished() if months is None or month in months)
-        if broken:
-            names = ", ".join(map(str, broken))
-            raise MonthUnusable(f"a write of {names} in {self.root} has not finished")
+    def require_finished(self, months: Iterable[Month] | None = None) -> None:
+        """Raise :class:`MonthInFlux` if one of the months, or of all, is half written."""
+        self._refuse_in_flux(self.unfinished(months))
 
     def file_count(self, month: Month) -> int:
-        outline = self._files.outline(self.stored_folder(month))
-        return outline[1] if outline else 0
+        (names,) = self._files.data_files([self.folder(month)]).values()
+        return len(names)
 
-    def digest(self, month: Month) -> str:
-        """A value that changes whenever the month's files do."""
-        return self._files.digest(self.stored_folder(month))
+    def fingerprints(self, months: Iterable[Month]) -> dict[Month, str]:
+        """Per month, a value that changes whenever its files do, even under the same names."""
+        homes = self._folders.homes(months)
+        return look_up(lambda month: self._files.fingerprint(f"{self.root}/{homes[month]}"), homes)
 
     def row_counts(self, months: Sequence[Month]) -> dict[Month, int]:
         """Rows per month, from the Parquet footers."""
@@ -204,72 +212,176 @@ class MonthlyTable:
         return {month: found.get(month, 0) for month in months}
 
     def replace(
-        self, rows: DataFrame, months: Sequence[Month], notes: Mapping[Month, dict] | None = None
-    ) -> None:
+        self, rows: DataFrame, months: Sequence[Month], notes: Mapping[Month, Note] | None = None
+    ) -> dict[Month, int]:
         """Make ``rows`` the whole content of ``months``, even where that leaves one empty.
 
-        Every row must lie in one of the months.
+        Every row must lie in one of the months. Returns how many the write put into each.
         """
+        if not months:
+            return {}
         if len(months) == 1:
             rows = in_month(rows, months[0])
-        if months:
-            with self.replacing(months, rows.schema, notes):
-                overwrite_partitions(rows, self.root)
+        with self.replacing(months, rows.schema, notes) as homes:
+            written = self._write(rows, homes)
+        return {month: written[month] for month in months}
 
     def replace_slices(self, rows: DataFrame, slices: Sequence[Slice]) -> None:
         """Like :meth:`replace`, for months or for days, which are folders within their months."""
         if slices:
             keys = _keys_of(slices)
-            with self.replacing(slices, rows.schema):
-                overwrite_partitions(rows.hint("rebalance", *keys), self.root, keys)
+            with self.replacing(slices, rows.schema) as homes:
+                filed = spelled_as(rows, homes).hint("rebalance", *keys)
+                overwrite_partitions(filed, self.root, keys)
 
     @contextmanager
     def replacing(
-        self, slices: Sequence[Slice], schema: StructType, notes: Mapping[Month, dict] | None = None
-    ) -> Iterator[None]:
-        """The bookkeeping of :meth:`replace`, around a write of the caller's own."""
-        names = list(map(slice_folder, slices))
-        folders = [f"{self.root}/{name}" for name in names]
-        keys = _keys_of(slices)
+        self,
+        slices: Sequence[Slice],
+        schema: StructType,
+        notes: Mapping[Month, Note] | None = None,
+        tied_to: Sequence[MonthlyTable] = (),
+    ) -> Iterator[dict[Month, str]]:
+        """The bookkeeping of :meth:`replace`, around a write of the caller's own.
+
+        Yields each month's folder name. A month counts as unfinished from the moment that its
+        folder changes here or in a table that it is ``tied_to``.
+        """
+        homes, names = self._folders.homes(months_of(slices)), defaultdict(list)
+        for year, number, *day in slices:
+            month = Month(year, number)
+            names[month].append("/".join([homes[month], *(f"day={value}" for value in day)]))
+        own = [f"{self.root}/{name}" for month in names for name in names[month]]
+        for table in tied_to:
+            for month in homes:
+                names[month].append(posixpath.relpath(table.folder(month), self.root))
         with (
             self._journal.writing(names, notes or {}),
-            emptying_unwritten(self._files, folders, schema, keys),
+            emptying_unwritten(self._files, own, schema, _keys_of(slices)),
         ):
-            yield
+            yield homes
 
-    def overwrite(self, rows: DataFrame) -> list[Month]:
-        """Replace whichever months ``rows`` has rows for, and return them.
+    def overwrite(self, rows: DataFrame) -> dict[Month, int]:
+        """Replace whichever months ``rows`` has rows for, and return how many each got.
 
         Rows without a month get a folder of their own, which is replaced in the same way.
+        Nothing else may write to the table meanwhile.
         """
-        names = ["/".join(folder.split("/")[-2:]) for folder in self._filled_folders()]
-        with self._journal.writing(names, {}, may_add=True) as written:
-            overwrite_partitions(rows, self.root)
-        return written
+        homes = self._folders.by_month(self._folders.listing())
+        with self._journal.writing_anywhere():
+            return dict(self._write(rows, homes))
+
+    def _write(self, rows: DataFrame, homes: Mapping[Month, str]) -> Counter[Month]:
+        counter = MonthCounter()
+        overwrite_partitions(spelled_as(counter.watch(rows), homes), self.root)
+        return counter.counts()
+
+    def _refuse_in_flux(self, months: Iterable[Month | str]) -> None:
+        if names := spoken_list(months):
+            raise MonthInFlux(f"a write of {names} in {self.root} has not finished")
 
-    def _filled_folders(self) -> list[str]:
-        folders = self._files.glob(f"{self.root}/year=*/month=*")
-        return list(compress(folders, side_by_side(self.spark, self._files.outline, folders, 8)))
+    def _require_same(self, listing: Listing, now: Mapping[str, str | None]) -> None:
+        self._refuse_in_flux({month_named(n) or n for n, _ in listing.items() ^ now.items()})
 
-    def _scans(self, folders: list[str]) -> list[DataFrame]:
-        """One scan per distinct layout among the folders."""
+    def _settled_listing(self, months: Sequence[Month] | None) -> Listing:
+        """A listing in which every month is whole, and from which none is missing.
+
+        An exchange that overlaps the first listing has either not finished when the journal is
+        asked, or has, and then the second listing differs.
+        """
+        listing = self._folders.listing(months)
+        self.require_finished(months)
+        absent = set(months or ()) - self._folders.by_month(listing).keys()
+        if months is None or absent:
+            self._require_same(listing, self._folders.listing(months))
+        if absent:
+            raise MonthMissing(f"{self.root} lacks {spoken_list(absent)}")
+        return listing
+
+    def _scan(self, listing: Listing, prepare: Transform | None) -> DataFrame:
+        """One scan per distinct layout among the folders, prepared and stacked."""
+        scans = []
+        for layout, folders in self._by_layout([f"{self.root}/{name}" for name in listing]):
+            rows = scan_folders(self.spark, self.root, folders, layout)
+            try:
+                scans.append(prepare(rows) if prepare else rows)
+            except ValueError as refusal:
+                names = spoken_list(month_of_path(folder) or folder for folder in folders)
+                raise MonthUnusable(f"{names} in {self.root}: {refusal}") from refusal
+        return union_all(scans)
+
+    def _by_layout(self, folders: list[str]) -> Iterable[tuple[StructType, list[str]]]:
         if self.schema is not None:
-            return [scan_folders(self.spark, self.root, folders, self.schema)]
+            return [(self.schema, folders)]
         if not folders:
             raise MonthMissing(f"there are no months in {self.root}")
         alike = defaultdict(list)
         for folder, layout in zip(folders, side_by_side(self.spark, self._layout, folders, 8)):
             alike[layout].append(folder)
-        return [scan_folders(self.spark, self.root, same, layout) for layout, same in alike.items()]
+        return alike.items()
 
     def _layout(self, folder: str) -> StructType:
+        """A month's columns. Where its files repeat the folder's two, the folder counts."""
         try:
-            stored = self.spark.read.parquet(folder).schema
+            stored = self.spark.read.options(**STRICT_READING).parquet(folder).schema
         except (PySparkException, Py4JJavaError) as failure:
             raise MonthUnusable(
                 f"{month_of_path(folder)} in {self.root} can't be read"
             ) from failure
-        return StructType([*stored, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
+        own = (field for field in stored if field.name.lower() not in MONTH_KEYS)
+        return StructType([*own, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
+
+
+def _patiently(attempt: Callable[[], Result]) -> Result:
+    for pause in _READ_PAUSES:
+        with suppress(MonthInFlux):
+            return attempt()
+        time.sleep(pause)
+    return attempt()
+
+
+def read_together(
+    tables: Sequence[MonthlyTable],
+    months: Iterable[Month] | None = None,
+    prepare: Transform | None = None,
+) -> list[DataFrame]:
+    """Read the same months of several tables, as they all were at one moment.
+
+    Spark lists a folder once, when the scan is made. So the folders are looked at before and after
+    that, and if a write has come between, the read starts again. After a few tries it raises
+    :class:`MonthInFlux`. A month that is replaced later still has lost the listed files, which
+    fails the job that reads them.
+    """
+    months = None if months is None else list(months)
+
+    def attempt() -> list[DataFrame]:
+        listed = [(table, table._settled_listing(months)) for table in tables]
+        try:
+            return [table._scan(listing, prepare) for table, listing in listed]
+        finally:
+            for table, listing in listed:
+                table._require_same(listing, table._folders.outlines(listing))
+
+    return _patiently(attempt)
+
+
+def replace_together(
+    contents: Mapping[MonthlyTable, DataFrame], month: Month, note: Note | None = None
+) -> list[int]:
+    """Replace one month of several tables on one file system, and return the rows that each got.
+
+    From the first exchange until the last has ended, the month is unfinished in all of them, so
+    no reader finds it new in one and old in another. The first table is declared finished last:
+    if it has the month, they all do.
+    """
+    rows, notes = {table: in_month(each, month) for table, each in contents.items()}, {month: note}
+    with ExitStack() as writes:
+        homes = {}
+        for table in rows:
+            others = [other for other in rows if other is not table]
+            replacing = table.replacing([month], rows[table].schema, note and notes, others)
+            homes[table] = writes.enter_context(replacing)
+        return [table._write(rows[table], homes[table])[month] for table in rows]
 
 
 class StreamedTable(MonthlyTable):
@@ -285,19 +397,30 @@ class StreamedTable(MonthlyTable):
         return not self.read([month]).isEmpty()
 
     def months(self) -> list[Month]:
-        return sorted(filter(None, set(map(month_of_path, self.read().inputFiles()))))
+        return sorted(filter(None, self._logged_files()))
+
+    def all_months(self, through: Month | None = None) -> list[Month]:
+        return [month for month in self.months() if through is None or month <= through]
+
+    def fingerprints(self, months: Iterable[Month]) -> dict[Month, str]:
+        logged = self._logged_files()
+        return {month: digest_of(logged[month]) for month in months}
 
     def read(
         self, months: Iterable[Month] | None = None, prepare: Transform | None = None
     ) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        rows = reader.parquet(self.root)
+        rows = reader.options(**STRICT_READING).parquet(self.root)
         if months is not None:
             rows = rows.where(among(months))
         return prepare(rows) if prepare else rows
 
     def replacing(
-        self, slices: Sequence[Slice], schema: StructType, notes: Mapping[Month, dict] | None = None
+        self,
+        slices: Sequence[Slice],
+        schema: StructType,
+        notes: Mapping[Month, Note] | None = None,
+        tied_to: Sequence[MonthlyTable] = (),
     ) -> NoReturn:
         self._refuse()
 
@@ -307,6 +430,12 @@ class StreamedTable(MonthlyTable):
     def _refuse(self) -> NoReturn:
         raise RuntimeError(f"{self.root} is filled by a stream, and only that may write to it")
 
+    def _logged_files(self) -> defaultdict[Month | None, list[str]]:
+        names = defaultdict(list)
+        for path in self.read().inputFiles():
+            names[month_of_path(path)].append(path.rpartition("/")[2])
+        return names
+
 
 def open_table(
     spark: SparkSession, root: str, schema: StructType | str | None = None

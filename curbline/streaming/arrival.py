@@ -1,16 +1,16 @@
-"""Refreshing the analytical table whenever raw files land."""
+"""Refreshing the analytical table whenever raw files land, or are overwritten."""
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.feeds import YELLOW, Feed, feed_named
-from curbline.months import Month, month_of_path
-from curbline.plans.aggregation import Aggregation, write_summary
-from curbline.sources.raw import analytical_table, read_trips
+from curbline.months import Month
+from curbline.plans.aggregation import Aggregation
+from curbline.plans.following import UNCHANGED, refresh_months
+from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MONTH_KEYS, open_table
 from curbline.streaming.files import Pace, for_each_batch
 
@@ -18,14 +18,6 @@ from curbline.streaming.files import Pace, for_each_batch
 _FILES = "path string, modificationTime timestamp, length long, content binary, year int, month int"
 
 
-def _source_notes(trips: DataFrame, months: list[Month]) -> dict[Month, dict]:
-    """For each month, a note that changes whenever ``trips`` reads other files for it."""
-    digests = defaultdict(hashlib.sha256)
-    for path in sorted(trips.inputFiles()):
-        digests[month_of_path(path)].update(path.encode())
-    return {month: {"raw_files": digests[month].hexdigest()} for month in months}
-
-
 def aggregate_arrivals(
     spark: SparkSession,
     raw_root: str,
@@ -35,28 +27,29 @@ def aggregate_arrivals(
     dataset: str | Feed = YELLOW,
     pace: Pace = Pace(),
 ) -> list[Aggregation]:
-    """Watch a raw table, and summarize anew each month that gets new files.
+    """Watch a raw table, and summarize anew each month whose files have changed.
 
-    The stream only tells which months those are: it has one row per file, and opens none. The
+    The stream only tells which months got new files: it has one row per file, and opens none. The
     months are then recomputed from all their files, so it doesn't matter whether a month comes
-    in pieces, is replaced, even by an empty file, or is seen twice. A file that has vanished since
-    it was listed was replaced, and its successor brings the month up again.
+    in pieces, is replaced, even by an empty file, or is seen twice. A month notes which files it
+    was made from, so one whose files fill several micro-batches is computed only in the first.
 
-    A month notes which files it was made from. So one whose files fill several micro-batches is
-    computed only in the first.
+    Spark's file source knows files by their names, and never tells of one that is overwritten.
+    So after the batches, and once per interval of a stream that keeps running, all raw months are
+    compared with their notes. That also picks up a month that was being written when its batch
+    came. Returns the reports of the months that were added or refreshed.
     """
     feed, table = feed_named(dataset), analytical_table(spark, analytical_root)
     reader = pace.reader(spark, _FILES).format("binaryFile").option("ignoreMissingFiles", True)
-    arrivals = reader.load(raw_root).select(*MONTH_KEYS)
-
-    def refresh(batch: DataFrame, _: int) -> list[Aggregation]:
-        months = sorted(Month(*row) for row in batch.distinct().collect())
-        if not months:
-            return []
-        trips = read_trips(open_table(spark, raw_root), months, feed)
-        notes = _source_notes(trips, months)
-        outdated = [month for month in months if table.note(month) != notes[month]]
-        return write_summary(trips, table, outdated, notes=notes)
-
-    batches = for_each_batch(arrivals, state_root, pace, refresh)
-    return [report for reports in batches for report in reports]
+    arrivals = reader.load(raw_root).select(*MONTH_KEYS).dropna()
+
+    def refresh(only: Iterable[Month] | None = None) -> list[Aggregation]:
+        raw = open_table(spark, raw_root)
+        months = raw.months() if only is None else sorted(set(only).intersection(raw.months()))
+        return [r for r in refresh_months(raw, table, months, feed) if r.status != UNCHANGED]
+
+    def refresh_arrived(batch: DataFrame, _: int) -> list[Aggregation]:
+        return refresh(Month(*row) for row in batch.distinct().collect())
+
+    steps = for_each_batch(arrivals, state_root, pace, refresh_arrived, between=refresh)
+    return [report for reports in steps for report in reports]

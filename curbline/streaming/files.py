@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -34,6 +35,13 @@ class Pace:
     interval: str | None = None
     batch_bytes: int = 256 * 2**30
 
+    def seconds(self, spark: SparkSession) -> float | None:
+        """The length of the interval, as Spark reads it, and one second at least."""
+        if self.interval is None:
+            return None
+        trigger = getattr(spark._jvm, "org.apache.spark.sql.streaming.Trigger")
+        return max(1.0, trigger.ProcessingTime(self.interval).intervalMs() / 1000)
+
     def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
         options = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": _ANY_FILE_AGE}
         return spark.readStream.schema(schema).options(**options)
@@ -51,22 +59,38 @@ def arriving(spark: SparkSession, inbox: str, columns: str, pace: Pace) -> DataF
 
 
 def for_each_batch(
-    stream: DataFrame, state_root: str, pace: Pace, handle: Callable[[DataFrame, int], Report]
+    stream: DataFrame,
+    state_root: str,
+    pace: Pace,
+    handle: Callable[[DataFrame, int], Report],
+    between: Callable[[], Report] | None = None,
 ) -> list[Report]:
     """Run ``handle`` on every micro-batch, log what it reports, and return the reports.
 
     After a failure Spark hands over the same rows under the same batch number again, so
-    ``handle`` must be safe to repeat.
+    ``handle`` must be safe to repeat. ``between`` is for work that no new file announces. It runs
+    after the last batch, and once per interval of a stream that keeps running, never beside a batch.
     """
-    reports = deque(maxlen=KEPT_REPORTS if pace.interval else None)
+    reports, busy = deque(maxlen=KEPT_REPORTS if pace.interval else None), threading.Lock()
 
     def handle_and_report(batch: DataFrame, number: int) -> None:
-        reports.append(handle(batch, number))
-        log.info("batch %d: %s", number, reports[-1])
+        with busy:
+            reports.append(handle(batch, number))
+            log.info("batch %d: %s", number, reports[-1])
+
+    def work_between() -> None:
+        with busy:
+            if between and (report := between()):
+                reports.append(report)
+                log.info("between batches: %s", report)
 
+    wait = pace.seconds(stream.sparkSession) if between else None
     query = pace.writer(stream, state_root).foreachBatch(handle_and_report).start()
     try:
+        while wait and not query.awaitTermination(wait):
+            work_between()
         query.awaitTermination()
+        work_between()
     finally:
         query.stop()
     return list(reports)

@@ -48,6 +48,37 @@ def test_a_month_from_landing_to_a_model(spark, run, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "land-feeds --datasets yellow green --first 2021-11 --last 2022-01",
+        "land --since 2022-01-01 --run-date 2022-03-15",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_a_catch_up_reports_every_month_and_fails_if_one_cannot_land(run, tmp_path, command):
+    # Deliberately corrupt, made up for the test.
+    december = tmp_path / file_name(YELLOW, Month(2021, 12))
+    december.write_bytes(b"not parquet")
+    status, output = run(f"{command} --source SOURCE --retries 2 --at-once 2")
+    assert status == 1 and "yellow 2021-12 failed" in output and "attempts=3" in output
+    assert output.count("'landed'") == 2
+
+    write_parquet(december, [trip("2021-12-01 10:00")], YELLOW.columns)
+    status, output = run(f"{command} --source SOURCE")
+    assert (status, output.count("'already_landed'"), output.count("'landed'")) == (0, 2, 1)
+
+
+def test_months_are_scored_with_the_models_of_their_time(spark, run, tmp_path):
+    run("land --source SOURCE --since 2022-01-01 --run-date 2022-03-15")
+    run("follow")
+    assert run("train --run-date 2022-01-01 --through 2021-10")[0] == 1
+    assert run("train --run-date 2022-01-01 --through 2021-11")[0] == 0
+    assert "rows_scored=40, rows_without_prediction=0" in run("score --months 2022-01")[1]
+    assert "rows_scored=0, rows_without_prediction=40" in run("score")[1]
+    assert spark.read.parquet(f"{tmp_path}/lake/predictions/yellow").count() == 80
+
+
 def test_watching_merging_and_reissuing(spark, run, tmp_path):
     run("land --source SOURCE --run-date 2022-01-01")
     assert "rows_written=40" in run("watch")[1]

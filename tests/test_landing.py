@@ -213,7 +213,7 @@ def test_a_failed_csv_landing_leaves_the_quarantine_as_it_was(spark, host):
     host.offer_csv(DECEMBER, "first,broken,line\n")
     lander.land(DECEMBER)
     host.offer_csv(DECEMBER, "second,broken,line\n")
-    failing = patch("curbline.plans.landing.overwrite_partitions", side_effect=OSError("full"))
+    failing = patch("curbline.sources.tables.overwrite_partitions", side_effect=OSError("full"))
     with failing, pytest.raises(OSError):
         lander.land(DECEMBER)
     assert DECEMBER in lander.raw

@@ -16,7 +16,8 @@ from curbline.models.forest import ForestSettings, fit_forest
 from curbline.months import Month
 from curbline.operators.editions import hourly_counts
 from curbline.operators.summary import SUMMARY_SCHEMA
-from curbline.plans.aggregation import WRITTEN, Aggregation
+from curbline.plans.aggregation import Aggregation
+from curbline.plans.following import ADDED, REFRESHED
 from curbline.plans.landing import restore
 from curbline.sources.ledger import Ledger
 from curbline.sources.model_store import ModelStore
@@ -241,7 +242,7 @@ def test_months_are_refreshed_when_their_files_land(spark, job):
 
     piece = [trip("2021-12-05 10:30"), trip("2022-01-05 10:00")]
     job.deliver(*piece, columns=YELLOW.columns, to="raw/year=2021/month=12")
-    assert run() == [Aggregation(DECEMBER, WRITTEN, 1, 1)]
+    assert run() == [Aggregation(DECEMBER, REFRESHED, 1, 1)]
     assert job.read("month", "day", "qty") == Counter([(12, 5, 2), (1, 5, 1)])
 
     restore(frame(spark, [trip("2021-12-09 10:00")]), raw_root)
@@ -249,7 +250,7 @@ def test_months_are_refreshed_when_their_files_land(spark, job):
     assert job.read("month", "day", "qty") == Counter([(12, 9, 1), (1, 5, 1)])
 
     MonthlyTable(spark, raw_root).replace(frame(spark, [], YELLOW.raw_columns), [DECEMBER])
-    assert run() == [Aggregation(DECEMBER, WRITTEN, 0, 0)]
+    assert run() == [Aggregation(DECEMBER, REFRESHED, 0, 0)]
     assert job.read("month", "day", "qty") == Counter([(1, 5, 1)])
     assert files_in(table.folder(JANUARY)) == january
 
@@ -265,11 +266,11 @@ def test_a_month_that_fills_several_batches_is_computed_once(spark, job):
 
     for day in (10, 11, 12):
         deliver(day)
-    assert run() == [Aggregation(DECEMBER, WRITTEN, 3, 0)]
+    assert run() == [Aggregation(DECEMBER, ADDED, 3, 0)]
     job.lose_last_commit()
     assert run() == []
     deliver(13)
-    assert run() == [Aggregation(DECEMBER, WRITTEN, 4, 0)]
+    assert run() == [Aggregation(DECEMBER, REFRESHED, 4, 0)]
 
 
 def test_streams_land_each_row_once_and_feed_the_aggregation(spark, job):

@@ -14,9 +14,9 @@ from curbline.operators.trips import delivered_months
 from curbline.plans.aggregation import write_summary
 from curbline.plans.chain import feed_to_model
 from curbline.plans.training import load_zone_model, retrain, train, train_zone_model, tune
+from curbline.sources.errors import MonthUnusable
 from curbline.sources.model_store import ModelExists, ModelStore
 from curbline.sources.raw import analytical_table
-from curbline.sources.tables import MonthUnusable
 from tests.builders import files_in, rows_of, stopped_after_commit, trip, trips_of, write_parquet
 
 DAY, NEXT_DAY = date(2022, 5, 1), date(2022, 5, 2)

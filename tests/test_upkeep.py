@@ -5,16 +5,18 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW
 from curbline.months import Month
-from curbline.plans.aggregation import WRITTEN, Aggregation
+from curbline.plans.aggregation import Aggregation
 from curbline.plans.compaction import Compaction, compact
-from curbline.plans.following import follow_lake
+from curbline.plans.following import ADDED, REFRESHED, UNCHANGED, follow_lake
 from curbline.plans.publishing import Verdict, publish_editions
 from curbline.plans.reissues import land_editions
+from curbline.sources.errors import MonthUnusable
 from curbline.sources.raw import analytical_table
-from curbline.sources.tables import MonthlyTable, MonthUnusable
+from curbline.sources.tables import MonthlyTable
 from tests.builders import files_in, frame, rows_of, stopped_after_commit, trip, write_parquet
 
 NOVEMBER, DECEMBER, JANUARY = Month(2021, 11), Month(2021, 12), Month(2022, 1)
@@ -80,14 +82,15 @@ def test_a_foreign_lake_is_followed_without_writing_to_it(spark, tmp_path):
         for time in ("2021-11-05 10:00:00", " 2021-11-05 10:00:00")
     ]
     write_parquet(lake / "year=2021/month=11/a.parquet", as_text, columns)
-    assert follow_lake(spark, str(lake), root) == [Aggregation(NOVEMBER, WRITTEN, 1, 1)]
+    assert follow_lake(spark, str(lake), root) == [Aggregation(NOVEMBER, ADDED, 1, 1)]
 
     december = lake / "year=2021/month=12/a.parquet"
-    for copies in (1, 2):
+    at_rest = [Aggregation(NOVEMBER, UNCHANGED), Aggregation(DECEMBER, UNCHANGED)]
+    for copies, action in ((1, ADDED), (2, REFRESHED)):
         write_parquet(december, [trip("2021-12-05 10:00")] * copies, YELLOW.columns)
-        before = files_in(lake)
-        assert follow_lake(spark, str(lake), root) == [Aggregation(DECEMBER, WRITTEN, 1, 0)]
-        assert follow_lake(spark, str(lake), root) == [] and files_in(lake) == before
+        before, written = files_in(lake), Aggregation(DECEMBER, action, 1, 0)
+        assert follow_lake(spark, str(lake), root) == [at_rest[0], written]
+        assert follow_lake(spark, str(lake), root) == at_rest and files_in(lake) == before
     stored = analytical_table(spark, root).read()
     assert rows_of(stored, "month", "pulocationid", "qty") == Counter([(11, 7, 1), (12, 10, 2)])
 
@@ -113,3 +116,10 @@ def test_an_edition_that_breaks_off_is_held_back(spark, tmp_path):
 
     publish_editions(edition(spark, 2, 26), raw.root, held_root, required_share=0.8)
     assert rows_of(raw.read(), "revision") == {(2,): 28}
+
+
+def test_an_accepted_edition_keeps_columns_that_are_new_to_the_feed(spark, tmp_path):
+    raw = MonthlyTable(spark, str(tmp_path / "raw"))
+    offer = edition(spark, 1, 30).withColumns({"cbd_fee": F.lit(0.75), "meter.model": F.lit("M2")})
+    publish_editions(offer, raw.root, str(tmp_path / "held"))
+    assert rows_of(raw.read(), "revision", "cbd_fee", "`meter.model`") == {(1, 0.75, "M2"): 32}
