@@ -4,6 +4,10 @@
     Find equal texts, similar texts, repeated passages and similar vectors.
 ``quality``, ``url_filter``
     Judge texts and addresses with models trained on the corpus.
+``license_scan``, ``periodic_runs``
+    Find license notices, and stretches that repeat themselves.
+``whitening``
+    Decorrelate embeddings.
 ``chat``, ``piece_lattice``, ``packing``, ``sharding``
     Format, encode, pack and distribute what is left.
 ``queries``

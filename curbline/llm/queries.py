@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.llm.corpus import or_empty, read_table
+from curbline.llm.corpus import or_empty, read_table, store
 from curbline.llm.embedding_dedup import find_near_vectors
 from curbline.llm.exact_dedup import find_exact_copies
 from curbline.llm.jaccard_join import near_duplicate_classes
+from curbline.llm.license_scan import scan_licenses
+from curbline.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from curbline.llm.packing import cut_into_pieces, pack
+from curbline.llm.periodic_runs import collapse_runs
 from curbline.llm.quality import QualityModel, is_held_out, score_quality, train_quality_model
 from curbline.llm.segmentation import encode_n_best
 from curbline.llm.sharding import assign_shards
 from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from curbline.llm.whitening import fit_whitening, is_sound, whiten
 from curbline.llm.word_tokens import tokenizer_file
 
 SHARDS = 8
 PIECE_MODEL, SEGMENTATIONS = "piece_bpe_32k.model", 3
 WORD_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
+COMPONENTS, GRID_STEPS, GRID_ORIGIN = 16, 64, 1_000_000
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -110,3 +115,79 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     judged = judge_urls(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's license labels, and where it names one of the three main families."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"), TEMPLATES)
+    families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
+    named = F.filter("matches", lambda match: match["template"].isin(families))
+    return scanned.withColumn("named", named).select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.start").cast("long").alias("first_word"),
+        F.array_max("named.start").cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry as a whole number of grid steps; null unless a double holds that exactly."""
+    steps = GRID_STEPS * entry.cast("double")
+    return F.when(F.abs(steps) < 2.0**52, F.floor(steps) + GRID_ORIGIN)
+
+
+def _exact_deviation(distinct: DataFrame, count: int) -> Column:
+    """The squared length of ``count`` times a centred ``point``; null if no long holds it."""
+    entries = distinct.select(F.posexplode("point").alias("axis", "entry"))
+    sums = entries.groupBy("axis").agg(F.sum(F.col("entry").cast("decimal(28)"))).collect()
+    means = F.lit([list(divmod(int(total), count)) for _, total in sorted(sums)])
+
+    def square(entry: Column, mean: Column) -> Column:
+        centred = F.try_subtract(F.try_multiply(entry - mean[0], F.lit(count)), mean[1])
+        return F.try_multiply(centred, centred)
+
+    squares = F.zip_with("point", means.cast("array<array<long>>"), square)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, term: F.try_add(total, term))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's 16 whitened components, after rounding down to a grid.
+
+    Each grid point counts once in the fit, so that copies of a vector don't pull the components.
+    """
+    point = F.transform("embedding", _on_grid).alias("point")
+    points = read_table(spark, sf_dir, "embeddings").select("vec_id", point)
+    distinct = store(points.select("point").where(is_sound(F.col("point"))).distinct())
+    fitted = fit_whitening(distinct, COMPONENTS, "point")
+    deviation = _exact_deviation(distinct.where(F.size("point") == fitted.dimension), fitted.count)
+    measured = whiten(points, fitted, "point").withColumn("deviation", deviation)
+    explained = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of the rest."""
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    found = collapse_runs(docs.select("doc_id", "text"), min_periods=4, min_words=6)
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )

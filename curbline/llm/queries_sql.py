@@ -41,3 +41,25 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+# Without the labels and the score that reworded notices add.
+LICENSE_FAMILY_MENTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS one,
+        unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM texts
+), mentions AS (
+    SELECT doc_id, place, if(one = 'general', 'gpl', one) AS label FROM places
+    WHERE one IN ('mit', 'apache') AND two = 'license'
+        OR one = 'general' AND two = 'public' AND three = 'license'
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN mentions USING (doc_id) GROUP BY doc_id
+"""

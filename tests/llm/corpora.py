@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+from operator import eq
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic import dataframe as classic
 
 from curbline.frames import small_frame
 
 SYLLABLES = ("ka", "lo", "mi", "ré", "tu", "ßa", "on", "est", "qui", "Na")
 
+_PYTHON_STEP = re.compile("Python|Pandas|Arrow")
+
 
 def prose(seed: int, words: int) -> str:
     """Invented words, a few of them frequent."""
@@ -67,7 +74,51 @@ def smallest_connected(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {each: min(members) for each, members in classes.items()}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows: DataFrame) -> bool:
-    return bool(
-        re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
-    )
+    return bool(_PYTHON_STEP.search(plan_of(rows)))
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that is checkpointed or written meanwhile, which no later plan shows."""
+    plans, checkpoint, write = [], classic.DataFrame.checkpoint, classic.DataFrame.write.fget
+
+    def recording(action: Callable) -> Callable:
+        def act(rows: DataFrame):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return act
+
+    actions = {"checkpoint": recording(checkpoint), "write": property(recording(write))}
+    with patch.multiple(classic.DataFrame, **actions):
+        yield plans
+
+
+def is_native(build: Callable[[], DataFrame]) -> bool:
+    """Whether no step of an operator runs Python on executors, its stored steps included."""
+    with recorded_plans() as plans:
+        plans.append(plan_of(build()))
+    return not any(map(_PYTHON_STEP.search, plans))
+
+
+def plain_runs(words: Sequence, periods: int = 4, least: int = 6) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by comparing all words at all lags."""
+    found = {}
+    for lag in range(1, len(words) // periods + 1):
+        start = 0
+        for equal, stretch in groupby(map(eq, words, words[lag:])):
+            size = len(list(stretch))
+            if equal and size + lag >= max(least, periods * lag):
+                found.setdefault((start, size + lag), lag)
+            start += size
+    return sorted(((*run, lag) for run, lag in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {at for start, size, lag in runs for at in range(start + lag, start + size)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
