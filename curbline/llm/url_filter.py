@@ -19,8 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.corpus import or_empty, spare_name, store
-from curbline.sources.scratch import broadcast_if_few
+from curbline.llm.corpus import or_empty, shuffle_partitions, spare_name, store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,6 +28,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _START, _END = "?", "#"
 _UNIFORM = 1 / 256
 _CALIBRATION_FOLDS = 5
+# So many grams are broadcast. No other can make up more than one in so many of all occurrences.
+_COMMON_GRAMS = 10_000
 # Keeps the calibration finite when a few held-out scores happen to be equal.
 _MIN_VARIANCE = 1e-4
 
@@ -101,16 +102,13 @@ def judge_urls(
     addresses = store(
         ruled.select(F.col(address).alias("address"), "verdict")
         .distinct()
-        .withColumn("held_out", held_out)
+        .repartition(shuffle_partitions(pages), "address")
+        .withColumns({"held_out": held_out, "number": F.monotonically_increasing_id()})
     )
 
     grams = addresses.withColumn("gram", F.explode(_grams(F.col("address"), order)))
-    ratios = broadcast_if_few(_log_ratios(grams, order, min_context))
-    scores = store(
-        grams.join(ratios, "gram")
-        .groupBy(*addresses.columns)
-        .agg(F.avg("log_ratio").alias("score"))
-    )
+    ratios = store(_log_ratios(grams, order, min_context))
+    scores = store(addresses.join(_mean_ratios(grams.select("number", "gram"), ratios), "number"))
     probabilities = scores.select(
         F.col("address").alias(address), _calibrated(scores).alias("block_probability")
     )
@@ -128,13 +126,27 @@ def _grams(address: Column, order: int) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
 
 
+def _mean_ratios(grams: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The ``score`` of each address ``number``: the mean log ratio of its grams.
+
+    The commonest grams are looked up by broadcast. Only the others are shuffled, each as a number
+    and a few characters however long its address, and none of them is frequent enough to be hot.
+    """
+    by_frequency = ratios.orderBy(F.desc("occurrences"), "gram").limit(_COMMON_GRAMS)
+    common = F.broadcast(store(by_frequency.select("gram", "log_ratio")))
+    rare = grams.join(common, "gram", "left_anti").join(ratios.hint("merge"), "gram")
+    looked_up = grams.join(common, "gram").unionByName(rare.drop("occurrences"))
+    return looked_up.groupBy("number").agg(F.avg("log_ratio").alias("score"))
+
+
 def _log_ratios(grams: DataFrame, order: int, min_context: int) -> DataFrame:
     """Per gram, how much likelier its last character is in a blocked URL than in an allowed one."""
     verdicts = (ALLOW, BLOCK)
     trains = ~F.col("held_out")
     longest = store(
         grams.groupBy("gram").agg(
-            *(F.count_if(trains & (F.col("verdict") == name)).alias(name) for name in verdicts)
+            F.count("*").alias("occurrences"),
+            *(F.count_if(trains & (F.col("verdict") == name)).alias(name) for name in verdicts),
         )
     )
     endings = F.array(*(F.right("gram", F.lit(length + 1)) for length in range(order + 1)))
@@ -159,9 +171,9 @@ def _log_ratios(grams: DataFrame, order: int, min_context: int) -> DataFrame:
 
     steps = counts.join(contexts, "context").select("ending", *map(step, verdicts))
     ladders = (
-        levels.select("gram", "level", "ending")
-        .join(steps, "ending")
-        .groupBy("gram")
+        levels.select("gram", "occurrences", "level", "ending")
+        .join(store(steps), "ending")
+        .groupBy("gram", "occurrences")
         .agg(F.sort_array(F.collect_list(F.struct("level", *verdicts))).alias("ladder"))
     )
 
@@ -172,7 +184,8 @@ def _log_ratios(grams: DataFrame, order: int, min_context: int) -> DataFrame:
             lambda shorter, rung: rung[name]["own"] + rung[name]["deferred"] * shorter,
         )
 
-    return ladders.select("gram", F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio"))
+    log_ratio = F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio")
+    return ladders.select("gram", "occurrences", log_ratio)
 
 
 def _calibrated(scores: DataFrame) -> Column:

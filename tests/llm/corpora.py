@@ -10,6 +10,7 @@ from itertools import groupby
 from operator import eq
 from unittest.mock import patch
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
@@ -106,6 +107,24 @@ def is_native(build: Callable[[], DataFrame]) -> bool:
     return not any(map(_PYTHON_STEP.search, plans))
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``work`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def spark_hash(data: bytes) -> int:
+    """What Spark's ``xxhash64`` gives for these bytes."""
+    return int.from_bytes(xxhash.xxh64_digest(data, seed=42), signed=True)
+
+
 def plain_runs(words: Sequence, periods: int = 4, least: int = 6) -> list[tuple[int, int, int]]:
     """The start, length and period of every run, by comparing all words at all lags."""
     found = {}

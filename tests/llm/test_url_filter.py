@@ -1,17 +1,106 @@
-"""URL rules by hand, and the character models by their accuracy on hosts that no rule names."""
+"""URL rules by hand, and the character models against plain ones. All addresses are made up."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbline.frames import small_frame
-from curbline.llm.queries import URL_RULES
+from curbline.llm.queries import URL_RULES, url_verdicts
 from curbline.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls
-from tests.llm.corpora import runs_python
+from tests.llm.corpora import is_native, runs_python, shuffled_bytes, spark_hash
 
 PAGES = "page_id long, url string"
 
 
+def plain_block_probabilities(verdicts):
+    """Two Witten-Bell models of order 4 and their calibration, for addresses and their rulings."""
+    held_out = {address for address in verdicts if spark_hash(address.encode()) % 5 == 0}
+    seen = defaultdict(Counter)
+
+    def steps(address):
+        padded = f"????{address}#"
+        for at in range(4, len(padded)):
+            yield [padded[at - length : at] for length in range(5)], padded[at]
+
+    def log_chance(verdict, contexts, character):
+        chance = 1 / 256
+        for counts in (seen.get((verdict, context)) for context in contexts):
+            if counts and (total := counts.total()) >= 3:
+                chance = (counts[character] + len(counts) * chance) / (total + len(counts))
+        return math.log(chance)
+
+    for address in verdicts.keys() - held_out:
+        for contexts, character in steps(address) if verdicts[address] else ():
+            for context in contexts:
+                seen[verdicts[address], context][character] += 1
+    scores = {
+        address: fmean(log_chance(BLOCK, *step) - log_chance(ALLOW, *step) for step in steps(address))
+        for address in verdicts
+    }
+    allowed, blocked = ([scores[a] for a in held_out if verdicts[a] == v] for v in (ALLOW, BLOCK))
+    low, high = fmean(allowed), fmean(blocked)
+    variance = fmean([(s - low) ** 2 for s in allowed] + [(s - high) ** 2 for s in blocked])
+    odds = len(allowed) / len(blocked)
+    return {
+        address: 1 / (1 + odds * math.exp((low - high) / variance * (score - (low + high) / 2)))
+        for address, score in scores.items()
+    }
+
+
+def scrambled_urls(count, length, seed=0):
+    """Addresses that share few grams; a third each are allowed, blocked and unruled."""
+    chance, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyz0123456789-"
+    starts = ["a.com/fr/", "b.com/de/", "c.net/"]
+    return [f"http://{starts[n % 3]}{''.join(chance.choices(letters, k=length))}" for n in range(count)]
+
+
+def assert_judged_like_plain_models(rows):
+    expected = plain_block_probabilities({r.host + r.path: r.rule and r.verdict for r in rows})
+    assert {r.host + r.path: r.block_probability for r in rows} == pytest.approx(expected, abs=1e-9)
+    assert all(r.rule or (r.verdict == BLOCK) == (r.block_probability > 0.5) for r in rows)
+
+
+def test_the_query_judges_like_plain_models_and_runs_no_python(spark, sample):
+    rows = url_verdicts(spark, sample).collect()
+    urls = dict(spark.read.parquet(f"{sample}/pages.parquet").select("page_id", "url").collect())
+    assert {row.page_id: row.path for row in rows} == {
+        page: re.search("://[^/?#]*([^?#]*)", url)[1] for page, url in urls.items()
+    }
+    assert_judged_like_plain_models(rows)
+    assert is_native(lambda: url_verdicts(spark, sample))
+
+
+def test_very_many_grams_and_a_very_long_address_are_judged_like_by_plain_models(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    urls = [*scrambled_urls(1500, 40), scrambled_urls(3, 60_000, seed=1)[2]]
+    assert len({url[at : at + 5] for url in urls for at in range(len(url))}) > 100_000
+    pages = small_frame(spark, enumerate(urls), PAGES)
+    assert_judged_like_plain_models(judge_urls(pages, URL_RULES).collect())
+
+
+def test_long_addresses_shuffle_no_more_per_character_than_short_ones(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def cost(count, length):
+        pages = small_frame(spark, enumerate(scrambled_urls(count, length)), PAGES)
+        return shuffled_bytes(spark, lambda: judge_urls(pages, URL_RULES).collect())
+
+    assert 0 < cost(60, 2000) <= cost(3000, 40)
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_the_block(spark):
+    rules = [Rule(BLOCK, "b", "/xy"), Rule(ALLOW, "a.b", "/"), Rule(ALLOW, "b", "/xy")]
+    pages = small_frame(spark, enumerate(["http://a.b/xy", "http://c.b/xy"]), PAGES)
+    for given in (rules, rules[::-1]):
+        found = sorted(apply_rules(pages, given).select("page_id", "rule", "verdict").collect())
+        assert found == [(0, "a.b/", ALLOW), (1, "b/xy", BLOCK)]
+
+
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
         "https://A.Example.ORG/es/1?x#y": ("a.example.org", "/es/1", "example.org/es/", BLOCK),
@@ -30,7 +119,6 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_unruled_urls_are_judged_like_those_they_resemble(spark):
-    # The addresses are made up.
     chance = random.Random(0)
     topics = {
         ALLOW: ["science", "history", "library"],
