@@ -17,14 +17,20 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.corpus import or_empty
+from curbline.sources.scratch import broadcast_if_few
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+# So many turn numbers of one conversation go to the same task.
+_STRETCH_TURNS = 256
+
 # The byte order mark of UTF-32. A decoder drops the first one that it sees.
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -32,23 +38,57 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of a table of finished turns (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Every row becomes a message of its own. Rows that share a turn number are ordered by role and
-    text, and those without one come last.
+    Every row becomes a message of its own, numbered from 0. Rows that share a turn number are
+    ordered by role and text, and those without one come last. Conversations that are numbered so
+    already are not shuffled, and the others a stretch of turns at a time.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select(
-        "conv_id", (F.row_number().over(in_order) - 1).cast("long").alias("seq"), "role", "text"
+    turn, size = F.col("turn").cast("long"), F.count("*")
+    rows = turns.select(F.struct("conv_id").alias("owner"), turn.alias("turn"), "role", "text")
+    gapless = (F.count_distinct(turn) == size) & (F.min(turn) == 0) & (F.max(turn) == size - 1)
+    numbering = rows.groupBy("owner").agg(gapless.alias("gapless"))
+    untidy = broadcast_if_few(numbering.where("NOT gapless").select("owner"))
+
+    loose = rows.join(untidy, "owner", "left_semi").select("owner.conv_id", "turn", "role", "text")
+    loose = loose.withColumn("stretch", _stretch(F.coalesce(turn, F.lit(2**63 - 1))))
+    in_order = Window.partitionBy("stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    place = F.coalesce("earlier", F.lit(0)) + F.row_number().over(in_order) - 1
+    renumbered = loose.join(_over_earlier_stretches(loose, F.sum, F.lit(1)), "stretch", "left")
+    tidy = rows.join(untidy, "owner", "left_anti")
+    numbered = tidy.select("owner.conv_id", turn.alias("seq"), "role", "text").unionByName(
+        renumbered.select("conv_id", place.alias("seq"), "role", "text")
     )
     return numbered.withColumns({"turn": F.col("seq"), "kind": F.lit(MESSAGE)})
 
 
+def _stretch(turn: Column) -> Column:
+    """A conversation and a range of its turn numbers. As a struct, it joins even with nulls."""
+    return F.struct("conv_id", F.floor(turn / _STRETCH_TURNS).alias("number"))
+
+
+def _over_earlier_stretches(
+    rows: DataFrame, fold: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Per ``stretch``, the fold of ``value`` over its conversation's ``earlier`` ones, if any."""
+    before = (
+        Window.partitionBy("stretch.conv_id")
+        .orderBy("stretch.number")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    stretches = rows.groupBy("stretch").agg(fold(value).alias("own"))
+    folded = stretches.select("stretch", fold(F.col("own")).over(before).alias("earlier"))
+    return folded.where("earlier IS NOT NULL")
+
+
 def reconstruct(events: DataFrame) -> DataFrame:
     """Fold a log into the final messages: ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each turn is folded by itself, so a long conversation is spread over many tasks. Events may
-    arrive in any order, and one that is delivered twice counts once. On equal ``seq`` a delta
-    comes last, and then text decides. A null ``seq`` comes first, a null ``kind`` is a message,
-    and other kinds are ignored. Null texts and roles are empty; null ids are ids like any other.
+    A conversation is dealt to tasks in stretches of turns. All that one stretch needs of those
+    before it is when they were last revised, which is worked out without the texts.
+
+    Events may arrive in any order, and one that is delivered twice counts once. On equal ``seq`` a
+    delta comes last, and then text decides. A null ``seq`` comes first, a null ``kind`` is a
+    message, and other kinds are ignored. Null texts and roles are empty; null ids are ids like any
+    other. Long texts are kept whole, other columns are ignored, and no rows give no rows.
     """
     kind = F.coalesce("kind", F.lit(MESSAGE))
     event = F.struct(
@@ -58,17 +98,21 @@ def reconstruct(events: DataFrame) -> DataFrame:
         kind.alias("kind"),
         "role",
     )
+    known = events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
+        _stretch(F.col("turn")).alias("stretch"), "turn", event.alias("event")
+    )
+    revision = F.when(F.col("event.kind").isin(EDIT, REGENERATE), F.col("event.seq"))
     logs = (
-        events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .groupBy("conv_id", "turn")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
+        known.repartition("stretch")
+        .groupBy("stretch", "turn")
+        .agg(F.sort_array(F.collect_set("event")).alias("log"))
     )
 
     last_opening = F.array_max(F.transform("log", lambda e, i: F.when(e.appends, 0).otherwise(i)))
     revisions = F.filter("log", lambda e: e.kind.isin(EDIT, REGENERATE))
     roles = F.array_compact(F.col("log.role"))
     versions = logs.select(
-        "conv_id",
+        "stretch",
         "turn",
         or_empty(F.try_element_at(roles, F.lit(-1))).alias("role"),
         F.slice("log", last_opening + 1, F.size("log")).alias("current"),
@@ -77,14 +121,13 @@ def reconstruct(events: DataFrame) -> DataFrame:
 
     opening = F.col("current")[0]
     earlier_turns = (
-        Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    superseded = F.coalesce(
-        F.max("revised_at").over(earlier_turns) > F.col("opened_at"), F.lit(False)
+        Window.partitionBy("stretch").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     )
+    last_revision = F.greatest(F.max("revised_at").over(earlier_turns), "earlier")
+    superseded = F.coalesce(last_revision > F.col("opened_at"), F.lit(False))
     return (
         versions.select(
-            "conv_id",
+            "stretch",
             "turn",
             "role",
             F.array_join("current.text", "").alias("text"),
@@ -92,9 +135,10 @@ def reconstruct(events: DataFrame) -> DataFrame:
             opening["seq"].alias("opened_at"),
             (opening["kind"] == DELETE).alias("deleted"),
         )
+        .join(_over_earlier_stretches(known, F.max, revision), "stretch", "left")
         .withColumn("superseded", superseded)
         .where("NOT deleted AND NOT superseded")
-        .select("conv_id", "turn", "role", "text")
+        .select("stretch.conv_id", "turn", "role", "text")
     )
 
 
@@ -194,7 +238,11 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def read_back(rendered: DataFrame) -> DataFrame:
-    """Counts and digests of what rendered conversations say, taken from text and mask alone."""
+    """Counts and digests of what rendered conversations say, taken from text and mask alone.
+
+    Every row gives one, a repeated one too, and is read whole. A null text gives nulls. Other
+    columns are ignored, and no rows give no rows.
+    """
     parsed = rendered.select(
         "conv_id",
         parse(F.col("formatted")).alias("turns"),

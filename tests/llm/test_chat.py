@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -113,5 +114,30 @@ def test_an_endless_conversation_can_be_rendered_in_parts(spark):
     assert "".join(part.formatted for part in parts) == chat.format_chats(events).first().formatted
 
 
+def test_an_edit_supersedes_the_turns_of_later_stretches(spark):
+    log = [(None, turn, turn, "message", "user", "old") for turn in range(1000)]
+    log += [(None, 2000, 300, "edit", None, "edited"), (None, 2001, 900, "message", "user", "new")]
+    log += [(1, 0, 900, "message", "user", "other")]
+    found = chat.reconstruct(small_frame(spark, log, EVENTS)).select("turn", "text").collect()
+    changed = [(300, "edited"), (900, "new"), (900, "other")]
+    assert sorted(found) == [(turn, "old") for turn in range(300)] + changed
+
+
+def test_no_task_receives_a_whole_long_conversation(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, None if n >= 8990 else n // 2, "assistant", f"{n:04}") for n in range(9000)]
+    events = chat.as_events(small_frame(spark, rows, TURNS))
+    assert all(row.turn == int(row.text) for row in events.collect())
+    for step in (events, chat.reconstruct(events), chat.format_chats(events, turns_per_row=100)):
+        by_task = Counter(row.task for row in step.withColumn("task", F.spark_partition_id()).collect())
+        assert max(by_task.values()) < by_task.total() / 2
+
+
+def test_a_null_text_reads_back_as_nulls(spark):
+    columns = "conv_id long, formatted string, loss_spans array<struct<start: long, length: long>>"
+    rendered = small_frame(spark, [(1, None, None)] * 2, columns).withColumn("turns", F.lit(1))
+    assert chat.read_back(rendered).collect() == [(1, *[None] * 5)] * 2
+
+
 def test_no_rows(spark):
     assert chat.read_back(chat.format_chats(small_frame(spark, [], EVENTS))).collect() == []
