@@ -16,6 +16,8 @@ from curbline.llm.batches import bounds_of, gather, spread
 SCORE_UNIT = 1e-6
 NO_ALTERNATIVE = 2**62
 
+_WINDOW_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -111,6 +113,21 @@ class Vocabulary:
         loose = spread(leads[uncovered], widths[uncovered])
         yield loose, np.ones(len(loose), np.int16), self.byte_ids[data[loose]]
 
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether a character starts there that no piece joins to the one before.
+
+        Every path through the lattice passes such a place, so the lattice can be cut there.
+        """
+        free, longest = data & 0xC0 != 0x80, int(np.diff(self.bounds).max())
+        for low in range(0, len(data), _WINDOW_BYTES):
+            window = data[low : low + _WINDOW_BYTES + longest]
+            reach = np.zeros(len(window), np.int64)
+            for starts, lengths, _ in self.matches(window, np.arange(len(window), 0, -1)):
+                reach[starts] = np.maximum(reach[starts], starts + lengths)
+            spanned = np.maximum.accumulate(reach)[:-1] > np.arange(1, len(window))
+            free[low + 1 : low + len(window)] &= ~spanned
+        return free
+
 
 class Lattice:
     """All ways to spell some words in pieces. Node ``i`` lies after byte ``i``; -1 starts a word.

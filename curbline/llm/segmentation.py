@@ -1,8 +1,9 @@
 """Encode texts into their N best sequences of SentencePiece ids, and decode ids into text.
 
 No piece spans two words, so a text's lattice is its words' lattices in a row, and each distinct
-word of a batch is worked out once. Of N best paths, none leaves the best one in any but the N - 1
-words whose second choice loses least. The backward search therefore only visits those.
+word of a batch is worked out once. A long stretch without spaces, as in Chinese or base64, is cut
+into words wherever no piece spans the cut. Of N best paths, none leaves the best one in any but the
+N - 1 words whose second choice loses least. The backward search therefore only visits those.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from curbline.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 
 # The lattice of so much text still fits the processor's cache.
 _PORTION_BYTES = 2**18
+# Viterbi takes a step per byte of the longest word, so words above this length are worth cutting.
+_LONG_WORD_BYTES = 64
 _RESULT = "rank int, score double, ids array<int>, round_trip boolean"
 
 
@@ -36,8 +39,10 @@ def encode_n_best(
     """Each text's best rows: ``doc_id``, ``rank`` from 0, ``score``, ``ids``, ``round_trip``.
 
     The score is the sum of the pieces' log-probabilities, and ``round_trip`` says that the ids
-    decode to the text. Equal scores come in a fixed order. The best path of a BPE model need not be
-    what its merges give, but ``sentencepiece`` decodes either. There is no shuffle.
+    decode to the text. Equal scores come in a fixed order. There is no shuffle.
+
+    With a BPE model these are not the model's own ids: for a text of any length, the best path
+    nearly always differs somewhere from what the merges give. ``sentencepiece`` decodes either.
 
     Each input row is encoded by itself, repeated ones and those with a null id too. A null or
     empty text has one segmentation, without ids. Long texts and words are read whole. Other
@@ -51,20 +56,15 @@ def encode_n_best(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(**shared.value)
         for batch in portions(batches, "text", _PORTION_BYTES):
-            found = list(_segmentations(vocabulary, batch["text"], n_best))
-            rows, ranks, scores, paths = zip(*found, strict=True)
-            rows = pa.array(rows)
-            ids = list_column(np.concatenate(paths), bounds_of([len(path) for path in paths]))
-            originals = batch["text"].cast(pa.binary()).take(rows)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "rank": pa.array(ranks, pa.int32()),
-                    "score": np.array(scores) * SCORE_UNIT,
-                    "ids": ids,
-                    "round_trip": pc.equal(_decoded(vocabulary, ids), originals),
-                }
-            )
+            found, ids = [], 0
+            for segmentation in _segmentations(vocabulary, batch["text"], n_best):
+                found.append(segmentation)
+                ids += len(segmentation[-1])
+                if ids > _PORTION_BYTES:
+                    yield _as_rows(vocabulary, batch, found)
+                    found, ids = [], 0
+            if found:
+                yield _as_rows(vocabulary, batch, found)
 
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_RESULT)])
     return texts.mapInArrow(encode, schema)
@@ -88,6 +88,22 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFra
     return encoded.withColumn("text", F.make_valid_utf8(spell(known).cast("string")))
 
 
+def _as_rows(vocabulary: Vocabulary, batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    rows, ranks, scores, paths = zip(*found, strict=True)
+    rows = pa.array(rows)
+    ids = list_column(np.concatenate(paths), bounds_of([len(path) for path in paths]))
+    originals = batch["text"].cast(pa.binary()).take(rows)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "rank": pa.array(ranks, pa.int32()),
+            "score": np.array(scores) * SCORE_UNIT,
+            "ids": ids,
+            "round_trip": pc.equal(_decoded(vocabulary, ids), originals),
+        }
+    )
+
+
 def _decoded(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     data, bounds = vocabulary.spell(ids.flatten().to_numpy())
     spelled = binary_column(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
@@ -106,26 +122,49 @@ def _segmentations(
         yield from ((row, 0, 0, np.empty(0, np.int32)) for row in range(len(texts)))
         return
 
-    # A word starts with the spaces before it.
-    spaces = data == ord(" ")
-    opens = spaces & np.append(True, ~spaces[:-1])
-    opens[bounds[:-1][filled]] = True
-    starts = np.flatnonzero(opens)
+    starts = _word_starts(vocabulary, data, bounds[:-1][filled])
     distinct = pc.dictionary_encode(binary_column(data, np.append(starts, len(data))))
     words = distinct.indices.to_numpy()
-
-    lattice = Lattice(vocabulary, *byte_view(distinct.dictionary))
-    pieces, piece_bounds, gaps = lattice.best_paths()
+    pieces, piece_bounds, scores, gaps = _best_paths(vocabulary, distinct.dictionary)
     best, best_bounds = gather(pieces, piece_bounds, words)
-    scores, gaps = lattice.best_score[words], gaps[words]
-
-    for row, (first, stop) in enumerate(pairwise(np.searchsorted(starts, bounds).tolist())):
-        score = int(scores[first:stop].sum())
-        doubtful = np.sort(
-            first + np.argsort(gaps[first:stop], kind="stable")[: n_best - 1]
-        ).tolist()
-        settled = zip([first, *(word + 1 for word in doubtful)], [*doubtful, stop], strict=True)
+
+    by_text = list(pairwise(np.searchsorted(starts, bounds).tolist()))
+    doubtful = [
+        np.sort(first + np.argsort(gaps[words[first:stop]], kind="stable")[: n_best - 1])
+        for first, stop in by_text
+    ]
+    # The last word only keeps this second, small lattice from being empty.
+    searched = distinct.dictionary.take(words[np.concatenate([*doubtful, [0]])])
+    lattice = Lattice(vocabulary, *byte_view(searched))
+    own_words = pairwise(bounds_of(list(map(len, doubtful))).tolist())
+
+    for row, ((first, stop), own) in enumerate(zip(by_text, own_words, strict=True)):
+        score = int(scores[words[first:stop]].sum())
+        settled = zip([first, *(doubtful[row] + 1)], [*doubtful[row], stop], strict=True)
         between = [best[best_bounds[low] : best_bounds[high]] for low, high in settled]
-        for rank, (loss, choices) in enumerate(islice(lattice.search(words[doubtful]), n_best)):
+        for rank, (loss, choices) in enumerate(islice(lattice.search(range(*own)), n_best)):
             parts = [part for pair in zip(between, choices, strict=False) for part in pair]
             yield row, rank, score - loss, np.concatenate([*parts, between[-1]], dtype=np.int32)
+
+
+def _word_starts(vocabulary: Vocabulary, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """A word starts with the spaces before it, and a long one again at each of its seams."""
+    spaces = data == ord(" ")
+    opens = spaces & np.append(True, ~spaces[:-1])
+    opens[text_starts] = True
+    sizes = np.diff(np.flatnonzero(opens), append=len(data))
+    if sizes.max() > _LONG_WORD_BYTES:
+        in_long_word = np.repeat(sizes > _LONG_WORD_BYTES, sizes)
+        opens[in_long_word] |= vocabulary.seams(data[in_long_word])
+    return np.flatnonzero(opens)
+
+
+def _best_paths(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, ...]:
+    """The words' best pieces, their bounds, their scores, and what each second best path loses."""
+    found = []
+    for some in portions([pa.record_batch({"word": words})], "word", _PORTION_BYTES):
+        lattice = Lattice(vocabulary, *byte_view(some["word"]))
+        pieces, bounds, gaps = lattice.best_paths()
+        found.append((pieces, np.diff(bounds), lattice.best_score, gaps))
+    pieces, counts, scores, gaps = map(np.concatenate, zip(*found, strict=True))
+    return pieces, bounds_of(counts), scores, gaps

@@ -1,14 +1,19 @@
 """N-best segmentation against listing every segmentation, and round trips."""
 
-from collections import Counter
+import base64
+import random
+import tracemalloc
+from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from curbline.frames import small_frame
+from curbline.llm import piece_lattice, segmentation
 from curbline.llm.piece_lattice import SCORE_UNIT, Vocabulary
-from curbline.llm.queries import PIECE_MODEL
+from curbline.llm.queries import PIECE_MODEL, piece_segmentations
 from curbline.llm.segmentation import decode, encode_n_best
 from curbline.llm.word_tokens import tokenizer_file
 from tests.llm.corpora import documents, odd_rows, prose
@@ -19,7 +24,9 @@ def model_path():
     return tokenizer_file(PIECE_MODEL)
 
 
-def test_the_best_scores_are_those_of_all_segmentations(spark, model_path):
+@pytest.mark.parametrize("long_word", [0, 64], ids=["all words cut", "long words cut"])
+def test_the_best_scores_are_those_of_all_segmentations(spark, model_path, monkeypatch, long_word):
+    monkeypatch.setattr(segmentation, "_LONG_WORD_BYTES", long_word)
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     scores = Vocabulary.load(model_path).scores
 
@@ -53,6 +60,55 @@ def test_the_best_scores_are_those_of_all_segmentations(spark, model_path):
         assert {model.decode(row.ids) for row in own} == {text}
 
 
+def spaceless_texts(size):
+    """Made-up base64, Chinese and run-together words of about that many bytes each."""
+    chance = random.Random(size)
+    return [
+        base64.b64encode(chance.randbytes(size * 3 // 4)).decode(),
+        "".join(map(chr, chance.choices(range(0x4E00, 0x5E00), k=size // 3))) + "unbelievable",
+        prose(size, size // 6).replace(" ", ""),
+    ]
+
+
+def test_cutting_long_words_changes_no_score(spark, model_path, monkeypatch):
+    def scores():
+        encoded = encode_n_best(documents(spark, enumerate(spaceless_texts(5000))), model_path, 8)
+        return sorted(encoded.select("doc_id", "rank", "score", "round_trip").collect())
+
+    monkeypatch.setattr(piece_lattice, "_WINDOW_BYTES", 100)
+    monkeypatch.setattr(segmentation, "_PORTION_BYTES", 500)
+    cut = scores()
+    monkeypatch.setattr(segmentation, "_LONG_WORD_BYTES", 10**9)
+    assert cut == scores() and len(cut) == 3 * 8 and all(row.round_trip for row in cut)
+
+
+@pytest.mark.parametrize("kind", range(3))
+def test_megabytes_without_a_space_take_bounded_memory(model_path, kind):
+    vocabulary, text = Vocabulary.load(model_path), pa.array([spaceless_texts(4 * 10**6)[kind]])
+    tracemalloc.start()
+    try:
+        ranks = [rank for _, rank, _, _ in segmentation._segmentations(vocabulary, text, 3)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ranks == [0, 1, 2] and peak < 40 * text.nbytes
+
+
+def test_the_query_gives_three_decodable_paths_and_none_worse_than_the_merges(spark, sample, model_path):
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    scores, by_document = Vocabulary.load(model_path).scores, defaultdict(list)
+    for row in piece_segmentations(spark, sample).toArrow().sort_by("rank").to_pylist():
+        by_document[row["doc_id"]].append(row)
+    docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
+    assert len(by_document) == len(docs)
+    for doc_id, text in docs:
+        rows = by_document[doc_id]
+        totals = [scores[row["ids"]].sum() for row in rows]
+        assert totals == sorted(totals, reverse=True) and totals[0] >= scores[model.encode(text)].sum()
+        assert all(row["round_trip"] and model.decode(row["ids"]) == text for row in rows)
+        assert len({tuple(row["ids"]) for row in rows}) == len(rows) == 3 or len(text) < 10
+
+
 def test_odd_texts_come_back_unchanged(spark, model_path):
     rows = [*odd_rows(0), (50, "▁ <s> \x00 <0x41>"), (51, " lead and trail  ")]
     encoded = encode_n_best(documents(spark, rows, "ids", "rank", "score"), model_path, 2)
