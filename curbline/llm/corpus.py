@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.frames import quoted
 from curbline.sources.scratch import broadcast_if_few, materialize
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session that has it switched on here: how many threads rely on that, and its value before.
+_SWITCHED: dict[SparkSession, tuple[int, str]] = {}
+_SWITCHING = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,13 +50,28 @@ def store(rows: DataFrame) -> DataFrame:
     An aggregate is also stored before it is joined back to its rows. Spark splits a hot key's rows
     over tasks only if both sides of the join come straight from a shuffle.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch only per session, so the last of its threads to leave puts it back."""
+    with _SWITCHING:
+        if spark not in _SWITCHED:
+            _SWITCHED[spark] = (0, spark.conf.get(_FREE_SHUFFLES))
+            spark.conf.set(_FREE_SHUFFLES, "true")
+        users, before = _SWITCHED[spark]
+        _SWITCHED[spark] = (users + 1, before)
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _SWITCHING:
+            users, before = _SWITCHED.pop(spark)
+            if users > 1:
+                _SWITCHED[spark] = (users - 1, before)
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
@@ -65,11 +88,11 @@ def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
     row = F.struct("*")
     chosen = (
         named.join(repeated, id_col, "left_semi")
-        .select(*rows.columns)
+        .select(*map(quoted, rows.columns))
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.max_by(row, F.struct(value_col, F.to_json(row))).alias("row"))
     )
-    others = named.join(repeated, id_col, "left_anti").select(*rows.columns)
+    others = named.join(repeated, id_col, "left_anti").select(*map(quoted, rows.columns))
     return others.unionByName(chosen.select("row.*"))
 
 

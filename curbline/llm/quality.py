@@ -10,6 +10,7 @@ Training reads a bounded sample of the labelled rows. Scoring is one pass withou
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,6 +24,8 @@ from curbline.llm.batches import binary_column, byte_view, portions
 from curbline.llm.corpus import or_empty, store
 from curbline.llm.words import Words, mix, ngram_hashes
 
+log = logging.getLogger(__name__)
+
 # Word n-grams are hashed into the lower half of the features, shape n-grams into the upper half.
 _HALF_BITS = 20
 _FEATURES = 2 << _HALF_BITS
@@ -111,19 +114,21 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the model to the documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    The sample is drawn by a hash of the id: at most ``max_rows`` labelled ids, and of their whole
-    texts as many as have ``max_features`` features together. Only that is collected.
+    The sample is drawn by a hash of the id: at most ``max_rows`` labelled documents, and of their
+    whole texts as many as have ``max_features`` features together. Only that is collected.
 
-    Null ids and labels other than 0 and 1 teach nothing, and of an id's labels the lowest counts.
-    Without examples of both classes every text gets the same score, which is 0.5 without any.
+    Null ids, labels of absent documents and labels other than 0 and 1 teach nothing, and of an
+    id's labels the lowest counts. Without examples of both classes a warning is logged, and every
+    text gets the same score, which is 0.5 without any.
     """
     marked = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).cast("int").isin(0, 1))
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(F.col(label_col).cast("int")).alias("label"))
     )
-    drawn = marked.select("*", F.xxhash64("id").alias("lot")).orderBy("lot", "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text"))
+    present = marked.join(texts.select("id"), "id", "left_semi")
+    drawn = present.select("*", F.xxhash64("id").alias("lot")).orderBy("lot", "id").limit(max_rows)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
@@ -177,6 +182,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def _fit(rows: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     if good.all() or not good.any():
+        log.warning("%d of %d examples are good, so all texts score alike", good.sum(), len(good))
         nothing = np.zeros(_FEATURES, np.float32)
         return QualityModel(nothing, nothing, 0.0, np.log((good.sum() + 1) / ((~good).sum() + 1)))
 

@@ -1,10 +1,13 @@
-"""The quality classifier, by its accuracy on texts whose labels it has not seen."""
+"""The quality classifier, against a plain fit, and by its accuracy on texts whose labels it has not seen."""
 
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from curbline.frames import small_frame
-from curbline.llm import queries
+from curbline.llm import quality, queries
 from curbline.llm.corpus import read_table
 from curbline.llm.quality import score_quality, train_quality_model
 from tests.llm.corpora import documents, odd_rows, prose
@@ -41,11 +44,50 @@ def test_unseen_texts_and_odd_rows_are_scored(spark):
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
-def test_without_both_classes_all_scores_are_equal(spark, marks, score):
+def test_without_both_classes_all_scores_are_equal(spark, caplog, marks, score):
     docs = documents(spark, [(1, "a b"), (2, None), (3, "C!!")])
     model = train_quality_model(docs, small_frame(spark, marks, LABELS))
     assert [row.score for row in score_quality(docs, model).collect()] == pytest.approx([score] * 3)
     assert score_quality(documents(spark, []), model).collect() == []
+    assert "all texts score alike" in caplog.text
+
+
+def test_labels_of_a_much_larger_corpus_do_not_crowd_out_those_that_match(spark):
+    docs = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(200)])
+    good = (F.col("id") % 4 > 0).cast("int")
+    labels = spark.range(500_000).select(F.col("id").alias("doc_id"), good.alias("quality"))
+    scored = score_quality(docs, train_quality_model(docs, labels, max_rows=150)).collect()
+    assert sum(row.predicted == (row.doc_id % 4 > 0) for row in scored) >= 196
+
+
+def test_the_fit_equals_plain_counting_and_a_plain_solution_of_the_dual_problem():
+    chance, good = np.random.default_rng(0), np.arange(60) % 3 > 0
+    has = chance.random((60, 12)) < np.where(good[:, None], np.linspace(0.2, 0.8, 12), 0.5)
+    ratios, weights, bias = quality._fit_svm(list(map(np.flatnonzero, has)), good, 1.0, epochs=1500)
+
+    shares = [(counts + 1) / (counts + 1).sum() for counts in (has[good].sum(0), has[~good].sum(0))]
+    scaled = has * np.log(shares[0] / shares[1])
+    points = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(60)])
+    signed, duals = points * np.where(good, 1, -1)[:, None], np.zeros(60)
+    products = signed @ signed.T
+    step = 1 / np.linalg.norm(products, 2)
+    for _ in range(100_000):
+        duals = np.clip(duals + step * (1 - products @ duals), 0, 1)
+    np.testing.assert_allclose(ratios[:12], np.log(shares[0] / shares[1]), atol=1e-6)
+    np.testing.assert_allclose([*weights[:12], bias], duals @ signed, atol=1e-3)
+
+
+def test_held_out_labels_have_no_say_in_any_score(spark, tmp_path):
+    docs = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(200)])
+    held_out = {doc_id for doc_id in range(200) if zlib.crc32(str(doc_id).encode()) % 5 == 0}
+    results = []
+    for name, flipped in (("true", set()), ("flipped", held_out)):
+        marks = [(doc_id, int((doc_id % 4 > 0) != (doc_id in flipped))) for doc_id in range(200)]
+        small_frame(spark, marks, LABELS).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(queries.quality_scores(spark, f"{tmp_path}/{name}").collect()))
+    assert results[0] == results[1]
+    assert {row.doc_id for row in results[0] if row.held_out} == held_out
 
 
 def test_one_bad_example_is_enough_to_train(spark):
