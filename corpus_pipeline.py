@@ -5,8 +5,9 @@ Each stage takes what the one before it kept, and all but the last return the co
 a table that no lost executor can take along.
 
 All stages treat odd rows alike: a null text is empty, long texts are read whole, other columns
-pass through, and no rows give no rows. From the second stage on, rows without a ``doc_id`` are
-left out, and of rows that share one the greatest text counts.
+pass through whatever their names, and no rows give no rows. From the second stage on, rows without
+a ``doc_id`` are left out, and of rows that share one, or are repeated, the greatest text counts.
+Where documents tie, as copies of equal length do, the smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.frames import quoted
 from curbline.llm.corpus import one_row_per_id, read_table, spare_name
 from curbline.llm.exact_dedup import find_exact_copies
 from curbline.llm.jaccard_join import near_duplicate_classes
@@ -32,7 +34,8 @@ def _whole_rows(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    staying = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return staying.select(*map(quoted, docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
