@@ -8,6 +8,7 @@ import pytest
 
 from curbline.frames import small_frame
 from curbline.llm.embedding_dedup import StableHashing, find_near_vectors
+from curbline.llm.queries import similar_embeddings
 from tests.llm.corpora import smallest_connected
 
 SCHEMA = "vec_id long, embedding array<double>, label int, member string"
@@ -74,3 +75,18 @@ def test_recall_right_at_the_threshold():
 
 def test_no_rows(spark):
     assert find_near_vectors(small_frame(spark, [], SCHEMA)).collect() == []
+
+
+def test_the_query_links_planted_pairs_above_its_threshold_and_none_below(spark, tmp_path):
+    random, rows = np.random.default_rng(5), []
+    for pair, unit in enumerate(random_units(random, 900)):
+        cosine, other_label = [(0.9801, 0), (0.9799, 0), (0.999, 1)][pair % 3]
+        rows.append((2 * pair, unit.tolist(), 0, None))
+        rows.append((2 * pair + 1, at_cosine(random, unit, cosine).tolist(), other_label, None))
+    small_frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = similar_embeddings(spark, str(tmp_path)).collect()
+    linked = [row for row in found if row.n_links]
+    assert len(found) == len(rows) and len(linked) >= 0.99 * 600
+    assert all(row.n_links == 1 and row.vec_id // 2 % 3 == 0 for row in linked)
+    assert all(row.component_id == row.vec_id - row.n_links * (row.vec_id % 2) for row in found)
+    assert all(row.kept == (row.vec_id == row.component_id) for row in found)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.llm import queries, queries_sql
 from curbline.llm.exact_dedup import Bucket, find_exact_copies, grow_directory
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import documents, odd_rows, prose, runs_python
+from tests.llm.corpora import documents, is_native, odd_rows, prose
 
 
 def expected_groups(rows):
@@ -34,7 +34,13 @@ def test_groups_equal_brute_force(spark, hasher):
     docs = documents(spark, rows, "key", "body", "bucket", "page", "kept", "chars")
     found = find_exact_copies(docs, hasher=hasher)
     assert Counter(map(tuple, found.collect())) == Counter(expected_groups(rows))
-    assert not runs_python(found)
+
+
+def test_no_step_runs_python(spark):
+    docs = documents(spark, odd_rows(0))
+    assert is_native(lambda: find_exact_copies(docs))
+    through_python = docs.mapInArrow(lambda batches: batches, docs.schema)
+    assert not is_native(lambda: find_exact_copies(through_python))
 
 
 def test_a_hot_text_is_spread_over_overflow_pages(spark, tmp_path):

@@ -1,12 +1,21 @@
 """The pipeline's stages on a made-up corpus with planted junk, copies and passages."""
 
+from collections import Counter, defaultdict
+from threading import Event, Thread
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from curbline.frames import small_frame
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from curbline.llm import corpus
+from curbline.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
+from curbline.llm.word_tokens import tokenizer_file
+from tests.llm.corpora import by_id, documents, edited, odd_rows, prose
 
+AWKWARD_NAMES = ("meta.url", "back`tick", "row", "id", "count", "score", "kept_text", "ids")
 CLEAN, JUNK = range(100), range(100, 130)
 COPY, NEAR_COPY, QUOTING, EXCERPT = 200, 201, 202, 203
 
@@ -50,6 +59,77 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder, tmp_p
     assert docs.count() == len(kept)
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Odd rows, two texts that tie, and columns with clashing or awkward names."""
+    rows = [*odd_rows(1000), (2000, "tie break"), (2001, "ti ebreak")]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(AWKWARD_NAMES, F.lit("as it was")))
+    return rows, docs
+
+
+def texts_after(stage, spark, docs, folder):
+    result = stage(spark, docs, folder)
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and {row[2:] for row in rows} == {docs.first()[2:]}
+    return Counter((row.doc_id, row.text or "") for row in rows)
+
+
+def test_the_quality_stage_judges_each_odd_row_by_its_text(spark, odd_docs, tmp_path):
+    rows, docs = odd_docs
+    junk = [(i, f"BUY NOW!! {i}!! " * 30) for i in range(3000, 3030)]
+    good = [(4000 + 100 * n + i, text) for n in range(8) for i, (_, text) in enumerate(rows)]
+    marks = [(doc_id, int(doc_id >= 4000)) for doc_id, _ in junk + good]
+    small_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labelled = documents(spark, junk + good).select("*", *map(F.lit, docs.first()[2:]))
+    found = texts_after(corpus_pipeline.drop_low_quality, spark, docs.union(labelled), str(tmp_path))
+    assert found == Counter((doc_id, text or "") for doc_id, text in rows + good)
+
+
+@pytest.mark.parametrize(
+    ("stage", "lost", "shortened"),
+    [
+        (corpus_pipeline.drop_exact_copies, {1000, 1001, 2001}, {}),
+        (corpus_pipeline.drop_near_copies, {1004}, {}),
+        (corpus_pipeline.cut_repeated_passages, set(), {1007: "x"}),
+    ],
+    ids=["exact", "near", "passages"],
+)
+def test_each_removal_stage_on_odd_rows(spark, odd_docs, stage, lost, shortened):
+    rows, docs = odd_docs
+    expected = {key: text for key, text in by_id(rows).items() if key not in lost} | shortened
+    assert texts_after(stage, spark, docs, "") == Counter(expected.items())
+
+
+def test_the_packing_stage_on_odd_rows(spark, odd_docs):
+    rows, docs = odd_docs
+    tokenizer, found = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), defaultdict(list)
+    for piece in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("start").collect():
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == {
+        key: [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for key, text in by_id(rows).items()
+    }
+
+
+def test_threads_that_store_at_once_leave_the_session_as_it_was(spark):
+    second_inside, first_done, name = Event(), Event(), corpus._FREE_SHUFFLES
+    before = spark.conf.get(name)
+
+    def second():
+        with corpus._freeing_shuffles(spark):
+            second_inside.set()
+            first_done.wait(60)
+
+    thread = Thread(target=second)
+    with corpus._freeing_shuffles(spark):
+        thread.start()
+        second_inside.wait(60)
+    assert spark.conf.get(name) == "true"
+    first_done.set()
+    thread.join()
+    assert spark.conf.get(name) == before == "false"
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

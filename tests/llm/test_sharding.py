@@ -1,10 +1,12 @@
 """Histogram sort: balance, gapless slots, and independence of how the input is laid out."""
 
+import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 from curbline.llm import queries
 from curbline.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, spark_hash
 
 
 def sizes_of_gapless_shards(rows):
@@ -30,6 +32,23 @@ def test_a_text_with_a_third_of_the_rows_is_split(spark, tmp_path):
     assert sorted(stored.collect()) == sorted(found)
 
 
+def test_without_tolerance_shards_are_those_of_one_plain_sort(spark):
+    def key(row):
+        of_text, of_id = spark_hash(row[1].encode()), spark_hash(row[0].to_bytes(8, "little"))
+        return of_text % 2**64 >> 32, of_id % 2**64 >> 44
+
+    rows = sorted(((i, prose(i % 400, 1 + i % 400 % 30)) for i in range(600)), key=key)
+    below = [0, *accumulate(len(text.encode()) + 1 for _, text in rows)]
+    cuts = [min(range(601), key=lambda at: abs(below[at] - n * below[-1] / 5)) for n in range(6)]
+    expected = [
+        (doc_id, shard, slot)
+        for shard, (first, stop) in enumerate(pairwise(cuts))
+        for slot, (doc_id, _) in enumerate(rows[first:stop])
+    ]
+    found = assign_shards(documents(spark, rows), 5, tolerance=0).select("doc_id", "shard", "slot")
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_odd_rows_are_all_placed(spark):
     rows = odd_rows(0)
     found = assign_shards(documents(spark, rows, "key", "cell", "shard", "size"), 8).collect()
@@ -48,3 +67,8 @@ def test_the_sample_is_balanced_to_within_one_document(spark, sample):
     found = queries.byte_balanced_shards(spark, sample).collect()
     sizes, largest = sizes_of_gapless_shards(found), max(row.size for row in found)
     assert all(abs(sizes[shard] - sizes.total() / 8) <= largest for shard in range(8))
+    docs = spark.read.parquet(f"{sample}/documents.parquet").collect()
+    assert sorted((*row[:4], row.grown_shard) for row in found) == sorted(
+        (doc.doc_id, len(doc.text.encode()) + 1, zlib.crc32(doc.text.encode()), "bytes", None)
+        for doc in docs
+    )
