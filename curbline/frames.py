@@ -30,7 +30,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as one per month, as a relation whose size the optimizer knows."""
     declared = as_schema(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]

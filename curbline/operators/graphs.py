@@ -7,13 +7,20 @@ at most the passes since then.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from curbline.frames import as_schema, small_frame
 from curbline.sources.scratch import materialize
 
 _PASSES_PER_CHECKPOINT = 8
+_WAVES = [f"wave_{number}" for number in range(_PASSES_PER_CHECKPOINT + 1)]
+_RIDGE = 1e-13
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -92,50 +99,92 @@ def page_rank(
     Returns ``by``, ``node``, its ``out_weight`` and ``in_weight``, and ``score``. A graph's
     scores are within ``tolerance`` of the true ones in total.
 
-    A pass moves the scores along the links and adds the same ``jump`` to every node. Whatever
-    the jump, that converges to a multiple of the scores. So the totals over a graph, which give
-    the jump that keeps their sum at 1, are needed only when the scores are stored.
+    Every node starts one walker, who goes on with chance ``damping``; the scores are proportional
+    to the visits of all walkers. A pass moves the ``wave`` of those still under way. After a few
+    passes, the rest of the waves is extrapolated from those seen; see :func:`_extrapolation`. That
+    takes one row of sums per graph to the driver, which also tell when to stop.
     """
-    node, score = [*by, "node"], F.col("score")
+    node, spark = [*by, "node"], links.sparkSession
     nodes, moves = _nodes_and_moves(materialize(links.select(*by, "src", "dst", "weight")), by)
     # Each node also moves to itself with no chance, which carries its own figures along.
-    moves = materialize(
-        moves.withColumns({"chance": damping * F.col("chance"), "stays": F.lit(0)}).unionByName(
-            nodes.select(*node, F.col("node").alias("dst"), F.lit(0.0).alias("chance")).withColumn(
-                "stays", F.lit(1)
-            )
-        )
-    )
-    state = nodes.select(*node, F.lit(1.0).alias("score"), F.lit(0.0).alias("previous"))
+    staying = nodes.select(*node, F.col("node").alias("dst"), F.lit(0.0).alias("chance"))
+    moving = moves.withColumns({"chance": damping * F.col("chance"), "stays": F.lit(0)})
+    moves = materialize(moving.unionByName(staying.withColumn("stays", F.lit(1))))
+    graph = [nodes.schema[name] for name in by]
+    weights_schema = StructType([*graph, *as_schema("ahead array<double>, past array<double>")])
+
+    def restarted(rows: DataFrame, visits: str, wave: str) -> DataFrame:
+        none_yet = (f"0D AS {name}" for name in _WAVES[:-1])
+        return rows.selectExpr(*node, f"{visits} AS visits", *none_yet, f"{wave} AS {_WAVES[-1]}")
+
+    def combined(weights: str) -> str:
+        return " + ".join(f"{weights}[{at}] * {wave}" for at, wave in enumerate(_WAVES))
+
+    # The waves shift through fixed columns, so that all passes share their generated code.
+    one_pass = [
+        F.expr(f"sum((visits + {_WAVES[0]}) * stays) AS visits"),
+        *(F.expr(f"sum({newer} * stays) AS {older}") for older, newer in pairwise(_WAVES)),
+        F.expr(f"sum({_WAVES[-1]} * chance) AS {_WAVES[-1]}"),
+    ]
+    state = restarted(nodes, "0D", "1D")
     while True:
-        ranked = nodes.join(state, node)
-        totals = materialize(
-            ranked.groupBy(*by).agg(
-                F.count("*").alias("nodes"),
-                F.sum(score).alias("total"),
-                F.sum(F.when(F.col("out_weight") > 0, score).otherwise(0)).alias("linked"),
-                F.sum(F.abs(score - F.col("previous"))).alias("moved"),
-            )
-        )
-        ranked = ranked.join(totals, list(by)).withColumn("score", score / F.col("total"))
-        # Each pass shrinks the error by the damping factor, and scaling can double it.
-        error = 2 * damping / (1 - damping) * F.col("moved") / F.col("total")
-        if totals.where(error > tolerance).isEmpty():
-            return ranked.select(*node, "out_weight", "in_weight", "score")
-
-        jump = (1 - damping * F.col("linked") / F.col("total")) / F.col("nodes")
-        state = ranked.select(*node, "score", jump.alias("jump"))
         for _ in range(_PASSES_PER_CHECKPOINT):
-            state = (
-                moves.join(state, node)
-                .groupBy(*by, F.col("dst").alias("node"))
-                .agg(
-                    F.sum(score * F.col("chance") + F.col("jump") * F.col("stays")).alias("score"),
-                    F.sum(F.col("jump") * F.col("stays")).alias("jump"),
-                    F.sum(score * F.col("stays")).alias("previous"),
-                )
-            )
+            # The sums arrive by the join's key, so a pass is one shuffle.
+            arrivals = moves.join(state.hint("shuffle_hash"), node)
+            state = arrivals.groupBy(*by, F.col("dst").alias("node")).agg(*one_pass)
         state = materialize(state)
+        steps = {
+            tuple(sums[: len(by)]): _extrapolation(*sums[len(by) :])
+            for sums in state.groupBy(*by).agg(*_wave_sums()).collect()
+        }
+        rows = [(*key, step.ahead, step.past) for key, step in steps.items()]
+        weighted = state.join(small_frame(spark, rows, weights_schema), list(by))
+        state = restarted(weighted, f"visits + {combined('past')}", combined("ahead"))
+        # A wave has 1 / (1 - damping) times its size in visits left, and scaling can double that.
+        if all(2 * step.relative_size / (1 - damping) <= tolerance for step in steps.values()):
+            totals = state.groupBy(*by).agg(F.sum("visits").alias("total"))
+            score = (F.col("visits") / F.col("total")).alias("score")
+            ranked = nodes.join(state, node).join(totals, list(by))
+            return ranked.select(*node, "out_weight", "in_weight", score)
+
+
+class _Extrapolation(NamedTuple):
+    """Weights that combine the waves into the one ``ahead``, and into the visits of the ``past``."""
+
+    ahead: list[float]
+    past: list[float]
+    relative_size: float
+
+
+def _wave_sums() -> list[Column]:
+    """Aggregates over a graph's nodes: the arguments of :func:`_extrapolation`."""
+    products = (f"sum({one} * {other})" for one, other in combinations_with_replacement(_WAVES, 2))
+    totals = (f"sum({wave})" for wave in _WAVES)
+    sums = ["count(*)", "sum(visits)", f"sum(abs({_WAVES[-1]}))"]
+    return list(map(F.expr, [*sums, f"array({', '.join(totals)})", f"array({', '.join(products)})"]))
+
+
+def _extrapolation(
+    nodes: int, visits: float, last_size: float, totals: list[float], products: list[float]
+) -> _Extrapolation:
+    """Reduced-rank extrapolation: go on from the mean of the waves that is shortest.
+
+    Any weighted mean of the states after each pass is a state too, with the same mean of their
+    waves. It is taken only if that is surely smaller than the last wave, so nothing is lost.
+    """
+    gram = np.zeros((len(_WAVES),) * 2)
+    gram[np.triu_indices(len(_WAVES))] = products
+    gram += np.triu(gram, 1).T
+    ahead, size = np.eye(len(_WAVES))[-1], last_size
+    if last_size > np.finfo(float).eps:
+        # The ridge outweighs the sums' rounding, so the mean's length is not underestimated.
+        lengths = np.sqrt(gram.diagonal())
+        cosines = gram / np.outer(lengths, lengths) + _RIDGE * np.eye(len(_WAVES))
+        weights = np.linalg.solve(cosines, lengths[0] / lengths) * lengths[0] / lengths
+        if (bound := lengths[0] * np.sqrt(nodes / weights.sum())) < last_size:
+            ahead, size = weights / weights.sum(), bound
+    past = np.append(np.cumsum(ahead[:0:-1])[::-1], 0)
+    return _Extrapolation(ahead.tolist(), past.tolist(), size / abs(visits + past @ totals))
 
 
 def _nodes_and_moves(links: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -96,6 +96,24 @@ def test_page_rank_at_its_default_tolerance(spark):
     assert {(2, 2, 7, 8), (2, 2**53 + 1, 0, 1)} <= {tuple(row)[:4] for row in ranked}
 
 
+def test_page_rank_of_graphs_that_are_hard_to_extrapolate(spark):
+    by_graph = {
+        "long cycle with a feeder": [(n, (n + 1) % 40, 1) for n in range(41)],
+        "path": [(n, n + 1, 1) for n in range(30)],
+        "star": [(n, 0, 1) for n in range(200)],
+        "one link": [(1, 2, 1)],
+        "one loop": [(1, 1, 1)],
+    }
+    rows = [(graph, *link) for graph, links in by_graph.items() for link in links]
+    links = small_frame(spark, rows, "graph string, src bigint, dst bigint, weight bigint")
+    ranked = graphs.page_rank(links, ["graph"]).collect()
+    for graph, its_links in by_graph.items():
+        expected = exact_page_rank(its_links)
+        errors = [abs(row.score - expected[row.node]) for row in ranked if row.graph == graph]
+        assert len(errors) == len(expected) and sum(errors) <= 1e-10, graph
+    assert graphs.page_rank(links.limit(0), ["graph"]).collect() == []
+
+
 def test_flow_rank_of_every_month(spark, archive):
     sql = f"""SELECT file_year, file_month, pulocationid, dolocationid, count(*)
         FROM {ROUTED_TRIPS} GROUP BY ALL"""
