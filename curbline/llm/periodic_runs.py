@@ -23,7 +23,7 @@ from curbline.llm.batches import bounds_of, list_column, portions, spread
 from curbline.llm.corpus import or_empty, spare_name
 from curbline.llm.words import mix
 
-_FIELDS = ("n_words", "runs", "collapsed_text")
+_FIELDS, _RUN_FIELDS = ("n_words", "runs", "collapsed_text"), ("start", "length", "period")
 _RESULT = """n_words long, runs array<struct<start: long, length: long, period: long>>,
     collapsed_text string"""
 
@@ -62,7 +62,8 @@ def collapse_runs(
     @F.arrow_udf(_RESULT)
     def collapse(texts: pa.Array) -> pa.Array:
         pieces = portions([pa.record_batch({"text": texts})], "text", 2**19)
-        return pa.concat_arrays([_collapse(each["text"], min_periods, min_words) for each in pieces])
+        results = [_collapse(each["text"], min_periods, min_words) for each in pieces]
+        return pa.concat_arrays(results)
 
     # Marked so that Spark reads a text once, however many of the results are used.
     found = spare_name(docs, "found")
@@ -170,6 +171,6 @@ def _collapse(texts: pa.Array, min_periods: int, min_words: int) -> pa.StructArr
     kept = np.cumsum(opened - closed)[:-1] == 0
     collapsed = pc.binary_join(list_column(words.filter(kept), bounds_of(kept)[bounds]), " ")
     own_starts = starts - bounds[np.searchsorted(bounds, starts, "right") - 1]
-    listed = pa.StructArray.from_arrays([own_starts, lengths, periods], ["start", "length", "period"])
+    listed = pa.StructArray.from_arrays([own_starts, lengths, periods], _RUN_FIELDS)
     by_text = list_column(listed, np.searchsorted(starts, bounds))
     return pa.StructArray.from_arrays([np.diff(bounds), by_text, collapsed], _FIELDS)

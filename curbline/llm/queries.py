@@ -181,7 +181,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, its longest, and digests of all and of the rest."""
     lengths = F.col("runs.length")
     longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
-    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
     found = collapse_runs(docs.select("doc_id", "text"), min_periods=4, min_words=6)
     return found.withColumn("longest", longest).select(
         "doc_id",

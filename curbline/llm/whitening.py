@@ -77,7 +77,8 @@ def fit_whitening(
     lengths = sound.groupBy(F.size("vector").alias("length")).count()
     count, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
     if not count:
-        return Whitening(0, *[np.empty(0)] * 2, 0.0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
+        nothing = np.empty(0)
+        return Whitening(0, nothing, nothing, 0.0, nothing, np.empty((0, 0)), nothing, 0.0)
     tiles = _Tiles(sound.where(F.size("vector") == dimension), count, dimension)
 
     pivot = tiles.mean(lambda rows: rows.sum(axis=0))

@@ -129,7 +129,8 @@ def test_no_task_receives_a_whole_long_conversation(spark, setting):
     events = chat.as_events(small_frame(spark, rows, TURNS))
     assert all(row.turn == int(row.text) for row in events.collect())
     for step in (events, chat.reconstruct(events), chat.format_chats(events, turns_per_row=100)):
-        by_task = Counter(row.task for row in step.withColumn("task", F.spark_partition_id()).collect())
+        placed = step.withColumn("task", F.spark_partition_id()).collect()
+        by_task = Counter(row.task for row in placed)
         assert max(by_task.values()) < by_task.total() / 2
 
 

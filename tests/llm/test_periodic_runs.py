@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from curbline.llm.batches import bounds_of
 from curbline.llm.periodic_runs import collapse_runs, scan_lags, split_by_frequency
 from curbline.llm.queries import run_digests
-from tests.llm.corpora import documents, odd_rows, plain_runs, plan_of, prose, without_repeats
+from tests.llm.corpora import documents, odd_rows, plain_runs, plan_of, without_repeats
 
 
 def nested(chance, depth):

@@ -79,9 +79,10 @@ def test_the_quality_stage_judges_each_odd_row_by_its_text(spark, odd_docs, tmp_
     junk = [(i, f"BUY NOW!! {i}!! " * 30) for i in range(3000, 3030)]
     good = [(4000 + 100 * n + i, text) for n in range(8) for i, (_, text) in enumerate(rows)]
     marks = [(doc_id, int(doc_id >= 4000)) for doc_id, _ in junk + good]
-    small_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    labelled = documents(spark, junk + good).select("*", *map(F.lit, docs.first()[2:]))
-    found = texts_after(corpus_pipeline.drop_low_quality, spark, docs.union(labelled), str(tmp_path))
+    labels = small_frame(spark, marks, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = docs.union(documents(spark, junk + good).select("*", *map(F.lit, docs.first()[2:])))
+    found = texts_after(corpus_pipeline.drop_low_quality, spark, docs, str(tmp_path))
     assert found == Counter((doc_id, text or "") for doc_id, text in rows + good)
 
 

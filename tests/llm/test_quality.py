@@ -1,4 +1,4 @@
-"""The quality classifier, against a plain fit, and by its accuracy on texts whose labels it has not seen."""
+"""The quality classifier, against a plain fit, and by its accuracy on unseen texts."""
 
 import zlib
 

@@ -94,7 +94,7 @@ def test_megabytes_without_a_space_take_bounded_memory(model_path, kind):
     assert ranks == [0, 1, 2] and peak < 40 * text.nbytes
 
 
-def test_the_query_gives_three_decodable_paths_and_none_worse_than_the_merges(spark, sample, model_path):
+def test_the_querys_paths_decode_and_the_merges_score_no_better(spark, sample, model_path):
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     scores, by_document = Vocabulary.load(model_path).scores, defaultdict(list)
     for row in piece_segmentations(spark, sample).toArrow().sort_by("rank").to_pylist():
@@ -104,7 +104,8 @@ def test_the_query_gives_three_decodable_paths_and_none_worse_than_the_merges(sp
     for doc_id, text in docs:
         rows = by_document[doc_id]
         totals = [scores[row["ids"]].sum() for row in rows]
-        assert totals == sorted(totals, reverse=True) and totals[0] >= scores[model.encode(text)].sum()
+        assert totals == sorted(totals, reverse=True)
+        assert totals[0] >= scores[model.encode(text)].sum()
         assert all(row["round_trip"] and model.decode(row["ids"]) == text for row in rows)
         assert len({tuple(row["ids"]) for row in rows}) == len(rows) == 3 or len(text) < 10
 

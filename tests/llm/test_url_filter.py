@@ -39,7 +39,7 @@ def plain_block_probabilities(verdicts):
             for context in contexts:
                 seen[verdicts[address], context][character] += 1
     scores = {
-        address: fmean(log_chance(BLOCK, *step) - log_chance(ALLOW, *step) for step in steps(address))
+        address: fmean(log_chance(BLOCK, *at) - log_chance(ALLOW, *at) for at in steps(address))
         for address in verdicts
     }
     allowed, blocked = ([scores[a] for a in held_out if verdicts[a] == v] for v in (ALLOW, BLOCK))
@@ -56,7 +56,8 @@ def scrambled_urls(count, length, seed=0):
     """Addresses that share few grams; a third each are allowed, blocked and unruled."""
     chance, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyz0123456789-"
     starts = ["a.com/fr/", "b.com/de/", "c.net/"]
-    return [f"http://{starts[n % 3]}{''.join(chance.choices(letters, k=length))}" for n in range(count)]
+    tails = ("".join(chance.choices(letters, k=length)) for _ in range(count))
+    return [f"http://{starts[number % 3]}{tail}" for number, tail in enumerate(tails)]
 
 
 def assert_judged_like_plain_models(rows):

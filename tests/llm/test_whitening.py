@@ -67,7 +67,7 @@ def test_minres_gives_the_least_residual_of_each_krylov_space(steps):
     found = minres(lambda block: matrix @ block - block * shifts, targets, steps)
     for solution, target, shift in zip(found.T, targets.T, shifts, strict=True):
         shifted = matrix - shift * np.eye(12)
-        space = np.stack([np.linalg.matrix_power(shifted, n) @ target for n in range(steps)], axis=1)
+        space = np.transpose([np.linalg.matrix_power(shifted, n) @ target for n in range(steps)])
         best = space @ np.linalg.lstsq(shifted @ space, target)[0]
         np.testing.assert_allclose(solution, best, atol=1e-9)
 
@@ -78,7 +78,8 @@ def test_vectors_far_from_the_origin_are_whitened_like_centred_ones(spark):
     fitted = fit_whitening(vectors, 4)
     values, directions = np.linalg.eigh(np.cov(centred.T, bias=True))
     np.testing.assert_allclose(fitted.variances, values[:-5:-1], rtol=1e-12)
-    np.testing.assert_allclose(np.abs(fitted.components.T @ directions[:, :-5:-1]), np.eye(4), 0, 1e-11)
+    overlaps = np.abs(fitted.components.T @ directions[:, :-5:-1])
+    np.testing.assert_allclose(overlaps, np.eye(4), atol=1e-11)
     assert fitted.total_variance == pytest.approx(values.sum(), rel=1e-12)
     assert fitted.identity_error < 1e-12 and fitted.residuals.max() < 1e-13 * values[-1]
 
@@ -116,7 +117,8 @@ def test_the_query_equals_a_dense_decomposition_of_the_distinct_grid_points(spar
     table = embeddings(spark, [*vectors, *unsound], "float")
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     result = whitened_embeddings(spark, str(tmp_path))
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", *["bigint"] * 2, *["double"] * 3]
+    kinds = " ".join(kind for _, kind in result.dtypes)
+    assert kinds == "bigint int bigint bigint double double double"
     rows = result.toPandas().sort_values(["vec_id", "component"])
 
     points = np.floor(64 * vectors.astype(float)).astype(int) + 10**6
