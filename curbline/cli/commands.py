@@ -44,7 +44,7 @@ from curbline.streaming.landing import land_arrivals
 _FEED = ("--lake", "--dataset")
 _ONE_MONTH = ("--month", "--run-date")
 _SPAN = ("--first", "--last")
-_LANDING = ("--source", "--retries", "--retry-pause", "--at-once")
+_LANDING = ("--source", "--retries", "--retry-pause", "--at-once", "--refresh")
 _TRAINING = (*_FEED, "--run-date", "--artifacts", "--overwrite")
 _STREAM = (*_FEED, "--inbox", "--interval")
 
@@ -119,10 +119,14 @@ def _patience(args: Namespace) -> dict:
     return {"retries": args.retries, "retry_pause": args.retry_pause}
 
 
+def _catch_up_options(args: Namespace) -> dict:
+    return {"refresh": args.refresh, "at_once": args.at_once, **_patience(args)}
+
+
 def _catching_up(job: Callable, args: Namespace, *arguments) -> Iterable:
     """Run a catch-up, and give every month's report even if some have failed."""
     try:
-        yield from job(*arguments, replace=args.replace, at_once=args.at_once, **_patience(args))
+        yield from job(*arguments, replace=args.replace, **_catch_up_options(args))
     except landing.LandingFailed as failure:
         yield from failure.reports
         raise
@@ -149,9 +153,7 @@ def land_history(spark: SparkSession, args: Namespace) -> Iterable:
 def land_feeds(spark: SparkSession, args: Namespace) -> Iterable:
     """Catch up several feeds side by side and report every month; fail if one could not land."""
     months, place = (args.first, args.last), (args.source, args.lake.root)
-    reports = landing.land_feeds(
-        spark, args.datasets, *months, *place, at_once=args.at_once, **_patience(args)
-    )
+    reports = landing.land_feeds(spark, args.datasets, *months, *place, **_catch_up_options(args))
     yield from reports
     landing.require_no_failure(reports)
 

@@ -37,7 +37,8 @@ _OPTIONS = {
     "--last": {**_MONTH, "required": True},
     "--last-csv-year": {"type": int, "default": LAST_CSV_YEAR},
     "--replace": {"action": "store_true", "help": "land months that are there already too"},
-    "--datasets": {"nargs": "+", "choices": _DATASETS, "default": _DATASETS, "help": "default: all"},
+    "--refresh": {"action": "store_true", "help": "land months whose file has changed again"},
+    "--datasets": {"nargs": "+", "choices": _DATASETS, "default": _DATASETS},
     "--retries": {"type": int, "default": RETRIES, "help": "further tries of a month that fails"},
     "--retry-pause": {"type": float, "default": 0.0, "help": "seconds before the first of them"},
     "--at-once": {"type": int, "default": AT_ONCE, "help": "months of a feed landed side by side"},

@@ -149,7 +149,7 @@ def page_rank(
 
 
 class _Extrapolation(NamedTuple):
-    """Weights that combine the waves into the one ``ahead``, and into the visits of the ``past``."""
+    """Weights that combine the waves into the one ``ahead``, and into ``past`` visits."""
 
     ahead: list[float]
     past: list[float]
@@ -161,7 +161,8 @@ def _wave_sums() -> list[Column]:
     products = (f"sum({one} * {other})" for one, other in combinations_with_replacement(_WAVES, 2))
     totals = (f"sum({wave})" for wave in _WAVES)
     sums = ["count(*)", "sum(visits)", f"sum(abs({_WAVES[-1]}))"]
-    return list(map(F.expr, [*sums, f"array({', '.join(totals)})", f"array({', '.join(products)})"]))
+    arrays = (f"array({', '.join(each)})" for each in (totals, products))
+    return list(map(F.expr, [*sums, *arrays]))
 
 
 def _extrapolation(

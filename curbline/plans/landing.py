@@ -5,14 +5,15 @@ A delivery is found by a ``source`` template over ``dataset``, ``year``, ``month
 ``table_root/dataset/NAME/year=Y/month=M``. Rows are not checked, cleaned or shuffled.
 
 Each month is a job and a commit of its own, and several run at once. One that fails is tried
-again, and if it fails for good it is reported with its cause and costs no other month.
+again, and if it fails for good it is reported with its cause and costs no other month. A
+landed month notes the fingerprint of its file, by which a later run can tell a republished one.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -30,6 +31,7 @@ from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, sto
 from curbline.retrying import Outcome, attempt, describe
 from curbline.sources import csv_lines
 from curbline.sources.files import Files
+from curbline.sources.journal import Note
 from curbline.sources.layout import Lake
 from curbline.sources.publisher import Delivery, Publisher
 from curbline.sources.raw import read_trips
@@ -49,6 +51,8 @@ SUPERSEDED, FAILED = "superseded", "failed"
 
 RETRIES, AT_ONCE = 1, 4
 
+_LANDED_FROM = "delivery"
+
 # One template, several, or a publisher that finds and reads deliveries in its own way.
 Source = str | Sequence[str] | Publisher
 
@@ -140,84 +144,131 @@ class Lander:
         return report
 
     def catch_up(
-        self, months: Iterable[Month], *, replace: bool = False, at_once: int = AT_ONCE
+        self,
+        months: Iterable[Month],
+        *,
+        replace: bool = False,
+        refresh: bool = False,
+        at_once: int = AT_ONCE,
     ) -> list[Landing]:
         """Like :meth:`settle`, but raises :class:`LandingFailed` at the end if a month failed."""
-        return require_no_failure(self.settle(months, replace=replace, at_once=at_once))
+        reports = self.settle(months, replace=replace, refresh=refresh, at_once=at_once)
+        return require_no_failure(reports)
 
     def settle(
-        self, months: Iterable[Month], *, replace: bool = False, at_once: int = AT_ONCE
+        self,
+        months: Iterable[Month],
+        *,
+        replace: bool = False,
+        refresh: bool = False,
+        at_once: int = AT_ONCE,
     ) -> list[Landing]:
-        """Land the months that are on offer and, unless ``replace``, not in the table yet.
+        """Land the months that are on offer and not in the table yet.
 
-        Returns one report per month, in time order, whatever became of it. A run that is stopped
-        keeps the months that it finished, and the next one lands the rest.
+        With ``replace`` the others are landed again too, and with ``refresh`` those whose file is
+        no longer the one that they were landed from. Returns one report per month, in time order,
+        whatever became of it. A run that is stopped keeps the months that it finished.
         """
-        months = sorted(set(months))
-        done = set() if replace else set(self.raw.months())
-        revisions = self.raw.revisions(month for month in months if month not in done)
-        checks = look_up(self._check, (month for month, edition in revisions.items() if not edition))
+        months, name = sorted(set(months)), self.feed.name
+        done = set() if replace else set(months).intersection(self.raw.months())
+        origins = self.raw.notes(done) if refresh else {}
+        revisions = self.raw.revisions(m for m in months if refresh or m not in done)
+        wanted = (month for month, revision in revisions.items() if not revision)
+        checks = look_up(lambda m: self._check(m, origins.get(m, {}).get(_LANDED_FROM)), wanted)
         deliveries = [check.result for check in checks.values() if check.result]
         copied = {r.month: r for r in side_by_side(self.spark, self._land, deliveries, at_once)}
 
         def report(month: Month) -> Landing:
             if month in copied:
                 return copied[month]
-            if month not in checks:
-                return Landing(self.feed.name, month, ALREADY_LANDED if month in done else SUPERSEDED)
-            if checks[month].failure:
+            if month in checks and checks[month].failure:
                 return self._failed(month, checks[month].failure, copies=0)
-            return _reported(Landing(self.feed.name, month, NOT_ON_OFFER))
+            if month in done:
+                return Landing(name, month, ALREADY_LANDED)
+            return _reported(Landing(name, month, NOT_ON_OFFER if month in checks else SUPERSEDED))
 
         return list(map(report, months))
 
     def read_with_broken_lines(self, months: Iterable[Month]) -> tuple[DataFrame, DataFrame]:
-        """The trips and the quarantined lines of months landed from CSV, each from the same file."""
+        """The trips and the quarantined lines of months landed from CSV, from the same files."""
         trips, lines = read_together([self.raw, self.broken_lines], months)
         return trips, lines
 
-    def _check(self, month: Month) -> Outcome[Delivery]:
-        name = f"the availability check of {self.feed.name} {month}"
-        return attempt(name, lambda: self._publisher.offer(self.feed, month), *self._patience)
+    def account_for_lines(self, reports: Sequence[Landing]) -> DataFrame:
+        """For the CSV months that a run landed: their ``trips``, and each kind of other line.
+
+        Trips and broken lines are counted in the two tables. Blank lines and headers are stored
+        nowhere, so their numbers are the reports'. Together they are all the lines of the file.
+        """
+        landed = {report.month: report.other_lines for report in reports if report.status == LANDED}
+        dropped = (csv_lines.BLANK, csv_lines.HEADER)
+        rows = [(*month, kind, landed[month].get(kind, 0)) for month in landed for kind in dropped]
+        parts = [small_frame(self.spark, rows, "year int, month int, kind string, lines long")]
+        stored = self.read_with_broken_lines(landed) if landed else ()
+        for kind, table in zip((csv_lines.TRIP, csv_lines.BROKEN), stored, strict=False):
+            parts.append(table.select(*MONTH_KEYS, F.lit(kind), F.lit(1)).toDF(*parts[0].columns))
+        names = {csv_lines.TRIP: "trips", **{k: f"{k}_lines" for k in csv_lines.OTHER_KINDS}}
+        by_kind = union_all(parts).groupBy(*MONTH_KEYS).pivot("kind", list(names)).sum("lines")
+        return by_kind.fillna(0).withColumnsRenamed(names)
+
+    def _check(self, month: Month, landed_from: str | None) -> Outcome[Delivery]:
+        """The delivery to copy, unless there is none or it has the fingerprint ``landed_from``."""
+
+        def check() -> Delivery | None:
+            delivery = self._publisher.offer(self.feed, month)
+            if delivery and landed_from and self._publisher.fingerprint(delivery) == landed_from:
+                return None
+            return delivery
+
+        return attempt(f"the check for {self.feed.name} {month}", check, *self._patience)
 
     def _land(self, delivery: Delivery) -> Landing:
-        copy = self._copy_csv if delivery.file_format == "csv" else self._copy_parquet
         name, month = self.feed.name, delivery.month
-        outcome = attempt(f"the copy of {name} {month}", lambda: copy(delivery), *self._patience)
-        if outcome.failure:
-            return self._failed(month, outcome.failure, outcome.attempts)
-        return _reported(Landing(name, month, LANDED, *outcome.result, outcome.attempts))
+        copy = attempt(f"the copy of {name} {month}", lambda: self._copy(delivery), *self._patience)
+        if copy.failure:
+            return self._failed(month, copy.failure, copy.attempts)
+        return _reported(Landing(name, month, LANDED, *copy.result, copy.attempts))
 
     def _failed(self, month: Month, cause: Exception, copies: int) -> Landing:
         failure = {"attempts": copies, "error": describe(cause), "cause": cause}
         return _reported(Landing(self.feed.name, month, FAILED, **failure))
 
-    def _copy_parquet(self, delivery: Delivery) -> tuple[int, dict[str, int]]:
-        rows, month = self._as_stored(self._publisher.read(delivery), delivery), delivery.month
-        if month not in self.broken_lines and not self.broken_lines.unfinished([month]):
-            return self.raw.replace(rows, [month])[month], {}
-        # The month was CSV before, and its quarantine must not outlive that file.
-        contents = {self.raw: rows, self.broken_lines: empty_frame(self.spark, "line_text string")}
-        return replace_together(contents, month)[0], {}
+    def _copy(self, delivery: Delivery) -> tuple[int, dict[str, int]]:
+        """One try at a month: the rows that it got, and the counts of a CSV file's other lines."""
+        fingerprint = self._publisher.fingerprint(delivery)
 
-    def _copy_csv(self, delivery: Delivery) -> tuple[int, dict[str, int]]:
-        """Read the file once, and commit its trips and its broken lines together.
+        def confirm() -> None:
+            if self._publisher.fingerprint(delivery) != fingerprint:
+                raise DeliveryChanged(f"{delivery.paths[0]} changed while it was read")
 
-        Both months note the file's fingerprint. Neither changes until the whole file is read.
-        """
+        copy = self._copy_csv if delivery.file_format == "csv" else self._copy_parquet
+        return copy(delivery, {_LANDED_FROM: fingerprint}, confirm)
+
+    def _copy_parquet(
+        self, delivery: Delivery, note: Note, confirm: Callable[[], None]
+    ) -> tuple[int, dict[str, int]]:
+        month = delivery.month
+        contents = {self.raw: self._as_stored(self._publisher.read(delivery), delivery)}
+        # If the month was CSV before, its quarantine must not outlive that file.
+        if month in self.broken_lines or self.broken_lines.unfinished([month]):
+            contents[self.broken_lines] = empty_frame(self.spark, "line_text string")
+        return replace_together(contents, month, note, confirm)[0], {}
+
+    def _copy_csv(
+        self, delivery: Delivery, note: Note, confirm: Callable[[], None]
+    ) -> tuple[int, dict[str, int]]:
+        """Read the whole file once, and only then commit its trips and broken lines together."""
         fields, kind, seen = as_schema(YELLOW_CORE_COLUMNS), F.col("kind"), Observation()
         counts = (F.count_if(kind == name).alias(name) for name in csv_lines.OTHER_KINDS)
-        fingerprint = self._publisher.fingerprint(delivery)
         lines = csv_lines.parse_lines(union_all(self._publisher.read(delivery)), fields)
         with self._working_copy(lines.observe(seen, *counts), delivery.month) as parsed:
-            if self._publisher.fingerprint(delivery) != fingerprint:
-                raise DeliveryChanged(f"{delivery.paths[0]} changed while it was read")
+            confirm()
             trips = parsed.where(kind == csv_lines.TRIP).select(*fields.names)
             contents = {
                 self.raw: self._as_stored([trips], delivery),
                 self.broken_lines: parsed.where(kind == csv_lines.BROKEN).select("line_text"),
             }
-            rows, _ = replace_together(contents, delivery.month, {"delivery": fingerprint})
+            rows, _ = replace_together(contents, delivery.month, note)
         return rows, {name: count for name, count in seen.get.items() if count}
 
     @contextmanager
@@ -269,12 +320,14 @@ def land_runs(
     table_root: str,
     *,
     replace: bool = False,
+    refresh: bool = False,
     at_once: int = AT_ONCE,
     **options,
 ) -> list[Landing]:
     """Catch up on many monthly runs. Months that are not on offer are reported and passed over."""
     lander = Lander(spark, dataset, source, table_root, **options)
-    return lander.catch_up(map(month_due, run_dates), replace=replace, at_once=at_once)
+    months = map(month_due, run_dates)
+    return lander.catch_up(months, replace=replace, refresh=refresh, at_once=at_once)
 
 
 def land_history(
@@ -285,13 +338,14 @@ def land_history(
     last_csv_year: int | None,
     *,
     replace: bool = False,
+    refresh: bool = False,
     at_once: int = AT_ONCE,
     **options,
 ) -> list[Landing]:
     """Land yellow months of every era, CSV and Parquet, with the columns that they all have."""
     era = {"last_csv_year": last_csv_year, "columns": YELLOW_CORE_COLUMNS}
     lander = Lander(spark, YELLOW, source, table_root, **era, **options)
-    return lander.catch_up(months, replace=replace, at_once=at_once)
+    return lander.catch_up(months, replace=replace, refresh=refresh, at_once=at_once)
 
 
 def land_feeds(
@@ -304,6 +358,7 @@ def land_feeds(
     *,
     retries: int = RETRIES,
     at_once: int = AT_ONCE,
+    refresh: bool = False,
     **options,
 ) -> list[Landing]:
     """Catch up several feeds side by side, each with ``at_once`` months at a time.
@@ -315,7 +370,7 @@ def land_feeds(
     def catch_up(feed: Feed) -> list[Landing]:
         months = max(first or feed.first_month, feed.first_month).through(last)
         lander = Lander(spark, feed, source, table_root, retries=retries, **options)
-        return lander.settle(months, at_once=at_once)
+        return lander.settle(months, refresh=refresh, at_once=at_once)
 
     by_feed = side_by_side(spark, catch_up, map(feed_named, datasets))
     return [report for reports in by_feed for report in reports]
@@ -337,7 +392,7 @@ def account_for(spark: SparkSession, reports: Sequence[Landing], table_root: str
         raw = open_table(spark, Lake(table_root).raw(dataset))
         if months := {r.month for r in reports if r.dataset == dataset} & set(raw.months()):
             trips = stored_by_delivery(read_trips(raw, months, feed_named(dataset)))
-            pickups.append(trips.select(F.lit(dataset).alias("dataset"), *MONTH_KEYS, "pickup_time"))
+            pickups.append(trips.withColumn("dataset", F.lit(dataset)).select(*keys, "pickup_time"))
     stored = (
         union_all(pickups)
         .groupBy(*keys)

@@ -52,7 +52,7 @@ def summarized(spark: SparkSession, data_dir: str) -> MonthlyTable:
 def scan_month(spark: SparkSession, data_dir: str, month: Month = Month(2021, 12)) -> DataFrame:
     """One month of the raw table, read without listing or opening any other."""
     raw = MonthlyTable(spark, scratch_folder(spark, "raw"))
-    restore(Archive(spark, data_dir).deliveries(), raw.root, [month])
+    restore(Archive(spark, data_dir).deliveries(), raw.root)
     raw.require(month)
     return raw.read([month])
 
@@ -111,6 +111,15 @@ def backfill_summary(
     return analytical_table(spark, analytical_root).read().withColumn("backfilled", backfilled)
 
 
+def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the rows that a backfill of all history wrote and the strays that it left out."""
+    roots = _restored(spark, data_dir)
+    months = MonthlyTable(spark, roots[0]).months()
+    reports = aggregation.backfill(spark, months[0], months[-1], *roots) if months else []
+    rows = ((*report.month, report.rows_written, report.trips_left_out) for report in reports)
+    return small_frame(spark, rows, "year int, month int, rows_written long, trips_left_out long")
+
+
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the first publications and then all reissues have been landed."""
     archive, raw_root = Archive(spark, data_dir), scratch_folder(spark, "raw")

@@ -91,3 +91,11 @@ SELECT *, max(revision) FILTER (accepted) OVER so_far AS served_revision,
 FROM judged
 WINDOW so_far AS (PARTITION BY file_year, file_month ORDER BY revision)
 """
+
+ROWS_AND_STRAYS_PER_MONTH = f"""
+SELECT file_year AS year, file_month AS month,
+    count(DISTINCT (date_trunc('hour', pickup), pulocationid, dolocationid))
+        FILTER ({IN_FILE_MONTH}) AS rows_written,
+    count(*) FILTER ({IN_FILE_MONTH} IS NOT TRUE) AS trips_left_out
+FROM {YELLOW_TRIPS} GROUP BY ALL
+"""

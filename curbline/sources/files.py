@@ -12,6 +12,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import closing
 from functools import cached_property
 from typing import Any
 
@@ -27,6 +28,7 @@ _DATA = "[^_.]*"
 _FRESH_NAME = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 # Enough of a Parquet file's end to hold the sizes and statistics of its last row groups.
 _TAIL_BYTES = 2**16
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
 def digest_of(facts: Iterable) -> str:
@@ -101,15 +103,27 @@ class Files:
             statuses = self._statuses(f"{path}/{_DATA}")
         return digest_of(map(self._facts, statuses))
 
+    def parquet_columns(self, folder: str) -> str | None:
+        """What the footer of a folder's first file says of its columns; None if it can't be read.
+
+        Spark infers the same schema for folders that say the same, but needs a job for each.
+        """
+        first = next(iter(self.glob(f"{folder}/{_DATA}")), folder)
+        try:
+            source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+            reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(source.fromPath(self._path(first), self._settings))) as file:
+                footer = file.getFileMetaData()
+        except Py4JJavaError:
+            return None
+        return f"{footer.getSchema().toString()}{footer.getKeyValueMetaData().get(_SPARK_SCHEMA)}"
+
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write under a hidden name and then rename, so that no reader sees part of a note."""
         system, location = self._without_checksums(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
         if not system.rename(draft, location):
             self._rename_over(draft, location)
 
@@ -117,11 +131,8 @@ class Files:
         """The note at ``path``; an empty one if the file is empty, missing or goes meanwhile."""
         system, location = self._without_checksums(path)
         try:
-            stream = system.open(location)
-            try:
+            with closing(system.open(location)) as stream:
                 return json.loads(stream.readAllBytes() or "{}")
-            finally:
-                stream.close()
         except Py4JJavaError as failure:
             # A local file that may not be read is reported as not found too.
             gone = self._is_a(failure.java_exception, "java.io.FileNotFoundException")
@@ -152,12 +163,9 @@ class Files:
         if self._is_a(status, "org.apache.hadoop.fs.EtagSource") and status.getEtag():
             return (*facts, status.getEtag())
         system, location = self._without_checksums(status.getPath().toString())
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             stream.seek(max(0, status.getLen() - _TAIL_BYTES))
             return (*facts, hashlib.sha256(stream.readNBytes(_TAIL_BYTES)).hexdigest())
-        finally:
-            stream.close()
 
     def _without_checksums(self, path: str) -> tuple[Any, Any]:
         """Like :meth:`resolve`. A local file and its checksum file can't be replaced at once."""

@@ -35,7 +35,7 @@ _WHOLE_TABLE = "table"
 
 @dataclass(frozen=True)
 class _Intent:
-    """A write's name, its folders' outlines before it, and what it and stopped writes would note."""
+    """A write's name, its folders' outlines before it, its note, and those of stopped writes."""
 
     write: str
     before: dict[str, str | None]
@@ -83,7 +83,8 @@ class Journal:
     @contextmanager
     def writing_anywhere(self) -> Iterator[None]:
         """Around a write that may replace or add any month."""
-        write, homes = uuid.uuid4().hex, self._folders.homes(self.unfinished())
+        stopped = {*self.unfinished(), *self._present(_INTENT, None)} - {_WHOLE_TABLE}
+        write, homes = uuid.uuid4().hex, self._folders.homes(stopped)
         doubted = self._begin(write, {month: [name] for month, name in homes.items()}, {})
         sweeping = _Intent(write, self._folders.listing())
         self._leave({_WHOLE_TABLE: sweeping})
@@ -94,7 +95,7 @@ class Journal:
                 self._take_back([_WHOLE_TABLE])
             raise
         written = self._left_by(sweeping)
-        settled = {month: doubted[month] for month in written & doubted.keys()}
+        settled = {month: i for month, i in doubted.items() if month in written or not i.inherited}
         self._finish({**settled, _WHOLE_TABLE: sweeping}, written)
 
     def _begin(

@@ -12,6 +12,7 @@ it was before a write, or as it is after it, or fails; see :func:`read_together`
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import time
 from collections import Counter, defaultdict
@@ -29,12 +30,15 @@ from curbline.concurrency import look_up, side_by_side
 from curbline.frames import as_schema, empty_frame, quoted, union_all
 from curbline.functions.clock import among
 from curbline.months import Month, month_of_path, spoken_list
+from curbline.retrying import describe
 from curbline.sources.counting import MonthCounter
 from curbline.sources.errors import MonthInFlux, MonthMissing, MonthUnusable
 from curbline.sources.files import Files, digest_of
 from curbline.sources.folders import DAY_KEYS, MONTH_KEYS, Folders, Listing, month_named, spelled_as
 from curbline.sources.journal import Journal, Note
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 Transform = Callable[[DataFrame], DataFrame]
 # A month or a day, as the values of MONTH_KEYS or DAY_KEYS.
@@ -300,34 +304,40 @@ class MonthlyTable:
 
     def _scan(self, listing: Listing, prepare: Transform | None) -> DataFrame:
         """One scan per distinct layout among the folders, prepared and stacked."""
-        scans = []
-        for layout, folders in self._by_layout([f"{self.root}/{name}" for name in listing]):
-            rows = scan_folders(self.spark, self.root, folders, layout)
+        scans, faults = [], []
+        for layout, folders in self._by_layout([f"{self.root}/{name}" for name in listing]).items():
             try:
+                if layout is None:
+                    raise ValueError("its files can't be read")
+                rows = scan_folders(self.spark, self.root, folders, layout)
                 scans.append(prepare(rows) if prepare else rows)
-            except ValueError as refusal:
+            except ValueError as fault:
                 names = spoken_list(month_of_path(folder) or folder for folder in folders)
-                raise MonthUnusable(f"{names} in {self.root}: {refusal}") from refusal
+                faults.append(f"{names} in {self.root}: {fault}")
+        if faults:
+            raise MonthUnusable("; ".join(sorted(faults)))
         return union_all(scans)
 
-    def _by_layout(self, folders: list[str]) -> Iterable[tuple[StructType, list[str]]]:
+    def _by_layout(self, folders: list[str]) -> dict[StructType | None, list[str]]:
         if self.schema is not None:
-            return [(self.schema, folders)]
+            return {self.schema: folders}
         if not folders:
             raise MonthMissing(f"there are no months in {self.root}")
-        alike = defaultdict(list)
-        for folder, layout in zip(folders, side_by_side(self.spark, self._layout, folders, 8)):
-            alike[layout].append(folder)
-        return alike.items()
-
-    def _layout(self, folder: str) -> StructType:
-        """A month's columns. Where its files repeat the folder's two, the folder counts."""
+        by_footer, alike = defaultdict(list), defaultdict(list)
+        for folder, columns in look_up(self._files.parquet_columns, folders).items():
+            by_footer[columns or folder].append(folder)
+        layouts = side_by_side(self.spark, self._layout, (f[0] for f in by_footer.values()), 8)
+        for layout, same in zip(layouts, by_footer.values(), strict=True):
+            alike[layout] += same
+        return alike
+
+    def _layout(self, folder: str) -> StructType | None:
+        """A month's columns, if it can be read. Where files repeat the folder's two, it counts."""
         try:
             stored = self.spark.read.options(**STRICT_READING).parquet(folder).schema
         except (PySparkException, Py4JJavaError) as failure:
-            raise MonthUnusable(
-                f"{month_of_path(folder)} in {self.root} can't be read"
-            ) from failure
+            log.warning("%s can't be read: %s", folder, describe(failure))
+            return None
         own = (field for field in stored if field.name.lower() not in MONTH_KEYS)
         return StructType([*own, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
 
@@ -366,22 +376,28 @@ def read_together(
 
 
 def replace_together(
-    contents: Mapping[MonthlyTable, DataFrame], month: Month, note: Note | None = None
+    contents: Mapping[MonthlyTable, DataFrame],
+    month: Month,
+    note: Note | None = None,
+    confirm: Callable[[], None] | None = None,
 ) -> list[int]:
     """Replace one month of several tables on one file system, and return the rows that each got.
 
     From the first exchange until the last has ended, the month is unfinished in all of them, so
-    no reader finds it new in one and old in another. The first table is declared finished last:
-    if it has the month, they all do.
+    no reader finds it new in one and old in another. It stays so if ``confirm`` then raises. The
+    first table is declared finished last: if it has the month, they all do.
     """
-    rows, notes = {table: in_month(each, month) for table, each in contents.items()}, {month: note}
+    rows = {table: in_month(each, month) for table, each in contents.items()}
     with ExitStack() as writes:
         homes = {}
         for table in rows:
             others = [other for other in rows if other is not table]
-            replacing = table.replacing([month], rows[table].schema, note and notes, others)
+            replacing = table.replacing([month], rows[table].schema, {month: note or {}}, others)
             homes[table] = writes.enter_context(replacing)
-        return [table._write(rows[table], homes[table])[month] for table in rows]
+        written = [table._write(rows[table], homes[table])[month] for table in rows]
+        if confirm:
+            confirm()
+    return written
 
 
 class StreamedTable(MonthlyTable):

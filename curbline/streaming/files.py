@@ -69,7 +69,7 @@ def for_each_batch(
 
     After a failure Spark hands over the same rows under the same batch number again, so
     ``handle`` must be safe to repeat. ``between`` is for work that no new file announces. It runs
-    after the last batch, and once per interval of a stream that keeps running, never beside a batch.
+    after the last batch, and once per interval if the stream keeps running, never beside a batch.
     """
     reports, busy = deque(maxlen=KEPT_REPORTS if pace.interval else None), threading.Lock()
 

@@ -142,7 +142,12 @@ def test_a_republished_month_without_usable_trips_keeps_nothing(spark, lake):
     )
 
 
-def test_a_month_without_the_feeds_columns_is_named(lake):
+def test_every_month_that_is_unreadable_or_lacks_the_feeds_columns_is_named(lake):
     write_parquet(lake.path(DECEMBER), [{"fare_amount": 1.0}], "fare_amount double")
-    with pytest.raises(MonthUnusable, match="^2021-12 in .*lacks tpep_pickup_datetime"):
+    for month in (Month(2022, 1), Month(2022, 2)):
+        lake.publish(month, 1)
+        # Deliberately cut short.
+        lake.path(month).write_bytes(lake.path(month).read_bytes()[:-20])
+    faults = "^2021-12 in .*lacks tpep_pickup_datetime.*; 2022-01, 2022-02 in .*can't be read$"
+    with pytest.raises(MonthUnusable, match=faults):
         lake.follow()

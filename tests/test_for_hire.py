@@ -36,7 +36,8 @@ def test_waits_are_rounded_down_and_negative_ones_do_not_count(spark):
     rides = [ride(wait) for wait in (None, -0.5, -60, 0, 59.9, 59.9, 300)]
     rides += [ride(5, pickup=datetime(2022, 2, 28)), ride(None, company="a", zone=None)]
     columns = ("hvfhs_license_num", "trips", "waits", "p50_wait_seconds", "p90_wait_seconds")
-    assert report(spark, rides, *columns) == Counter([("A", 7, 4, 59, 300), ("a", 1, 0, None, None)])
+    expected = [("A", 7, 4, 59, 300), ("a", 1, 0, None, None)]
+    assert report(spark, rides, *columns) == Counter(expected)
 
 
 def test_pay_is_a_ratio_of_sums_over_trips_with_sound_figures(spark):

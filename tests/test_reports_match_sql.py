@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     tables.aggregate_month: tables_sql.ONE_DELIVERY_SUMMARY,
     tables.aggregate_scheduled_months: tables_sql.SCHEDULED_MONTHS_SUMMARY,
     tables.backfill_summary: tables_sql.BACKFILLED_SUMMARY,
+    tables.backfill_report: tables_sql.ROWS_AND_STRAYS_PER_MONTH,
     tables.replace_reissued_months: tables_sql.NEWEST_EDITIONS,
     tables.refresh_reissued_summary: tables_sql.NEWEST_EDITIONS_SUMMARY,
     tables.merge_late_trips: tables_sql.SUMMARY_WITH_STRAYS,

@@ -54,7 +54,7 @@ def lake(spark, tmp_path_factory):
 
 def test_months_of_any_numeric_type_are_read_as_one_schema(spark, lake, tmp_path):
     summary, uniform = read_summary(spark, lake.roots[0]), store_table(tmp_path, ["bigint"] * 4)
-    assert summary.dtypes == [(f.name, f.dataType.simpleString()) for f in as_schema(SUMMARY_SCHEMA)]
+    assert summary.schema.simpleString() == as_schema(SUMMARY_SCHEMA).simpleString()
     assert rows_of(summary) == rows_of(read_summary(spark, uniform))
     assert rows_of(summary, "month") == {(month.month,): ROWS_PER_MONTH for month in MONTHS}
 
@@ -65,7 +65,8 @@ def test_the_model_does_not_depend_on_the_stored_types(spark, lake, tmp_path):
     drifting = lake.runs[1]
     assert again.train_rows + again.test_rows + again.rows_left_out == 3 * ROWS_PER_MONTH
     assert again.train_rows == drifting.train_rows
-    assert again.test_mae == pytest.approx(drifting.test_mae) and again.test_mae < again.baseline_mae
+    assert again.test_mae == pytest.approx(drifting.test_mae)
+    assert again.test_mae < again.baseline_mae
 
 
 def test_retraining_reads_drifting_types_too(spark, lake, tmp_path):
