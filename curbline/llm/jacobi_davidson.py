@@ -44,7 +44,7 @@ def largest_eigenpairs(
     dimension: int,
     count: int,
     tolerance: float,
-    inner_steps: int = 4,
+    inner_steps: int = 3,
     max_iterations: int = 1000,
 ) -> Eigenpairs:
     """The ``count`` largest pairs of a positive semidefinite matrix, or all if it has fewer.
@@ -70,6 +70,7 @@ def largest_eigenpairs(
 
         values, basis, images = _rayleigh_ritz(basis, images)
         scale = max(scale, values[0])
+        values, basis, images = _refined(values, basis, images, locked, tolerance * scale)
         residuals = _without(locked, images - basis * values)
         converged = np.linalg.norm(residuals, axis=0) <= tolerance * scale
         # Pairs are locked from the top down, so that no larger one is passed over.
@@ -79,14 +80,16 @@ def largest_eigenpairs(
         if locked.shape[1] == count:
             return _in_order(locked, locked_images)
 
-        full = basis.shape[1] - done + block > _MOST_BLOCKS * block
-        kept = slice(done, done + _KEPT_BLOCKS * block if full else None)
         active = slice(done, done + count - locked.shape[1] + _GUARDS)
         away_from = np.hstack([locked, basis[:, active]])
         directions = _corrections(
             multiply, away_from, values[active], residuals[:, active], inner_steps
         )
-        basis, images = basis[:, kept], images[:, kept]
+        basis, images = basis[:, done:], images[:, done:]
+        if basis.shape[1] + block > _MOST_BLOCKS * block:
+            # What is kept is multiplied anew, or the rounding of its rotations would pile up.
+            directions = np.hstack([basis[:, : _KEPT_BLOCKS * block], directions])
+            basis = images = np.empty((dimension, 0))
     raise NotConverged(f"{locked.shape[1]} of {count} pairs after {max_iterations} iterations")
 
 
@@ -140,6 +143,26 @@ def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, .
     return values[::-1], basis @ turn[:, ::-1], images @ turn[:, ::-1]
 
 
+def _refined(
+    values: np.ndarray, basis: np.ndarray, images: np.ndarray, locked: np.ndarray, limit: float
+) -> tuple[np.ndarray, ...]:
+    """Put first all vectors of the subspace that meet its top Ritz value to within ``limit``.
+
+    Where many values tie, Rayleigh-Ritz mixes such vectors with others that have not converged.
+    """
+    misses = _without(locked, images - values[0] * basis)
+    _, lengths, turn = np.linalg.svd(misses, full_matrices=False)
+    met, others = turn[lengths <= limit].T, turn[lengths > limit].T
+    if not met.size:
+        return values, basis, images
+    other_values, other_basis, other_images = _rayleigh_ritz(basis @ others, images @ others)
+    return (
+        np.append(np.full(met.shape[1], values[0]), other_values),
+        np.hstack([basis @ met, other_basis]),
+        np.hstack([images @ met, other_images]),
+    )
+
+
 def _orthonormal(directions: np.ndarray, known: np.ndarray) -> np.ndarray:
     """An orthonormal basis of what ``directions`` add to the orthonormal ``known`` vectors."""
     directions = _divided(directions, np.linalg.norm(directions, axis=0))

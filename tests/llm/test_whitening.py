@@ -18,6 +18,7 @@ SPECTRA = {
     "steep": 0.5 ** np.arange(200),
     "one_huge": np.append(1e8, np.linspace(1, 2, 150)),
     "ties_at_the_cut": np.repeat([5.0, 3.0, 1.0], [10, 30, 100]),
+    "ties_beyond_the_subspace": np.repeat([9.0, 4.0, 1.0], 128),
     "identity": np.ones(40),
     "low_rank": np.append([3.0, 2.0, 1.0], np.zeros(100)),
     "zero": np.zeros(30),
@@ -52,7 +53,13 @@ def test_the_largest_pairs_are_found_to_double_precision(spectrum):
     np.testing.assert_allclose(values, expected, rtol=0, atol=noise)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-13)
     assert np.linalg.norm(matrix @ vectors - vectors * values, axis=0).max() <= noise
-    assert residuals.max() <= noise and max(widths) <= 20
+    assert residuals.max() <= noise and max(widths) <= 80
+
+
+def test_rounding_does_not_pile_up_over_hundreds_of_iterations():
+    spectrum = np.linspace(60, 70, 768)
+    pairs = largest_eigenpairs(with_spectrum(spectrum).dot, 768, 16, TOLERANCE, inner_steps=1)
+    np.testing.assert_allclose(pairs.values, spectrum[:-17:-1], rtol=1e-14)
 
 
 def test_a_search_that_does_not_converge_says_so():
