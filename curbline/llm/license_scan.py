@@ -76,7 +76,10 @@ def scan_licenses(
     grams = _grams(words, sorted({min(k, length) for length in lengths}), k + _REACH)
     # A text's first position stays without a vote too, so that every text reaches the result.
     votes = grams.join(index, "gram", "left").where("template IS NOT NULL OR position = 0")
-    spans = _merged_diagonals(votes).join(known, "template", "left")
+    carried = F.when(F.col("template").isNotNull(), F.col("carried"))
+    # All later steps group within a text, so this is the only exchange of votes.
+    by_text = votes.withColumn("carried", carried).repartition("doc_id")
+    spans = _merged_diagonals(by_text).join(known, "template", "left")
     matches = F.col("matches")
     return (
         _verified(spans, k)
