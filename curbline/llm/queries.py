@@ -18,7 +18,7 @@ from curbline.llm.segmentation import encode_n_best
 from curbline.llm.sharding import assign_shards
 from curbline.llm.suffix_dedup import remove_repeats
 from curbline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from curbline.llm.whitening import fit_whitening, is_sound, whiten
+from curbline.llm.whitening import exact_deviation, fit_whitening, whiten
 from curbline.llm.word_tokens import tokenizer_file
 
 SHARDS = 8
@@ -140,20 +140,6 @@ def _on_grid(entry: Column) -> Column:
     return F.when(F.abs(steps) < 2.0**52, F.floor(steps) + GRID_ORIGIN)
 
 
-def _exact_deviation(distinct: DataFrame, count: int) -> Column:
-    """The squared length of ``count`` times a centred ``point``; null if no long holds it."""
-    entries = distinct.select(F.posexplode("point").alias("axis", "entry"))
-    sums = entries.groupBy("axis").agg(F.sum(F.col("entry").cast("decimal(28)"))).collect()
-    means = F.lit([list(divmod(int(total), count)) for _, total in sorted(sums)])
-
-    def square(entry: Column, mean: Column) -> Column:
-        centred = F.try_subtract(F.try_multiply(entry - mean[0], F.lit(count)), mean[1])
-        return F.try_multiply(centred, centred)
-
-    squares = F.zip_with("point", means.cast("array<array<long>>"), square)
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, term: F.try_add(total, term))
-
-
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's 16 whitened components, after rounding down to a grid.
 
@@ -161,9 +147,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     point = F.transform("embedding", _on_grid).alias("point")
     points = read_table(spark, sf_dir, "embeddings").select("vec_id", point)
-    distinct = store(points.select("point").where(is_sound(F.col("point"))).distinct())
+    distinct = store(points.select("point").distinct())
     fitted = fit_whitening(distinct, COMPONENTS, "point")
-    deviation = _exact_deviation(distinct.where(F.size("point") == fitted.dimension), fitted.count)
+    deviation = exact_deviation(distinct, fitted, "point")
     measured = whiten(points, fitted, "point").withColumn("deviation", deviation)
     explained = F.lit(fitted.explained.tolist()).cast("array<double>")
     return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.llm.batches import bounds_of
 from curbline.llm.corpus import store
 from curbline.llm.jacobi_davidson import largest_eigenpairs
 
@@ -27,10 +28,17 @@ _LEAST_VARIANCE = 1e-11
 _TILE_NUMBERS = 2**18
 
 
-def is_sound(vector: Column) -> Column:
-    """Whether a vector has entries, and all of them are finite numbers."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+def sound_lengths(vectors: pa.Array) -> np.ndarray:
+    """Each vector's length if it is sound, which is to have only finite entries; else 0."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    faults = bounds_of(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    return np.where(np.diff(faults[bounds_of(lengths)]) == 0, lengths, 0)
+
+
+def as_matrix(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sound vectors of one length as the rows of a matrix, and which of all they are."""
+    chosen = (sound_lengths(vectors) == dimension) & (dimension > 0)
+    return vectors.filter(chosen).flatten().to_numpy().reshape(chosen.sum(), dimension), chosen
 
 
 @dataclass(frozen=True)
@@ -73,13 +81,11 @@ def fit_whitening(
     span fewer, and none for one vector or none. Each component's largest entry is positive; where
     variances tie, any basis of their space may come out. Other columns are ignored.
     """
-    sound = vectors.select(F.col(vector_col).alias("vector")).where(is_sound(F.col("vector")))
-    lengths = sound.groupBy(F.size("vector").alias("length")).count()
-    count, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+    tiles = _Tiles(vectors.select(F.col(vector_col).cast("array<double>")))
+    count, dimension = tiles.rows, tiles.dimension
     if not count:
         nothing = np.empty(0)
         return Whitening(0, nothing, nothing, 0.0, nothing, np.empty((0, 0)), nothing, 0.0)
-    tiles = _Tiles(sound.where(F.size("vector") == dimension), count, dimension)
 
     pivot = tiles.mean(lambda rows: rows.sum(axis=0))
     offset = tiles.mean(lambda rows: (rows - pivot).sum(axis=0))
@@ -95,7 +101,7 @@ def fit_whitening(
         return tiles.mean(product).reshape(block.shape)
 
     # A sum's rounding error grows like the root of the number of its terms.
-    tolerance = _ROUNDING * (32 + math.sqrt(dimension) + math.sqrt(tiles.count()))
+    tolerance = _ROUNDING * (32 + math.sqrt(dimension) + math.sqrt(tiles.count))
     pairs = largest_eigenpairs(covariance_times, dimension, components, tolerance)
     kept = pairs.values > _LEAST_VARIANCE * pairs.values[0]
     variances, directions = pairs.values[kept], pairs.vectors[:, kept]
@@ -130,40 +136,66 @@ def whiten(vectors: DataFrame, whitening: Whitening, vector_col: str = "embeddin
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
-        rows = column.flatten().to_numpy().reshape(len(column) - column.null_count, dimension)
-        missing = column.is_null()
-        ends = np.cumsum(np.append(0, ~missing.to_numpy(zero_copy_only=False)), dtype=np.int32)
+        rows, chosen = as_matrix(column, dimension)
         values = ((rows - pivot - offset) @ scaled).ravel()
-        return pa.ListArray.from_arrays(ends * width, values, mask=missing)
+        ends = pa.array(bounds_of(chosen) * width, pa.int32())
+        return pa.ListArray.from_arrays(ends, values, mask=pa.array(~chosen))
 
-    vector = F.col(vector_col)
-    fitting = F.when(is_sound(vector) & (F.size(vector) == dimension), vector.cast("array<double>"))
     # Marked so that Spark projects a vector once, even if a filter and a projection both use it.
-    return vectors.withColumn("whitened", project.asNondeterministic()(fitting))
+    whitened = project.asNondeterministic()(F.col(vector_col).cast("array<double>"))
+    return vectors.withColumn("whitened", whitened)
+
+
+def exact_deviation(points: DataFrame, whitening: Whitening, vector_col: str) -> Column:
+    """For integer ``points`` that were fitted to: a vector's squared distance from their mean.
+
+    It is scaled by the square of their count, which makes it a whole number, and has no rounding.
+    It is null for a vector that gets no whitened one, and where no long can hold it.
+    """
+    count, dimension, vector = whitening.count, whitening.dimension, F.col(vector_col)
+    complete = (F.size(vector) == dimension) & ~F.exists(vector, F.isnull)
+    entries = points.where(complete).select(F.posexplode(vector).alias("axis", "entry"))
+    # Summed in two halves, each far from overflowing.
+    halves = (F.shiftright("entry", 26), F.col("entry").bitwiseAND(2**26 - 1))
+    sums = sorted(entries.groupBy("axis").agg(*map(F.sum, halves)).collect())
+    means = np.array([divmod((high << 26) + low, count) for _, high, low in sums], np.int64)
+    whole, remainder = means.reshape(-1, 2).T
+
+    @F.arrow_udf("long")
+    def deviation(column: pa.Array) -> pa.Array:
+        rows, chosen = as_matrix(column, dimension)
+        exact = np.zeros(len(column), np.int64)
+        exact[chosen] = np.square((rows - whole) * count - remainder).sum(axis=1)
+        chosen[chosen] = np.square((rows - whole) * float(count) - remainder).sum(axis=1) < 2.0**63
+        return pa.array(exact, mask=~chosen | (exact < 0))
+
+    return deviation(vector)
 
 
 class _Tiles:
-    """Vectors stored as matrices of bounded size, which a pass can use without converting them."""
+    """The sound vectors of the commonest ``dimension``, stored as matrices of bounded size.
 
-    def __init__(self, vectors: DataFrame, rows: int, dimension: int):
-        height = max(1, _TILE_NUMBERS // dimension)
+    A pass can use those without converting them. There are ``count`` tiles with ``rows`` in all.
+    """
 
+    def __init__(self, vectors: DataFrame):
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = batch[0].flatten().to_numpy().reshape(-1, dimension)
-                for top in range(0, len(matrix), height):
-                    yield pa.record_batch({"tile": [matrix[top : top + height].tobytes()]})
-
-        doubles = vectors.select(F.col("vector").cast("array<double>"))
-        self._tiles = store(doubles.mapInArrow(pack, "tile binary"))
-        self._rows, self._dimension = rows, dimension
-
-    def count(self) -> int:
-        return self._tiles.count()
+                for dimension in set(sound_lengths(batch[0]).tolist()) - {0}:
+                    matrix, _ = as_matrix(batch[0], dimension)
+                    for tile in np.array_split(matrix, 1 + matrix.size // _TILE_NUMBERS):
+                        columns = [[dimension], [len(tile)], [tile.tobytes()]]
+                        yield pa.record_batch(columns, ["dimension", "height", "tile"])
+
+        tiles = store(vectors.mapInArrow(pack, "dimension long, height long, tile binary"))
+        sizes = tiles.groupBy("dimension").agg(F.sum("height").alias("rows"), F.count("*"))
+        commonest = sizes.orderBy(F.desc("rows"), F.desc("dimension")).first()
+        self.dimension, self.rows, self.count = commonest or (0, 0, 0)
+        self._tiles = tiles.where(F.col("dimension") == self.dimension).select("tile")
 
     def mean(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``term`` over all tiles, per vector and flattened. Executors add it up."""
-        dimension = self._dimension
+        dimension = self.dimension
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
@@ -176,4 +208,4 @@ class _Tiles:
 
         parts = self._tiles.mapInArrow(add_up, "cell long, part double")
         sums = parts.groupBy("cell").agg(F.sum("part").alias("sum")).toArrow().sort_by("cell")
-        return sums["sum"].to_numpy() / self._rows
+        return sums["sum"].to_numpy() / self.rows

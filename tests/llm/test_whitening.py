@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbline.frames import small_frame
 from curbline.llm.jacobi_davidson import NotConverged, largest_eigenpairs, minres
 from curbline.llm.queries import whitened_embeddings
-from curbline.llm.whitening import fit_whitening, whiten
+from curbline.llm.whitening import exact_deviation, fit_whitening, whiten
 
 TOLERANCE = 50 * np.finfo(float).eps
 
@@ -110,6 +110,15 @@ def test_odd_vectors_are_left_out_and_flat_directions_are_not_whitened(spark):
     assert result.columns == vectors.columns
 
 
+def test_a_deviation_is_exact_beyond_a_doubles_digits_and_null_beyond_a_long(spark):
+    values = [2**50 + step for step in (-(10**10), 1, 200_000_002, 10**10)]
+    points = embeddings(spark, [*([value] for value in values), [None], [1, 2]], "long")
+    deviation = exact_deviation(points, fit_whitening(points), "embedding")
+    found = [row[1] for row in sorted(points.select("vec_id", deviation).collect())]
+    inner = [(4 * value - sum(values)) ** 2 for value in values[1:3]]
+    assert found == [None, *inner, None, None, None] and float(inner[0]) != inner[0]
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.5, 0.25]] * 3], ids=["none", "null", "one"])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     embeddings(spark, vectors, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
