@@ -58,7 +58,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in portions(batches, "body", 2**22):
+        for batch in portions(batches, "body", 2**21):
             encoder = encoder or WordEncoder(definition.value)
             ids, bounds = encoder.encode(batch["body"].cast(pa.string()))
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -75,6 +75,8 @@ def cut_into_pieces(
                     "ids": binary_column(ids.astype("<u4"), np.append(0, np.cumsum(length))),
                 }
             )
+        # The worker goes on to other tasks, and Arrow would keep its largest working set.
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return document_bytes(docs, id_col, text_col).mapInArrow(cut, schema)

@@ -45,6 +45,9 @@ class WordEncoder:
         }
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
+        if self.by_word and hasattr(self.tokenizer.model, "_resize_cache"):
+            # Words are remembered here. The model's own cache would outlive it in a reused worker.
+            self.tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds between texts."""
