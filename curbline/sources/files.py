@@ -120,7 +120,7 @@ class Files:
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write under a hidden name and then rename, so that no reader sees part of a note."""
-        system, location = self._without_checksums(path)
+        system, location = self._resolve_bare(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
         with closing(system.create(draft, False)) as stream:
             stream.write(json.dumps(note).encode())
@@ -129,7 +129,7 @@ class Files:
 
     def read_note(self, path: str) -> dict[str, Any]:
         """The note at ``path``; an empty one if the file is empty, missing or goes meanwhile."""
-        system, location = self._without_checksums(path)
+        system, location = self._resolve_bare(path)
         try:
             with closing(system.open(location)) as stream:
                 return json.loads(stream.readAllBytes() or "{}")
@@ -162,13 +162,13 @@ class Files:
             return (name, self.fingerprint(status.getPath().toString()))
         if self._is_a(status, "org.apache.hadoop.fs.EtagSource") and status.getEtag():
             return (*facts, status.getEtag())
-        system, location = self._without_checksums(status.getPath().toString())
+        system, location = self._resolve_bare(status.getPath().toString())
         with closing(system.open(location)) as stream:
             stream.seek(max(0, status.getLen() - _TAIL_BYTES))
             return (*facts, hashlib.sha256(stream.readNBytes(_TAIL_BYTES)).hexdigest())
 
-    def _without_checksums(self, path: str) -> tuple[Any, Any]:
-        """Like :meth:`resolve`. A local file and its checksum file can't be replaced at once."""
+    def _resolve_bare(self, path: str) -> tuple[Any, Any]:
+        """Like :meth:`resolve`, without local checksum files, which no rename replaces at once."""
         system, location = self.resolve(path)
         return self._bare_local_system if system.getScheme() == "file" else system, location
 
