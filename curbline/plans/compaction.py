@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.months import Month
-from curbline.sources.files import Files
+from curbline.sources.files import STRICT_READING, Files
 from curbline.sources.scratch import broadcast_if_few
-from curbline.sources.tables import STRICT_READING, MonthlyTable, open_table
+from curbline.sources.tables import MonthlyTable, open_table
 
 log = logging.getLogger(__name__)
 

@@ -4,17 +4,16 @@ A delivery is found by a ``source`` template over ``dataset``, ``year``, ``month
 ``file_format``, and may be a file or a folder of files. It goes to
 ``table_root/dataset/NAME/year=Y/month=M``. Rows are not checked, cleaned or shuffled.
 
-Each month is a job and a commit of its own, and several run at once. One that fails is tried
-again, and if it fails for good it is reported with its cause and costs no other month. A
+Each month is a job and a commit of its own, and several run at once. A month is copied aside first,
+and enters the table only if its file has not changed meanwhile. One that fails is tried again, and
+if it fails for good it stays as it was, is reported with its cause and costs no other month. A
 landed month notes the fingerprint of its file, by which a later run can tell a republished one.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -30,14 +29,12 @@ from curbline.months import Month, month_due
 from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, stored_by_delivery
 from curbline.retrying import Outcome, attempt, describe
 from curbline.sources import csv_lines
-from curbline.sources.files import Files
 from curbline.sources.journal import Note
 from curbline.sources.layout import Lake
 from curbline.sources.publisher import Delivery, Publisher
 from curbline.sources.raw import read_trips
 from curbline.sources.tables import (
     MONTH_KEYS,
-    STRICT_READING,
     MonthlyTable,
     open_table,
     read_together,
@@ -247,12 +244,17 @@ class Lander:
     def _copy_parquet(
         self, delivery: Delivery, note: Note, confirm: Callable[[], None]
     ) -> tuple[int, dict[str, int]]:
-        month = delivery.month
-        contents = {self.raw: self._as_stored(self._publisher.read(delivery), delivery)}
-        # If the month was CSV before, its quarantine must not outlive that file.
-        if month in self.broken_lines or self.broken_lines.unfinished([month]):
-            contents[self.broken_lines] = empty_frame(self.spark, "line_text string")
-        return replace_together(contents, month, note, confirm)[0], {}
+        """Copy the whole file aside, and publish that only if the file has stayed the same."""
+        month, rows = delivery.month, self._as_stored(self._publisher.read(delivery), delivery)
+        with self.raw.draft(rows, month) as draft:
+            confirm()
+            # If the month was CSV before, its quarantine must not outlive that file.
+            if month in self.broken_lines or self.broken_lines.unfinished([month]):
+                no_lines = empty_frame(self.spark, "line_text string")
+                replace_together({self.raw: draft.read(), self.broken_lines: no_lines}, month, note)
+            else:
+                self.raw.publish(draft, note)
+        return draft.row_count, {}
 
     def _copy_csv(
         self, delivery: Delivery, note: Note, confirm: Callable[[], None]
@@ -261,8 +263,9 @@ class Lander:
         fields, kind, seen = as_schema(YELLOW_CORE_COLUMNS), F.col("kind"), Observation()
         counts = (F.count_if(kind == name).alias(name) for name in csv_lines.OTHER_KINDS)
         lines = csv_lines.parse_lines(union_all(self._publisher.read(delivery)), fields)
-        with self._working_copy(lines.observe(seen, *counts), delivery.month) as parsed:
+        with self.raw.draft(lines.observe(seen, *counts), delivery.month) as draft:
             confirm()
+            parsed = draft.read()
             trips = parsed.where(kind == csv_lines.TRIP).select(*fields.names)
             contents = {
                 self.raw: self._as_stored([trips], delivery),
@@ -271,15 +274,6 @@ class Lander:
             rows, _ = replace_together(contents, delivery.month, note)
         return rows, {name: count for name, count in seen.get.items() if count}
 
-    @contextmanager
-    def _working_copy(self, rows: DataFrame, month: Month) -> Iterator[DataFrame]:
-        folder = f"{self.raw.root}/_incoming/{month}-{uuid.uuid4().hex}"
-        try:
-            rows.write.parquet(folder)
-            yield self.spark.read.schema(rows.schema).options(**STRICT_READING).parquet(folder)
-        finally:
-            Files(self.spark).take_back(folder)
-
     def _as_stored(self, parts: Sequence[DataFrame], delivery: Delivery) -> DataFrame:
         if self._columns is not None:
             origin = F.lit(delivery.file_format)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.parsing import parse
-from curbline.sources.tables import STRICT_READING
+from curbline.sources.files import STRICT_READING
 
 TRIP, BLANK, HEADER, BROKEN = "trip", "blank", "header", "broken"
 OTHER_KINDS = (BLANK, HEADER, BROKEN)

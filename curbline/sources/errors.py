@@ -15,3 +15,7 @@ class MonthInFlux(MonthUnusable):
 
 class WriteConflict(RuntimeError):
     """Two writes were replacing the same month at once."""
+
+
+class WriteUndone(Exception):
+    """A write failed, for the reason in ``__cause__``, and has put back the rows it replaced."""

@@ -22,6 +22,9 @@ from pyspark.sql import SparkSession
 
 from curbline.concurrency import look_up
 
+# Whatever the session says, a file that is damaged or has gone must fail the read.
+STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 # As for Spark's readers, a name that starts with a dot or an underscore is not data.
 _DATA = "[^_.]*"
 # Spark, like most engines, puts a UUID into each file's name, and so never uses one twice.
@@ -140,6 +143,21 @@ class Files:
                 return {}
             raise
 
+    def move_if_free(self, folder: str, target: str) -> bool:
+        """Rename a hidden folder that this run wrote; return False if ``target`` is taken."""
+        system, location = self.resolve(target)
+        if system.exists(location):
+            return False
+        source = self._path(folder)
+        system.mkdirs(location.getParent())
+        if not system.rename(source, location):
+            raise OSError(f"{folder} could not be renamed to {target}")
+        # If the target was made in the meantime, the folder has been put inside it.
+        inside = self._path(location, source.getName())
+        if taken := system.exists(inside):
+            system.rename(inside, source)
+        return not taken
+
     def take_back(self, path: str) -> None:
         """Remove a note or a working copy that this run wrote itself."""
         system, location = self.resolve(path)

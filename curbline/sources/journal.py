@@ -23,7 +23,7 @@ from typing import Any
 
 from curbline.concurrency import look_up
 from curbline.months import Month, spoken_list
-from curbline.sources.errors import WriteConflict
+from curbline.sources.errors import WriteConflict, WriteUndone
 from curbline.sources.files import Files
 from curbline.sources.folders import Folders, month_named
 
@@ -70,12 +70,16 @@ class Journal:
     def writing(
         self, folders: Mapping[Month, Sequence[str]], notes: Mapping[Month, Note]
     ) -> Iterator[None]:
-        """Around a write that replaces some folders of each month, named from the table's root."""
+        """Around a write that replaces some folders of each month, named from the table's root.
+
+        If it fails, the months that it changed stay unfinished, unless it says that it was undone.
+        """
         intents = self._begin(uuid.uuid4().hex, folders, notes)
         try:
             yield
-        except BaseException:
-            damaged = {*self._changed(intents), *(m for m, i in intents.items() if i.inherited)}
+        except BaseException as failure:
+            changed = [] if isinstance(failure, WriteUndone) else self._changed(intents)
+            damaged = {*changed, *(m for m, i in intents.items() if i.inherited)}
             self._take_back(self._still_own(intents) - damaged)
             raise
         self._finish(intents, intents.keys())

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.feeds import Feed, file_format_of, file_name
 from curbline.months import Month
 from curbline.sources import csv_lines
-from curbline.sources.files import Files, digest_of
-from curbline.sources.tables import STRICT_READING
+from curbline.sources.files import STRICT_READING, Files, digest_of
 
 
 @dataclass(frozen=True)

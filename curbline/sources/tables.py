@@ -17,7 +17,7 @@ import posixpath
 import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from typing import NoReturn, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -32,8 +32,9 @@ from curbline.functions.clock import among
 from curbline.months import Month, month_of_path, spoken_list
 from curbline.retrying import describe
 from curbline.sources.counting import MonthCounter
-from curbline.sources.errors import MonthInFlux, MonthMissing, MonthUnusable
-from curbline.sources.files import Files, digest_of
+from curbline.sources.drafts import Draft, drafted
+from curbline.sources.errors import MonthInFlux, MonthMissing, MonthUnusable, WriteUndone
+from curbline.sources.files import STRICT_READING, Files, digest_of
 from curbline.sources.folders import DAY_KEYS, MONTH_KEYS, Folders, Listing, month_named, spelled_as
 from curbline.sources.journal import Journal, Note
 
@@ -44,9 +45,6 @@ Transform = Callable[[DataFrame], DataFrame]
 # A month or a day, as the values of MONTH_KEYS or DAY_KEYS.
 Slice = Month | tuple[int, ...]
 
-# Whatever the session says, a file that is damaged or has gone must fail the read.
-STRICT_READING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-
 # The seconds that a read waits, time after time, for the exchange of a month to end.
 _READ_PAUSES = (0.02, 0.05, 0.1, 0.2, 0.4)
 
@@ -230,6 +228,20 @@ class MonthlyTable:
             written = self._write(rows, homes)
         return {month: written[month] for month in months}
 
+    def draft(self, rows: DataFrame, month: Month) -> AbstractContextManager[Draft]:
+        """Write a month's ``rows``, which lack ``year`` and ``month``, where no reader looks."""
+        return drafted(self._files, self.root, rows, month)
+
+    def publish(self, draft: Draft, note: Note | None = None) -> None:
+        """Make a draft the whole content of its month.
+
+        A new month costs one rename. Only one that has a folder already is written a second time.
+        """
+        month = draft.month
+        with self.replacing([month], draft.schema, {month: note or {}}) as homes:
+            if not self._files.move_if_free(draft.folder, f"{self.root}/{homes[month]}"):
+                self._write(in_month(draft.read(), month), homes)
+
     def replace_slices(self, rows: DataFrame, slices: Sequence[Slice]) -> None:
         """Like :meth:`replace`, for months or for days, which are folders within their months."""
         if slices:
@@ -280,6 +292,20 @@ class MonthlyTable:
         overwrite_partitions(spelled_as(counter.watch(rows), homes), self.root)
         return counter.counts()
 
+    @contextmanager
+    def _spare_copy(self, month: Month, schema: StructType) -> Iterator[DataFrame]:
+        """A month's rows in files that outlive its replacement; none unless it is complete."""
+        if month in self:
+            with self.draft(self.read([month]).drop(*MONTH_KEYS), month) as spare:
+                yield in_month(spare.read(), month)
+        else:
+            yield empty_frame(self.spark, schema)
+
+    def _put_back(self, spare: DataFrame, homes: Mapping[Month, str]) -> None:
+        folders = [f"{self.root}/{name}" for name in homes.values()]
+        with emptying_unwritten(self._files, folders, spare.schema):
+            self._write(spare, homes)
+
     def _refuse_in_flux(self, months: Iterable[Month | str]) -> None:
         if names := spoken_list(months):
             raise MonthInFlux(f"a write of {names} in {self.root} has not finished")
@@ -376,28 +402,42 @@ def read_together(
 
 
 def replace_together(
-    contents: Mapping[MonthlyTable, DataFrame],
-    month: Month,
-    note: Note | None = None,
-    confirm: Callable[[], None] | None = None,
+    contents: Mapping[MonthlyTable, DataFrame], month: Month, note: Note | None = None
 ) -> list[int]:
     """Replace one month of several tables on one file system, and return the rows that each got.
 
     From the first exchange until the last has ended, the month is unfinished in all of them, so
-    no reader finds it new in one and old in another. It stays so if ``confirm`` then raises. The
-    first table is declared finished last: if it has the month, they all do.
+    no reader finds it new in one and old in another.
+
+    The first table should be the largest. It is written and declared finished last: if it has the
+    month, they all do. The others' old rows are copied aside, and put back if a write fails; a
+    table that lacked the month is then left with an empty one. So the month stays unfinished
+    only if the last exchange itself fails, if putting back fails too, or if the run is stopped.
     """
     rows = {table: in_month(each, month) for table, each in contents.items()}
-    with ExitStack() as writes:
-        homes = {}
-        for table in rows:
-            others = [other for other in rows if other is not table]
-            replacing = table.replacing([month], rows[table].schema, {month: note or {}}, others)
-            homes[table] = writes.enter_context(replacing)
-        written = [table._write(rows[table], homes[table])[month] for table in rows]
-        if confirm:
-            confirm()
-    return written
+    main, *others = rows
+    try:
+        with ExitStack() as stack:
+            homes, written = {}, {}
+            for table in rows:
+                tied = [other for other in rows if other is not table]
+                replacing = table.replacing([month], rows[table].schema, {month: note or {}}, tied)
+                homes[table] = stack.enter_context(replacing)
+            spares = {t: stack.enter_context(t._spare_copy(month, rows[t].schema)) for t in others}
+            before = {table: table._folders.listing([month]) for table in rows}
+            try:
+                for table in (*others, main):
+                    written[table] = table._write(rows[table], homes[table])[month]
+            except Exception as failure:
+                changed = [t for t in rows if t._folders.listing([month]) != before[t]]
+                if main in changed:
+                    raise
+                for table in changed:
+                    table._put_back(spares[table], homes[table])
+                raise WriteUndone from failure
+    except WriteUndone as undone:
+        raise undone.__cause__ from None
+    return [written[table] for table in rows]
 
 
 class StreamedTable(MonthlyTable):
@@ -440,6 +480,9 @@ class StreamedTable(MonthlyTable):
     ) -> NoReturn:
         self._refuse()
 
+    def draft(self, rows: DataFrame, month: Month) -> NoReturn:
+        self._refuse()
+
     def overwrite(self, rows: DataFrame) -> NoReturn:
         self._refuse()
 
