@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 from curbline.feeds import YELLOW, Feed
 from curbline.functions.clock import month_number, month_start, whole_seconds
 from curbline.functions.values import is_blank
+from curbline.operators.membership import may_hold, membership_filter
 from curbline.operators.trips import (
     DELIVERY,
     ROUTE,
@@ -23,8 +23,6 @@ from curbline.operators.trips import (
 )
 from curbline.operators.zones import look_up
 
-_FILTER_WORDS = 2**20
-
 
 def delivery_faults(deliveries: DataFrame, zones: DataFrame, feed: Feed = YELLOW) -> DataFrame:
     """Count, per delivery, the rows with each fault that distorts the figures or breaks training.
@@ -57,34 +55,10 @@ def delivery_faults(deliveries: DataFrame, zones: DataFrame, feed: Feed = YELLOW
 
 
 def possible_repeats(rows: DataFrame) -> DataFrame:
-    """All rows that have an equal, and a few others.
-
-    Only 8-byte fingerprints are shuffled to find those that occur twice. They set bits in a table
-    of at most ``_FILTER_WORDS`` rows, which is why it may be broadcast. The more repeats there
-    are, the more other rows it lets through, but it never holds one back.
-    """
-
-    def word(fingerprint: Column) -> Column:
-        return F.pmod(fingerprint, F.lit(_FILTER_WORDS))
-
-    def bits(fingerprint: Column) -> Column:
-        one = F.lit(1).cast("long")
-        places = (F.shiftrightunsigned(fingerprint, at) % 64 for at in (32, 40, 48))
-        return reduce(
-            lambda some, more: some.bitwiseOR(more),
-            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
-        )
-
-    own, repeated = F.xxhash64(*(rows[f"`{name}`"] for name in rows.columns)), F.col("fingerprint")
-    table = (
-        rows.groupBy(own.alias("fingerprint"))
-        .count()
-        .where("count > 1")
-        .groupBy(word(repeated).alias("filter_word"))
-        .agg(F.bit_or(bits(repeated)).alias("filter_bits"))
-    )
-    is_set = F.col("filter_bits").bitwiseAND(bits(own)) == bits(own)
-    return rows.join(F.broadcast(table), (word(own) == F.col("filter_word")) & is_set, "left_semi")
+    """All rows that have an equal, and a few others. Only 8-byte fingerprints are shuffled."""
+    own = F.xxhash64(*(rows[f"`{name}`"] for name in rows.columns))
+    repeated = rows.groupBy(own.alias("fingerprint")).count().where("count > 1")
+    return rows.join(membership_filter(repeated, F.col("fingerprint")), may_hold(own), "left_semi")
 
 
 def lateness(trips: DataFrame) -> DataFrame:

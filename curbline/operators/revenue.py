@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.feeds import YELLOW, Feed
 from curbline.frames import as_schema
 from curbline.functions.values import is_finite
+from curbline.operators.membership import may_hold, membership_filter
 
 
 def daily_revenue(deliveries: DataFrame, feed: Feed = YELLOW) -> DataFrame:
@@ -15,16 +16,26 @@ def daily_revenue(deliveries: DataFrame, feed: Feed = YELLOW) -> DataFrame:
 
     Rows that agree in all of the feed's columns are one record, whichever file brought them. One
     with a negative fare is a refund, and cancels a charge with the opposite fare and the same
-    vendor, times and zones. Such records can be paired in any way, so the pairs are counted
-    without a join. Rows without a pickup time or a finite total are left out.
+    vendor, times and zones. Such records can be paired in any way, so the pairs are only counted.
+    Rows without a pickup time or a finite total are left out.
+
+    Records are shuffled once, to drop repeats. Only those of rides that may have a refund are then
+    brought together; the others are summed by day and zone where they are.
     """
     usable = F.col(feed.pickup).isNotNull() & is_finite(F.col("total_amount"))
     records = deliveries.where(usable).select(*as_schema(feed.columns).names).distinct()
 
     is_refund = F.coalesce(F.col("fare_amount") < 0, F.lit(False))
     cents = (F.col("total_amount").try_cast("decimal(18, 2)") * 100).cast("bigint")
-    ride = ("vendorid", feed.pickup, feed.dropoff, feed.origin, feed.destination)
-    matchable = records.groupBy(*ride, F.abs("fare_amount")).agg(
+    same = ("vendorid", feed.pickup, feed.dropoff, feed.origin, feed.destination)
+    ride = [*map(F.col, same), F.abs("fare_amount")]
+    refunded = membership_filter(deliveries.where(F.col("fare_amount") < 0), F.xxhash64(*ride))
+    marked = records.join(refunded, may_hold(F.xxhash64(*ride)), "left")
+    matchable = marked.groupBy(
+        F.col(feed.pickup).cast("date").alias("pickup_date"),
+        F.col(feed.origin).alias("pulocationid"),
+        *(F.when(F.col("filter_word").isNotNull(), part) for part in ride),
+    ).agg(
         F.count_if(~is_refund).alias("charges"),
         F.count_if(is_refund).alias("refunds"),
         F.sum(F.when(~is_refund, cents)).alias("charged"),
@@ -33,8 +44,7 @@ def daily_revenue(deliveries: DataFrame, feed: Feed = YELLOW) -> DataFrame:
 
     pairs = F.least("charges", "refunds")
     charged, refunded = (F.coalesce(F.sum(name), F.lit(0)) for name in ("charged", "refunded"))
-    day = F.col(feed.pickup).cast("date").alias("pickup_date")
-    return matchable.groupBy(day, F.col(feed.origin).alias("pulocationid")).agg(
+    return matchable.groupBy("pickup_date", "pulocationid").agg(
         F.sum("charges").alias("charges"),
         F.sum("refunds").alias("refunds"),
         F.sum(F.col("charges") - pairs).alias("net_trips"),

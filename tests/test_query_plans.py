@@ -1,16 +1,19 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from curbline.months import Month
 from curbline.operators.quality import possible_repeats
+from curbline.operators.revenue import daily_revenue
 from curbline.plans.landing import restore
 from curbline.queries import demand, models, quality, routes, summaries, trips
 from curbline.sources.archive import Archive
 from curbline.sources.raw import read_trips
 from curbline.sources.tables import MonthlyTable
+from tests.builders import frame, trip
 
 
 @pytest.fixture
@@ -70,6 +73,30 @@ def test_only_possible_repeats_are_shuffled_whole(spark, sample, plan):
     assert repeated <= possible_repeats(deliveries).count() <= 1.1 * repeated
 
 
+def rows_shuffled(node):
+    """The number of rows in each shuffle of a plan that has run."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_shuffled(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_shuffled(node.plan())
+    children = (node.children().apply(at) for at in range(node.children().size()))
+    counts = [count for child in children for count in rows_shuffled(child)]
+    if kind == "ShuffleExchangeExec":
+        counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+def test_only_rides_with_a_refund_are_shuffled_twice(spark):
+    start = datetime(2022, 1, 1)
+    charges = [trip(start + timedelta(seconds=n), total_amount=12.0) for n in range(5000)]
+    refunds = [{**charge, "fare_amount": -10.0, "total_amount": -12.0} for charge in charges[:20]]
+    revenue = daily_revenue(frame(spark, charges + refunds))
+    assert [(row.net_trips, row.unmatched_refunds) for row in revenue.collect()] == [(4980, 0)]
+    *others, largest = sorted(rows_shuffled(revenue._jdf.queryExecution().executedPlan()))
+    assert largest == 5020 and sum(others) < 100
+
+
 def test_top_routes_are_cut_before_they_are_shuffled(spark, sample, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(routes.top_routes(spark, sample)))
 
