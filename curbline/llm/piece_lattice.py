@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
@@ -16,7 +17,10 @@ from curbline.llm.batches import bounds_of, gather, spread
 SCORE_UNIT = 1e-6
 NO_ALTERNATIVE = 2**62
 
-_WINDOW_BYTES = 2**18
+_WINDOW_BYTES = 2**17
+# So many bytes of all words are taken side by side. Few go on, and those are walked edge by edge.
+_LAYERS = 128
+_LONGEST_CHARACTER = 4
 
 
 @dataclass(frozen=True)
@@ -132,77 +136,130 @@ class Vocabulary:
 class Lattice:
     """All ways to spell some words in pieces. Node ``i`` lies after byte ``i``; -1 starts a word.
 
-    The forward Viterbi pass runs over all words at once. It gives each edge its ``slack``: how far
-    the best path through it falls short of the best path to its end.
+    The forward Viterbi pass takes a window of bytes at a time, with all its words at once. Of an
+    edge only the piece is kept, so a word of any length costs a few numbers per byte. An edge's
+    slack is how far the best path through it falls short of the best path to its end.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray):
-        sizes = np.diff(bounds)
-        depth = np.arange(len(data)) - np.repeat(bounds[:-1], sizes)
-        found = vocabulary.matches(data, np.repeat(sizes, sizes) - depth)
-        start, length, piece = map(np.concatenate, zip(*found, strict=True))
-        target = start + length - 1
-        order = np.argsort(target, kind="stable")
-        node_before = np.where(depth == 0, -1, np.arange(-1, len(data) - 1))
-        self.source, self.piece, target = node_before[start[order]], piece[order], target[order]
-        self.edges_into = bounds_of(np.bincount(target, minlength=len(data)))
-        self.last_node = bounds[1:] - 1
-
-        gain = vocabulary.scores[self.piece]
-        forward = np.full(len(data) + 1, -NO_ALTERNATIVE)
-        forward[-1] = 0
-        layers = depth.astype(np.min_scalar_type(sizes.max()))[target]
-        by_layer = np.argsort(layers, kind="stable")
-        for low, high in pairwise(bounds_of(np.bincount(layers)).tolist()):
-            edges = by_layer[low:high]
-            np.maximum.at(forward, target[edges], forward[self.source[edges]] + gain[edges])
-        self.slack = forward[target]
-        self.slack -= forward[self.source]
-        self.slack -= gain
-        self.best_score = forward[self.last_node]
-
-        self.best_edge = np.zeros(len(data), np.int64)
-        tight = np.flatnonzero(self.slack == 0)
-        np.maximum.at(self.best_edge, target[tight], tight)
-        others = self.slack.copy()
-        others[self.best_edge[np.diff(self.edges_into) > 0]] = NO_ALTERNATIVE
-        self.least_slack = np.full(len(data), NO_ALTERNATIVE)
-        np.minimum.at(self.least_slack, target, others)
+        self._scores, self._lengths = vocabulary.scores, np.diff(vocabulary.bounds)
+        self._bounds, self._last_node = bounds, bounds[1:] - 1
+        self._forward = np.full(len(data) + 1, -NO_ALTERNATIVE)
+        self._forward[-1] = 0
+        # Per node: its best edge, the least slack of its others, and where in _pieces they all are.
+        self._best_piece, self._best_source = np.empty((2, len(data)), np.int32)
+        self._least_slack = np.full(len(data), NO_ALTERNATIVE)
+        self._edges_into, pieces = np.zeros(len(data) + 1, np.int64), []
+        for low in range(0, len(data), _WINDOW_BYTES):
+            high = min(low + _WINDOW_BYTES, len(data))
+            source, target, piece, layer = self._edges(vocabulary, data, low, high)
+            self._advance(source, target, self._scores[piece], layer)
+            self._choose(source, target, piece)
+            counts = np.bincount(target - low, minlength=high - low)
+            self._edges_into[low + 1 : high + 1] = self._edges_into[low] + np.cumsum(counts)
+            pieces.append(piece)
+        self._pieces = np.concatenate(pieces)
+        self.best_score = self._forward[self._last_node]
 
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's best pieces, their bounds, and what its second best path loses."""
-        on_path = np.zeros(len(self.best_edge), bool)
-        nodes = self.last_node
-        while len(nodes):
+        on_path, nodes = np.zeros(len(self._best_source), bool), self._last_node
+        for _ in range(_LAYERS):
             on_path[nodes] = True
-            nodes = self.source[self.best_edge[nodes]]
+            nodes = self._best_source[nodes]
             nodes = nodes[nodes >= 0]
+        for node in nodes.tolist():
+            on_path[self._walk(node)] = True
         nodes = np.flatnonzero(on_path)
-        bounds = np.append(0, np.searchsorted(nodes, self.last_node, "right"))
-        gaps = np.minimum.reduceat(self.least_slack[nodes], bounds[:-1])
-        return self.piece[self.best_edge[nodes]], bounds, gaps
+        bounds = np.append(0, np.searchsorted(nodes, self._last_node, "right"))
+        gaps = np.minimum.reduceat(self._least_slack[nodes], bounds[:-1])
+        return self._best_piece[nodes], bounds, gaps
 
-    def search(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """The paths through ``words`` in a row, best first: their loss, and each word's pieces.
+    def search(self, words: Sequence[int], n_best: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """The best paths through ``words`` in a row, in order: their loss, and each word's pieces.
 
         This is A* from the last node backwards. The forward scores are the exact heuristic, so a
-        partial path is ranked by the sum of its slacks, and completes at no further loss.
+        partial path is ranked by the sum of its slacks, and the first on the agenda completes along
+        best edges at no further loss. For k more paths, only the k nodes on that way where a detour
+        loses least have to be expanded, so the agenda does not grow with the words' length.
         """
         newest_first = count(0, -1)
         agenda = [(0, 0, len(words), -1, None)]
-        while agenda:
+        for further in reversed(range(n_best)):
+            if not agenda:
+                return
             loss, _, word, node, tail = heapq.heappop(agenda)
-            if node < 0 and word == 0:
-                pieces: list[list[int]] = [[] for _ in words]
-                while tail:
-                    word, piece, tail = tail
-                    pieces[word].append(piece)
-                yield loss, pieces
-                continue
-            if node < 0:
-                word, node = word - 1, self.last_node[words[word - 1]]
-            edges = slice(self.edges_into[node], self.edges_into[node + 1])
-            steps = (column[edges].tolist() for column in (self.slack, self.source, self.piece))
-            for slack, source, piece in zip(*steps, strict=True):
-                entry = (loss + slack, next(newest_first), word, source, (word, piece, tail))
-                heapq.heappush(agenda, entry)
+            while node >= 0 or word > 0:
+                if node < 0:
+                    word, node = word - 1, int(self._last_node[words[word - 1]])
+                nodes = self._walk(node)
+                pieces = self._best_piece[nodes]
+                for at in np.argsort(self._least_slack[nodes], kind="stable")[:further].tolist():
+                    for slack, source, piece in self._detours(nodes[at], words[word]):
+                        path = (word, [piece], (word, pieces[:at], tail))
+                        entry = (loss + slack, next(newest_first), word, source, path)
+                        heapq.heappush(agenda, entry)
+                node, tail = -1, (word, pieces, tail)
+            parts: list[list] = [[] for _ in words]
+            while tail:
+                word, backwards, tail = tail
+                parts[word].append(backwards[::-1])
+            yield loss, list(map(np.concatenate, parts))
+
+    def _edges(
+        self, vocabulary: Vocabulary, data: np.ndarray, low: int, high: int
+    ) -> tuple[np.ndarray, ...]:
+        """Source, target, piece and layer of the edges into the nodes of a window, by target."""
+        first = max(0, low - int(self._lengths.max()) - _LONGEST_CHARACTER)
+        stop = min(high + _LONGEST_CHARACTER, len(data))
+        opening, closing = np.searchsorted(self._bounds, [first + 1, stop])
+        words, places = self._bounds[opening - 1 : closing + 1], np.arange(first, stop)
+        seen = np.clip(words, first, stop)
+        depth = places - np.repeat(words[:-1], np.diff(seen))
+        found = vocabulary.matches(data[first:stop], np.repeat(seen[1:], np.diff(seen)) - places)
+        start, length, piece = map(np.concatenate, zip(*found, strict=True))
+        end = start + length - 1
+        order = np.argsort(end, kind="stable")
+        order = order[slice(*np.searchsorted(end, [low - first, high - first], sorter=order))]
+        source, end = np.where(depth == 0, -1, places - 1)[start[order]], end[order]
+        return source, first + end, piece[order], np.minimum(depth, _LAYERS).astype(np.uint8)[end]
+
+    def _advance(
+        self, source: np.ndarray, target: np.ndarray, gain: np.ndarray, layer: np.ndarray
+    ) -> None:
+        """Give the edges' targets the score of the best path that leads to them."""
+        by_layer, limits = np.argsort(layer, kind="stable"), bounds_of(np.bincount(layer)[:_LAYERS])
+        for low, high in pairwise(limits.tolist()):
+            edges = by_layer[low:high]
+            np.maximum.at(self._forward, target[edges], self._forward[source[edges]] + gain[edges])
+        forward, deep = memoryview(self._forward), by_layer[limits[-1] :]
+        columns = (memoryview(column[deep]) for column in (source, target, gain))
+        for before, after, added in zip(*columns, strict=True):
+            if (score := forward[before] + added) > forward[after]:
+                forward[after] = score
+
+    def _choose(self, source: np.ndarray, target: np.ndarray, piece: np.ndarray) -> None:
+        """Note each target's best edge, which is its last without slack, and the next best loss."""
+        slack = self._forward[target] - self._forward[source] - self._scores[piece]
+        tight = np.flatnonzero(slack == 0)
+        best = tight[np.diff(target[tight], append=-1) != 0]
+        self._best_piece[target[best]], self._best_source[target[best]] = piece[best], source[best]
+        slack[best] = NO_ALTERNATIVE
+        np.minimum.at(self._least_slack, target, slack)
+
+    def _walk(self, node: int) -> np.ndarray:
+        """The nodes of the best path from ``node`` back to the start of its word."""
+        nodes, source = array("q"), memoryview(self._best_source)
+        while node >= 0:
+            nodes.append(node)
+            node = source[node]
+        return np.frombuffer(nodes, np.int64)
+
+    def _detours(self, node: int, word: int) -> Iterator[tuple[int, int, int]]:
+        """Slack, source and piece of every edge into a node of ``word`` but the best."""
+        pieces = self._pieces[self._edges_into[node] : self._edges_into[node + 1]]
+        pieces = pieces[pieces != self._best_piece[node]]
+        sources = node - self._lengths[pieces]
+        sources[sources < self._bounds[word]] = -1
+        slacks = self._forward[node] - self._forward[sources] - self._scores[pieces]
+        return zip(slacks.tolist(), sources.tolist(), pieces.tolist(), strict=True)

@@ -9,7 +9,7 @@ N - 1 words whose second choice loses least. The backward search therefore only
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from curbline.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 
 # The lattice of so much text still fits the processor's cache.
 _PORTION_BYTES = 2**18
-# Viterbi takes a step per byte of the longest word, so words above this length are worth cutting.
+# Short words recur and are worked out side by side, so words above this length are worth cutting.
 _LONG_WORD_BYTES = 64
 _RESULT = "rank int, score double, ids array<int>, round_trip boolean"
 
@@ -133,16 +133,16 @@ def _segmentations(
         np.sort(first + np.argsort(gaps[words[first:stop]], kind="stable")[: n_best - 1])
         for first, stop in by_text
     ]
-    # The last word only keeps this second, small lattice from being empty.
-    searched = distinct.dictionary.take(words[np.concatenate([*doubtful, [0]])])
-    lattice = Lattice(vocabulary, *byte_view(searched))
+    searched = distinct.dictionary.take(words[np.concatenate(doubtful)])
+    # The space only keeps this second, small lattice from being empty.
+    lattice = Lattice(vocabulary, *byte_view(pa.concat_arrays([searched, pa.array([b" "])])))
     own_words = pairwise(bounds_of(list(map(len, doubtful))).tolist())
 
     for row, ((first, stop), own) in enumerate(zip(by_text, own_words, strict=True)):
         score = int(scores[words[first:stop]].sum())
         settled = zip([first, *(doubtful[row] + 1)], [*doubtful[row], stop], strict=True)
         between = [best[best_bounds[low] : best_bounds[high]] for low, high in settled]
-        for rank, (loss, choices) in enumerate(islice(lattice.search(range(*own)), n_best)):
+        for rank, (loss, choices) in enumerate(lattice.search(range(*own), n_best)):
             parts = [part for pair in zip(between, choices, strict=False) for part in pair]
             yield row, rank, score - loss, np.concatenate([*parts, between[-1]], dtype=np.int32)
 

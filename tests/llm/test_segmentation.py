@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -82,16 +83,61 @@ def test_cutting_long_words_changes_no_score(spark, model_path, monkeypatch):
     assert cut == scores() and len(cut) == 3 * 8 and all(row.round_trip for row in cut)
 
 
-@pytest.mark.parametrize("kind", range(3))
-def test_megabytes_without_a_space_take_bounded_memory(model_path, kind):
-    vocabulary, text = Vocabulary.load(model_path), pa.array([spaceless_texts(4 * 10**6)[kind]])
+def bytes_needed_per_byte(model_path, text):
+    vocabulary, texts = Vocabulary.load(model_path), pa.array([text])
     tracemalloc.start()
     try:
-        ranks = [rank for _, rank, _, _ in segmentation._segmentations(vocabulary, text, 3)]
-        peak = tracemalloc.get_traced_memory()[1]
+        ranks = [rank for _, rank, _, _ in segmentation._segmentations(vocabulary, texts, 3)]
+        assert ranks == [0, 1, 2]
+        return tracemalloc.get_traced_memory()[1] / texts.nbytes
     finally:
         tracemalloc.stop()
-    assert ranks == [0, 1, 2] and peak < 40 * text.nbytes
+
+
+@pytest.mark.parametrize("kind", range(3))
+def test_megabytes_without_a_space_take_bounded_memory(model_path, kind):
+    assert bytes_needed_per_byte(model_path, spaceless_texts(4 * 10**6)[kind]) < 40
+
+
+def seamless_texts(size):
+    """Made-up texts in which some piece spans nearly every place: DNA, rules, blanks, Cyrillic."""
+    letters = "".join(random.Random(size).choices("acgt", k=size))
+    return [letters, "x" + "a" * size + "y", "=" * size + " 🦜 end", " " * size, "на" * size]
+
+
+def test_a_text_that_cannot_be_cut_takes_bounded_memory(model_path, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_WINDOW_BYTES", 2**11)
+    text = seamless_texts(50_000)[0]
+    seams = Vocabulary.load(model_path).seams(np.frombuffer(text.encode(), np.uint8))
+    assert not seams[1:].any() and bytes_needed_per_byte(model_path, text) < 100
+
+
+@pytest.mark.parametrize("window, layers", [(2**17, 128), (37, 3), (5, 0)])
+def test_long_words_get_the_scores_of_a_plain_table(model_path, monkeypatch, window, layers):
+    monkeypatch.setattr(piece_lattice, "_WINDOW_BYTES", window)
+    monkeypatch.setattr(piece_lattice, "_LAYERS", layers)
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    vocabulary, n_best = Vocabulary.load(model_path), 7
+
+    def best_scores(text):
+        table = [[0]]
+        for stop in range(1, len(text) + 1):
+            pieces = {at: [model.piece_to_id(text[at:stop])] for at in range(stop)[-20:]}
+            pieces = {at: ids for at, ids in pieces.items() if not model.is_unknown(ids[0])}
+            loose = [model.piece_to_id(f"<0x{byte:02X}>") for byte in text[stop - 1].encode()]
+            pieces.setdefault(stop - 1, loose)
+            gains = {at: vocabulary.scores[ids].sum() for at, ids in pieces.items()}
+            reached = (score + gain for at, gain in gains.items() for score in table[at])
+            table.append(sorted(reached, reverse=True)[:n_best])
+        return table[-1]
+
+    texts, found = [*seamless_texts(301), *spaceless_texts(200)], defaultdict(list)
+    for row, _, score, ids in segmentation._segmentations(vocabulary, pa.array(texts), n_best):
+        assert vocabulary.scores[ids].sum() == score and model.decode(ids.tolist()) == texts[row]
+        found[row].append((score, tuple(ids)))
+    for row, text in enumerate(texts):
+        assert [score for score, _ in found[row]] == best_scores("▁" + text.replace(" ", "▁"))
+        assert len(set(found[row])) == n_best
 
 
 def test_the_querys_paths_decode_and_the_merges_score_no_better(spark, sample, model_path):
