@@ -194,8 +194,8 @@ class Lattice:
                     word, node = word - 1, int(self._last_node[words[word - 1]])
                 nodes = self._walk(node)
                 pieces = self._best_piece[nodes]
-                for at in np.argsort(self._least_slack[nodes], kind="stable")[:further].tolist():
-                    for slack, source, piece in self._detours(nodes[at], words[word]):
+                for at in self._least_slack[nodes].argsort(kind="stable")[:further].tolist():
+                    for slack, source, piece in self._detours(nodes.item(at), words[word]):
                         path = (word, [piece], (word, pieces[:at], tail))
                         entry = (loss + slack, next(newest_first), word, source, path)
                         heapq.heappush(agenda, entry)
@@ -257,9 +257,9 @@ class Lattice:
 
     def _detours(self, node: int, word: int) -> Iterator[tuple[int, int, int]]:
         """Slack, source and piece of every edge into a node of ``word`` but the best."""
-        pieces = self._pieces[self._edges_into[node] : self._edges_into[node + 1]]
-        pieces = pieces[pieces != self._best_piece[node]]
-        sources = node - self._lengths[pieces]
-        sources[sources < self._bounds[word]] = -1
-        slacks = self._forward[node] - self._forward[sources] - self._scores[pieces]
-        return zip(slacks.tolist(), sources.tolist(), pieces.tolist(), strict=True)
+        forward, best = self._forward.item, self._best_piece.item(node)
+        for piece in self._pieces[self._edges_into[node] : self._edges_into[node + 1]].tolist():
+            if piece != best:
+                before = node - self._lengths.item(piece)
+                source = before if before >= self._bounds.item(word) else -1
+                yield forward(node) - forward(source) - self._scores.item(piece), source, piece
