@@ -3,11 +3,12 @@
 Every word k-gram of every text is hashed and joined to the places where templates have it. A match
 votes for a diagonal: its position in the text less that in the template. A verbatim copy puts all
 its votes on one diagonal, and each added or missing word moves the later ones to a neighbour. So
-votes are summed per diagonal, the strongest diagonal of a neighbourhood takes in the others, and
-the span of their votes is verified by its edit distance to the template, word by word.
+votes are summed per diagonal, and the strongest diagonal of a neighbourhood takes in the others.
+If they have as many votes as a copy must, their span is verified by its edit distance to the
+template, word by word, with its ends moved to where that distance is least.
 
 Only DataFrame functions are used. Texts are read once and never shuffled: a vote carries the few
-words that follow it, and verification puts the span together from those.
+words around it, and verification puts the span together from those.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Texts are cut into blocks of this many words, so that no row per word holds a whole text.
 _BLOCK = 256
-# How many words a vote carries beyond its k-gram.
+# How many words a vote carries on either side of its k-gram.
 _REACH = 8
 # Templates with up to this many words in all are broadcast, which takes some megabytes.
 _MAX_BROADCAST_WORDS = 50_000
@@ -54,9 +55,9 @@ def scan_licenses(
     A match has the ``start`` and ``stop`` of its span in words from 0, the number of its
     ``template``, that one's ``label``, the ``edits`` between the two, and a ``similarity`` of one
     less the edits per template word. Matches are in text order, and may overlap. A template with
-    fewer than ``k`` words is one gram. A reworded copy is found if it keeps one k-gram; its span
-    runs from the first such to the last, and words far from all of them count as changed. Of
-    equally strong neighbouring diagonals the first wins.
+    fewer than ``k`` words is one gram. A reworded copy is found if it keeps one k-gram, though
+    words more than eight away from all such count as changed. Of equally strong neighbouring
+    diagonals the first wins, and of equally good spans the one closest to that of the votes.
 
     A null text is empty, and has no matches and a score of 0. A long one is read whole. Rows
     without an id are left out, and of rows that share one the greatest text counts. Other columns
@@ -65,15 +66,15 @@ def scan_licenses(
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), or_empty(text_col).alias("text")
     )
-    words = one_row_per_id(texts, "doc_id", "text").select(
-        "doc_id", words_of(F.col("text")).alias("words")
-    )
+    # Blanks stand for the words before a text's first, so that every vote carries as many.
+    padded = F.concat(F.array_repeat(F.lit(""), _REACH), words_of(F.col("text")))
+    words = one_row_per_id(texts, "doc_id", "text").select("doc_id", padded.alias("words"))
     known, lengths = _template_table(docs.sparkSession, templates)
     index = _gram_index(known, k)
     if sum(lengths) <= _MAX_BROADCAST_WORDS:
         known, index = F.broadcast(known), F.broadcast(index)
 
-    grams = _grams(words, sorted({min(k, length) for length in lengths}), k + _REACH)
+    grams = _grams(words, sorted({min(k, length) for length in lengths}), k + 2 * _REACH)
     # A text's first position stays without a vote too, so that every text reaches the result.
     votes = grams.join(index, "gram", "left").where("template IS NOT NULL OR position = 0")
     carried = F.when(F.col("template").isNotNull(), F.col("carried"))
@@ -82,7 +83,7 @@ def scan_licenses(
     spans = _merged_diagonals(by_text).join(known, "template", "left")
     matches = F.col("matches")
     return (
-        _verified(spans, k)
+        _verified(_spelled_out(spans, k))
         .groupBy("doc_id", "n_words")
         .agg(F.sort_array(F.collect_set("match")).alias("matches"))
         .withColumns(
@@ -132,20 +133,21 @@ def _gram_index(known: DataFrame, k: int) -> DataFrame:
 
 
 def _grams(words: DataFrame, widths: Sequence[int], carried: int) -> DataFrame:
-    """At each ``position``, a ``gram`` of each width and the ``carried`` words from there on."""
-    n_words, first, at = F.size("words"), F.col("number") * _BLOCK, F.col("at")
+    """At each ``position``, a ``gram`` of each width and the ``carried`` words around it."""
+    n_words, first, at = F.size("words") - _REACH, F.col("number") * _BLOCK, F.col("at")
     starts = F.sequence(F.lit(1), F.greatest(n_words, F.lit(1)), F.lit(_BLOCK))
     overlapping = F.transform(starts, lambda start: F.slice("words", start, _BLOCK + carried))
     blocks = words.select(
         "doc_id", n_words.alias("n_words"), F.posexplode(overlapping).alias("number", "block")
     )
     last = F.least(F.greatest("n_words", F.lit(1)) - first, F.lit(_BLOCK)) - 1
+    hashes = (_gram_hash("block", at + _REACH, width) for width in widths)
     return blocks.withColumn("at", F.explode(F.sequence(F.lit(0), last))).select(
         "doc_id",
         "n_words",
         (first + at).alias("position"),
         F.slice("block", at + 1, carried).alias("carried"),
-        F.explode(F.array(*(_gram_hash("block", at, width) for width in widths))).alias("gram"),
+        F.explode(F.array(*hashes)).alias("gram"),
     )
 
 
@@ -172,10 +174,15 @@ def _merged_diagonals(votes: DataFrame) -> DataFrame:
     return merged.where("is_peak").select("doc_id", "n_words", "template", in_order)
 
 
-def _verified(spans: DataFrame, k: int) -> DataFrame:
-    """Each span's ``match``, which is null unless few enough edits turn it into its template."""
+def _spelled_out(spans: DataFrame, k: int) -> DataFrame:
+    """Add, at a letter per word, the template's ``pattern`` and the ``passage`` around the votes.
+
+    The passage begins at the word ``origin``. Both are null for a span with too few votes: an edit
+    spoils at most ``k`` of a template's grams, so no copy is lost by that.
+    """
     length, positions = F.size("wording"), F.col("votes.position")
-    stop = F.array_max(positions) + F.least(length, F.lit(k))
+    width = F.least(length, F.lit(k))
+    elected = F.size("votes") >= length - width + 1 - k * F.col("most_edits")
 
     def spelled(words: Column) -> Column:
         def letter(word: Column) -> Column:
@@ -187,10 +194,46 @@ def _verified(spans: DataFrame, k: int) -> DataFrame:
         gap = next_position - vote["position"]
         return F.rpad(spelled(F.slice(vote["carried"], 1, gap)), gap, F.lit(_LETTERS[0]))
 
-    next_positions = F.array_append(F.slice(positions, 2, F.size(positions)), stop)
-    span = F.array_join(F.zip_with("votes", next_positions, up_to), "")
-    edits = F.when(length > 0, F.levenshtein(span, spelled(F.col("wording"))))
-    measured = spans.withColumns({"start": F.array_min(positions), "stop": stop, "edits": edits})
-    similarity = (1 - F.col("edits") / length).alias("similarity")
-    match = F.struct("start", "stop", "template", "label", "edits", similarity)
-    return measured.withColumn("match", F.when(F.col("edits") <= F.col("most_edits"), match))
+    beyond = F.array_max(positions) + width + 2 * _REACH
+    next_positions = F.array_append(F.slice(positions, 2, F.size(positions)), beyond)
+    passage = F.array_join(F.zip_with("votes", next_positions, up_to), "")
+    return spans.withColumns(
+        {
+            "origin": F.array_min(positions) - _REACH,
+            "passage": F.when(elected, passage),
+            "pattern": F.when(elected, spelled(F.col("wording"))),
+        }
+    )
+
+
+def _verified(spans: DataFrame) -> DataFrame:
+    """Each span's ``match``, which is null unless few enough edits turn it into its template.
+
+    An edit near an end of a copy costs the votes there, and the template's words just outside it
+    add some. So first the ``head`` and then the ``tail`` that are cut off the passage are searched.
+    """
+    size, most_edits, reach = F.length("passage"), F.col("most_edits"), F.lit(_REACH)
+    head, tail, as_voted = F.col("head"), F.col("tail"), F.col("as_voted")
+
+    def edits(before: Column, after: Column) -> Column:
+        return F.levenshtein(F.substr("passage", before + 1, size - before - after), "pattern")
+
+    def best_cut(cost: Callable[[Column], Column]) -> Column:
+        def ranked(cut: Column) -> Column:
+            return F.struct(cost(cut), F.abs(cut - reach), cut.alias("cut"))
+
+        cuts = F.transform(F.sequence(F.lit(0), reach + most_edits), ranked)
+        in_doubt = (as_voted > 0) & (most_edits > 0)
+        return F.when(in_doubt, F.array_min(cuts)["cut"]).otherwise(reach)
+
+    measured = (
+        spans.withColumn("as_voted", edits(reach, reach))
+        .withColumn("head", best_cut(lambda cut: edits(cut, reach)))
+        .withColumn("tail", best_cut(lambda cut: edits(head, cut)))
+        .withColumn("edits", edits(head, tail))
+    )
+    start, stop = F.col("origin") + head, F.col("origin") + size - tail
+    similarity = (1 - F.col("edits") / F.size("wording")).alias("similarity")
+    place = (start.alias("start"), stop.alias("stop"))
+    match = F.struct(*place, "template", "label", "edits", similarity)
+    return measured.withColumn("match", F.when(F.col("edits") <= most_edits, match))

@@ -39,6 +39,16 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def least_edits(words, wording):
+    """The edit distance from ``wording`` to the stretch of ``words`` that is closest to it."""
+    row = [0] * (len(words) + 1)
+    for count, wanted in enumerate(wording, 1):
+        above, row = row, [count]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
 def reworded(words, edits, chance):
     """Words changed, added and left out anywhere but in the first and last three."""
     words = list(words)
@@ -76,6 +86,37 @@ def test_reworded_notices_are_found_with_their_spans_and_edit_distances(spark):
     assert [list(map(tuple, row.matches)) for row in scan(spark, texts, NOTICES)] == expected
 
 
+def test_edits_at_the_ends_of_a_notice_cost_no_more_than_in_its_middle(spark):
+    chance, cases = random.Random(2), []
+    for wording in (words_in(notice.text) for notice in NOTICES):
+        for at, word in enumerate(wording):
+            for edit in ([], ["xyzzy"], ["xyzzy", word], ["xyzzy", "plugh"]):
+                before, after = ["lo"] * chance.choice([0, 1, 254, 256]), ["mi"] * (at % 2)
+                cases.append((wording, before + wording[:at] + edit + wording[at + 1 :] + after))
+    rows = scan(spark, [" ".join(words) for _, words in cases], NOTICES)
+    for row, (wording, words) in zip(rows, cases, strict=True):
+        assert [match.edits for match in row.matches] == [least_edits(words[-70:], wording)]
+        start, stop, _, _, edits, _ = row.matches[0]
+        assert 0 <= start < stop <= len(words)
+        assert edit_distance(words[start:stop], wording) == edits
+
+
+def test_a_notices_own_words_just_before_and_after_it_stay_outside_its_span(spark):
+    wording = words_in(NOTICES[0].text)
+    (row,) = scan(spark, [" ".join(wording[:7] + wording + wording[-6:])], NOTICES)
+    assert [(m.start, m.stop, m.edits) for m in row.matches] == [(7, 7 + len(wording), 0)]
+
+
+def test_a_copy_with_the_fewest_votes_that_its_edits_can_leave_is_found(spark):
+    wording = [f"w{at}" for at in range(30)]
+    texts = [
+        " ".join("x" if at % 4 == 3 and at < 4 * edits else word for at, word in enumerate(wording))
+        for edits in (6, 7)
+    ]
+    rows = scan(spark, texts, [Template("made-up", " ".join(wording), 0.2)])
+    assert [[match.edits for match in row.matches] for row in rows] == [[6], []]
+
+
 def test_verification_rejects_fragments_and_notices_out_of_order(spark):
     wording = words_in(NOTICES[0].text)
     swapped = [w for at in range(0, 48, 8) for w in wording[at + 4 : at + 8] + wording[at : at + 4]]
