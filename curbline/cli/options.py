@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 from curbline.feeds import FEEDS, LAST_CSV_YEAR
 from curbline.months import Month
 from curbline.plans.compaction import TARGET_ROWS
-from curbline.plans.landing import AT_ONCE, RETRIES
+from curbline.plans.landing import AT_ONCE
 from curbline.plans.publishing import REQUIRED_SHARE
+from curbline.retrying import RETRIES
 from curbline.sources.layout import Lake
 
 # A command returns what it has to report, one line per item.

@@ -9,12 +9,18 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.months import Month
+from curbline.operators.reconciling import reconcile
+from curbline.retrying import attempt, describe
+from curbline.sources.errors import MonthsAtFault
 from curbline.sources.files import STRICT_READING, Files
+from curbline.sources.footers import read_by_layout
+from curbline.sources.journal import Note
 from curbline.sources.scratch import broadcast_if_few
 from curbline.sources.tables import MonthlyTable, open_table
 
@@ -42,46 +48,60 @@ def compact(
 
     Too many are more than the rows need at ``target_rows`` each. Months after ``through`` are left
     alone. Nothing else may write to a month while it is compacted.
+
+    Pieces that differ in their columns are merged as by
+    :func:`~curbline.operators.reconciling.reconcile`. A month that can't be read, or not merged
+    without changing a value, stays as it is and is named in an error once the others are done.
     """
-    table, files = open_table(spark, root), Files(spark)
+    table, reports, faults = open_table(spark, root), [], {}
     stopped = {
         month: notes[0]
         for month, notes in table.unfinished().items()
         if all(_COPY in n for n in notes)
     }
-    reports = []
     for month in sorted({*table.months(), *stopped}):
         if through is not None and month > through:
             break
-        before, note = table.file_count(month), stopped.get(month)
-        source = note[_COPY] if note else table.folder(month)
-        sizes = _rows_per_file(_read(spark, source))
-        rows, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-        wanted = max(1, -(-rows // target_rows))
-        if note:
-            _replace(table, month, note, wanted, target_rows)
-        elif before > wanted or largest > 2 * target_rows:
-            copy = f"{table.root}/_compaction/{month}-{uuid.uuid4().hex}"
-            _read(spark, source).write.parquet(copy)
-            _replace(table, month, {**table.note(month), _COPY: copy}, wanted, target_rows)
-            files.take_back(copy)
-        reports.append(Compaction(month, rows, before, table.file_count(month)))
-        log.info("%s", reports[-1])
+        work = partial(_compact_month, table, month, stopped.get(month), target_rows)
+        outcome = attempt(f"the compaction of {month}", work, retries=0)
+        if outcome.failure:
+            faults[month] = describe(outcome.failure)
+        else:
+            reports.append(outcome.result)
+            log.info("%s", outcome.result)
+    if faults:
+        raise MonthsAtFault(table.root, faults)
     return reports
 
 
-def _read(spark: SparkSession, folder: str) -> DataFrame:
-    """All columns of all files, even if some pieces lack some."""
-    return spark.read.options(mergeSchema=True, **STRICT_READING).parquet(folder)
+def _compact_month(
+    table: MonthlyTable, month: Month, stopped: Note | None, target_rows: int
+) -> Compaction:
+    """Rewrite a month if it needs it, or from the copy that a ``stopped`` run has noted."""
+    files, before = Files(table.spark), table.file_count(month)
+    source = stopped[_COPY] if stopped else table.folder(month)
+    # Asking for a column that no file has counts the rows of any layout.
+    blank = table.spark.read.schema("_blank int").options(**STRICT_READING).parquet(source)
+    totals = _rows_per_file(blank).agg(F.sum("count"), F.max("count")).first()
+    rows, largest = (total or 0 for total in totals)
+    wanted = max(1, -(-rows // target_rows))
+    if stopped:
+        _replace(table, month, stopped, wanted, target_rows)
+    elif before > wanted or largest > 2 * target_rows:
+        copy = f"{table.root}/_compaction/{month}-{uuid.uuid4().hex}"
+        reconcile(read_by_layout(files, source)).write.parquet(copy)
+        _replace(table, month, {**table.note(month), _COPY: copy}, wanted, target_rows)
+        files.take_back(copy)
+    return Compaction(month, rows, before, table.file_count(month))
 
 
 def _rows_per_file(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("_metadata.file_path").alias("_file")).count()
 
 
-def _replace(table: MonthlyTable, month: Month, note: dict, files: int, target_rows: int) -> None:
+def _replace(table: MonthlyTable, month: Month, note: Note, files: int, target_rows: int) -> None:
     """Number the copy's rows by file and place, so each new file gets exactly its share."""
-    copy = _read(table.spark, note[_COPY])
+    copy = table.spark.read.options(**STRICT_READING).parquet(note[_COPY])
     # One row per file.
     earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     starts = broadcast_if_few(_rows_per_file(copy).select("_file", earlier.alias("_first")))

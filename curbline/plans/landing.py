@@ -2,7 +2,8 @@
 
 A delivery is found by a ``source`` template over ``dataset``, ``year``, ``month`` and
 ``file_format``, and may be a file or a folder of files. It goes to
-``table_root/dataset/NAME/year=Y/month=M``. Rows are not checked, cleaned or shuffled.
+``table_root/dataset/NAME/year=Y/month=M``. Rows are not checked, cleaned or shuffled. If the files
+of one delivery differ, the month gets all their columns, in types that change no value.
 
 Each month is a job and a commit of its own, and several run at once. A month is copied aside first,
 and enters the table only if its file has not changed meanwhile. One that fails is tried again, and
@@ -26,8 +27,9 @@ from curbline.feeds import YELLOW, YELLOW_CORE_COLUMNS, Feed, feed_named
 from curbline.frames import as_schema, empty_frame, small_frame, union_all
 from curbline.functions.clock import among
 from curbline.months import Month, month_due
+from curbline.operators.reconciling import reconcile
 from curbline.operators.trips import DELIVERY, delivered_months, fit_schema, stored_by_delivery
-from curbline.retrying import Outcome, attempt, describe
+from curbline.retrying import RETRIES, Outcome, attempt, describe
 from curbline.sources import csv_lines
 from curbline.sources.journal import Note
 from curbline.sources.layout import Lake
@@ -46,7 +48,7 @@ log = logging.getLogger(__name__)
 LANDED, ALREADY_LANDED, NOT_ON_OFFER = "landed", "already_landed", "not_offered"
 SUPERSEDED, FAILED = "superseded", "failed"
 
-RETRIES, AT_ONCE = 1, 4
+AT_ONCE = 4
 
 _LANDED_FROM = "delivery"
 
@@ -278,7 +280,7 @@ class Lander:
         if self._columns is not None:
             origin = F.lit(delivery.file_format)
             parts = [fit_schema(p, self._columns).withColumn("file_format", origin) for p in parts]
-        rows = union_all(parts)
+        rows = reconcile(parts)
         if taken := [name for name in rows.columns if name.lower() in MONTH_KEYS]:
             raise ValueError(
                 f"the folders would hide the column {taken[0]} of the {delivery.month} delivery"

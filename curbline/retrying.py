@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+RETRIES = 1
+
 _LONGEST_CAUSE = 500
 
 
@@ -27,7 +29,7 @@ class Outcome(Generic[Result]):
 
 
 def attempt(
-    name: str, work: Callable[[], Result], retries: int = 1, pause: float = 0.0
+    name: str, work: Callable[[], Result], retries: int = RETRIES, pause: float = 0.0
 ) -> Outcome[Result]:
     """Do ``work``, which must be safe to repeat, up to ``retries`` more times if it fails.
 
@@ -41,6 +43,8 @@ def attempt(
         attempts += 1
         try:
             return Outcome(attempts, work())
+        except InterruptedError:
+            raise
         except Exception as failure:
             log.warning("%s failed on attempt %d: %s", name, attempts, describe(failure))
             if attempts > retries:

@@ -1,5 +1,12 @@
 """What can be wrong with a month of a table."""
 
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+
+from curbline.months import Month, spoken_list
+
 
 class MonthMissing(LookupError):
     """A month that a job needs is not in the table."""
@@ -9,6 +16,18 @@ class MonthUnusable(MonthMissing):
     """A month is there, but can't be read, or not as what it should be."""
 
 
+class MonthsAtFault(MonthUnusable):
+    """Some months of the table at ``root`` can't be used, each for one of the ``reasons``."""
+
+    def __init__(self, root: str, reasons: Mapping[Month | str, str]):
+        alike = defaultdict(list)
+        for month, reason in reasons.items():
+            alike[reason].append(month)
+        faults = (f"{spoken_list(months)} in {root}: {reason}" for reason, months in alike.items())
+        super().__init__("; ".join(sorted(faults)))
+        self.reasons = dict(reasons)
+
+
 class MonthInFlux(MonthUnusable):
     """A month is being replaced, or the write that was replacing it has stopped."""
 

@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
@@ -34,6 +34,13 @@ _TAIL_BYTES = 2**16
 _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
+class Footer(NamedTuple):
+    """What a Parquet file says of its columns: how many there are, and all the rest as one text."""
+
+    width: int
+    columns: str
+
+
 def digest_of(facts: Iterable) -> str:
     """A short value that stands for some facts, in whatever order they come."""
     return hashlib.sha256(json.dumps(sorted(facts)).encode()).hexdigest()[:32]
@@ -106,20 +113,24 @@ class Files:
             statuses = self._statuses(f"{path}/{_DATA}")
         return digest_of(map(self._facts, statuses))
 
-    def parquet_columns(self, folder: str) -> str | None:
-        """What the footer of a folder's first file says of its columns; None if it can't be read.
+    def first_file(self, path: str) -> str:
+        """The first data file, or partition, of a folder. A file is its own first."""
+        return next(iter(self.glob(f"{path}/{_DATA}")), path)
+
+    def parquet_footer(self, path: str) -> Footer | None:
+        """A file's footer, or None if it can't be read.
 
-        Spark infers the same schema for folders that say the same, but needs a job for each.
+        Spark infers the same schema for files whose footers are equal, but needs a job for each.
         """
-        first = next(iter(self.glob(f"{folder}/{_DATA}")), folder)
         try:
             source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
             reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-            with closing(reader.open(source.fromPath(self._path(first), self._settings))) as file:
+            with closing(reader.open(source.fromPath(self._path(path), self._settings))) as file:
                 footer = file.getFileMetaData()
         except Py4JJavaError:
             return None
-        return f"{footer.getSchema().toString()}{footer.getKeyValueMetaData().get(_SPARK_SCHEMA)}"
+        schema, spark_schema = footer.getSchema(), footer.getKeyValueMetaData().get(_SPARK_SCHEMA)
+        return Footer(schema.getFieldCount(), f"{schema.toString()}{spark_schema}")
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write under a hidden name and then rename, so that no reader sees part of a note."""

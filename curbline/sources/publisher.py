@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.feeds import Feed, file_format_of, file_name
 from curbline.months import Month
 from curbline.sources import csv_lines
-from curbline.sources.files import STRICT_READING, Files, digest_of
+from curbline.sources.files import Files, digest_of
+from curbline.sources.footers import read_by_layout
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,10 @@ class Publisher:
         return Delivery(feed, month, file_format, paths) if paths else None
 
     def read(self, delivery: Delivery) -> list[DataFrame]:
-        """The rows of each Parquet path, with its own columns; of CSV, all lines as one frame."""
+        """One frame per layout among the Parquet files; of CSV, all lines as one frame."""
         if delivery.file_format == "csv":
             return [csv_lines.read_lines(self.spark, delivery.paths)]
-        return [self.spark.read.options(**STRICT_READING).parquet(p) for p in delivery.paths]
+        return [part for path in delivery.paths for part in read_by_layout(self._files, path)]
 
     def fingerprint(self, delivery: Delivery) -> str:
         """A value that changes when the delivery is published again."""

@@ -12,7 +12,6 @@ it was before a write, or as it is after it, or fails; see :func:`read_together`
 
 from __future__ import annotations
 
-import logging
 import posixpath
 import time
 from collections import Counter, defaultdict
@@ -20,26 +19,22 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from typing import NoReturn, TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from curbline.concurrency import look_up, side_by_side
+from curbline.concurrency import look_up
 from curbline.frames import as_schema, empty_frame, quoted, union_all
 from curbline.functions.clock import among
 from curbline.months import Month, month_of_path, spoken_list
-from curbline.retrying import describe
 from curbline.sources.counting import MonthCounter
 from curbline.sources.drafts import Draft, drafted
-from curbline.sources.errors import MonthInFlux, MonthMissing, MonthUnusable, WriteUndone
+from curbline.sources.errors import MonthInFlux, MonthMissing, MonthsAtFault, WriteUndone
 from curbline.sources.files import STRICT_READING, Files, digest_of
 from curbline.sources.folders import DAY_KEYS, MONTH_KEYS, Folders, Listing, month_named, spelled_as
+from curbline.sources.footers import by_layout
 from curbline.sources.journal import Journal, Note
 
-log = logging.getLogger(__name__)
-
 Result = TypeVar("Result")
 Transform = Callable[[DataFrame], DataFrame]
 # A month or a day, as the values of MONTH_KEYS or DAY_KEYS.
@@ -110,7 +105,7 @@ class MonthlyTable:
     """A table partitioned by ``year`` and ``month``.
 
     With a ``schema``, which lists those two columns as well, all months are read in one scan.
-    Without one, each month is read with the columns and types that it was written with.
+    Without one, each file is read with the columns and types that it was written with.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str | None = None):
@@ -184,7 +179,7 @@ class MonthlyTable:
 
         Raises :class:`MonthMissing`, or a subclass, rather than return part of them. ``prepare``
         is applied to each scan before they are stacked, which lets it reconcile types that drift
-        from month to month. If it refuses a layout with a ``ValueError``, the months are named.
+        from file to file. If it refuses a layout with a ``ValueError``, the months are named.
         """
         return read_together([self], months, prepare)[0]
 
@@ -329,19 +324,20 @@ class MonthlyTable:
         return listing
 
     def _scan(self, listing: Listing, prepare: Transform | None) -> DataFrame:
-        """One scan per distinct layout among the folders, prepared and stacked."""
-        scans, faults = [], []
-        for layout, folders in self._by_layout([f"{self.root}/{name}" for name in listing]).items():
+        """One scan per distinct layout among the folders' files, prepared and stacked."""
+        layouts, scans = self._by_layout([f"{self.root}/{name}" for name in listing]), []
+        faults = {
+            month_of_path(path) or path: f"{posixpath.basename(path)} can't be read"
+            for path in layouts.pop(None, ())
+        }
+        for layout, paths in layouts.items():
             try:
-                if layout is None:
-                    raise ValueError("its files can't be read")
-                rows = scan_folders(self.spark, self.root, folders, layout)
+                rows = scan_folders(self.spark, self.root, paths, layout)
                 scans.append(prepare(rows) if prepare else rows)
             except ValueError as fault:
-                names = spoken_list(month_of_path(folder) or folder for folder in folders)
-                faults.append(f"{names} in {self.root}: {fault}")
+                faults |= {month_of_path(path) or path: str(fault) for path in paths}
         if faults:
-            raise MonthUnusable("; ".join(sorted(faults)))
+            raise MonthsAtFault(self.root, faults)
         return union_all(scans)
 
     def _by_layout(self, folders: list[str]) -> dict[StructType | None, list[str]]:
@@ -349,23 +345,16 @@ class MonthlyTable:
             return {self.schema: folders}
         if not folders:
             raise MonthMissing(f"there are no months in {self.root}")
-        by_footer, alike = defaultdict(list), defaultdict(list)
-        for folder, columns in look_up(self._files.parquet_columns, folders).items():
-            by_footer[columns or folder].append(folder)
-        layouts = side_by_side(self.spark, self._layout, (f[0] for f in by_footer.values()), 8)
-        for layout, same in zip(layouts, by_footer.values(), strict=True):
-            alike[layout] += same
+        alike = defaultdict(list)
+        for stored, paths in by_layout(self._files, folders).items():
+            alike[None if stored is None else _with_month_keys(stored)] += paths
         return alike
 
-    def _layout(self, folder: str) -> StructType | None:
-        """A month's columns, if it can be read. Where files repeat the folder's two, it counts."""
-        try:
-            stored = self.spark.read.options(**STRICT_READING).parquet(folder).schema
-        except (PySparkException, Py4JJavaError) as failure:
-            log.warning("%s can't be read: %s", folder, describe(failure))
-            return None
-        own = (field for field in stored if field.name.lower() not in MONTH_KEYS)
-        return StructType([*own, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
+
+def _with_month_keys(stored: StructType) -> StructType:
+    """The columns of files and their folders. Where files repeat those two, the folders count."""
+    own = (field for field in stored if field.name.lower() not in MONTH_KEYS)
+    return StructType([*own, *(StructField(key, IntegerType()) for key in MONTH_KEYS)])
 
 
 def _patiently(attempt: Callable[[], Result]) -> Result:
