@@ -44,7 +44,8 @@ from curbline.streaming.landing import land_arrivals
 _FEED = ("--lake", "--dataset")
 _ONE_MONTH = ("--month", "--run-date")
 _SPAN = ("--first", "--last")
-_LANDING = ("--source", "--retries", "--retry-pause", "--at-once", "--refresh")
+_PATIENCE = ("--retries", "--retry-pause")
+_LANDING = ("--source", *_PATIENCE, "--at-once", "--refresh")
 _TRAINING = (*_FEED, "--run-date", "--artifacts", "--overwrite")
 _STREAM = (*_FEED, "--inbox", "--interval")
 
@@ -123,15 +124,23 @@ def _catch_up_options(args: Namespace) -> dict:
     return {"refresh": args.refresh, "at_once": args.at_once, **_patience(args)}
 
 
-def _catching_up(job: Callable, args: Namespace, *arguments) -> Iterable:
-    """Run a catch-up, and give every month's report even if some have failed."""
+def _every_report(job: Callable, *arguments, **options) -> Iterable:
+    """Run a job over many months, and give every month's report even if some have failed."""
     try:
-        yield from job(*arguments, replace=args.replace, **_catch_up_options(args))
-    except landing.LandingFailed as failure:
+        yield from job(*arguments, **options)
+    except (landing.LandingFailed, aggregation.AggregationFailed) as failure:
         yield from failure.reports
         raise
 
 
+def _catching_up(job: Callable, args: Namespace, *arguments) -> Iterable:
+    return _every_report(job, *arguments, replace=args.replace, **_catch_up_options(args))
+
+
+def _summarizing(job: Callable, args: Namespace, *arguments, **options) -> Iterable:
+    return _every_report(job, *arguments, dataset=args.dataset, **_patience(args), **options)
+
+
 @command(*_FEED, *_LANDING, "--run-date", "--since", "--replace")
 def land(spark: SparkSession, args: Namespace) -> Iterable:
     """Land the month that is due on a run date, or catch up on all runs since an earlier one."""
@@ -165,10 +174,10 @@ def aggregate(spark: SparkSession, args: Namespace) -> Iterable:
     return aggregation.aggregate_month(spark, *_tables(args), month.year, month.month, **choices)
 
 
-@command(*_FEED, *_SPAN)
+@command(*_FEED, *_SPAN, *_PATIENCE)
 def backfill(spark: SparkSession, args: Namespace) -> Iterable:
     """Summarize the landed months of a range that have no output yet."""
-    return aggregation.backfill(spark, args.first, args.last, *_tables(args), dataset=args.dataset)
+    return _summarizing(aggregation.backfill, args, spark, args.first, args.last, *_tables(args))
 
 
 @command(*_FEED, *_SPAN, "--repair")
@@ -207,11 +216,11 @@ def publish(spark: SparkSession, args: Namespace) -> Iterable:
     return publishing.publish_editions(editions, *roots, args.required_share, feed)
 
 
-@command(*_FEED, "--raw")
+@command(*_FEED, "--raw", *_PATIENCE)
 def follow(spark: SparkSession, args: Namespace) -> Iterable:
     """Summarize the raw months that are new or have changed, without writing to the raw table."""
     raw_root, analytical_root = _tables(args)
-    return following.follow_lake(spark, args.raw or raw_root, analytical_root, dataset=args.dataset)
+    return _summarizing(following.follow_lake, args, spark, args.raw or raw_root, analytical_root)
 
 
 @command(*_FEED, "--target-rows")
@@ -311,11 +320,11 @@ def run_all(spark: SparkSession, args: Namespace) -> Iterable:
     return sorted(account.collect())
 
 
-@command(*_FEED, "--interval")
+@command(*_FEED, "--interval", *_PATIENCE)
 def watch(spark: SparkSession, args: Namespace) -> Iterable:
     """Summarize anew the months whose raw files are new or were overwritten."""
     state_root, pace = args.lake.state(f"watch_{args.dataset}"), Pace(args.interval)
-    return aggregate_arrivals(spark, *_tables(args), state_root, dataset=args.dataset, pace=pace)
+    return _summarizing(aggregate_arrivals, args, spark, *_tables(args), state_root, pace=pace)
 
 
 @command(*_STREAM)

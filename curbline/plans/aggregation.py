@@ -4,6 +4,9 @@ Raw months are delivery months and analytical months are pickup months, and ever
 a few strays: trips picked up in another month, or without a pickup time. If they were written,
 one December trip in January's file would replace the whole of December. These jobs therefore
 leave strays out and report their number. :mod:`curbline.plans.late_trips` merges them instead.
+
+Many months share one job, which keeps a cluster busy. If that job fails, each of them is tried on
+its own, so a damaged month is reported with its cause and costs no other.
 """
 
 from __future__ import annotations
@@ -11,40 +14,69 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.functions.clock import among
-from curbline.months import Month, month_due
+from curbline.months import Month, month_due, spoken_list
 from curbline.operators.summary import summarize, summarize_beside_strays
 from curbline.operators.trips import DELIVERY
+from curbline.retrying import RETRIES, attempt, describe
+from curbline.sources.errors import MonthsAtFault
 from curbline.sources.raw import analytical_table, read_trips
 from curbline.sources.tables import MonthlyTable, in_month_files, open_table
 
 log = logging.getLogger(__name__)
 
-WRITTEN, NOT_LANDED = "written", "not_landed"
+WRITTEN, NOT_LANDED, FAILED = "written", "not_landed", "failed"
 
 MONTHS_PER_JOB = 12
 
 
 @dataclass(frozen=True)
 class Aggregation:
-    """What one run did to one month of the analytical table."""
+    """What one run did to one month of the analytical table.
+
+    ``error`` says in one line what the ``cause`` of a failure was.
+    """
 
     month: Month
     status: str
     rows_written: int = 0
     trips_left_out: int = 0
+    error: str | None = None
+    cause: Exception | None = field(default=None, repr=False, compare=False)
+
+
+class AggregationFailed(MonthsAtFault):
+    """Some raw months could not be summarized. ``reports`` has those, and all the others."""
+
+    def __init__(self, raw_root: str, reports: Sequence[Aggregation]):
+        super().__init__(raw_root, {r.month: r.error for r in reports if r.status == FAILED})
+        self.reports = list(reports)
+
+
+def require_no_failure(raw_root: str, reports: list[Aggregation]) -> list[Aggregation]:
+    """Pass the reports on, or raise them as :class:`AggregationFailed` if a month has failed."""
+    for report in reports:
+        if report.status == FAILED:
+            raise AggregationFailed(raw_root, reports) from report.cause
+    return reports
+
+
+def _failed(month: Month, cause: Exception) -> Aggregation:
+    reason = cause.reasons.get(month) if isinstance(cause, MonthsAtFault) else None
+    return Aggregation(month, FAILED, error=reason or describe(cause), cause=cause)
 
 
 def _reported(reports: list[Aggregation]) -> list[Aggregation]:
     for report in reports:
-        log.info("%s", report)
+        log.log(logging.ERROR if report.status == FAILED else logging.INFO, "%s", report)
     return reports
 
 
@@ -99,6 +131,35 @@ def in_jobs(months: Sequence[Month], months_per_job: int) -> list[Sequence[Month
     return [months[at : at + months_per_job] for at in range(0, len(months), months_per_job)]
 
 
+def settle_months(
+    raw: MonthlyTable,
+    table: MonthlyTable,
+    months: Sequence[Month],
+    feed: Feed = YELLOW,
+    notes: Mapping[Month, dict] | None = None,
+    *,
+    months_per_job: int = MONTHS_PER_JOB,
+    retries: int = RETRIES,
+    retry_pause: float = 0.0,
+) -> list[Aggregation]:
+    """Summarize any number of months, and report each, whatever became of it.
+
+    A month that fails on its own is tried ``retries`` more times, first after ``retry_pause``
+    seconds. If its raw files are at fault, it keeps the figures that it had.
+    """
+    summarized = partial(summarize_months, raw, table, feed=feed, notes=notes)
+
+    def settle(some: Sequence[Month]) -> list[Aggregation]:
+        name, work = f"the summary of {spoken_list(some)}", partial(summarized, some)
+        if len(some) > 1:
+            together = attempt(name, work, retries=0).result
+            return together or [report for month in some for report in settle([month])]
+        alone = attempt(name, work, retries, retry_pause)
+        return alone.result or _reported([_failed(some[0], alone.failure)])
+
+    return [report for some in in_jobs(months, months_per_job) for report in settle(some)]
+
+
 def aggregate_month(
     spark: SparkSession,
     raw_root: str,
@@ -109,7 +170,7 @@ def aggregate_month(
     dataset: str | Feed = YELLOW,
     keep_strays: bool = False,
 ) -> list[Aggregation]:
-    """Summarize one raw month; raises :class:`~curbline.sources.tables.MonthMissing` without it.
+    """Summarize one raw month; raises :class:`~curbline.sources.errors.MonthMissing` without it.
 
     With ``keep_strays`` every trip is written under its pickup month, and every month that gets
     rows is replaced, however few they are. That suits a table of one delivery, not a shared one.
@@ -149,13 +210,15 @@ def backfill(
     analytical_root: str,
     *,
     dataset: str | Feed = YELLOW,
-    months_per_job: int = MONTHS_PER_JOB,
+    **options,
 ) -> list[Aggregation]:
-    """Summarize the landed months from ``first`` to ``last`` that have no output yet."""
+    """Summarize the landed months from ``first`` to ``last`` that have no output yet.
+
+    Raises :class:`AggregationFailed` at the end if a month failed. ``options`` are those of
+    :func:`settle_months`.
+    """
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)
     done = set(table.months())
     pending = [month for month in raw.months() if first <= month <= last and month not in done]
-    reports = []
-    for months in in_jobs(pending, months_per_job):
-        reports += summarize_months(raw, table, months, feed_named(dataset))
-    return reports
+    reports = settle_months(raw, table, pending, feed_named(dataset), **options)
+    return require_no_failure(raw.root, reports)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.frames import small_frame
 from curbline.months import Month
-from curbline.plans.aggregation import MONTHS_PER_JOB, Aggregation, in_jobs, summarize_months
+from curbline.plans.aggregation import FAILED, Aggregation, require_no_failure, settle_months
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MONTH_KEYS, MonthlyTable, open_table
 
@@ -28,26 +28,23 @@ _MADE_FROM = "raw_files"
 
 
 def refresh_months(
-    raw: MonthlyTable,
-    table: MonthlyTable,
-    months: Sequence[Month],
-    feed: Feed = YELLOW,
-    months_per_job: int = MONTHS_PER_JOB,
+    raw: MonthlyTable, table: MonthlyTable, months: Sequence[Month], feed: Feed = YELLOW, **options
 ) -> list[Aggregation]:
     """Summarize those of the raw ``months`` whose files the analytical table doesn't reflect.
 
-    Reports each month, in time order, as added, refreshed or unchanged. Of an unchanged month
-    no row is read and nothing is written.
+    Reports each month, in time order, as added, refreshed, unchanged or failed. Of an unchanged
+    month no row is read and nothing is written. Here and below, ``options`` are those of
+    :func:`~curbline.plans.aggregation.settle_months`.
     """
     fingerprints, noted = raw.fingerprints(months), table.notes(months)
     known = {*noted, *table.unfinished(months)}
     outdated = [m for m in months if noted.get(m, {}).get(_MADE_FROM) != fingerprints[m]]
+    notes = {month: {_MADE_FROM: fingerprints[month]} for month in outdated}
     reports = {month: Aggregation(month, UNCHANGED) for month in months}
-    for some in in_jobs(outdated, months_per_job):
-        notes = {month: {_MADE_FROM: fingerprints[month]} for month in some}
-        for report in summarize_months(raw, table, some, feed, notes):
-            action = REFRESHED if report.month in known else ADDED
-            reports[report.month] = replace(report, status=action)
+    for report in settle_months(raw, table, outdated, feed, notes, **options):
+        action = REFRESHED if report.month in known else ADDED
+        failed = report.status == FAILED
+        reports[report.month] = report if failed else replace(report, status=action)
     return [reports[month] for month in sorted(reports)]
 
 
@@ -57,15 +54,17 @@ def follow_lake(
     analytical_root: str,
     *,
     dataset: str | Feed = YELLOW,
-    months_per_job: int = MONTHS_PER_JOB,
+    **options,
 ) -> list[Aggregation]:
     """Summarize every raw month that is new, or whose files changed since it was summarized.
 
-    The lake is only listed and read, each month with its own column names and types. A month
-    that can't be read fails the run by name. One that has left the lake keeps its figures.
+    The lake is only listed and read, each file with its own column names and types. A month that
+    can't be read keeps its figures, and fails the run by name once the others are done. One that
+    has left the lake keeps its figures too.
     """
     raw, table = open_table(spark, raw_root), analytical_table(spark, analytical_root)
-    return refresh_months(raw, table, raw.all_months(), feed_named(dataset), months_per_job)
+    reports = refresh_months(raw, table, raw.all_months(), feed_named(dataset), **options)
+    return require_no_failure(raw.root, reports)
 
 
 def account_for(

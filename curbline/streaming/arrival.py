@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.feeds import YELLOW, Feed, feed_named
 from curbline.months import Month
-from curbline.plans.aggregation import Aggregation
+from curbline.plans.aggregation import FAILED, Aggregation, require_no_failure
 from curbline.plans.following import UNCHANGED, refresh_months
 from curbline.sources.raw import analytical_table
 from curbline.sources.tables import MONTH_KEYS, open_table
@@ -26,6 +26,7 @@ def aggregate_arrivals(
     *,
     dataset: str | Feed = YELLOW,
     pace: Pace = Pace(),
+    **options,
 ) -> list[Aggregation]:
     """Watch a raw table, and summarize anew each month whose files have changed.
 
@@ -38,18 +39,26 @@ def aggregate_arrivals(
     So after the batches, and once per interval of a stream that keeps running, all raw months are
     compared with their notes. That also picks up a month that was being written when its batch
     came. Returns the reports of the months that were added or refreshed.
+
+    A month that fails doesn't stop the stream. It is logged, keeps its figures and is tried again
+    at each comparison; if it still fails when the stream ends, it is named in an error. ``options``
+    are those of :func:`~curbline.plans.aggregation.settle_months`.
     """
     feed, table = feed_named(dataset), analytical_table(spark, analytical_root)
     reader = pace.reader(spark, _FILES).format("binaryFile").option("ignoreMissingFiles", True)
     arrivals = reader.load(raw_root).select(*MONTH_KEYS).dropna()
+    failing: list[Aggregation] = []
 
     def refresh(only: Iterable[Month] | None = None) -> list[Aggregation]:
         raw = open_table(spark, raw_root)
         months = raw.months() if only is None else sorted(set(only).intersection(raw.months()))
-        return [r for r in refresh_months(raw, table, months, feed) if r.status != UNCHANGED]
+        reports = refresh_months(raw, table, months, feed, **options)
+        failing[:] = [report for report in reports if report.status == FAILED]
+        return [report for report in reports if report.status not in (UNCHANGED, FAILED)]
 
     def refresh_arrived(batch: DataFrame, _: int) -> list[Aggregation]:
         return refresh(Month(*row) for row in batch.distinct().collect())
 
     steps = for_each_batch(arrivals, state_root, pace, refresh_arrived, between=refresh)
-    return [report for reports in steps for report in reports]
+    written = [report for reports in steps for report in reports]
+    return require_no_failure(raw_root, written + failing)

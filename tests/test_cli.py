@@ -177,6 +177,17 @@ def test_checked_editions_are_published_compacted_and_followed(run, tmp_path):
     assert "baseline_seconds=600" in run("train-durations")[1]
 
 
+def test_a_backfill_reports_every_month_and_fails_if_one_is_damaged(run, tmp_path):
+    raw = tmp_path / "lake/dataset/yellow/year=2021"
+    write_parquet(raw / "month=8/yellow.parquet", [], YELLOW.columns)
+    write_parquet(raw / "month=9/yellow.parquet", [trip("2021-09-01 10:00")], YELLOW.columns)
+    # Deliberately corrupt, made up for the test.
+    (raw / "month=8/yellow.parquet").write_bytes(b"not parquet")
+    status, output = run("backfill --first 2021-01 --last 2021-12 --retries 0")
+    assert status == 1 and "rows_written=1," in output and "'failed'" in output
+    assert "2021-08 in" in output and "yellow.parquet can't be read" in output
+
+
 def test_reports_are_found_by_name_and_helpers_are_not():
     assert {"hourly_od_stats", "top_routes", "backtest_demand_model"} <= reports().keys()
     assert not {"summarized", "trips_and_months", "conform"} & reports().keys()

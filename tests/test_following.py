@@ -12,7 +12,7 @@ from curbline.concurrency import side_by_side
 from curbline.feeds import YELLOW, YELLOW_CORE_COLUMNS
 from curbline.months import Month
 from curbline.plans import aggregation
-from curbline.plans.aggregation import Aggregation
+from curbline.plans.aggregation import FAILED, Aggregation, AggregationFailed
 from curbline.plans.following import ADDED, REFRESHED, UNCHANGED, account_for, follow_lake
 from curbline.sources.errors import MonthUnusable
 from curbline.sources.raw import analytical_table
@@ -142,6 +142,23 @@ def test_a_republished_month_without_usable_trips_keeps_nothing(spark, lake):
     )
 
 
+@pytest.mark.parametrize("run", [ForeignLake.follow, ForeignLake.watch])
+def test_a_damaged_month_keeps_its_figures_and_holds_up_no_other(lake, run):
+    run(lake)
+    january = Month(2022, 1)
+    lake.publish(DECEMBER, 3)
+    lake.publish(january, 4)
+    # Deliberately not Parquet.
+    damaged = lake.path(NOVEMBER).with_name("z.parquet")
+    damaged.write_text("not a table")
+    with pytest.raises(AggregationFailed, match="^2021-11 in .*z.parquet can't be read$") as error:
+        run(lake)
+    assert written(error.value.reports) == {NOVEMBER: FAILED, DECEMBER: REFRESHED, january: ADDED}
+    assert lake.zones() == [(1, 4), (11, 1), (12, 3)]
+    write_parquet(damaged, [trip("2021-11-06 10:00", 5)], YELLOW.columns)
+    assert written(run(lake)) == {NOVEMBER: REFRESHED} and (11, 5) in lake.zones()
+
+
 def test_every_month_that_is_unreadable_or_lacks_the_feeds_columns_is_named(lake):
     write_parquet(lake.path(DECEMBER), [{"fare_amount": 1.0}], "fare_amount double")
     for month in (Month(2022, 1), Month(2022, 2)):
