@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import bounds_of
 from curbline.llm.corpus import store
 from curbline.llm.jacobi_davidson import largest_eigenpairs
+from curbline.sources.files import Files
 
 _ROUNDING = float(np.finfo(float).eps)
 # A variance below this share of the largest is too close to rounding noise to be divided by.
@@ -69,6 +70,21 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, so that later vectors and search queries can be whitened alike."""
+        plain = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        Files(spark).write_note(path, plain)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """What :meth:`save` wrote, to the last bit."""
+        plain = Files(spark).read_note(path)
+        if not plain:
+            raise FileNotFoundError(f"no whitening is saved at {path}")
+        arrays = {name: np.array(value) for name, value in plain.items() if isinstance(value, list)}
+        components = arrays["components"].reshape(len(plain["pivot"]), len(plain["variances"]))
+        return cls(**{**plain, **arrays, "components": components})
+
 
 def fit_whitening(
     vectors: DataFrame, components: int = 16, vector_col: str = "embedding"

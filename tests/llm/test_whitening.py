@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbline.frames import small_frame
 from curbline.llm.jacobi_davidson import NotConverged, largest_eigenpairs, minres
 from curbline.llm.queries import whitened_embeddings
-from curbline.llm.whitening import exact_deviation, fit_whitening, whiten
+from curbline.llm.whitening import Whitening, exact_deviation, fit_whitening, whiten
 
 TOLERANCE = 50 * np.finfo(float).eps
 
@@ -110,6 +110,18 @@ def test_odd_vectors_are_left_out_and_flat_directions_are_not_whitened(spark):
     assert result.columns == vectors.columns
 
 
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_whitening_treats_later_vectors_exactly_alike(spark, tmp_path, count):
+    vectors, path = np.random.default_rng(4).standard_normal((40, 5)), f"{tmp_path}/fit.json"
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, path)
+    fitted = fit_whitening(embeddings(spark, vectors[:count]), 3)
+    fitted.save(spark, path)
+    loaded, later = Whitening.load(spark, path), embeddings(spark, vectors[30:])
+    np.testing.assert_equal(vars(loaded), vars(fitted))
+    assert sorted(whiten(later, loaded).collect()) == sorted(whiten(later, fitted).collect())
+
+
 def test_a_deviation_is_exact_beyond_a_doubles_digits_and_null_beyond_a_long(spark):
     values = [2**50 + step for step in (-(10**10), 1, 200_000_002, 10**10)]
     points = embeddings(spark, [*([value] for value in values), [None], [1, 2]], "long")
