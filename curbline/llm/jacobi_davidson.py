@@ -81,11 +81,11 @@ def largest_eigenpairs(
             return _in_order(locked, locked_images)
 
         active = slice(done, done + count - locked.shape[1] + _GUARDS)
-        away_from = np.hstack([locked, basis[:, active]])
-        directions = _corrections(
-            multiply, away_from, values[active], residuals[:, active], inner_steps
-        )
+        away_from, directions = np.hstack([locked, basis[:, active]]), residuals[:, active]
         basis, images = basis[:, done:], images[:, done:]
+        # If the residuals can fill what the subspace still lacks, corrections would add no more.
+        if directions.shape[1] < dimension - locked.shape[1] - basis.shape[1]:
+            directions = _corrections(multiply, away_from, values[active], directions, inner_steps)
         if basis.shape[1] + block > _MOST_BLOCKS * block:
             # What is kept is multiplied anew, or the rounding of its rotations would pile up.
             directions = np.hstack([basis[:, : _KEPT_BLOCKS * block], directions])

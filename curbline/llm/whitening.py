@@ -104,10 +104,16 @@ def fit_whitening(
         return Whitening(0, nothing, nothing, 0.0, nothing, np.empty((0, 0)), nothing, 0.0)
 
     pivot = tiles.mean(lambda rows: rows.sum(axis=0))
-    offset = tiles.mean(lambda rows: (rows - pivot).sum(axis=0))
-    (total_variance,) = tiles.mean(lambda rows: np.square(rows - pivot - offset).sum())
-    if not math.isfinite(total_variance):
+
+    def moments(rows: np.ndarray) -> np.ndarray:
+        shifted = rows - pivot
+        return np.append(shifted.sum(axis=0), np.square(shifted).sum())
+
+    offset, (mean_square,) = np.split(tiles.mean(moments), [dimension])
+    if not math.isfinite(mean_square):
         raise OverflowError("the vectors' variance is too large for a double")
+    # The offset is only the pivot's rounding error, so taking it out cancels nothing of worth.
+    total_variance = max(0.0, mean_square - offset @ offset)
 
     def covariance_times(block: np.ndarray) -> np.ndarray:
         def product(rows: np.ndarray) -> np.ndarray:

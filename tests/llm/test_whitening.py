@@ -62,6 +62,18 @@ def test_rounding_does_not_pile_up_over_hundreds_of_iterations():
     np.testing.assert_allclose(pairs.values, spectrum[:-17:-1], rtol=1e-14)
 
 
+def test_no_correction_is_solved_for_the_directions_that_complete_the_space():
+    matrix, widths = with_spectrum(np.linspace(60, 70, 64)), []
+
+    def multiply(block):
+        widths.append(block.shape[1])
+        return matrix @ block
+
+    pairs = largest_eigenpairs(multiply, 64, 16, TOLERANCE)
+    np.testing.assert_allclose(pairs.values, np.linspace(60, 70, 64)[:-17:-1], rtol=1e-14)
+    assert widths == [20] * 9 + [4]
+
+
 def test_a_search_that_does_not_converge_says_so():
     with pytest.raises(NotConverged):
         largest_eigenpairs(with_spectrum(SPECTRA["flat"]).dot, 300, 16, TOLERANCE, max_iterations=2)
