@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.frames import quoted
+from curbline.session import switched
 from curbline.sources.scratch import broadcast_if_few, materialize
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Per session that has it switched on here: how many threads rely on that, and its value before.
-_SWITCHED: dict[SparkSession, tuple[int, str]] = {}
-_SWITCHING = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,24 +50,8 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark has this switch only per session, so the last of its threads to leave puts it back."""
-    with _SWITCHING:
-        if spark not in _SWITCHED:
-            _SWITCHED[spark] = (0, spark.conf.get(_FREE_SHUFFLES))
-            spark.conf.set(_FREE_SHUFFLES, "true")
-        users, before = _SWITCHED[spark]
-        _SWITCHED[spark] = (users + 1, before)
-    try:
-        yield
-    finally:
-        with _SWITCHING:
-            users, before = _SWITCHED.pop(spark)
-            if users > 1:
-                _SWITCHED[spark] = (users - 1, before)
-            else:
-                spark.conf.set(_FREE_SHUFFLES, before)
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    return switched(spark, _FREE_SHUFFLES, "true")
 
 
 def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:

@@ -1,18 +1,26 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""The command line's Spark session, and settings that the library needs in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Per session and setting that is switched: how many threads rely on that, and its value before.
+_SWITCHED: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_SWITCHING = threading.Lock()
+
 _DEFAULTS = {
     # Checkpoints are only needed while the DataFrame that made them is alive.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task sees a sketch per zone and month. Beyond 128 of them Spark would sort all its trips.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task writes few months. With a file open for each, it need not sort its rows by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +32,35 @@ def build_session(
     """Get or create a session. Without ``master``, whatever ``spark-submit`` chose applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def switched(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that Spark has only per session. The last thread to leave puts it back."""
+    key = (spark, name)
+    with _SWITCHING:
+        if key not in _SWITCHED:
+            _SWITCHED[key] = (0, spark.conf.get(name))
+            spark.conf.set(name, value)
+        users, before = _SWITCHED[key]
+        _SWITCHED[key] = (users + 1, before)
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            users, before = _SWITCHED.pop(key)
+            if users > 1:
+                _SWITCHED[key] = (users - 1, before)
+            else:
+                spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Around a partitioned write: let each task keep a file open per folder.
+
+    By default a task holds all its rows to sort them by folder. Now it buffers one encoded row
+    group per file, and sorts only what is left once it has met more folders than it may keep
+    open. A session's own number of open files stands.
+    """
+    own = spark.conf.get(_OPEN_FILES)
+    return switched(spark, _OPEN_FILES, own if int(own) > 0 else _DEFAULTS[_OPEN_FILES])

@@ -27,6 +27,7 @@ from curbline.concurrency import look_up
 from curbline.frames import as_schema, empty_frame, quoted, union_all
 from curbline.functions.clock import among
 from curbline.months import Month, month_of_path, spoken_list
+from curbline.session import unsorted_writes
 from curbline.sources.counting import MonthCounter
 from curbline.sources.drafts import Draft, drafted
 from curbline.sources.errors import MonthInFlux, MonthMissing, MonthsAtFault, WriteUndone
@@ -52,13 +53,23 @@ def months_of(slices: Iterable[Slice]) -> list[Month]:
     return sorted({Month(year, month) for year, month, *_ in slices})
 
 
+def write_partitioned(
+    rows: DataFrame, root: str, keys: Sequence[str] = MONTH_KEYS, **options: str | int
+) -> None:
+    """Write ``rows`` into folders by ``keys`` as they come, without holding them for a sort.
+
+    ``options`` are those of ``DataFrameWriter.save``. The format is Parquet unless they name one.
+    """
+    with unsorted_writes(rows.sparkSession):
+        rows.write.partitionBy(*keys).save(root, **{"format": "parquet", **options})
+
+
 def overwrite_partitions(rows: DataFrame, root: str, keys: Sequence[str] = MONTH_KEYS) -> None:
     """Replace the partitions that ``rows`` has rows for, and keep all others.
 
     The mode is set on the write, because a session's default would empty the whole table.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).parquet(root)
+    write_partitioned(rows, root, keys, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 def in_month(rows: DataFrame, month: Month) -> DataFrame:
