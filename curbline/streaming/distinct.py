@@ -2,8 +2,8 @@
 
 A repeat may come at any later time. ``dropDuplicates`` would have to keep every record in a
 state store for that. But a repeat has its original's pickup time, so a batch need only be
-compared with the stored records of the days that it covers. Those are matched by a hash first,
-and only the few that match are shuffled in full and compared column by column.
+compared with the stored records of the days that it covers. Rows are matched by a hash first,
+with those records and with each other, and only those that match are compared column by column.
 """
 
 from __future__ import annotations
@@ -44,6 +44,18 @@ def _with_repeats(days: DataFrame) -> DataFrame:
     )
 
 
+def _in_doubt(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fingerprints of arrived rows that another row or record has, or that name no file."""
+    arrivals = arrived.select("fingerprint", F.col("delivery").isNotNull().alias("filed"))
+    return (
+        union_all([arrivals, stored.select("fingerprint")])
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("rows"), F.bool_and("filed").alias("filed"))
+        .where("filed IS NOT NULL AND (rows > 1 OR NOT filed)")
+        .select("fingerprint")
+    )
+
+
 class _Records:
     """The stored records, filed by pickup day and by the batch that brought them."""
 
@@ -58,34 +70,35 @@ class _Records:
     def add(self, batch: DataFrame, days: list[Slice], source: str) -> DataFrame:
         """Store those of the batch's records that no other batch brought, and return them.
 
-        ``days`` are the batch's pickup days. One aggregation drops the repeats within the
-        batch and those of stored records, with nulls equal to each other. Copies are collapsed
-        before the shuffle.
+        ``days`` are the batch's pickup days. A row that is alone with its fingerprint is new, so
+        no task keeps a table of all its rows. Among the others, one aggregation drops the repeats
+        within the batch and those of stored records, with nulls equal to each other.
         """
-        arrived = batch.select(*self._columns, month_number(*DELIVERY).alias("delivery"))
-        new = (
-            union_all([arrived, self._stored_like(batch, days, source)])
+        delivery = month_number(*DELIVERY).alias("delivery")
+        arrived = batch.select(*self._columns, delivery, self._fingerprint)
+        stored = self._ledger.read(self._schema, days, without=source)
+        doubtful = broadcast_if_few(_in_doubt(arrived, stored))
+        both = union_all([arrived, stored.select(*self._columns, "fingerprint")])
+        compared = (
+            both.join(doubtful, "fingerprint", "left_semi")
             .groupBy(*self._columns)
             .agg(
                 F.bool_and(F.col("delivery").isNotNull()).alias("is_new"),
-                month_start(F.min("delivery")).alias("first_file"),
+                F.min("delivery").alias("delivery"),
             )
             .where("is_new")
-            .select("*", self._fingerprint)
+            .select(*self._columns, "delivery", self._fingerprint)
+        )
+        new = (
+            arrived.join(doubtful, "fingerprint", "left_anti")
+            .unionByName(compared)
+            .withColumn("first_file", month_start(F.col("delivery")))
             .withColumns(_day_parts(F.col(self._feed.pickup)))
         )
         new = materialize(new.select(*self._schema.names))
         self._ledger.record(source, new)
         return new
 
-    def _stored_like(self, batch: DataFrame, days: list[Slice], source: str) -> DataFrame:
-        """Other batches' records that have the fingerprint of a row of ``batch``."""
-        stored = self._ledger.read(self._schema, days, without=source)
-        arrived = batch.select(self._fingerprint).distinct()
-        shared = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi")
-        alike = stored.join(broadcast_if_few(shared), "fingerprint", "left_semi")
-        return alike.select(*self._columns)
-
 
 def store_distinct_trips(
     spark: SparkSession,
