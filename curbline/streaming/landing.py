@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbline.feeds import feed_named
 from curbline.operators.trips import stored_by_delivery
+from curbline.session import unsorted_writes
 from curbline.sources.layout import Lake
 from curbline.sources.tables import MONTH_KEYS, StreamedTable, open_table
 from curbline.streaming.files import Pace, arriving
@@ -27,18 +28,20 @@ def land_arrivals(
     """
     lake = Lake(table_root)
     queries: list[StreamingQuery] = []
-    try:
-        for dataset, inbox in inboxes.items():
-            feed = feed_named(dataset)
-            table = open_table(spark, lake.raw(feed.name))
-            if not isinstance(table, StreamedTable) and (table.months() or table.unfinished()):
-                raise RuntimeError(f"{lake.raw(feed.name)} is filled by the monthly jobs")
-            rows = stored_by_delivery(arriving(spark, inbox, feed.columns, pace))
-            writer = pace.writer(rows, lake.state(f"land_{feed.name}")).partitionBy(*MONTH_KEYS)
-            queries.append(writer.format("parquet").start(lake.raw(feed.name)))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in queries:
-            query.stop()
+    # A file sink asks the session for its settings at every batch.
+    with unsorted_writes(spark):
+        try:
+            for dataset, inbox in inboxes.items():
+                feed = feed_named(dataset)
+                table = open_table(spark, lake.raw(feed.name))
+                if not isinstance(table, StreamedTable) and (table.months() or table.unfinished()):
+                    raise RuntimeError(f"{lake.raw(feed.name)} is filled by the monthly jobs")
+                rows = stored_by_delivery(arriving(spark, inbox, feed.columns, pace))
+                writer = pace.writer(rows, lake.state(f"land_{feed.name}")).format("parquet")
+                queries.append(writer.partitionBy(*MONTH_KEYS).start(lake.raw(feed.name)))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            for query in queries:
+                query.stop()

@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 
 from curbline.session import unsorted_writes
 from curbline.sources.tables import overwrite_partitions, write_partitioned
-from tests.writes import OPEN_FILES, watch_partitioned_writes
+from curbline.streaming.landing import land_arrivals
+from tests.writes import OPEN_FILES, watch_partitioned_writes, watch_running_streams
 
 
 def mixed_months(spark, months):
@@ -42,3 +43,13 @@ def test_the_session_keeps_its_own_setting(spark, tmp_path, setting):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_partitioned(mixed_months(spark, 3), str(tmp_path))
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_landing_stream_keeps_files_open_while_it_runs(spark, tmp_path, monkeypatch, setting):
+    setting(OPEN_FILES, "0")
+    allowed = watch_running_streams(spark, monkeypatch)
+    inbox, lake = tmp_path / "inbox", tmp_path / "lake"
+    mixed_months(spark, 3).toDF("id", "file_year", "file_month").write.parquet(str(inbox))
+    land_arrivals(spark, {"yellow": str(inbox)}, str(lake))
+    assert set(allowed) == {16} and spark.conf.get(OPEN_FILES) == "0"
+    assert spark.read.parquet(f"{lake}/dataset/yellow").count() == 400

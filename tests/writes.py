@@ -1,7 +1,7 @@
 """Watching whether Spark has to sort the rows of partitioned writes."""
 
 from pyspark.sql import DataFrameWriter
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -33,3 +33,15 @@ def watch_partitioned_writes(monkeypatch, setting):
     watch(DataFrameWriter, "save", "parquet", "text")
     watch(DataStreamWriter, "start")
     return allowed
+
+
+def watch_running_streams(spark, monkeypatch):
+    """List how many files a sink may keep open, each time that a stream is waited for."""
+    allowed, wait = [], StreamingQuery.awaitTermination
+
+    def noting(query, *timeout):
+        allowed.append(int(spark.conf.get(OPEN_FILES)))
+        return wait(query, *timeout)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting)
+    return allowed
