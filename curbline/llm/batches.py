@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -9,6 +12,15 @@ import numpy as np
 import pyarrow as pa
 
 
+def release_memory() -> None:
+    """Hand freed arrays back to the system. Arrow's pool and the C heap would keep them."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # The GNU C library shrinks its heap only from the top, where a long-lived result often lies.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import tiles
-from curbline.llm.batches import binary_column, bounds_of, byte_view, list_column, portions
+from curbline.llm.batches import (
+    binary_column,
+    bounds_of,
+    byte_view,
+    list_column,
+    portions,
+    release_memory,
+)
 from curbline.llm.components import connected_components, smallest_reachable
 from curbline.llm.corpus import document_bytes, store
 from curbline.llm.set_trie import trie_join
@@ -167,6 +174,7 @@ def _candidates(
         raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
     bodies = document_bytes(docs, id_col, text_col)
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(bodies))
+    release_memory()
 
     def outline(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "body"):

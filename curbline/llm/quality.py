@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import binary_column, byte_view, portions
+from curbline.llm.batches import binary_column, byte_view, portions, release_memory
 from curbline.llm.corpus import or_empty, store
 from curbline.llm.words import Words, mix, ngram_hashes
 
@@ -143,6 +143,13 @@ def train_quality_model(
         .groupBy("lot", "label")
         .agg(F.max("features").alias("features"))
     )
+    model = _fit(*_collected(examples, max_features), cost)
+    release_memory()
+    return model
+
+
+def _collected(examples: DataFrame, max_features: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features of as many examples as fit, in the order of their lots, and which are good."""
     sizes = examples.select("lot", F.length("features") / 4).orderBy("lot").collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_features, "right")
     if fitting < len(sizes):
@@ -150,7 +157,7 @@ def train_quality_model(
     sample = examples.toArrow()
     order = np.argsort(sample["lot"].to_numpy())
     rows = [np.frombuffer(row.as_buffer(), np.int32) for row in sample["features"]]
-    return _fit([rows[index] for index in order], sample["label"].to_numpy()[order] == 1, cost)
+    return [rows[index] for index in order], sample["label"].to_numpy()[order] == 1
 
 
 def score_quality(
